@@ -27,12 +27,13 @@ def stable_mean(value: ColumnLike) -> Column:
     Means of quoted prices often land exactly on a rounding tie, where the noise of ``avg`` would make an
     unchanged month look revised. Here the upper and lower halves of the values' bits are summed apart.
     Both sums are exact for a month of values within a factor of a million of each other, so every order
-    gives the same result, and the mean of equal values is that value.
+    gives the same result. The mean of equal values is that value, so a series that never moves stays constant.
     """
     value = as_column(value).cast("double")
     scaled = value * _SPLITTER
     upper = F.nanvl(scaled - (scaled - value), value)
-    return F.avg(upper) + F.avg(value - upper)
+    total = F.sum(upper) + F.sum(value - upper)
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.try_divide(total, F.count(value)))
 
 
 def pearson(x: ColumnLike, y: ColumnLike, min_pairs: int = 2, over: WindowSpec | None = None) -> Column:

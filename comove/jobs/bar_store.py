@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.functions.calendar import DateLike, clock_literal, to_month
+from comove.jobs.build import check_setup
 from comove.operators.downloads import fetched_by
 from comove.operators.partitioning import partition_by
 from comove.operators.selection import since
@@ -64,12 +67,21 @@ def _changed_bars(stored: DataFrame, redone: DataFrame) -> DataFrame:
     return bars.select(*_BAR, "n_days", *BAR_MEASURES, action.alias("merge_action")).dropna(subset="merge_action")
 
 
+def run_bar_merge(landing: Landing, output: str, seen_until: datetime | None = None) -> DataFrame:
+    """Merge the downloads after ``seen_until``, by default the last refresh, into the bars stored at ``output``.
+
+    An empty store is first built from the earlier downloads. Returns all bars, the untouched ones marked 'kept'.
+    """
+    check_setup(landing, output, "prices")
+    prices, seen_until = landing.prices(), seen_until or landing.last_refresh()
+    store = BarStore(landing.spark, output)
+    if not store.table.live_versions():
+        store.rebuild(fetched_by(prices, seen_until))
+    changes = store.merge(prices, increment=prices.where(F.col("fetched_at") > clock_literal(seen_until)))
+    return store.table.read().join(changes.select(*_BAR, "merge_action"), _BAR, "left").fillna({"merge_action": "kept"})
+
+
 @query
 def bars_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars stored at the last refresh with all later downloads merged in, and what happened to each bar."""
-    landing = Landing(spark, data_dir)
-    prices, last_refresh = landing.prices(), landing.last_refresh()
-    store = BarStore(spark, work_folder(spark, "bars"))
-    store.rebuild(fetched_by(prices, last_refresh))
-    changes = store.merge(prices, increment=prices.where(F.col("fetched_at") > clock_literal(last_refresh)))
-    return store.table.read().join(changes.select(*_BAR, "merge_action"), _BAR, "left").fillna({"merge_action": "kept"})
+    return run_bar_merge(Landing(spark, data_dir), work_folder(spark, "bars"))

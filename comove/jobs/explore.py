@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.jobs.build import PANEL_INPUTS, check_setup
-from comove.jobs.reports import SHOWN_ROWS, text_table
+from comove.jobs.reports import text_table
 from comove.operators.profiling import Stage, profile
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
@@ -19,7 +19,7 @@ from comove.plans.alignment import join_pairs
 from comove.plans.bars import build_bars
 from comove.plans.history import current_observations, current_prices
 from comove.plans.indicators import monthly_levels
-from comove.plans.panel import STANDARD_RULES, PanelRules, derive_panel
+from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, derive_panel
 from comove.sources.landing import Landing
 from comove.sources.panel_csv import write_panel
 from comove.sources.schemas import BAR_MEASURES, PANEL_MEASURES, QUOTE_FIELDS
@@ -57,7 +57,7 @@ def run_exploration(landing: Landing, output: str, rules: PanelRules = STANDARD_
     return profile(stages)
 
 
-def show_ends(stages: Mapping[str, Stage], n: int = SHOWN_ROWS) -> str:
+def show_ends(stages: Mapping[str, Stage], n: int = PREVIEW_ROWS) -> str:
     """The ``n`` first and last rows of each stage by date, as text."""
     headers, samples = {}, []
     for name, stage in stages.items():

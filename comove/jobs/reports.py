@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from comove.operators.profiling import count_missing
+from comove.plans.panel import PREVIEW_ROWS
 from comove.sources.schemas import PANEL_MEASURES
 
-SHOWN_ROWS = 5
-
 
 def text_table(header: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
     """A few rows as right-aligned text."""
@@ -46,6 +45,6 @@ def report_panel(panel: DataFrame) -> PanelReport:
     missing = [count_missing(panel, measure).alias(measure) for measure in PANEL_MEASURES]
     newest_first = [F.desc(name) for name in panel.columns if name not in PANEL_MEASURES]
     observed = panel.observe(counts, F.count("*").alias("n_rows"), *missing)
-    last_rows = observed.orderBy(*newest_first).take(SHOWN_ROWS)[::-1]
+    last_rows = observed.orderBy(*newest_first).take(PREVIEW_ROWS)[::-1]
     figures = dict(counts.get)
     return PanelReport(panel, figures.pop("n_rows"), figures, last_rows)

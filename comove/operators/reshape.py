@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,8 @@ def pack_histories(df: DataFrame, keys: Sequence[str], columns: Sequence[str], o
     rows = F.sort_array(F.collect_list(F.struct(order, *columns)))
     packed = df.groupBy(*keys).agg(rows.alias("_rows"), F.count("*").alias("n_months"))
     return packed.select(*keys, "n_months", *(F.col("_rows")[name].alias(name) for name in (order, *columns)))
+
+
+def varies(history: str) -> Column:
+    """Whether a packed history holds at least two different values."""
+    return F.array_min(history) < F.array_max(history)

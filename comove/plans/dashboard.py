@@ -9,15 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comove.catalog import query
 from comove.functions.calendar import DateLike, month_label
 from comove.functions.labels import format_figure
 from comove.operators.joins import HotKeys, fan_out
+from comove.operators.reshape import stack
 from comove.operators.selection import between_periods, latest, nth_latest
 from comove.operators.windows import diff, in_order
 from comove.plans.alignment import PAIR
+from comove.plans.panel import landed_panel
+from comove.sources.landing import Landing
 from comove.sources.schemas import PANEL_MEASURES
 
 MonthRange = tuple[DateLike | None, DateLike | None]
@@ -158,3 +162,10 @@ def answer_recent_rows(panel: DataFrame, requests: DataFrame, n: int = RECENT_RO
     rows = months_in_range(requests, ranges.select("request_id", "pair_id", "range.*"), months, where=is_recent)
     row_no = F.row_number().over(in_order(REQUEST)).alias("row_no")
     return rows.select("request_id", "month_label", "pair_id", row_no, *PANEL_MEASURES)
+
+
+@query
+def dashboard_opening_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's three charts as they open, over its whole history: one row per chart, month and trace."""
+    charts = views(landed_panel(Landing(spark, data_dir)))
+    return stack({name: view.unpivot([*PAIR, "period"], None, "trace", "value") for name, view in charts.items()}, "chart")

@@ -11,8 +11,9 @@ from comove.catalog import query
 from comove.functions.calendar import DateLike
 from comove.operators.downloads import latest_download
 from comove.operators.partitioning import partition_by
+from comove.operators.profiling import null_counts
 from comove.operators.reshape import stack
-from comove.operators.selection import since, top_of_each
+from comove.operators.selection import as_series, since, top_of_each
 from comove.sources.landing import Landing
 from comove.sources.wide_prices import flatten_prices, read_wide_prices
 
@@ -56,6 +57,26 @@ def edges_of_histories(prices: DataFrame, indicators: DataFrame, n: int = EDGE_R
     return edges.select("feed", "name", "edge", "place", "ts", "value")
 
 
+@query
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's daily prices since the start date, as the latest download of each day has them."""
+    return latest_download(since(Landing(spark, data_dir).prices(), "ts", START), ["symbol", "ts"])
+
+
+@query
+def indicator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator's whole dated history as last downloaded, missing values included."""
+    observations = latest_download(Landing(spark, data_dir).indicators(), ["series_id", "ts"])
+    return as_series(observations, "ts", "value", "indicator", keys=["series_id"])
+
+
+@query
+def price_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's days since the start date lack each of the five figures."""
+    days = latest_download(since(Landing(spark, data_dir).prices(), "ts", START), ["symbol", "ts"])
+    return null_counts(days.drop("ts", "fetched_at"), keys=["symbol"])
+
+
 @query
 def history_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest and ten latest observations of every symbol and series, to judge its usable history."""

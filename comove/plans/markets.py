@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.catalog import query
@@ -120,7 +120,7 @@ def measure_breadth(catalog: DataFrame, instruments: DataFrame, levels: DataFram
     rising = {"n_rising": (round_half_even("move") > 0).cast("int")}
     summary = exact_median(stash(moves, "market-moves"), ["market_id", "period", "kind"], "move", rising)
 
-    def of(kind: str, figure: str):
+    def of(kind: str, figure: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.col(figure)))
 
     return (

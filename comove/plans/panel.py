@@ -20,8 +20,9 @@ from comove.functions.numeric import PUBLISHED_DIGITS
 from comove.functions.statistics import pearson, standard_score
 from comove.operators.changes import round_measures
 from comove.operators.joins import align_join
-from comove.operators.profiling import coverage, describe_columns
-from comove.operators.selection import since
+from comove.operators.profiling import coverage, describe_columns, period_bounds, shape
+from comove.operators.reshape import stack
+from comove.operators.selection import earliest, latest, since
 from comove.operators.windows import (
     ROLLING_MIN_PAIRS,
     ROLLING_ROWS,
@@ -37,6 +38,8 @@ from comove.plans.indicators import SERIES, levels_from_downloads, monthly_level
 from comove.sources.landing import Landing
 from comove.sources.schemas import PANEL_MEASURES
 
+PREVIEW_ROWS = 5
+
 
 @dataclass(frozen=True)
 class PanelRules:
@@ -154,3 +157,17 @@ def panel_auto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape, column list, missing values and latest values of each pair's finished panel."""
     return report_measures(landed_panel(Landing(spark, data_dir)))
+
+
+@query
+def panel_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per pair on its panel: the number of rows, the columns, and the first and last month."""
+    panel = landed_panel(Landing(spark, data_dir))
+    return shape(panel, PAIR).join(period_bounds(panel, PAIR), "pair_id")
+
+
+@query
+def panel_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last five rows of each pair's panel, for a quick look at how it starts and ends."""
+    panel = landed_panel(Landing(spark, data_dir))
+    return stack({"head": earliest(panel, PREVIEW_ROWS, keys=PAIR), "tail": latest(panel, PREVIEW_ROWS, keys=PAIR)}, "edge")

@@ -5,14 +5,17 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.catalog import query
+from comove.functions.calendar import month_end
 from comove.functions.statistics import first_present
 from comove.operators.downloads import latest_download, with_previous_download
-from comove.operators.windows import before
+from comove.operators.partitioning import partition_by
+from comove.operators.windows import before, in_order, so_far
 from comove.plans.bars import SYMBOL
+from comove.plans.history import current_prices
 from comove.sources.landing import Landing
 from comove.sources.price_files import accepted_prices, parse_price_files
 from comove.sources.schemas import PRICE_FIELDS, QUOTE_FIELDS
@@ -20,6 +23,7 @@ from comove.sources.schemas import PRICE_FIELDS, QUOTE_FIELDS
 # Prices that are closer than half of the last published digit count as the same.
 SAME_PRICE = 0.00005
 JUMP_FACTOR = 4
+FROZEN_DAYS = 10
 
 
 def find_faults(days: DataFrame) -> DataFrame:
@@ -39,6 +43,26 @@ def find_faults(days: DataFrame) -> DataFrame:
     return faulty.select("symbol", "ts", failed, "fetched_at").where(F.isnotnull("check_name"))
 
 
+def find_frozen_quotes(days: DataFrame, min_days: int = FROZEN_DAYS) -> DataFrame:
+    """The runs of at least ``min_days`` quoted days with one and the same close. Days without a close are skipped."""
+    history = in_order(SYMBOL, "ts")
+    quoted = days.where(F.isnotnull("close")).withColumns(
+        {"has_moved": ~F.col("close").eqNullSafe(F.lag("close").over(history)), "next_ts": F.lead("ts").over(history)}
+    )
+    last_move = F.max(F.when(F.col("has_moved"), F.col("ts"))).over(so_far(SYMBOL, "ts"))
+    return (
+        quoted.withColumn("first_ts", last_move)
+        .groupBy("symbol", "first_ts")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_days"),
+            F.max("close").alias("close"),
+            F.bool_or(F.isnull("next_ts")).alias("is_ongoing"),
+        )
+        .where(F.col("n_days") >= min_days)
+    )
+
+
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per symbol: how many incoming days are new, agree with the stored day, or conflict with it."""
     known = stored.select("symbol", "ts", F.struct(*QUOTE_FIELDS).alias("stored"))
@@ -104,6 +128,43 @@ def measure_revisions(indicators: DataFrame) -> DataFrame:
     )
 
 
+def measure_release_lags(indicators: DataFrame) -> DataFrame:
+    """Per series: the days from a month's end until its first value was downloaded; negative if it came before.
+
+    Months that had ended before the series' first download are history, and say nothing about its releases.
+    """
+    months = indicators.groupBy("series_id", month_end("ts").alias("month_end")).agg(
+        F.min("fetched_at").alias("first_fetched"),
+        F.min(F.when(F.isnotnull("value"), F.col("fetched_at"))).alias("released"),
+    )
+    watched_since = F.min(F.to_date("first_fetched")).over(Window.partitionBy("series_id"))
+    lag_days = F.when(F.col("month_end") >= watched_since, F.datediff(F.to_date("released"), "month_end"))
+    return (
+        partition_by(months, "series_id")
+        .withColumn("lag_days", lag_days)
+        .where(F.isnotnull("lag_days"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("n_releases"),
+            F.min("lag_days").alias("min_lag_days"),
+            F.avg("lag_days").alias("mean_lag_days"),
+            F.max("lag_days").alias("max_lag_days"),
+        )
+    )
+
+
+@query
+def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of ten days or more in which a close never moved. They fake calm months and blank correlations."""
+    return find_frozen_quotes(current_prices(Landing(spark, data_dir).prices(), start=None))
+
+
+@query
+def indicator_release_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a month's end each indicator's value arrives, and so how much hindsight the panel holds."""
+    return measure_release_lags(Landing(spark, data_dir).indicators())
+
+
 @query
 def price_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before raw price files are loaded: which of each symbol's days are new, known already or in conflict."""
