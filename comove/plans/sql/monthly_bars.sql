@@ -8,7 +8,7 @@ WITH traded AS (
         max(high) AS px_high,
         min(low) AS px_low,
         last(close ORDER BY ts) FILTER (close IS NOT NULL) AS px_close,
-        avg(close ORDER BY ts) AS px_avg_close,
+        CASE WHEN min(close) = max(close) THEN min(close) ELSE favg(close ORDER BY ts) END AS px_avg_close,
         avg(volume) AS px_avg_volume
     FROM current_prices
     WHERE ts >= DATE '1978-01-01'

@@ -6,16 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression doubles the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streaming batches share most of their stages. These let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = (
-        SparkSession.builder.appName("comove")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording a Python call site for every column expression doubles the time to build a wide plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("comove").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
