@@ -11,6 +11,9 @@ ColumnLike = Column | str
 
 PUBLISHED_DIGITS = 4
 
+# Doubles this large have no fraction left to round, and scaling them could overflow.
+_ALWAYS_WHOLE = 2.0**52
+
 
 def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -37,8 +40,8 @@ def round_half_even(value: ColumnLike, digits: int = PUBLISHED_DIGITS) -> Column
     Spark's ``round`` and ``bround`` work on the decimal text instead and disagree on near-ties. Adding zero
     turns negative zero into zero, so that equal results are also written alike.
     """
-    scale = 10.0**digits
-    return F.rint(as_column(value) * scale) / scale + 0.0
+    value, scale = as_column(value), 10.0**digits
+    return F.when(F.abs(value) < _ALWAYS_WHOLE, F.rint(value * scale) / scale + 0.0).otherwise(value)
 
 
 def clip(value: ColumnLike, limit: float) -> Column:

@@ -67,11 +67,15 @@ def assign_segments(points: DataFrame, k: int = SEGMENTS) -> DataFrame:
         centres = [centres[group.centre] for group in groups]
         groups = _regroup(points, means, centres)
         if sum(group.n_moved for group in groups) <= SETTLED_SHARE * sum(group.n_points for group in groups):
-            numbers = [sorted(means).index(mean) + 1 for mean in means]
-            return points.withColumn("segment", F.get(F.lit(numbers), _nearest(centres)))
+            return points.withColumn("segment", F.get(F.lit(_numbers(means)), _nearest(centres)))
         centres = means
 
 
+def _numbers(means: Centres) -> list[int]:
+    """Each mean's place from 1 in rising order. Rounding keeps the noise of a sum from deciding a tie."""
+    return (np.lexsort(np.round(means, 12).T[::-1]).argsort() + 1).tolist()
+
+
 def _nearest(centres: Centres) -> Column:
     distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre, strict=True)) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

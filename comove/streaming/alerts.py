@@ -11,15 +11,13 @@ from comove.functions.labels import correlation_band
 from comove.operators.selection import since
 from comove.operators.windows import in_order
 from comove.plans.alignment import PAIR
-from comove.plans.bars import roll_up
 from comove.plans.history import current_prices
-from comove.plans.indicators import SERIES, monthly_levels
-from comove.plans.panel import STANDARD_RULES, PanelRules
+from comove.plans.panel import STANDARD_RULES, PanelRules, assemble_panel
 from comove.sources.landing import Landing
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.streaming.months import bars_table, current_days, levels_table, track_months
-from comove.streaming.panel import pairs_using, panel_from_tables
+from comove.streaming.months import MonthStore, current_days, track_months
+from comove.streaming.panel import pairs_using
 from comove.workspace import work_folder
 
 _ALERT = ["pair_id", "period"]
@@ -64,18 +62,18 @@ def keep_band_alerts(
     rules: PanelRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Start updating the :func:`alerts_table` from a stream of ``indicators``. ``prices`` is a fixed table."""
-    spark = pairs.sparkSession
-    levels, bars = levels_table(spark, f"{output}/levels"), bars_table(spark, f"{output}/bars")
-    alerts = alerts_table(spark, output)
-    bars.replace(roll_up(current_prices(prices, rules.start)))
-
-    def update(months: DataFrame) -> None:
-        new_levels = levels.upsert(monthly_levels(current_days(months, SERIES)))
-        affected = pairs_using(pairs, new_levels.select("series_id"))
-        crossings = band_crossings(panel_from_tables(affected, levels, bars, rules))
-        alerts.upsert(_alert_updates(standing(alerts.lookup(affected.select("pair_id"))), crossings))
-
-    return for_each_batch(track_months(since(indicators, "ts", rules.start), SERIES), update, output, every)
+    months, alerts = MonthStore(pairs.sparkSession, f"{output}/months"), alerts_table(pairs.sparkSession, output)
+    if not months.table.live_versions():
+        months.upsert(months.quotes_of_prices(current_prices(prices, rules.start)))
+
+    def update(batch: DataFrame) -> None:
+        revised_series, _ = months.upsert(current_days(batch, months.KEYS))
+        affected = pairs_using(pairs, revised_series)
+        panel = assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules)
+        alerts.upsert(_alert_updates(standing(alerts.lookup(affected.select("pair_id"))), band_crossings(panel)))
+
+    quotes = months.quotes_of_indicators(since(indicators, "ts", rules.start))
+    return for_each_batch(track_months(quotes, months.KEYS), update, output, every)
 
 
 @query

@@ -18,12 +18,13 @@ from comove.operators.selection import since
 from comove.plans.bars import SYMBOL, roll_up
 from comove.plans.history import START
 from comove.sources.landing import Landing
-from comove.sources.schemas import BAR_LEVELS, doubles
+from comove.sources.schemas import BAR_LEVELS, PRICE_FIELDS, doubles
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
 from comove.workspace import work_folder
 
 _DAYS_OF_MONTH = range(1, 32)
+_BAR = f"period date, n_days bigint, {doubles([*BAR_LEVELS, 'px_range_pct'])}"
 
 
 def track_months(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,12 +46,48 @@ def current_days(months: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def bars_table(spark: SparkSession, path: str) -> Table:
     """Bars of the months that have days, without the returns that link them."""
-    schema = f"symbol string, period date, n_days bigint, {doubles([*BAR_LEVELS, 'px_range_pct'])}"
-    return Table(spark, path, schema, key=["symbol", "period"])
+    return Table(spark, path, f"symbol string, {_BAR}", key=["symbol", "period"])
 
 
-def levels_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, "series_id string, period date, indicator double", key=["series_id", "period"])
+class MonthStore:
+    """The months of both feeds in one table, so that a batch takes a single write.
+
+    An observation is treated as a quote that has only a close. A series' level is then its bar's mean close.
+    """
+
+    KEYS = ("feed", "name")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, f"feed string, name string, {_BAR}", [*self.KEYS, "period"], folders=["feed"])
+
+    @staticmethod
+    def quotes_of_prices(prices: DataFrame) -> DataFrame:
+        return prices.withColumnRenamed("symbol", "name").withColumn("feed", F.lit("prices"))
+
+    @staticmethod
+    def quotes_of_indicators(indicators: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None).cast("double") for name in PRICE_FIELDS if name != "close"}
+        named = indicators.withColumnsRenamed({"series_id": "name", "value": "close"})
+        return named.withColumns({**absent, "volume": F.lit(None).cast("long"), "feed": F.lit("indicators")})
+
+    def upsert(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Redo the months of which ``quotes`` holds all current days, and return their series and their symbols."""
+        written = self.table.upsert(roll_up(quotes, self.KEYS))
+        return _side(written, "indicators", "series_id").select("series_id"), _side(written, "prices", "symbol").select("symbol")
+
+    def levels_of(self, pairs: DataFrame) -> DataFrame:
+        months = self._months_of(pairs, "indicators", "series_id")
+        return months.select("series_id", "period", F.col("px_avg_close").alias("indicator"))
+
+    def bars_of(self, pairs: DataFrame) -> DataFrame:
+        return chain_bars(self._months_of(pairs, "prices", "symbol"))
+
+    def _months_of(self, pairs: DataFrame, feed: str, key: str) -> DataFrame:
+        return _side(self.table.lookup(pairs.select(F.col(key).alias("name")).distinct()), feed, key)
+
+
+def _side(months: DataFrame, feed: str, key: str) -> DataFrame:
+    return months.where(F.col("feed") == feed).drop("feed").withColumnRenamed("name", key)
 
 
 def keep_monthly_bars(

@@ -9,15 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from comove.catalog import query
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
-from comove.plans.bars import SYMBOL, chain_bars, roll_up
-from comove.plans.indicators import SERIES, monthly_levels
 from comove.plans.panel import STANDARD_RULES, PanelRules, assemble_panel
 from comove.sources.landing import Landing
 from comove.sources.panel_csv import PanelTable
-from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.streaming.months import bars_table, current_days, levels_table, track_months
-from comove.workspace import cached, stash, work_folder
+from comove.streaming.months import MonthStore, current_days, track_months
+from comove.workspace import stash, work_folder
 
 
 def pairs_using(pairs: DataFrame, *changed_names: DataFrame) -> DataFrame:
@@ -26,13 +23,6 @@ def pairs_using(pairs: DataFrame, *changed_names: DataFrame) -> DataFrame:
     return stash(matches.distinct(), "affected-pairs")
 
 
-def panel_from_tables(pairs: DataFrame, levels: Table, bars: Table, rules: PanelRules) -> DataFrame:
-    """The whole panel of some pairs, from the stored months of just their series and symbols."""
-    their_levels = levels.lookup(pairs.select("series_id").distinct())
-    their_bars = chain_bars(bars.lookup(pairs.select("symbol").distinct()))
-    return assemble_panel(pairs, their_levels, their_bars, rules)
-
-
 def keep_panel(
     pairs: DataFrame,
     indicators: DataFrame,
@@ -43,22 +33,17 @@ def keep_panel(
 ) -> StreamingQuery:
     """Start republishing, at ``<output>/panel``, the pairs that each batch of either stream affects.
 
-    Both streams feed one query, each at its own pace, so the panel has a single writer. A month waits in its side's
-    table for as long as the other side takes.
+    Both streams feed one query, each at its own pace, so the panel has a single writer. A month waits in
+    ``<output>/months`` for as long as the other side takes.
     """
-    spark = pairs.sparkSession
-    levels, bars = levels_table(spark, f"{output}/levels"), bars_table(spark, f"{output}/bars")
-    panel = PanelTable(spark, f"{output}/panel")
+    months, panel = MonthStore(pairs.sparkSession, f"{output}/months"), PanelTable(pairs.sparkSession, f"{output}/panel")
 
     def republish(batch: DataFrame) -> None:
-        with cached(batch) as months:
-            new_bars = bars.upsert(roll_up(current_days(months.where(F.isnotnull("symbol")), SYMBOL)))
-            new_levels = levels.upsert(monthly_levels(current_days(months.where(F.isnotnull("series_id")), SERIES)))
-        affected = pairs_using(pairs, new_bars.select("symbol"), new_levels.select("series_id"))
-        panel.upsert(panel_from_tables(affected, levels, bars, rules))
+        affected = pairs_using(pairs, *months.upsert(current_days(batch, months.KEYS)))
+        panel.upsert(assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules))
 
-    downloads = since(prices.unionByName(indicators, allowMissingColumns=True), "ts", rules.start)
-    return for_each_batch(track_months(downloads, [*SYMBOL, *SERIES]), republish, output, every)
+    quotes = months.quotes_of_prices(prices).unionByName(months.quotes_of_indicators(indicators))
+    return for_each_batch(track_months(since(quotes, "ts", rules.start), months.KEYS), republish, output, every)
 
 
 @query

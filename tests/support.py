@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from comove.catalog import equivalent_sql
 from comove.sources import schemas
 from comove.sources.landing import Landing
+from comove.workspace import Folder
 
 NAN, INF = float("nan"), float("inf")
 
@@ -72,6 +76,20 @@ def land_file(landing: Landing, table: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(arrow_table(schemas.LANDED[table], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+@contextmanager
+def stopped_at_commit(table: Path) -> Iterator[None]:
+    """Expect the block to die at the worst moment: with a table's new files written, but not yet marked as complete."""
+    touch = Folder.touch
+
+    def stop_or_touch(folder: Folder, name: str) -> None:
+        if folder.path == str(table):
+            raise RuntimeError("stopped by the test")
+        touch(folder, name)
+
+    with patch.object(Folder, "touch", stop_or_touch), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, sorted by all columns. Dates and times come as text."""
     df = df.select(*columns) if columns else df
@@ -79,6 +97,11 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=_nulls_first)
 
 
+def nearly(row: Sequence, **tolerance: float) -> tuple:
+    """A row whose numbers compare within a tolerance, as in ``pytest.approx``."""
+    return tuple(cell if cell is None or isinstance(cell, str) else pytest.approx(cell, **tolerance) for cell in row)
+
+
 def column(df: DataFrame, name: str, order: str = "period") -> list:
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order])]
 
