@@ -10,14 +10,12 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.functions.numeric import clip
 from comove.models.histories import fit_in_lockstep
 from comove.operators.reshape import pack_histories
-from comove.operators.windows import whole_history
 from comove.plans.alignment import PAIR, landed_alignment
 from comove.sources.landing import Landing
 
@@ -31,7 +29,6 @@ PRIOR_MONTHS = 2.0
 PRIOR_MOVES = ((8.0, 1.0), (1.0, 8.0))
 
 _QUARTILE_SPAN_OF_NORMAL = 1.349
-_FIGURES = ("return_score", "range_score", "change_score")
 
 
 def learn_regimes(aligned: DataFrame, steps: int = EM_STEPS) -> DataFrame:
@@ -40,11 +37,14 @@ def learn_regimes(aligned: DataFrame, steps: int = EM_STEPS) -> DataFrame:
     ``p_stressed_filtered`` weighs only the months up to this one, under the same fitted model. The stressed regime
     is the one with the wider ranges and the larger returns, up or down.
     """
-    log_range = F.when(F.col("px_range_pct") > 0, F.log("px_range_pct"))
-    figures = (F.col("px_return_pct"), log_range, F.col("indicator_change_pct"))
-    scored = aligned.withColumns({name: _robust_score(figure) for name, figure in zip(_FIGURES, figures, strict=True)})
-    fit = fit_in_lockstep(partial(_fit, steps=steps), _FIGURES, "smoothed array<double>, filtered array<double>")
-    fitted = pack_histories(scored, PAIR, _FIGURES).withColumn("fit", fit).select("pair_id", "period", "fit.*")
+    figures = {
+        "return": F.col("px_return_pct"),
+        "log_range": F.when(F.col("px_range_pct") > 0, F.log("px_range_pct")),
+        "change": F.col("indicator_change_pct"),
+    }
+    packed = pack_histories(aligned.withColumns(figures), PAIR, list(figures))
+    fit = fit_in_lockstep(partial(_fit, steps=steps), list(figures), "smoothed array<double>, filtered array<double>")
+    fitted = packed.withColumn("fit", fit).select("pair_id", "period", "fit.*")
     return fitted.select("pair_id", F.inline(F.arrays_zip("period", "smoothed", "filtered"))).select(
         "pair_id",
         "period",
@@ -55,16 +55,18 @@ def learn_regimes(aligned: DataFrame, steps: int = EM_STEPS) -> DataFrame:
     )
 
 
-def _robust_score(figure: Column) -> Column:
-    """A z-score by the pair's quartiles. It is null, and so ignored, for a figure that mostly stands still."""
-    quartiles = F.percentile(figure, [0.25, 0.5, 0.75]).over(whole_history(PAIR))
-    deviation = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN_OF_NORMAL
-    return clip(F.try_divide(figure - quartiles[1], deviation), OUTLIER_LIMIT)
+def _robust_scores(figures: np.ndarray) -> np.ndarray:
+    """Z-scores by each history's quartiles. They are NaN, and so ignored, for a figure that mostly stands still."""
+    last = (~np.isnan(figures)).sum(axis=0) - 1
+    places = np.rint(np.multiply.outer([0.25, 0.5, 0.75], last)).astype(int)
+    lower, median, upper = np.take_along_axis(np.sort(figures, axis=0), places, axis=0)
+    deviation = np.where(upper > lower, upper - lower, np.nan) / _QUARTILE_SPAN_OF_NORMAL
+    return ((figures - median) / deviation).clip(-OUTLIER_LIMIT, OUTLIER_LIMIT)
 
 
 def _fit(lengths: np.ndarray, *figures: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Baum-Welch. The axes are t for months, f for figures, r for regimes and p for pairs."""
-    stacked = np.stack(figures, axis=1)
+    stacked = _robust_scores(np.stack(figures, axis=1))
     values = np.nan_to_num(stacked)
     powers = np.stack([~np.isnan(stacked), values, values**2], axis=1)
     looks_stressed = 1 / (1 + np.exp(1 - np.abs(values[:, 0]) - 2 * values[:, 1]))

@@ -49,20 +49,17 @@ def exact_median(
     sums: Mapping[str, Column] | None = None,
     large_group_rows: int = LARGE_GROUP_ROWS,
 ) -> DataFrame:
-    """Like :func:`median_by_counting`, for any values. It reads ``df`` twice.
+    """Like :func:`median_by_counting`, for any values. It reads ``df`` up to three times, so pass a table.
 
     A quantile sketch gives each large group two values that are sure to enclose its middle. Moving all
     values outside onto these bounds leaves the median as it is, and about one distinct value in a thousand.
     """
     margin = 3 / _SKETCH_ACCURACY + 1 / large_group_rows
     shares = [max(0.5 - margin, 0.0), min(0.5 + margin, 1.0)]
-    bounds = (
-        df.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("_bounds"))
-        .where(F.col("_size") >= large_group_rows)
-        .orderBy(F.desc("_size"), *keys)
-        .limit(_MAX_LARGE_GROUPS)
-    )
+    sizes = df.groupBy(*keys).count().where(F.col("count") >= large_group_rows)
+    large = F.broadcast(sizes.orderBy(F.desc("count"), *keys).limit(_MAX_LARGE_GROUPS))
+    sketch = F.percentile_approx(value, shares, _SKETCH_ACCURACY).alias("_bounds")
+    bounds = df.join(large, list(keys), "left_semi").groupBy(*keys).agg(sketch)
     narrowed = F.least(F.greatest(value, F.col("_bounds")[0]), F.col("_bounds")[1])
     rows = df.join(F.broadcast(bounds), list(keys), "left").withColumn("_narrowed", narrowed)
     return median_by_counting(rows, keys, "_narrowed", sums)

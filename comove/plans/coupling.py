@@ -12,8 +12,9 @@ from comove.functions.labels import correlation_band
 from comove.functions.numeric import percent_change, round_half_even
 from comove.functions.statistics import pearson
 from comove.operators.changes import round_measures
+from comove.operators.long_frames import Frame, rolling_correlations
 from comove.operators.profiling import moments
-from comove.operators.windows import ROLLING_MIN_PAIRS, diff, so_far, trailing, zscore
+from comove.operators.windows import ROLLING_MIN_PAIRS, diff, so_far, zscore
 from comove.plans.alignment import LEVELS, PAIR, landed_alignment
 from comove.plans.dashboard import effective_range, months_in_range
 from comove.plans.panel import landed_panel
@@ -39,8 +40,8 @@ def label_bands(panel: DataFrame) -> DataFrame:
 
 def sweep_windows(aligned: DataFrame, frames: Sequence[int] = SWEEP_ROWS) -> DataFrame:
     """The rolling correlation of the levels over several frames, each of which must be half complete."""
-    sweep = [pearson(*LEVELS, rows // 2, trailing(PAIR, rows)).alias(f"corr_{rows}") for rows in frames]
-    return aligned.select("pair_id", "period", *sweep)
+    sweep = {f"corr_{rows}": Frame(rows, min_pairs=rows // 2) for rows in frames}
+    return rolling_correlations(aligned, *LEVELS, sweep, PAIR).select("pair_id", "period", *sweep)
 
 
 def score_against_past(aligned: DataFrame) -> DataFrame:

@@ -79,15 +79,15 @@ def correlate_lags(aligned: DataFrame, max_lag: int = MAX_LAG_MONTHS) -> DataFra
 def track_sensitivity(aligned: DataFrame, rows: int = ROLLING_ROWS, min_rows: int = ROLLING_MIN_PAIRS) -> DataFrame:
     """For each month, the least-squares line from the indicator's change to the return over a trailing frame."""
     frame = trailing(PAIR, rows)
-    n_months = F.regr_count(RETURN, CHANGE).over(frame)
-    return aligned.select(
+    fits = aligned.select(
         "pair_id",
         "period",
-        n_months.alias("n_months"),
-        F.when(n_months >= min_rows, F.regr_slope(RETURN, CHANGE).over(frame)).alias("slope"),
-        F.when(n_months >= min_rows, F.regr_intercept(RETURN, CHANGE).over(frame)).alias("intercept"),
+        F.regr_count(RETURN, CHANGE).over(frame).alias("n_months"),
+        F.regr_slope(RETURN, CHANGE).over(frame).alias("slope"),
+        F.regr_intercept(RETURN, CHANGE).over(frame).alias("intercept"),
         pearson(*SWINGS, min_rows, frame).alias("swing_corr"),
     )
+    return fits.withColumns({name: F.when(F.col("n_months") >= min_rows, F.col(name)) for name in ("slope", "intercept")})
 
 
 def walk_forward(aligned: DataFrame, min_history: int = MIN_HISTORY_MONTHS) -> DataFrame:

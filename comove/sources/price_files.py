@@ -12,10 +12,12 @@ The first two lines may come in either order. Nothing is quoted or trimmed, and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.functions.text import strict_date, strict_number, whole_part
+from comove.functions.text import DECIMAL_NUMBER, strict_date, whole_part
 from comove.operators.downloads import latest_download
 from comove.sources.rejects import body_reason
 from comove.sources.schemas import PRICE_FIELDS, QUOTE_FIELDS
@@ -25,42 +27,52 @@ HEADER_LINES = 3
 # What a cell may hold in place of a number.
 NULL_MARKS = ("", "nan", "inf", "-inf")
 
+# A comma that is followed by neither. One search of the line is much faster than a test of each cell.
+_MALFORMED_CELL = rf",(?!(?:{'|'.join(NULL_MARKS)}|{DECIMAL_NUMBER})(?:,|\z))"
+
 
 def parse_price_files(files: DataFrame) -> DataFrame:
-    """One row per data line, or a single row with ``item_no`` 0 for a file that is rejected whole.
+    """One row per quote that a line gives for a symbol, per rejected line, and per file that is rejected whole.
 
-    A rejected row has a ``reason`` and its ``raw_text``. An accepted one has ``ts`` and ``quotes``, the cells of
-    each symbol. Files are parsed where they are read, so their bodies never enter a shuffle.
+    ``item_no`` is the line's number, or 0 for a whole file. A rejected row has a ``reason`` and its ``raw_text``.
+    Files are parsed where they are read, so their bodies never enter a shuffle.
     """
-    lines = _data_lines(files)
-    cells = F.col("cells")
-    values = F.slice(cells, 2, F.size(cells))
+    text, cells = F.col("text"), F.col("cells")
     reason = (
-        F.when(F.col("item_no") == 0, body_reason(F.col("text")))
+        F.when(F.col("item_no") == 0, body_reason(text))
         .when(F.size(cells) != F.col("width"), "bad_width")
         .when(F.isnull("ts"), "bad_date")
-        .when(F.exists(values, lambda cell: ~cell.isin(*NULL_MARKS) & strict_number(cell).isNull()), "bad_value")
+        .when(text.rlike(_MALFORMED_CELL) | _overflows(text), "bad_value")
     )
-    checked = (
-        lines.withColumn("cells", F.split("text", ","))
+    lines = (
+        _data_lines(files)
+        .withColumn("cells", F.split(text, ","))
         .withColumn("ts", strict_date(F.get(cells, 0)))
         .withColumn("reason", reason)
     )
-    quotes = F.transform(
-        "layout",
-        lambda places: F.struct(
-            places["symbol"].alias("symbol"), *(F.get(cells, places[field]).alias(field) for field in QUOTE_FIELDS)
-        ),
-    )
-    return checked.select(
+
+    def cell(field: str) -> Column:
+        content = F.get(cells, field)
+        return F.when(~content.isin(*NULL_MARKS), content)
+
+    items = lines.select("*", F.inline_outer(F.when(F.isnull("reason"), F.col("layout")))).select(
         "file_id",
         "fetched_at",
         "item_no",
         "reason",
-        F.when(F.isnotnull("reason"), F.col("text")).alias("raw_text"),
+        F.when(F.isnotnull("reason"), text).alias("raw_text"),
+        "symbol",
         "ts",
-        F.when(F.isnull("reason"), quotes).alias("quotes"),
+        *(cell(field).cast("double").alias(field) for field in PRICE_FIELDS),
+        whole_part(cell("volume")).alias("volume"),
     )
+    return items.dropna(how="all", subset=["reason", *QUOTE_FIELDS])
+
+
+def _overflows(line: Column) -> Column:
+    """Whether a well-formed line holds a number too large for a double, which takes an exponent or 309 digits."""
+    suspects = F.regexp_extract_all(line, F.lit(r",[+-]?+([\d.]++[eE][^,]++|[\d.]{309,})"))
+    return F.array_contains(suspects.cast("array<double>"), math.inf)
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -114,18 +126,7 @@ def _layout(symbols: Column, labels: Column) -> Column:
 
 def accepted_prices(parsed: DataFrame) -> DataFrame:
     """One typed row per symbol and day: that of the latest download, then the highest file, then the last line."""
-
-    def cell(field: str) -> Column:
-        return F.when(~F.col(field).isin(*NULL_MARKS), F.col(field))
-
-    quotes = parsed.select("ts", "fetched_at", "file_id", "item_no", F.inline_outer("quotes"))
-    candidates = quotes.select(
-        "symbol",
-        "ts",
-        *(cell(field).cast("double").alias(field) for field in PRICE_FIELDS),
-        whole_part(cell("volume")).alias("volume"),
-        "fetched_at",
-        "file_id",
-        "item_no",
-    ).dropna(how="all", subset=list(QUOTE_FIELDS))
+    candidates = parsed.where(F.isnotnull("symbol")).select(
+        "symbol", "ts", *QUOTE_FIELDS, "fetched_at", "file_id", "item_no"
+    )
     return latest_download(candidates, ["symbol", "ts"], tiebreak=["file_id", "item_no"]).drop("item_no")
