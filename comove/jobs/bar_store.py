@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.functions.calendar import DateLike, clock_literal, to_month
-from comove.jobs.build import check_setup
 from comove.operators.downloads import fetched_by
 from comove.operators.partitioning import partition_by
 from comove.operators.selection import since
 from comove.operators.windows import in_order
 from comove.plans.bars import SYMBOL, bars_from_downloads, chain_bars, roll_up
 from comove.plans.history import START, current_prices
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.sources.schemas import BAR_LEVELS, BAR_MEASURES, doubles
 from comove.sources.table import Table
 from comove.workspace import stash, work_folder

@@ -12,21 +12,12 @@ from comove.errors import SetupError
 from comove.jobs.reports import PanelReport, report_panel
 from comove.plans.history import current_observations, current_prices
 from comove.plans.panel import STANDARD_RULES, PanelRules, build_panel, compare_series
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import write_panel
 from comove.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
-PANEL_INPUTS = ("prices", "indicators", "series_pairs")
-
-
-def check_setup(landing: Landing, output: str, *tables: str) -> None:
-    """Stop with a clear message, before any work, if a location, an input table or one of its columns is missing."""
-    if not output:
-        raise SetupError("The output location is not set.")
-    landing.require(*tables)
-
 
 def run_panel_build(
     landing: Landing, output: str, rules: PanelRules = STANDARD_RULES, pair: int | tuple[str, str] | None = None
@@ -41,7 +32,8 @@ def run_panel_build(
         panel = build_panel(landing.pairs(), landing.indicators(), landing.prices(), rules)
     elif isinstance(pair, int):
         check_setup(landing, output, *PANEL_INPUTS)
-        panel = _panel_of(landing, *_names_of(landing, pair), rules).select(F.lit(pair).cast("long").alias("pair_id"), "*")
+        months = _panel_of(landing, *_names_of(landing, pair), rules)
+        panel = months.withColumn("pair_id", F.lit(pair).cast("long"))
     else:
         check_setup(landing, output, "prices", "indicators")
         panel = _panel_of(landing, *pair, rules)

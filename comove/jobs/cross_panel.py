@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.catalog import query
-from comove.jobs.build import check_setup
 from comove.plans.bars import bars_from_downloads
 from comove.plans.indicators import levels_from_downloads
 from comove.plans.markets import cross_panel
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.sources.table import publish
 from comove.workspace import work_folder
 

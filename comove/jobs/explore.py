@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.jobs.build import PANEL_INPUTS, check_setup
 from comove.jobs.reports import text_table
 from comove.operators.profiling import Stage, profile
 from comove.operators.reshape import union_all
@@ -20,7 +19,7 @@ from comove.plans.bars import build_bars
 from comove.plans.history import current_observations, current_prices
 from comove.plans.indicators import monthly_levels
 from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, derive_panel
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import write_panel
 from comove.sources.schemas import BAR_MEASURES, PANEL_MEASURES, QUOTE_FIELDS
 from comove.workspace import stash, work_folder

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.catalog import query
-from comove.jobs.build import check_setup
 from comove.operators.partitioning import partition_by
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
@@ -13,7 +12,7 @@ from comove.plans.bars import build_bars
 from comove.plans.indicators import monthly_levels
 from comove.plans.panel import STANDARD_RULES, PanelRules, assemble_panel
 from comove.sources.feeds import FEEDS, INDICATOR_FEED, PRICE_FEED, Feed
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.sources.panel_csv import write_panel
 from comove.sources.rejects import quarantine_table
 from comove.workspace import cached, work_folder

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.jobs.build import PANEL_INPUTS, check_setup
 from comove.operators.changes import count_changes
 from comove.operators.downloads import fetched_by
 from comove.plans.alignment import PAIR
 from comove.plans.panel import STANDARD_RULES, PanelRules, build_panel
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import PanelTable, write_panel
 from comove.sources.table import Version
 from comove.workspace import stash, work_folder

@@ -4,7 +4,10 @@ WITH kept AS (
     FROM (SELECT DISTINCT * FROM view_requests)
     JOIN panel USING (pair_id)
     WHERE NOT coalesce(sync_all, false)
-        OR coalesce(month_label >= global_range.first_month, true) AND coalesce(month_label <= global_range.last_month, true)
+        OR (
+            coalesce(month_label >= global_range.first_month, true)
+            AND coalesce(month_label <= global_range.last_month, true)
+        )
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY period DESC) <= 20
 )
 SELECT

@@ -1,7 +1,10 @@
 -- with: response_bodies
 -- The observations of the sound responses, with the reason for which each is rejected, if any.
 WITH items AS (
-    SELECT response_id, series_id, fetched_at, generate_subscripts(observations, 1) AS place, unnest(observations) AS item
+    SELECT
+        response_id, series_id, fetched_at,
+        generate_subscripts(observations, 1) AS place,
+        unnest(observations) AS item
     FROM response_bodies
     WHERE is_sound
 ), texts AS (

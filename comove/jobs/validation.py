@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.catalog import query
-from comove.jobs.build import check_setup
 from comove.jobs.reports import text_table
 from comove.plans.history import current_prices
 from comove.plans.quality import find_faults
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.sources.table import publish
 from comove.workspace import work_folder
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from comove.catalog import query
 from comove.functions.calendar import clock_literal
 from comove.operators.downloads import value_changes
+from comove.operators.joins import HotKeys, salted_join
 from comove.operators.windows import in_order
 from comove.sources import schemas
 from comove.sources.landing import Landing, named
@@ -20,6 +21,7 @@ from comove.streaming.batches import for_each_batch, replay
 from comove.workspace import work_folder
 
 _OBSERVATION = ["series_id", "ts"]
+_DATES_OF_A_LONG_SERIES = 10_000
 _VERSIONS = (
     "series_id string, ts date, version_no int, value double, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "is_current boolean"
@@ -56,7 +58,10 @@ class VintageStore:
         """Redo the versions of the observations in ``batch``. A further download never removes a version number."""
         self.downloads.insert_new(batch.distinct())
         touched = batch.select(*_OBSERVATION).distinct()
-        self.versions.upsert_changed(build_versions(self.downloads.lookup(touched)), within=touched)
+        known = self.downloads.read_all_written()
+        hot_series = HotKeys(known, "series_id", unit=_DATES_OF_A_LONG_SERIES)
+        theirs = salted_join(known, touched, hot_series, ["fetched_at"], on=["ts"], how="left_semi")
+        self.versions.upsert_changed(build_versions(theirs), within=touched)
 
     def follow(self, indicators: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge a stream of downloads batch by batch, resuming where an earlier run stopped."""

@@ -22,7 +22,9 @@ SEGMENT_PENALTY = 2.0
 _TIE = 1e-9
 
 
-def split_correlations(panel: DataFrame, min_months: int = MIN_SEGMENT_MONTHS, penalty: float = SEGMENT_PENALTY) -> DataFrame:
+def split_correlations(
+    panel: DataFrame, min_months: int = MIN_SEGMENT_MONTHS, penalty: float = SEGMENT_PENALTY
+) -> DataFrame:
     """Cut each pair's rolling correlation into steady segments of at least ``min_months`` rows.
 
     The split has the least sum of squared distances from the segments' means plus ``penalty`` per segment.
@@ -32,7 +34,8 @@ def split_correlations(panel: DataFrame, min_months: int = MIN_SEGMENT_MONTHS, p
     returns = "starts array<int>, ends array<int>, means array<double>"
     fit = fit_each(partial(_best_split, shortest=min_months, penalty=penalty), ["rolling_corr"], returns)
     split = packed.withColumn("fit", fit).select("pair_id", "period", "fit.*")
-    segments = split.select("pair_id", "period", F.posexplode(F.arrays_zip("starts", "ends", "means")).alias("at", "cut"))
+    cuts = F.arrays_zip("starts", "ends", "means")
+    segments = split.select("pair_id", "period", F.posexplode(cuts).alias("at", "cut"))
     start, end = F.col("cut.starts"), F.col("cut.ends")
     return segments.select(
         "pair_id",

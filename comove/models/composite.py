@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.functions.statistics import standard_score
-from comove.jobs.build import check_setup
 from comove.models.histories import lay_out, unpack
 from comove.operators.joins import SLOT, HotKeys, salted_join
 from comove.operators.partitioning import partition_by
 from comove.operators.reshape import pack_histories
 from comove.operators.windows import whole_history
 from comove.plans.indicators import SERIES, levels_from_downloads, with_changes
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.sources.table import publish
 from comove.workspace import stash, work_folder
 
@@ -57,7 +56,9 @@ def find_composites(scores: DataFrame, hot_markets: HotKeys) -> DataFrame:
     summaries = partition_by(parts, "market_id", "part").groupBy("market_id", "part").applyInArrow(_summarise, _SUMMARY)
     components = partition_by(summaries, "market_id").groupBy("market_id").applyInArrow(_first_component, _SUMMARY)
     months = components.select("market_id", F.inline(F.arrays_zip("period", F.col("z").alias("composite"))))
-    totals = scores.groupBy("market_id", "period").agg(F.sum("z").alias("total"), F.sum(F.col("z") ** 2).alias("squares"))
+    totals = scores.groupBy("market_id", "period").agg(
+        F.sum("z").alias("total"), F.sum(F.col("z") ** 2).alias("squares")
+    )
     market = whole_history(["market_id"])
     energy = F.sum(F.col("composite") ** 2).over(market)
     weight_sum = F.sum(F.col("composite") * F.col("total")).over(market) / energy
@@ -84,7 +85,8 @@ def weigh_series(scores: DataFrame, composites: DataFrame, hot_markets: HotKeys)
     )
     sizes = scores.groupBy("market_id").agg(F.count_distinct("series_id").alias("n_series"))
     weight = F.when(F.col("n_series") == 1, 1.0).otherwise(F.col("weight")).alias("weight")
-    return salted_join(weights, sizes, hot_markets, SERIES).select("series_id", "market_id", "n_series", weight, "explained_share")
+    sized = salted_join(weights, sizes, hot_markets, SERIES)
+    return sized.select("series_id", "market_id", "n_series", weight, "explained_share")
 
 
 def _condense(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike, date_literal
 from comove.functions.numeric import clip
-from comove.jobs.build import PANEL_INPUTS, check_setup
 from comove.models.linear import Evaluation, LinearModel, evaluate
 from comove.plans.swings import landed_alignment_with_next_return
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.workspace import stash, work_folder
 
 # This month's outcome is January's return, so training on the months before it sees nothing of 2024.

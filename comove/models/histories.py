@@ -56,7 +56,8 @@ def fit_in_lockstep(fit: Callable[..., tuple], columns: Sequence[ColumnLike], re
                 matrices[:, : lengths[member], place] = pairs[member]
             outputs = fit(lengths[members], *matrices)
             for place, member in enumerate(members):
-                results[member] = tuple(out[: lengths[member], place] if out.ndim == 2 else out[place] for out in outputs)
+                months = slice(lengths[member])
+                results[member] = tuple(out[months, place] if out.ndim == 2 else out[place] for out in outputs)
         return results
 
     return _on_batches(fit_batch, columns, returns)
@@ -76,7 +77,9 @@ def _on_batches(fit_batch: Callable[[list], list[tuple]], columns: Sequence[Colu
     def run(*batch: pa.Array) -> pa.Array:
         split = [np.split(values, np.cumsum(lengths))[:-1] for values, lengths in map(unpack, batch)]
         results = fit_batch(list(zip(*split, strict=True))) if len(batch[0]) else []
-        arrays = [pa.array([row[at] for row in results], field.type, from_pandas=True) for at, field in enumerate(fields)]
+        arrays = [
+            pa.array([row[at] for row in results], field.type, from_pandas=True) for at, field in enumerate(fields)
+        ]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
     return F.arrow_udf(run, schema)(*columns)

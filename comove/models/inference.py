@@ -111,7 +111,8 @@ def run_granger_tests(aligned: DataFrame) -> DataFrame:
     )
     own, full = F.col("rss_own"), F.col("rss_full")
     f_stat = (own - full) / GRANGER_LAGS / (full / (F.col("n_months") - 2 * GRANGER_LAGS - 1))
-    return tests.select("pair_id", "direction", "n_months", own, full, F.when(full >= EXACT_GRANGER_FIT, f_stat).alias("f_stat"))
+    ordered = tests.select("pair_id", "direction", "n_months", own, full)
+    return ordered.withColumn("f_stat", F.when(full >= EXACT_GRANGER_FIT, f_stat))
 
 
 def _granger_sums(periods: np.ndarray, changes: np.ndarray, returns: np.ndarray) -> tuple[int, list, list]:

@@ -39,10 +39,12 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model at ``path`` in place of an earlier one."""
-        table = Table(spark, path, _SAVED)
-        values = (self.intercept, list(self.weights), list(self.weights.values()))
-        cells = [F.lit(value).cast(column.dataType).alias(column.name) for value, column in zip(values, table.schema, strict=True)]
-        table.replace(spark.range(1, numPartitions=1).select(*cells))
+        row = spark.range(1, numPartitions=1).select(
+            F.lit(self.intercept).cast("double").alias("intercept"),
+            F.lit(list(self.weights)).cast("array<string>").alias("features"),
+            F.lit(list(self.weights.values())).cast("array<double>").alias("weights"),
+        )
+        Table(spark, path, _SAVED).replace(row)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike, date_literal
 from comove.functions.numeric import clip
-from comove.jobs.build import PANEL_INPUTS, check_setup
 from comove.models.linear import Evaluation, LinearModel, evaluate
 from comove.operators.windows import before, in_order, so_far
 from comove.plans.alignment import PAIR, landed_alignment
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.table import Table
 from comove.workspace import stash, work_folder
 
@@ -77,7 +76,8 @@ def train_nowcast(examples: DataFrame, model_path: str) -> None:
     common = LinearModel(0.0) if examples.isEmpty() else LinearModel.train(estimator, examples, FEATURES, actual)
     own_weight = F.try_divide(F.sum((actual - common.score()) * signal), F.sum(signal * signal))
     trust = F.count("*") / (F.count("*") + SHRINKAGE_MONTHS)
-    _pair_weights(spark, model_path).replace(examples.groupBy("pair_id").agg((own_weight * trust).alias("extra_weight")))
+    corrections = examples.groupBy("pair_id").agg((own_weight * trust).alias("extra_weight"))
+    _pair_weights(spark, model_path).replace(corrections)
     common.save(spark, f"{model_path}/common")
 
 

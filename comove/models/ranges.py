@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.functions.calendar import DateLike, date_literal
-from comove.jobs.build import check_setup
 from comove.models.linear import Evaluation, LinearModel, evaluate
 from comove.operators.windows import before, in_order
 from comove.plans.bars import SYMBOL, bars_from_downloads
-from comove.sources.landing import Landing
+from comove.sources.landing import Landing, check_setup
 from comove.workspace import stash, work_folder
 
 HOLD_OUT_FROM = date(2024, 1, 1)
@@ -46,16 +45,19 @@ def range_examples(bars: DataFrame) -> DataFrame:
 
 
 def train_range_model(examples: DataFrame, model_path: str) -> None:
-    estimator = LinearRegression(solver="normal", regParam=0.001)
-    is_empty = examples.isEmpty()
-    model = LinearModel(None) if is_empty else LinearModel.train(estimator, examples, list(HORIZONS), F.col("log_range"))
+    """Learn from the examples, and save the model."""
+    model = LinearModel(None)
+    if not examples.isEmpty():
+        estimator = LinearRegression(solver="normal", regParam=0.001)
+        model = LinearModel.train(estimator, examples, list(HORIZONS), F.col("log_range"))
     model.save(examples.sparkSession, model_path)
 
 
 def forecast_ranges(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply the saved model. One that had nothing to learn from repeats the previous month's range."""
     forecast = F.coalesce(F.exp(LinearModel.load(examples.sparkSession, model_path).score()), "previous_range_pct")
-    return examples.select("symbol", "period", "actual_range_pct", "previous_range_pct", forecast.alias("predicted_range_pct"))
+    forecasts = examples.withColumn("predicted_range_pct", forecast)
+    return forecasts.select("symbol", "period", "actual_range_pct", "previous_range_pct", "predicted_range_pct")
 
 
 def _log_error(forecast: str) -> Column:
@@ -69,7 +71,8 @@ def run_range_forecast(landing: Landing, model_path: str, hold_out_from: DateLik
     is_past = F.col("period") < date_literal(hold_out_from)
     train_range_model(examples.where(is_past), model_path)
     forecasts = forecast_ranges(examples.where(~is_past), model_path)
-    return evaluate("Mean absolute log error", forecasts, _log_error("predicted_range_pct"), _log_error("previous_range_pct"))
+    error, baseline_error = _log_error("predicted_range_pct"), _log_error("previous_range_pct")
+    return evaluate("Mean absolute log error", forecasts, error, baseline_error)
 
 
 @query

@@ -43,8 +43,9 @@ def screen_indicators(
 
     def in_tiles(months: DataFrame, name: str, swing: str, tiles: DataFrame) -> GroupedData:
         swings = months.select(name, "period", F.col(swing).alias("swing")).dropna()
-        packed = pack_histories(swings, [name], ["swing"]).where((F.col("n_months") >= MIN_SHARED_MONTHS) & varies("swing"))
-        return partition_by(packed.join(tiles, name), *MARKET_TILE).groupBy(*MARKET_TILE)
+        packed = pack_histories(swings, [name], ["swing"])
+        usable = packed.where((F.col("n_months") >= MIN_SHARED_MONTHS) & varies("swing"))
+        return partition_by(usable.join(tiles, name), *MARKET_TILE).groupBy(*MARKET_TILE)
 
     series_tiles, symbol_tiles = tile_markets(catalog, instruments, tile_size)
     series = in_tiles(with_changes(levels), "series_id", "change_pct", series_tiles)
@@ -54,7 +55,8 @@ def screen_indicators(
         "symbol string, series_id string, n_months bigint, swing_corr double",
     )
     strongest_first = [round_half_even(F.abs("swing_corr"), TIE_DIGITS).desc(), F.asc("series_id")]
-    return top(finalists, n, strongest_first, ["symbol"]).select("symbol", "place", "series_id", "n_months", "swing_corr")
+    best = top(finalists, n, strongest_first, ["symbol"])
+    return best.select("symbol", "place", "series_id", "n_months", "swing_corr")
 
 
 def _best_in_tile(symbols: pa.Table, series: pa.Table, n: int) -> pa.Table:

@@ -41,9 +41,8 @@ _BUCKET = ("block_start", "attempt", "signature")
 def block_histories(months: DataFrame, name: str, swing: str) -> DataFrame:
     """One row per name and block of months in which it has every swing, and not always the same."""
     into_block = F.pmod(months_apart("period", date_literal(START)), BLOCK_MONTHS)
-    swings = months.select(
-        F.col(name).alias("name"), F.add_months("period", -into_block).alias("block_start"), "period", F.col(swing).alias("swing")
-    )
+    block_start = F.add_months("period", -into_block).alias("block_start")
+    swings = months.select(F.col(name).alias("name"), block_start, "period", F.col(swing).alias("swing"))
     packed = pack_histories(swings.dropna(), ["name", "block_start"], ["swing"])
     return packed.where((F.col("n_months") == BLOCK_MONTHS) & varies("swing")).select("block_start", "name", "swing")
 

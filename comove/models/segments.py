@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.jobs.build import PANEL_INPUTS, check_setup
 from comove.plans.panel import landed_panel
-from comove.sources.landing import Landing
+from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.table import publish
 from comove.workspace import stash, work_folder
 
@@ -77,7 +76,12 @@ def _numbers(means: Centres) -> list[int]:
 
 
 def _nearest(centres: Centres) -> Column:
-    distances = F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre, strict=True)) for centre in centres))
+    """The position of the centre that is nearest to a row's point; the first of them on a tie."""
+
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre, strict=True))
+
+    distances = F.array(*map(squared_distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -125,7 +129,8 @@ def run_segmentation(landing: Landing, output: str) -> DataFrame:
     """Publish the segments' centres and sizes at ``output``, and return each pair's segment."""
     check_setup(landing, output, *PANEL_INPUTS)
     segmented = assign_segments(stash(describe_coupling(landed_panel(landing)), "coupling"))
-    centres = segmented.groupBy("segment").agg(F.count("*").alias("n_pairs"), *(F.avg(axis).alias(axis) for axis in _AXES))
+    means = [F.avg(axis).alias(axis) for axis in _AXES]
+    centres = segmented.groupBy("segment").agg(F.count("*").alias("n_pairs"), *means)
     publish(centres, output, key=["segment"])
     return segmented
 

@@ -20,7 +20,12 @@ WITH used AS (
     JOIN residuals AS earlier ON earlier.pair_id = this.pair_id AND earlier.period = this.period - INTERVAL 1 MONTH
     WINDOW pair AS (PARTITION BY this.pair_id)
 ), sums AS (
-    SELECT pair_id, count(*) AS n, min(pull) AS pull, sum(previous ^ 2) AS spread, sum((move - pull * previous) ^ 2) AS rss
+    SELECT
+        pair_id,
+        count(*) AS n,
+        min(pull) AS pull,
+        sum(previous ^ 2) AS spread,
+        sum((move - pull * previous) ^ 2) AS rss
     FROM steps
     GROUP BY pair_id
 )

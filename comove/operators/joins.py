@@ -38,14 +38,14 @@ class HotKeys:
 
     A key with n rows gets about sqrt(n) slots. That balances the two costs of salting: the task that copies
     the key's partner rows to all slots, and the task that joins one slot. Other keys have the single slot 0
-    and are never copied.
+    and are never copied. Rows are counted in multiples of ``unit``, for joins in which they are cheap.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, unit: int = 1):
         self.key = key
-        counts = rows.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS)
+        counts = rows.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS * unit)
         hottest = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-        self._slots = F.broadcast(hottest.select(key, F.ceil(F.sqrt("count")).alias(SLOT)))
+        self._slots = F.broadcast(hottest.select(key, F.ceil(F.sqrt(F.col("count") / unit)).alias(SLOT)))
 
     def scatter(self, df: DataFrame, by: Sequence[str]) -> DataFrame:
         """Put each row in one slot of its key. The slot follows from ``by``, so a retried task agrees."""
@@ -66,7 +66,7 @@ def salted_join(
     on: Sequence[str] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Inner or left join of a skewed table with one that is unique in the hot key and ``on``."""
+    """Inner, left or semi join of a skewed table with one that is unique in the hot key and ``on``."""
     return hot.scatter(many, spread_by).join(hot.replicate(lookup), [hot.key, SLOT, *on], how).drop(SLOT)
 
 

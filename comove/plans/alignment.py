@@ -96,11 +96,13 @@ def align_point_in_time(pairs: DataFrame, readings: DataFrame, bars: DataFrame)
 def aligned_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's indicator beside its bar of the same month: the unrounded base of all comparisons."""
     aligned = landed_alignment(Landing(spark, data_dir))
-    return aligned.select("pair_id", "period", "series_id", "symbol", "indicator", *BAR_MEASURES, "indicator_change_pct")
+    measures = ["indicator", *BAR_MEASURES, "indicator_change_pct"]
+    return aligned.select("pair_id", "period", "series_id", "symbol", *measures)
 
 
 @query
 def point_in_time_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly close with the indicator reading that was really known by then, for tests without hindsight."""
     landing = Landing(spark, data_dir)
-    return align_point_in_time(landing.pairs(), known_readings(landing.indicators()), bars_from_downloads(landing.prices()))
+    readings, bars = known_readings(landing.indicators()), bars_from_downloads(landing.prices())
+    return align_point_in_time(landing.pairs(), readings, bars)

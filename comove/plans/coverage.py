@@ -45,7 +45,9 @@ def check_cadence(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     return listed.withColumn("is_clean_monthly", (F.col("n_dates") > 0) & (faults == 0))
 
 
-def pair_months(pairs: DataFrame, indicators: DataFrame, prices: DataFrame, start: DateLike | None = START) -> DataFrame:
+def pair_months(
+    pairs: DataFrame, indicators: DataFrame, prices: DataFrame, start: DateLike | None = START
+) -> DataFrame:
     """Per pair: its series' ``indicator_months``, its symbol's first and last month, and the ``joined_months``.
 
     Only the dates matter, so downloads need no merging: the scans shrink straight to one row per name, with a list

@@ -57,7 +57,9 @@ CARD_FORMATS = {
 }
 
 
-def chart_view(panel: DataFrame, chart: str, months: MonthRange = WHOLE_HISTORY, keys: Sequence[str] = PAIR) -> DataFrame:
+def chart_view(
+    panel: DataFrame, chart: str, months: MonthRange = WHOLE_HISTORY, keys: Sequence[str] = PAIR
+) -> DataFrame:
     """The measures that one of the ``CHARTS`` draws, over a range of months."""
     return between_periods(panel, *months).select(*keys, "period", *CHARTS[chart].traces)
 
@@ -116,7 +118,10 @@ def months_in_range(
 
 
 def _chart_months(panel: DataFrame, requests: DataFrame, how: str) -> DataFrame:
-    charts = [F.struct(F.lit(name).alias("chart"), effective_range(c.slider).alias("range")) for name, c in CHARTS.items()]
+    charts = [
+        F.struct(F.lit(name).alias("chart"), effective_range(chart.slider).alias("range"))
+        for name, chart in CHARTS.items()
+    ]
     ranges = requests.select("request_id", "pair_id", F.inline(F.array(*charts)))
     months = months_in_range(requests, ranges.select("request_id", "pair_id", "chart", "range.*"), panel, how)
 
@@ -168,4 +173,5 @@ def answer_recent_rows(panel: DataFrame, requests: DataFrame, n: int = RECENT_RO
 def dashboard_opening_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's three charts as they open, over its whole history: one row per chart, month and trace."""
     charts = views(landed_panel(Landing(spark, data_dir)))
-    return stack({name: view.unpivot([*PAIR, "period"], None, "trace", "value") for name, view in charts.items()}, "chart")
+    points = {name: view.unpivot([*PAIR, "period"], None, "trace", "value") for name, view in charts.items()}
+    return stack(points, "chart")

@@ -110,13 +110,11 @@ def count_bands(pairs: DataFrame, instruments: DataFrame, levels: DataFrame, bar
 
 def measure_breadth(catalog: DataFrame, instruments: DataFrame, levels: DataFrame, bars: DataFrame) -> DataFrame:
     """Per market and month: the share of its symbols and of its series that rose, and their median moves."""
-    moves = stack(
-        {
-            "symbols": bars.join(instruments, "symbol").selectExpr("market_id", "period", "px_return_pct AS move"),
-            "series": with_changes(levels).join(catalog, "series_id").selectExpr("market_id", "period", "change_pct AS move"),
-        },
-        "kind",
-    ).dropna()
+    sides = {
+        "symbols": bars.join(instruments, "symbol").withColumnRenamed("px_return_pct", "move"),
+        "series": with_changes(levels).join(catalog, "series_id").withColumnRenamed("change_pct", "move"),
+    }
+    moves = stack({kind: rows.select("market_id", "period", "move").dropna() for kind, rows in sides.items()}, "kind")
     rising = {"n_rising": (round_half_even("move") > 0).cast("int")}
     summary = exact_median(stash(moves, "market-moves"), ["market_id", "period", "kind"], "move", rising)
 

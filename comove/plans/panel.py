@@ -170,4 +170,5 @@ def panel_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of each pair's panel, for a quick look at how it starts and ends."""
     panel = landed_panel(Landing(spark, data_dir))
-    return stack({"head": earliest(panel, PREVIEW_ROWS, keys=PAIR), "tail": latest(panel, PREVIEW_ROWS, keys=PAIR)}, "edge")
+    ends = {"head": earliest(panel, PREVIEW_ROWS, keys=PAIR), "tail": latest(panel, PREVIEW_ROWS, keys=PAIR)}
+    return stack(ends, "edge")

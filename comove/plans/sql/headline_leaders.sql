@@ -1,6 +1,9 @@
 -- with: monthly_indicators, monthly_bars
 WITH coupled AS (
-    SELECT symbol, period, round_even(nullif(corr(indicator, px_close) OVER recent, 'NaN') * 1e4, 0) / 1e4 + 0.0 AS rolling_corr
+    SELECT
+        symbol,
+        period,
+        round_even(nullif(corr(indicator, px_close) OVER recent, 'NaN') * 1e4, 0) / 1e4 + 0.0 AS rolling_corr
     FROM monthly_bars
     JOIN monthly_indicators USING (period)
     WHERE series_id = 'HHMOOD'

@@ -12,7 +12,8 @@ WITH shocks AS (
 ), outcomes AS (
     SELECT shocks.*, (later.px_close / nullif(shocks.px_close, 0) - 1) * 100 AS outcome
     FROM shocks
-    JOIN monthly_bars AS later ON later.symbol = shocks.symbol AND later.period = shocks.period + to_months(horizon_months)
+    JOIN monthly_bars AS later
+        ON later.symbol = shocks.symbol AND later.period = shocks.period + to_months(horizon_months)
 )
 SELECT
     series_id,

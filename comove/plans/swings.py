@@ -87,7 +87,8 @@ def track_sensitivity(aligned: DataFrame, rows: int = ROLLING_ROWS, min_rows: in
         F.regr_intercept(RETURN, CHANGE).over(frame).alias("intercept"),
         pearson(*SWINGS, min_rows, frame).alias("swing_corr"),
     )
-    return fits.withColumns({name: F.when(F.col("n_months") >= min_rows, F.col(name)) for name in ("slope", "intercept")})
+    has_enough = F.col("n_months") >= min_rows
+    return fits.withColumns({name: F.when(has_enough, F.col(name)) for name in ("slope", "intercept")})
 
 
 def walk_forward(aligned: DataFrame, min_history: int = MIN_HISTORY_MONTHS) -> DataFrame:

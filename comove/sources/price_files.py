@@ -32,7 +32,7 @@ _MALFORMED_CELL = rf",(?!(?:{'|'.join(NULL_MARKS)}|{DECIMAL_NUMBER})(?:,|\z))"
 
 
 def parse_price_files(files: DataFrame) -> DataFrame:
-    """One row per quote that a line gives for a symbol, per rejected line, and per file that is rejected whole.
+    """One row per sound line and symbol, per rejected line, and per file that is rejected whole.
 
     ``item_no`` is the line's number, or 0 for a whole file. A rejected row has a ``reason`` and its ``raw_text``.
     Files are parsed where they are read, so their bodies never enter a shuffle.
@@ -55,7 +55,7 @@ def parse_price_files(files: DataFrame) -> DataFrame:
         content = F.get(cells, field)
         return F.when(~content.isin(*NULL_MARKS), content)
 
-    items = lines.select("*", F.inline_outer(F.when(F.isnull("reason"), F.col("layout")))).select(
+    return lines.select("*", F.inline_outer(F.when(F.isnull("reason"), F.col("layout")))).select(
         "file_id",
         "fetched_at",
         "item_no",
@@ -66,13 +66,13 @@ def parse_price_files(files: DataFrame) -> DataFrame:
         *(cell(field).cast("double").alias(field) for field in PRICE_FIELDS),
         whole_part(cell("volume")).alias("volume"),
     )
-    return items.dropna(how="all", subset=["reason", *QUOTE_FIELDS])
 
 
 def _overflows(line: Column) -> Column:
     """Whether a well-formed line holds a number too large for a double, which takes an exponent or 309 digits."""
     suspects = F.regexp_extract_all(line, F.lit(r",[+-]?+([\d.]++[eE][^,]++|[\d.]{309,})"))
-    return F.array_contains(suspects.cast("array<double>"), math.inf)
+    is_worth_searching = line.contains("e") | line.contains("E") | (F.octet_length(line) > 309)
+    return is_worth_searching & F.array_contains(suspects.cast("array<double>"), math.inf)
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -115,18 +115,19 @@ def _data_lines(files: DataFrame) -> DataFrame:
 def _layout(symbols: Column, labels: Column) -> Column:
     """For each symbol of a file, the cell in which each metric stands; null for a metric that it lacks."""
 
+    def place(field: str, symbol: Column) -> Column:
+        found = F.array_position(labels, F.concat(F.lit(f"{field.title()},"), symbol))
+        return F.when(found > 0, found.cast("int")).alias(field)
+
     def places(symbol: Column) -> Column:
-        found = {field: F.array_position(labels, F.concat(F.lit(f"{field.title()},"), symbol)) for field in QUOTE_FIELDS}
-        return F.struct(
-            symbol.alias("symbol"), *(F.when(place > 0, place.cast("int")).alias(field) for field, place in found.items())
-        )
+        return F.struct(symbol.alias("symbol"), *(place(field, symbol) for field in QUOTE_FIELDS))
 
     return F.transform(F.array_distinct(F.slice(symbols, 2, F.size(symbols))), places)
 
 
 def accepted_prices(parsed: DataFrame) -> DataFrame:
     """One typed row per symbol and day: that of the latest download, then the highest file, then the last line."""
-    candidates = parsed.where(F.isnotnull("symbol")).select(
+    candidates = parsed.dropna(how="all", subset=QUOTE_FIELDS).select(
         "symbol", "ts", *QUOTE_FIELDS, "fetched_at", "file_id", "item_no"
     )
     return latest_download(candidates, ["symbol", "ts"], tiebreak=["file_id", "item_no"]).drop("item_no")

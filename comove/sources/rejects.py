@@ -17,10 +17,8 @@ def body_reason(body: Column) -> Column:
 
 def rejected_items(parsed: DataFrame, feed: str, download_id: str) -> DataFrame:
     """The quarantine rows of parsed downloads. A download that was delivered twice counts once."""
-    rejected = parsed.where(F.isnotnull("reason"))
-    return rejected.select(
-        F.lit(feed).alias("feed"), F.col(download_id).alias("download_id"), "item_no", "reason", "fetched_at", "raw_text"
-    ).distinct()
+    rejected = parsed.where(F.isnotnull("reason")).withColumns({"feed": F.lit(feed), "download_id": F.col(download_id)})
+    return rejected.select("feed", "download_id", "item_no", "reason", "fetched_at", "raw_text").distinct()
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:

@@ -5,6 +5,7 @@ folder and counts only once a marker file is in it::
 
     prices/v000001-full-3fa1c2d4/     all rows
     prices/v000002-delta-90be77a1/    only the keys that changed
+    prices/v000018-folded-5c0d13e9/   all deltas since the last full version, in one
 
 Nothing is renamed or deleted, so this is safe on object stores, and a reader keeps the state it started with.
 A table has one writer at a time.
@@ -26,12 +27,12 @@ from comove.operators.reshape import union_all
 from comove.workspace import Folder
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d+)-(full|delta)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"v(\d+)-(full|folded|delta)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
     number: int
-    is_full: bool
+    kind: str
     name: str
 
 
@@ -69,9 +70,10 @@ class Table:
         """The writes that make up the current state. Older folders may expire once their readers are done."""
         live = []
         for version in self._newest_first():
-            live.insert(0, version)
-            if version.is_full:
-                break
+            if version.kind == "full":
+                return [version, *live]
+            if not live or live[0].kind == "delta":
+                live.insert(0, version)
         return live
 
     def read(self) -> DataFrame:
@@ -83,6 +85,10 @@ class Table:
         untouched = self._scan(live[0]).join(changed, self.key, "left_anti").select(*self.schema.names)
         return untouched.unionByName(self._newest_rows(changed, len(live) - 1))
 
+    def read_all_written(self) -> DataFrame:
+        """A plain scan that may include replaced rows. It equals :meth:`read` if keys are only ever inserted."""
+        return self._scan_all(self.live_versions()).drop("_version")
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which holds some or all of the key's columns."""
         live = self.live_versions()
@@ -91,23 +97,23 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._commit(rows, is_full=True)
+        return self._commit(rows, "full")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write only ``rows``, in place of the stored rows of their keys, and return them as written."""
         live = self.live_versions()
         if len(live) > self.max_deltas:
-            self.replace(self.read())
-        return self._commit(rows, is_full=not live)
+            self._fold(*live)
+        return self._commit(rows, "delta" if live else "full")
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Write the rows whose key is not stored yet. The key must be unique, as in the next two methods."""
-        return self._upsert_unless(rows, self._scan_all(self.live_versions()), F.lit(True))
+        return self._upsert_unless(rows, self.read_all_written(), F.lit(True))
 
     def upsert_newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Write the rows that are new, or come after the stored row in the columns ``order``."""
         old, new = _both_sides(order)
-        return self._upsert_unless(rows, self._scan_all(self.live_versions()), old >= new)
+        return self._upsert_unless(rows, self.read_all_written(), old >= new)
 
     def upsert_changed(self, rows: DataFrame, within: DataFrame) -> DataFrame:
         """Write the rows that are new or differ from the stored row. ``within`` narrows the lookup of these."""
@@ -126,19 +132,26 @@ class Table:
         ordered = rows.sortWithinPartitions(*self.folders, *(self.key or self.schema.names[:1]))
         ordered.write.partitionBy(*self.folders).parquet(path)
 
-    def _commit(self, rows: DataFrame, is_full: bool) -> DataFrame:
+    def _fold(self, full: Version, *changes: Version) -> None:
+        """Keep reads short. The whole table is rewritten only once the changes are as large as it is."""
+        if sum(self._folder.bytes_in(version.name) for version in changes) >= self._folder.bytes_in(full.name):
+            self.replace(self.read())
+        else:
+            self._commit(self._newest_rows(self._scan_all(changes), len(changes)), "folded")
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         newest = next(self._newest_first(), None)
         number = newest.number + 1 if newest else 1
-        name = f"v{number:06d}-{'full' if is_full else 'delta'}-{uuid.uuid4().hex[:8]}"
+        name = f"v{number:06d}-{kind}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows.select(*self.schema.names), f"{self._folder.path}/{name}")
-        written = self._scan(Version(number, is_full, name))
-        if is_full or not written.isEmpty():
+        written = self._scan(Version(number, kind, name))
+        if kind == "full" or not written.isEmpty():
             self._folder.touch(f"{name}/{_MARKER}")
         return written
 
     def _newest_first(self) -> Iterator[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        attempts = sorted((Version(int(match[1]), match[2] == "full", match[0]) for match in matches), reverse=True)
+        attempts = sorted((Version(int(match[1]), match[2], match[0]) for match in matches), reverse=True)
         return (version for version in attempts if self._folder.holds(f"{version.name}/{_MARKER}"))
 
     def _scan(self, version: Version) -> DataFrame:

@@ -19,7 +19,9 @@ def wide_columns(names: Iterable[str]) -> dict[str, tuple[str, str]]:
     """Find the columns named like ``close_abc``, and give each one's metric and upper-case symbol."""
     parts = {name: name.partition("_") for name in names}
     return {
-        name: (metric, symbol.upper()) for name, (metric, _, symbol) in parts.items() if metric in QUOTE_FIELDS and symbol
+        name: (metric, symbol.upper())
+        for name, (metric, _, symbol) in parts.items()
+        if metric in QUOTE_FIELDS and symbol
     }
 
 

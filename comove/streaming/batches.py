@@ -15,7 +15,7 @@ from comove.workspace import Folder, work_folder
 
 REPLAY_BATCHES = 3
 
-_ROWS_PER_REPLAY_FILE = 50_000
+_ROWS_PER_PIECE = 50_000
 
 
 def read_stream(
@@ -36,16 +36,16 @@ def follow(landing: Landing, table: str, files_per_batch: int | None = None) ->
 def replay(landing: Landing, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a landed table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of many files is read in place. One with too few is first cut into pieces in the shared folder.
+    A table of many files is read in place. One with too few is first cut into pieces in the shared folder. Each
+    download stays in one piece, but the downloads arrive in no particular order.
     """
     spark, rows = landing.spark, landing.read(table)
     path, fmt, n_files = landing.path(table), landing.fmt, len(rows.inputFiles())
     if n_files < batches:
-        batch_rows = max(rows.count() / batches, 1)
-        pieces = min(math.ceil(batch_rows / _ROWS_PER_REPLAY_FILE), spark.sparkContext.defaultParallelism)
-        path, fmt = work_folder(spark, f"replay-{table}"), "parquet"
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(path)
-        n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+        per_batch = min(rows.count() // (batches * _ROWS_PER_PIECE) + 1, spark.sparkContext.defaultParallelism)
+        download = [rows.columns[0], *(name for name, kind in rows.dtypes if kind == "timestamp_ntz")]
+        path, fmt, n_files = work_folder(spark, f"replay-{table}"), "parquet", batches * per_batch
+        rows.repartition(n_files, *download).write.parquet(path)
     return read_stream(spark, path, schemas.LANDED[table], fmt, math.ceil(n_files / batches))
 
 

@@ -33,7 +33,7 @@ class Board:
     figures: Callable[[Column, Column], dict[str, Column]]
 
     def keep(self, downloads: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-        """Start upserting ``<output>/board`` from a stream of raw downloads, with rejects in ``<output>/quarantine``."""
+        """Start upserting ``<output>/board`` from a stream of raw downloads; rejects go to ``<output>/quarantine``."""
         spark, feed = downloads.sparkSession, self.feed
         board, quarantine = self._table(spark, output), quarantine_table(spark, f"{output}/quarantine")
 

@@ -71,8 +71,9 @@ def keep_feed_health(indicators: DataFrame, prices: DataFrame, output: str, ever
     def update(batch: DataFrame) -> None:
         added = deliveries.upsert(mark_deliveries(batch))
         # The calendar bounds this list, and as a constant it lets the scan skip all other days.
-        touched_days = added.agg(F.collect_set("fetch_day")).first()[0]
-        counts.upsert(count_deliveries(deliveries.read().where(F.col("fetch_day").isin(touched_days))))
+        if touched_days := added.agg(F.collect_set("fetch_day")).first()[0]:
+            listed = ", ".join(f"DATE '{day}'" for day in touched_days)
+            counts.upsert(count_deliveries(deliveries.read().where(f"fetch_day IN ({listed})")))
 
     return for_each_batch(both_feeds(prices, indicators), update, output, every)
 

@@ -73,7 +73,8 @@ class MonthStore:
     def upsert(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Redo the months of which ``quotes`` holds all current days, and return their series and their symbols."""
         written = self.table.upsert(roll_up(quotes, self.KEYS))
-        return _side(written, "indicators", "series_id").select("series_id"), _side(written, "prices", "symbol").select("symbol")
+        levels, bars = _side(written, "indicators", "series_id"), _side(written, "prices", "symbol")
+        return levels.select("series_id"), bars.select("symbol")
 
     def levels_of(self, pairs: DataFrame) -> DataFrame:
         months = self._months_of(pairs, "indicators", "series_id")

@@ -13,13 +13,12 @@ from comove.sources.landing import Landing
 from comove.sources.panel_csv import PanelTable
 from comove.streaming.batches import for_each_batch, replay
 from comove.streaming.months import MonthStore, current_days, track_months
-from comove.workspace import stash, work_folder
+from comove.workspace import cached, work_folder
 
 
 def pairs_using(pairs: DataFrame, *changed_names: DataFrame) -> DataFrame:
     """The pairs whose ``symbol`` or ``series_id`` is in one of some single-column tables."""
-    matches = union_all(pairs.join(names, names.columns, "left_semi") for names in changed_names)
-    return stash(matches.distinct(), "affected-pairs")
+    return union_all(pairs.join(names, names.columns, "left_semi") for names in changed_names).distinct()
 
 
 def keep_panel(
@@ -35,11 +34,13 @@ def keep_panel(
     Both streams feed one query, each at its own pace, so the panel has a single writer. A month waits in
     ``<output>/months`` for as long as the other side takes.
     """
-    months, panel = MonthStore(pairs.sparkSession, f"{output}/months"), PanelTable(pairs.sparkSession, f"{output}/panel")
+    spark = pairs.sparkSession
+    months, panel = MonthStore(spark, f"{output}/months"), PanelTable(spark, f"{output}/panel")
 
     def republish(batch: DataFrame) -> None:
-        affected = pairs_using(pairs, *months.upsert(current_days(batch, months.KEYS)))
-        panel.upsert(assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules))
+        revised_series, revised_symbols = months.upsert(current_days(batch, months.KEYS))
+        with cached(pairs_using(pairs, revised_series, revised_symbols)) as affected:
+            panel.upsert(assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules))
 
     quotes = months.quotes_of_prices(prices).unionByName(months.quotes_of_indicators(indicators))
     return for_each_batch(track_months(since(quotes, "ts", rules.start), months.KEYS), republish, output, every)

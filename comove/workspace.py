@@ -35,6 +35,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._handle.suffix(f"/{name}"))
 
+    def bytes_in(self, name: str) -> int:
+        return self._files.getContentSummary(self._handle.suffix(f"/{name}")).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder. Fails if it is there already."""
         self._files.create(self._handle.suffix(f"/{name}"), False).close()

@@ -63,8 +63,9 @@ def _prices(dice: random.Random) -> list[tuple]:
                 volume = dice.choice([None, -1, 0, *[dice.randrange(100, 9000)] * 17])
                 rows.append((symbol, day, *(_spoil(p, dice, fault_rate) for p in quote), volume, _fetch_time(day)))
                 if fault_rate and dice.random() < 0.15:
-                    corrected = (_spoil(price * dice.choice([1, 1 + 1e-13, 0.5]), dice, 0.2) for price in quote)
-                    rows.append((symbol, day, *corrected, volume, _fetch_time(day) + timedelta(dice.choice([0.1, 1400]))))
+                    corrected = [_spoil(price * dice.choice([1, 1 + 1e-13, 0.5]), dice, 0.2) for price in quote]
+                    delay = timedelta(days=dice.choice([0.1, 1400]))
+                    rows.append((symbol, day, *corrected, volume, _fetch_time(day) + delay))
     return rows
 
 
@@ -86,7 +87,8 @@ def _indicators(dice: random.Random) -> list[tuple]:
 
 
 def _price_files(prices: list[tuple], dice: random.Random) -> list[tuple]:
-    bodies = [None, "", "<html>busy</html>", "Price,Close\nTicker,A,B\nDate,\n", "Price,Close,Close\nTicker,A,A\nDate,,"]
+    broken_headers = ["Price,Close\nTicker,A,B\nDate,\n", "Price,Close,Close\nTicker,A,A\nDate,,"]
+    bodies = [None, "", "<html>busy</html>", *broken_headers]
     columns = ["Open", "High", "Low", "Close", "Volume"]
     for symbols in [dice.sample(sorted(SYMBOLS), 2) for _ in range(12)]:
         header = [["Price", *columns, *columns], ["Ticker", *(name for name in symbols for _ in columns)]]
@@ -153,7 +155,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
             if name != "TWIN"
         ],
         "series_catalog": [
-            (name, markets.get(name, 1), "monthly", "points", name, None) for name in [*SERIES, "UNSEEN"] if name != "BOTH"
+            (name, markets.get(name, 1), "monthly", "points", name, None)
+            for name in [*SERIES, "UNSEEN"]
+            if name != "BOTH"
         ],
         "refresh_runs": RUNS,
     }

@@ -21,7 +21,8 @@ DAWN = "1900-01-01"
 
 
 def up_to_the_upset(evaluation, name, prediction):
-    return [pytest.approx(row) for row in tuples(evaluation.predictions, name, "period", prediction) if row[1] <= str(UPSET)]
+    rows = tuples(evaluation.predictions, name, "period", prediction)
+    return [pytest.approx(row) for row in rows if row[1] <= str(UPSET)]
 
 
 def test_a_saved_model_loads_unchanged_and_is_replaced_by_the_next(spark, tmp_path):
@@ -51,7 +52,10 @@ def test_the_nowcast_sees_neither_the_months_reading_nor_later_prices(spark, awk
         tmp_path / "landing",
         series_pairs=tables["series_pairs"],
         prices=[row for row in tables["prices"] if row[1] < date(2024, 7, 1)],
-        indicators=[(*row[:2], row[2] and row[2] * (3 if row[1] >= UPSET else 1), row[3]) for row in tables["indicators"]],
+        indicators=[
+            (name, day, 3 * value if value and day >= UPSET else value, fetched_at)
+            for name, day, value, fetched_at in tables["indicators"]
+        ],
     )
     before, after = (run_nowcast(landing, f"{tmp_path}/model") for landing in (awkward, upset))
     assert before.loss < 0.7 * before.baseline_loss

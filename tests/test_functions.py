@@ -61,7 +61,8 @@ def test_guide_lines_belong_to_the_outer_bands(spark):
 @pytest.mark.parametrize(("kind", "value"), [("date", "2024-02-17"), ("timestamp_ntz", "2024-02-29 23:59:59")])
 def test_month_functions(spark, kind, value):
     row = frame(spark, f"ts {kind}, earlier date", [(value, "2022-12-31")])
-    forms = [to_month("ts"), month_end("ts"), month_label("ts"), parse_month(month_label("ts")), months_apart("ts", "earlier")]
+    label = month_label("ts")
+    forms = [to_month("ts"), month_end("ts"), label, parse_month(label), months_apart("ts", "earlier")]
     assert tuples(row.select(*forms)) == [("2024-02-01", "2024-02-29", "2024-02", "2024-02-01", 14)]
 
 

@@ -24,7 +24,16 @@ from comove.sources import schemas
 from comove.sources.landing import Landing
 from comove.sources.panel_csv import read_panel
 from comove.sources.rejects import quarantine_table
-from tests.support import assert_same_rows, frame, land_file, month, sql_result, stopped_at_commit, tuples, write_landing
+from tests.support import (
+    assert_same_rows,
+    frame,
+    land_file,
+    month,
+    sql_result,
+    stopped_at_commit,
+    tuples,
+    write_landing,
+)
 
 
 def quote(day, close, fetched_at="2024-01-01", symbol="A"):
@@ -110,7 +119,8 @@ def test_the_exploration_shows_every_stage_and_publishes_the_same_panel(spark, a
 def test_a_stopped_run_from_downloads_is_completed_by_a_rerun(spark, awkward, tmp_path):
     with stopped_at_commit(tmp_path / "prices"):
         run_panel_from_downloads(awkward, str(tmp_path))
-    assert_same_rows(run_panel_from_downloads(awkward, str(tmp_path)), sql_result(awkward.folder, "panel_from_downloads"))
+    panel = run_panel_from_downloads(awkward, str(tmp_path))
+    assert_same_rows(panel, sql_result(awkward.folder, "panel_from_downloads"))
     quarantined = quarantine_table(spark, f"{tmp_path}/quarantine").read().drop("raw_text")
     assert_same_rows(quarantined, sql_result(awkward.folder, "download_quarantine"))
 
@@ -130,7 +140,8 @@ def test_the_price_store_ignores_order_and_repeats(spark, tmp_path):
 
 def test_a_late_download_splits_a_vintage(spark, tmp_path):
     def downloads(values):
-        return frame(spark, schemas.INDICATORS, [("S", month(0), value, f"2024-01-0{day}") for day, value in values.items()])
+        rows = [("S", month(0), value, f"2024-01-0{day}") for day, value in values.items()]
+        return frame(spark, schemas.INDICATORS, rows)
 
     store = VintageStore(spark, str(tmp_path))
     store.merge(downloads({1: 5, 3: 5, 4: 5}))
@@ -161,7 +172,8 @@ def test_merging_bars_redoes_only_touched_months_and_can_be_repeated(spark, tmp_
 
 
 def test_validation_counts_its_findings(spark, tmp_path):
-    rows = [quote(month(0), 10), quote(month(1), 0), quote(month(2), 41), ("A", month(3), None, 39, 42, 40, -1, "2024-01-01")]
+    upside_down = ("A", month(3), None, 39, 42, 40, -1, "2024-01-01")
+    rows = [quote(month(0), 10), quote(month(1), 0), quote(month(2), 41), upside_down]
     validation = run_validation(write_landing(spark, tmp_path / "landing", prices=rows), f"{tmp_path}/findings")
     checks = ["bad_volume", "high_below_low", "jump", "missing_price", "not_positive", "outside_range"]
     assert validation.per_check == dict.fromkeys(checks, 1)
@@ -171,4 +183,5 @@ def test_the_cross_panel_has_a_folder_per_market_and_any_tile_size(awkward, tmp_
     published = run_cross_panel(awkward, str(tmp_path))
     assert [folder.name for folder in tmp_path.glob("*/market_id=*")] == ["market_id=1"]
     sides = levels_from_downloads(awkward.indicators()), bars_from_downloads(awkward.prices())
-    assert_same_rows(cross_panel(awkward.read("series_catalog"), awkward.read("instruments"), *sides, tile_size=2), published)
+    lists = awkward.read("series_catalog"), awkward.read("instruments")
+    assert_same_rows(cross_panel(*lists, *sides, tile_size=2), published)

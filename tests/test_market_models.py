@@ -81,7 +81,8 @@ def test_composites_are_the_first_principal_components(spark, tmp_path):
     crowd = {f"C{at}": (random.normal() * common + random.normal(size=30))[: 24 + at % 7] for at in range(400)}
     markets = {1: crowd, 2: {"LONE": common}, 3: {"UP": common, "DOWN": -common}}
     unused = {1: {"SHORT": common[:23], "FLAT": np.zeros(30)}, None: {"HOMELESS": common}}
-    listed = [(name, market, changes) for part in (markets, unused) for market in part for name, changes in part[market].items()]
+    members = [*markets.items(), *unused.items()]
+    listed = [(name, market, changes) for market, series in members for name, changes in series.items()]
     landing = write_landing(
         spark,
         tmp_path / "landing",
@@ -100,8 +101,10 @@ def test_composites_are_the_first_principal_components(spark, tmp_path):
         weights = np.array([found[name].weight for name in series])
         best_share = np.linalg.norm(scores, 2) ** 2 / np.sum(scores**2)
         assert weights.sum() >= 0
-        assert (weights @ weights, np.sum((weights @ scores) ** 2) / np.sum(scores**2)) == pytest.approx((1, best_share))
-        assert all((found[name].n_series, found[name].explained_share) == pytest.approx((len(series), best_share)) for name in series)
+        assert weights @ weights == pytest.approx(1)
+        assert np.sum((weights @ scores) ** 2) / np.sum(scores**2) == pytest.approx(best_share)
+        for name in series:
+            assert (found[name].n_series, found[name].explained_share) == pytest.approx((len(series), best_share))
         composite = tuples(published.where(f"market_id = {market}"), "period", "composite")
         assert [value for _, value in composite] == pytest.approx(weights @ scores)
     assert found["LONE"].weight == 1
@@ -171,7 +174,8 @@ def check_quantiles(row, moves):
     moves = sorted(moves)
     assert row[1] == len(moves)
     for share, estimate in zip([0.01, 0.05, 0.5, 0.95, 0.99], row[2:], strict=True):
-        places = np.clip([math.floor((share - 0.002) * len(moves)), math.ceil((share + 0.002) * len(moves) + 1)], 1, len(moves))
+        lowest, highest = math.floor((share - 0.002) * len(moves)), math.ceil((share + 0.002) * len(moves) + 1)
+        places = np.clip([lowest, highest], 1, len(moves))
         assert moves[places[0] - 1] - 1e-9 <= estimate <= moves[places[1] - 1] + 1e-9
 
 
@@ -190,5 +194,6 @@ def test_move_quantiles_of_small_months(spark, awkward_dir):
 def test_move_quantiles_of_a_month_larger_than_the_sketch(spark):
     closes = np.random.default_rng(6).lognormal(size=40_000)
     rows = [(str(at), day, close) for at, last in enumerate(closes) for day, close in [(month(0), 1), (month(1), last)]]
-    (row,) = tuples(sketch_daily_moves(frame(spark, "symbol string, ts date, close double", rows).repartition(40, "symbol")))
+    days = frame(spark, "symbol string, ts date, close double", rows).repartition(40, "symbol")
+    (row,) = tuples(sketch_daily_moves(days))
     check_quantiles(row, (closes - 1) * 100)

@@ -46,7 +46,8 @@ def test_robust_lines_are_as_good_as_the_best_line_through_two_points(spark, swi
         slopes = [(i, (y[i] - y[j]) / (x[i] - x[j])) for i, j in combinations(range(len(x)), 2) if x[i] != x[j]]
         least = min(np.abs(y - y[i] - slope * (x - x[i])).mean() for i, slope in slopes)
         n_months, slope, intercept, error = found[pair_id]
-        assert (n_months, error, error) == pytest.approx((len(x), least, np.abs(y - intercept - slope * x).mean()), abs=1e-9)
+        assert (n_months, error) == pytest.approx((len(x), least), abs=1e-9)
+        assert error == pytest.approx(np.abs(y - intercept - slope * x).mean(), abs=1e-9)
 
 
 def test_bootstrap_intervals_match_a_much_larger_resampling(spark, swings):
@@ -72,7 +73,9 @@ def test_granger_sums_equal_direct_regressions(spark, swings):
     expected = []
     for pair_id, (x, y) in swings.items():
         usable = [t for t in range(2, len(x)) if not np.isnan((x + y)[t - 2 : t + 1]).any()]
-        for direction, target, helper in [("indicator_to_price", y, x), ("price_to_indicator", x, y)] * (len(usable) >= 24):
+        if len(usable) < 24:
+            continue
+        for direction, target, helper in [("indicator_to_price", y, x), ("price_to_indicator", x, y)]:
             inputs = np.array([[1, *target[t - 2 : t], *helper[t - 2 : t]] for t in usable])
             own, full = (
                 np.sum((target[usable] - part @ np.linalg.pinv(part, 1e-13) @ target[usable]) ** 2)
@@ -85,13 +88,17 @@ def test_granger_sums_equal_direct_regressions(spark, swings):
 
 def test_cycles_equal_those_of_a_dense_solve(spark):
     random = np.random.default_rng(3)
-    pairs = {n: (random.normal(size=n).cumsum() + 1e5, np.exp(random.normal(0, 0.05, n).cumsum())) for n in (23, 24, 33, 60, 580)}
+    pairs = {
+        n: (random.normal(size=n).cumsum() + 1e5, np.exp(random.normal(0, 0.05, n).cumsum()))
+        for n in (23, 24, 33, 60, 580)
+    }
     pairs[33][0][5], pairs[33][1][[9, 11]] = NAN, [0, -1]
     pairs |= {1: (np.full(30, 0.1), pairs[60][1][:30]), 2: (pairs[60][0], 1.01 ** np.arange(60))}
 
     def cycle(series):
         bends = np.diff(np.eye(len(series)), 2, axis=0)
-        left = (series - series[0]) - np.linalg.solve(np.eye(len(series)) + 129_600 * bends.T @ bends, series - series[0])
+        series = series - series[0]
+        left = series - np.linalg.solve(np.eye(len(series)) + 129_600 * bends.T @ bends, series)
         return left * (left.std() >= 1e-6 * series.std())
 
     expected = {}
@@ -106,7 +113,8 @@ def test_cycles_equal_those_of_a_dense_solve(spark):
 
 def test_fading_weights_keep_their_precision_through_years_of_frozen_quotes(spark):
     closes = np.concatenate([1e6 + np.arange(8.0), np.full(300, 1e6)])
-    correlations = [row[-1] for row in tuples(correlate_with_fading(histories(spark, LEVELS, {1: (5 - closes, closes)})))]
+    faded = correlate_with_fading(histories(spark, LEVELS, {1: (5 - closes, closes)}))
+    correlations = [row[-1] for row in tuples(faded)]
     assert correlations == [None] * 5 + [pytest.approx(-1, abs=1e-12)] * 303
 
 
@@ -143,7 +151,8 @@ def test_breakpoints_are_the_first_of_the_cheapest_splits(spark):
         costs = np.array([sum(part.var() * len(part) + 2 for part in split) for split in splits])
         best = splits[np.argmax(costs <= costs.min() + 1e-9)] if splits else []
         expected += [pytest.approx((pair_id, number, len(part), part.mean())) for number, part in enumerate(best, 1)]
-    found = tuples(split_correlations(histories(spark, ["rolling_corr"], {key: [value] for key, value in pairs.items()})))
+    panel = histories(spark, ["rolling_corr"], {pair_id: [values] for pair_id, values in pairs.items()})
+    found = tuples(split_correlations(panel))
     assert [(*row[:2], *row[4:]) for row in found] == expected
     assert [row[2:4] for row in found if row[0] == 3] == [("1990-02-01", "1991-04-01"), ("1991-05-01", "1992-07-01")]
 
@@ -168,7 +177,8 @@ def test_planted_regimes_are_recovered_and_odd_pairs_still_get_probabilities(spa
     random = np.random.default_rng(6)
     stressed = np.arange(200) % 50 >= 38
     scale = np.where(stressed, 3.0, 1.0)
-    planted = np.array([random.normal(0, 3 * scale), 5 * scale * random.lognormal(0, 0.3, 200), random.normal(0, scale)])
+    returns, ranges = random.normal(0, 3 * scale), 5 * scale * random.lognormal(0, 0.3, 200)
+    planted = np.array([returns, ranges, random.normal(0, scale)])
     holed = np.where(random.random(planted.shape) < 0.1, NAN, planted)[:, :150]
     holed[:2, 20] = 9900
     pairs = {1: planted, 2: holed, 3: np.zeros((3, 30)), 4: np.full((3, 5), NAN), 5: np.ones((3, 1))}

@@ -88,7 +88,9 @@ def plain_measures(readings, closes, window, min_periods):
 
     def score(value, side):
         values = [point[side] for point in points if point[side] is not None]
-        return (value - statistics.mean(values)) / statistics.stdev(values) if value is not None and len(set(values)) > 1 else None
+        if value is None or len(set(values)) < 2:
+            return None
+        return (value - statistics.mean(values)) / statistics.stdev(values)
 
     for place, (reading, close) in enumerate(points):
         previous = points[place - 1][0] if place else None
@@ -112,7 +114,8 @@ def test_each_pair_equals_a_plain_computation_of_its_own(spark, cases):
     indicators, prices = [], []
     for name, (readings, closes) in enumerate(cases):
         indicators += [(str(name), month(at), value, "2024-01-01") for at, value in readings.items()]
-        prices += [(str(name), month(at) + timedelta(20), 1, 1, 1, close, 1, "2024-01-01") for at, close in closes.items()]
+        for at, close in closes.items():
+            prices.append((str(name), month(at) + timedelta(20), 1, 1, 1, close, 1, "2024-01-01"))
     outdated = [(*row[:2], NAN, "2023-01-01") for row in indicators]
     panel = build_panel(
         frame(spark, schemas.LANDED["series_pairs"], [(name, str(name), str(name)) for name in range(len(cases))]),

@@ -74,7 +74,8 @@ def test_each_bad_line_gets_its_number_and_first_reason(spark):
 
 
 def test_ties_go_to_the_highest_file_and_then_the_last_line_with_a_value(spark):
-    files = price_files(spark, HEADER + "\n" * 9 + "2026-05-19,9,9", HEADER + "2026-05-19,8,8\n2026-05-19,,7\n2026-05-19,,")
+    lower, higher = HEADER + "\n" * 9 + "2026-05-19,9,9", HEADER + "2026-05-19,8,8\n2026-05-19,,7\n2026-05-19,,"
+    files = price_files(spark, lower, higher)
     assert outcome(PRICE_FEED, files, "close", "volume", "file_id")[0] == [(None, 7, 1)]
 
 
@@ -91,7 +92,8 @@ def test_only_one_strict_json_object_with_a_list_of_objects_is_a_reply(spark):
         "null",
         '{"error_code": 400}',
         '{"Observations": []}',
-        *(f'{{"observations": {value}}}' for value in ("null", "{}", '""', '"[]"', "[null]", "[1]", '[""]', '["{}"]', "[[]]")),
+        *(f'{{"observations": {value}}}' for value in ("null", "{}", '""', '"[]"')),
+        *(f'{{"observations": [{item}]}}' for item in ("null", "1", '""', '"{}"', "[]")),
         '{"observations": [{"date": "2026-01-01"}, [{"date": "2026-01-01"}]]}',
         '{"observations": [{"date": "2026-01-01", "value": NaN}]}',
         '{"observations": [{"date": "2026-01-01", "value": 01}]}',
@@ -115,7 +117,8 @@ def test_observations_may_be_missing_but_not_malformed(spark):
     faulty = ['"n/a"', '" 1"', '"nan"', "true", "[1]", "{}", "1e999"]
     items = [f'{{"date": "2026-01-{day:02}", "value": {value}}}' for day, value in enumerate([*sound, *faulty], 1)]
     items += ['{"date": 20260101, "value": "x"}', "{}", '{"date": "2026-02-01", "note": {"value": 1}}']
-    accepted, rejected = outcome(INDICATOR_FEED, responses(spark, f'{{"observations": [{",".join(items)}]}}'), "ts", "value")
+    body = f'{{"observations": [{",".join(items)}]}}'
+    accepted, rejected = outcome(INDICATOR_FEED, responses(spark, body), "ts", "value")
     assert [value for _, value in accepted] == [*sound.values(), None]
     assert rejected == [(0, place, reason) for place, reason in enumerate(["bad_value"] * 7 + ["bad_date"] * 2, 7)]
 

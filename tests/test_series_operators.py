@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from comove.operators.changes import changed_rows, count_changes, round_measures
 from comove.operators.joins import align_join
+from comove.operators.long_frames import Frame, rolling_correlations
 from comove.operators.profiling import Stage, coverage, moments, null_counts, period_bounds, profile, shape
 from comove.operators.resample import fill_periods, resample
 from comove.operators.selection import as_series, between_periods, earliest, latest, nth_latest, periods, since
@@ -12,7 +13,7 @@ from comove.operators.spells import spells
 from comove.operators.windows import diff, pct_change, rolling_corr, zscore
 from comove.plans.bars import build_bars
 from comove.sources.schemas import BAR_MEASURES
-from tests.support import INF, NAN, column, frame, month, tuples
+from tests.support import INF, NAN, assert_same_rows, column, frame, month, tuples
 
 DAYS = "ts date, open double, high double, low double, close double, volume bigint"
 DAYS_WITH_A_GAP = [
@@ -68,7 +69,8 @@ def test_percent_change_across_a_gap(spark, fill, expected):
 
 
 def test_differences_count_rows_not_months(spark):
-    rows = frame(spark, "name string, period date, x double", [("a", month(0), 1), ("a", month(7), 4), ("b", month(8), 9)])
+    values = [("a", month(0), 1), ("a", month(7), 4), ("b", month(8), 9)]
+    rows = frame(spark, "name string, period date, x double", values)
     assert column(diff(rows, "x", "y", ["name"]), "y") == [None, 3, None]
 
 
@@ -92,6 +94,16 @@ def test_rolling_correlation_needs_six_complete_rows(spark, y, from_sixth_row):
     assert column(round_measures(correlated), "r") == [None] * 5 + from_sixth_row
 
 
+def test_long_frames_equal_sliding_ones(spark):
+    values = [None if at % 7 == 3 else 1e6 + min(at, 40) ** 1.5 / 10 for at in range(70)]
+    rows = series(spark, values).withColumn("y", F.sin(F.month("period")))
+    frames = {"long": Frame(23, 20), "short": Frame(5, 2), "strict": Frame(5, 5)}
+    expected = rows
+    for name, (window, min_pairs) in frames.items():
+        expected = rolling_corr(expected, "x", "y", name, window=window, min_periods=min_pairs)
+    assert_same_rows(rolling_correlations(rows, "x", "y", frames), expected)
+
+
 def test_month_start_meets_month_end(spark):
     readings = frame(spark, "ts date, x double", [("2026-01-01", None), ("2026-02-01", 2)])
     bars = frame(spark, "day date, y double", [("2025-12-31", 3), ("2026-01-31", 4)])
@@ -105,7 +117,12 @@ def test_a_named_series_is_cut_at_an_inclusive_start(spark):
 
 @pytest.mark.parametrize(
     ("start", "end", "expected"),
-    [("2020-02", "2020-03", [1, 2]), ("2020-02-15", None, [1, 2, 3]), (None, month(0), [0]), ("2020-03", "2020-02", [])],
+    [
+        ("2020-02", "2020-03", [1, 2]),
+        ("2020-02-15", None, [1, 2, 3]),
+        (None, month(0), [0]),
+        ("2020-03", "2020-02", []),
+    ],
 )
 def test_ranges_include_both_ends(spark, start, end, expected):
     assert column(between_periods(series(spark, range(4)), start, end), "x") == expected
@@ -134,7 +151,8 @@ def test_shape_missing_values_and_moments(spark):
 
 
 def test_an_empty_stage_is_still_profiled(spark):
-    stages = {name: Stage(series(spark, values), "x", "period", ["x"]) for name, values in [("a", [1, None]), ("b", [])]}
+    values = {"a": [1, None], "b": []}
+    stages = {name: Stage(series(spark, values[name]), "x", "period", ["x"]) for name in values}
     assert tuples(profile(stages)) == [("a", "x", 2, 1, 1, "2020-01-01", "2020-02-01"), ("b", "x", 0, 1, 0, None, None)]
 
 

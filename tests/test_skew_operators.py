@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,13 +34,14 @@ def skewed(spark):
 
 
 def test_the_latest_download_wins_whole(spark):
-    rows = [("A", month(0), 1.0, "2024-01-01"), *[("A", month(0), None, "2024-01-03")] * 2, ("A", month(0), 2.0, "2024-01-02")]
+    rows = [("A", month(0), value, f"2024-01-0{day}") for day, value in [(1, 1.0), (3, None), (3, None), (2, 2.0)]]
     winner = latest_download(frame(spark, schemas.INDICATORS, rows), ["series_id", "ts"])
     assert tuples(winner) == [("A", "2020-01-01", None, "2024-01-03 00:00:00")]
 
 
 def test_previous_download_reaches_across_days(spark, downloads):
-    found = with_previous_download(frame(spark, schemas.INDICATORS, downloads * 2), ["series_id", "ts"], "value", "before")
+    with_copies = frame(spark, schemas.INDICATORS, downloads * 2)
+    found = with_previous_download(with_copies, ["series_id", "ts"], "value", "before")
     expected = [earlier[2] if earlier[1] == row[1] else None for earlier, row in pairwise([(None,) * 4, *downloads])]
     assert [row[-1] for row in tuples(found)] == expected
 
@@ -71,7 +72,7 @@ def test_only_hot_keys_are_split_and_copied(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_joins_equal_plain_ones(spark, skewed, how):
-    history = frame(spark, "name string, step int", [(name, step) for name in ("hot", "cold1", None) for step in (1, 2)])
+    history = frame(spark, "name string, step int", product(["hot", "cold1", None], [1, 2]))
     lookup, hot = history.where("step = 1"), HotKeys(skewed, "name")
     assert_same_rows(salted_join(skewed, lookup, hot, ["id"], how=how), skewed.join(lookup, "name", how))
     assert_same_rows(fan_out(skewed, history, hot, ["id"], how=how), skewed.join(history, "name", how))

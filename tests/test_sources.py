@@ -32,7 +32,8 @@ def test_prices_are_read_by_symbol_and_start_in_every_format(spark, tmp_path, fm
 
 
 def test_indicators_keep_their_missing_values(spark, tmp_path):
-    landing = write_landing(spark, tmp_path, indicators=[("A", month(0), NAN, "2024-01-01"), ("B", month(0), 1, "2024-01-01")])
+    rows = [("A", month(0), NAN, "2024-01-01"), ("B", month(0), 1, "2024-01-01")]
+    landing = write_landing(spark, tmp_path, indicators=rows)
     assert tuples(read_indicators(spark, landing.path("indicators"), ["A"]), "series_id", "value") == [("A", None)]
 
 
@@ -46,7 +47,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_wide_columns_may_have_any_labels(spark):
-    wide = frame(spark, "ts date, `Close ^A.B` double, `Close C` double, `Vol C` bigint", [(month(0), 1, NAN, None), (month(1), 0, INF, 5)])
+    schema = "ts date, `Close ^A.B` double, `Close C` double, `Vol C` bigint"
+    wide = frame(spark, schema, [(month(0), 1, NAN, None), (month(1), 0, INF, 5)])
     labels = {"Close ^A.B": ("close", "^A.B"), "Close C": ("close", "C"), "Vol C": ("volume", "C")}
     assert tuples(flatten_prices(wide, ["ts"], labels), "symbol", "ts", "open", "close", "volume") == [
         ("C", "2020-02-01", None, None, 5),
@@ -64,7 +66,8 @@ def test_the_csv_has_the_published_layout_and_reads_back_equal(spark, tmp_path):
     files = [file.read_text().splitlines() for file in tmp_path.glob("*/*.csv")]
     assert {lines[0] for lines in files} == {",".join(["pair_id", "period", *PANEL_MEASURES])}
     (of_pair_7,) = filter(None, ([line for line in lines if line.startswith("7,")] for lines in files))
-    assert [line.split(",")[1:3] for line in of_pair_7] == [[label, ""] for label in ("2020-01", "2020-02", "2020-12", "2021-01")]
+    labels = ["2020-01", "2020-02", "2020-12", "2021-01"]
+    assert [line.split(",")[1:3] for line in of_pair_7] == [[label, ""] for label in labels]
 
 
 def test_text_keys_survive_the_csv(spark, tmp_path):
@@ -78,7 +81,8 @@ def test_text_keys_survive_the_csv(spark, tmp_path):
 def test_a_plain_csv_is_read_by_position_with_a_blank_month_header(spark, tmp_path, keys, header, cells):
     path = Path(tmp_path / "panel.csv")
     path.write_text(f"{header},{','.join(f'column{at}' for at in range(13))}\n{cells},83.7{',' * 12}\n")
-    assert tuples(read_panel(spark, str(path), keys), "period", "indicator", "rolling_corr") == [("1978-01-01", 83.7, None)]
+    panel = read_panel(spark, str(path), keys)
+    assert tuples(panel, "period", "indicator", "rolling_corr") == [("1978-01-01", 83.7, None)]
 
 
 def test_an_unpublished_panel_is_an_error(spark, tmp_path):

@@ -30,6 +30,10 @@ class Job(NamedTuple):
     read: Callable
 
 
+def start_alerting(landing, output):
+    return keep_band_alerts(landing.pairs(), follow(landing, "indicators"), landing.prices(), output)
+
+
 def start_answering(landing, output):
     write_panel(landed_panel(landing), f"{output}-panel")
     return keep_answering(f"{output}-panel", follow(landing, "view_requests"), output)
@@ -50,13 +54,15 @@ JOBS = {
     ),
     "stream_panel_refresh": Job(
         ("indicators", "prices"),
-        lambda landing, output: keep_panel(landing.pairs(), follow(landing, "indicators"), follow(landing, "prices"), output),
+        lambda landing, output: keep_panel(
+            landing.pairs(), follow(landing, "indicators"), follow(landing, "prices"), output
+        ),
         "panel",
         lambda spark, output: read_panel(spark, f"{output}/panel"),
     ),
     "stream_band_alerts": Job(
         ("indicators",),
-        lambda landing, output: keep_band_alerts(landing.pairs(), follow(landing, "indicators"), landing.prices(), output),
+        start_alerting,
         "alerts",
         lambda spark, output: standing(alerts_table(spark, output).read()),
     ),
@@ -115,10 +121,11 @@ def rising(spark, tmp_path):
 def test_a_revision_withdraws_an_alert(spark, rising, tmp_path):
     def release(values, fetched_at):
         land_file(rising, "indicators", [("S", month(at), value, fetched_at) for at, value in values.items()])
-        keep_band_alerts(rising.pairs(), follow(rising, "indicators"), rising.prices(), str(tmp_path)).awaitTermination()
+        start_alerting(rising, str(tmp_path)).awaitTermination()
         return tuples(alerts_table(spark, str(tmp_path)).read(), "period", "previous_band", "band", "is_withdrawn")
 
-    assert release({**{at: at for at in range(6)}, 6: -99}, "2024-01-01") == [("2020-07-01", "positive", "inverse", False)]
+    collapse = dict(enumerate([0, 1, 2, 3, 4, 5, -99]))
+    assert release(collapse, "2024-01-01") == [("2020-07-01", "positive", "inverse", False)]
     assert release({6: 6}, "2024-02-01") == [("2020-07-01", "positive", "inverse", True)]
 
 

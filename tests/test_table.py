@@ -2,7 +2,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from comove.errors import SetupError
 from comove.sources.table import Table, publish
@@ -42,7 +41,7 @@ def test_a_table_without_a_key_only_gains_rows(spark, tmp_path):
 
 def test_a_stopped_write_is_never_seen(spark, table):
     table.replace(rows(spark, ("a", 1, 1)))
-    doomed = spark.range(8).select(F.lit("b").alias("name"), F.lit(2).alias("edition"), (1 / (F.col("id") - 7)).alias("x"))
+    doomed = spark.range(8).selectExpr("'b' AS name", "2 AS edition", "1 / (id - 7) AS x")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(doomed)
     assert tuples(table.read()) == [("a", 1, 1)]
@@ -71,12 +70,17 @@ def test_a_write_of_nothing_records_no_version(spark, table):
     assert len(table.versions()) == 1
 
 
-def test_deltas_are_folded_into_a_full_version(spark, table):
+@pytest.mark.parametrize(("n_untouched", "folded_into"), [(1, "full"), (20_000, "folded")])
+def test_deltas_are_folded_without_rewriting_a_much_larger_table(spark, table, n_untouched, folded_into):
     table.max_deltas = 2
+    untouched = [(f"z{number}", 0, number) for number in range(n_untouched)]
+    table.replace(rows(spark, *untouched))
     for edition in range(5):
         table.upsert(rows(spark, ("a", edition, 0), (f"only{edition}", edition, 0)))
         assert len(table.live_versions()) <= 3
-    assert tuples(table.read()) == [("a", 4, 0), *((f"only{edition}", edition, 0) for edition in range(5))]
+    assert table.versions()[3].kind == folded_into
+    added = [(f"only{edition}", edition, 0) for edition in range(5)]
+    assert tuples(table.read()) == [("a", 4, 0), *added, *sorted(untouched)]
 
 
 def test_folders_split_the_files_and_keep_the_column_order(spark, tmp_path):
@@ -92,7 +96,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_root(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(SetupError, match=CHECKPOINT_SETTING):
