@@ -105,7 +105,7 @@ class _Streams:
 
 
 def _rules(options: Namespace) -> PanelRules:
-    return PanelRules(options.start, options.window, options.min_periods)
+    return PanelRules(options.start, options.window, options.min_periods, options.fill)
 
 
 def _build(landing: Landing, options: Namespace) -> None:
@@ -156,6 +156,7 @@ def build_parser() -> ArgumentParser:
     panel.add_argument("--start", type=date.fromisoformat, default=STANDARD_RULES.start, help="first date to use")
     panel.add_argument("--window", type=int, default=STANDARD_RULES.window, help="rows in the rolling correlation")
     panel.add_argument("--min-periods", type=int, default=STANDARD_RULES.min_periods, help="complete rows it needs")
+    panel.add_argument("--fill", choices=["pad"], help="let percent changes carry the last value across gaps")
 
     parser = ArgumentParser(prog="comove", description="Compare economic indicators with market prices.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

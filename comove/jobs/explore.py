@@ -39,7 +39,7 @@ def run_exploration(landing: Landing, output: str, rules: PanelRules = STANDARD_
     all_observations = stash(current_observations(landing.indicators(), start=None).drop("fetched_at"), "observations")
     all_days = stash(current_prices(landing.prices(), start=None).drop("fetched_at"), "days")
     observations, days = since(all_observations, "ts", rules.start), since(all_days, "ts", rules.start)
-    bars = stash(build_bars(days), "bars")
+    bars = stash(build_bars(days, fill=rules.fill), "bars")
     months = join_pairs(landing.pairs(), monthly_levels(observations), bars)
     joined = stash(months.select("pair_id", "period", "indicator", *BAR_MEASURES), "joined")
     panel = write_panel(derive_panel(joined, rules=rules), output)

@@ -53,7 +53,7 @@ def run_panel_from_downloads(landing: Landing, output: str, rules: PanelRules =
         typed = load_downloads(feed, landing.read(feed.landed_as), output)
         return partition_by(since(typed, "ts", rules.start), feed.key)
 
-    levels, bars = monthly_levels(histories(INDICATOR_FEED)), build_bars(histories(PRICE_FEED))
+    levels, bars = monthly_levels(histories(INDICATOR_FEED)), build_bars(histories(PRICE_FEED), fill=rules.fill)
     return write_panel(assemble_panel(landing.pairs(), levels, bars, rules), f"{output}/panel")
 
 

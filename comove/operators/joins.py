@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,31 +58,19 @@ class HotKeys:
 
 def salted_join(
     many: DataFrame,
-    lookup: DataFrame,
+    partners: DataFrame,
     hot: HotKeys,
     spread_by: Sequence[str],
     on: Sequence[str] = (),
+    where: Sequence[Column] = (),
     how: str = "inner",
 ) -> DataFrame:
-    """Inner, left or semi join of a skewed table with one that is unique in the hot key and ``on``."""
-    return hot.scatter(many, spread_by).join(hot.replicate(lookup), [hot.key, SLOT, *on], how).drop(SLOT)
+    """Inner, left or semi join of a skewed table with one that has few rows per key, such as a monthly history.
 
-
-def fan_out(
-    many: DataFrame,
-    history: DataFrame,
-    hot: HotKeys,
-    spread_by: Sequence[str],
-    where: Column | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Give each row of a skewed table the history of its key, or the part of it that meets ``where``.
-
-    The output is hundreds of times the input, which adaptive execution cannot see in the input's bytes. So
-    the slots are always shuffled apart: a broadcast would leave all copies of a hot history in one task.
+    Rows match on the hot key, the columns in ``on`` and the tests in ``where``. Neither side is ever broadcast: the
+    planner's size estimates miss the copies, and a broadcast would leave all copies of a hot history in one task.
     """
-    copies = hot.replicate(history).withColumnsRenamed({hot.key: "_history_key", SLOT: "_history_slot"})
-    tests = [F.col(hot.key) == F.col("_history_key"), F.col(SLOT) == F.col("_history_slot")]
-    condition = reduce(and_, tests if where is None else [*tests, where])
-    joined = hot.scatter(many, spread_by).join(copies.hint("merge"), condition, how)
-    return joined.drop(SLOT, "_history_key", "_history_slot")
+    renamed = {name: f"_partner_{name}" for name in (hot.key, SLOT, *on)}
+    copies = hot.replicate(partners).withColumnsRenamed(renamed).hint("merge")
+    tests = [F.col(name) == F.col(partner_name) for name, partner_name in renamed.items()]
+    return hot.scatter(many, spread_by).join(copies, [*tests, *where], how).drop(SLOT, *renamed.values())

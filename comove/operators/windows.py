@@ -48,24 +48,20 @@ def change_from_previous(column: str, keys: Sequence[str], order: str = "period"
     return percent_change(column, F.lag(column).over(in_order(keys, order)))
 
 
-def carry_forward(df: DataFrame, column: str, out: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the latest non-null value at or before each row."""
-    return df.withColumn(out, F.last(column, ignorenulls=True).over(so_far(keys)))
+def fill_gaps(df: DataFrame, column: str, out: str, keys: Sequence[str], fill: str | None) -> DataFrame:
+    """Add a copy of a column. With ``fill="pad"``, the last known value stands in for each missing one."""
+    if fill not in (None, "pad"):
+        raise ValueError(f"fill must be None or 'pad', not {fill!r}")
+    return df.withColumn(out, F.last(column, ignorenulls=True).over(so_far(keys)) if fill else F.col(column))
 
 
-def pct_change(
-    df: DataFrame, column: str, out: str, keys: Sequence[str] = (), fill: str | None = None
-) -> DataFrame:
+def pct_change(df: DataFrame, column: str, out: str, keys: Sequence[str] = (), fill: str | None = None) -> DataFrame:
     """Add the percent change from the previous row.
 
-    By default a missing value breaks the chain. With ``fill="pad"`` the last known value stands in for it,
-    so a gap shows no move and the first row after it shows the whole move.
+    By default a missing value breaks the chain. With ``fill="pad"`` a gap shows no move, and the first row after it
+    shows the whole move.
     """
-    if fill is None:
-        return df.withColumn(out, change_from_previous(column, keys))
-    if fill != "pad":
-        raise ValueError(f"fill must be None or 'pad', not {fill!r}")
-    return pct_change(carry_forward(df, column, out, keys), out, out, keys)
+    return fill_gaps(df, column, out, keys, fill).withColumn(out, change_from_previous(out, keys))
 
 
 def diff(df: DataFrame, column: str, out: str, keys: Sequence[str] = ()) -> DataFrame:

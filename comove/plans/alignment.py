@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike, months_apart, to_month
 from comove.operators.downloads import latest_download
-from comove.operators.joins import HotKeys, fan_out, salted_join
+from comove.operators.joins import HotKeys, salted_join
 from comove.operators.partitioning import partition_by
 from comove.operators.selection import since
 from comove.operators.windows import pct_change, so_far
@@ -38,7 +38,7 @@ def join_pairs(
     ``keys`` identifies a row of ``pairs``; ``on`` lists further columns in which the sides must agree. A main
     index or a headline series is part of a large share of all pairs, so both joins are salted.
     """
-    priced = fan_out(pairs, bars, HotKeys(pairs, "symbol"), keys)
+    priced = salted_join(pairs, bars, HotKeys(pairs, "symbol"), keys)
     joined = salted_join(priced, levels, HotKeys(pairs, "series_id"), keys, on=["period", *on])
     return partition_by(joined, *keys)
 
@@ -75,10 +75,9 @@ def align_point_in_time(pairs: DataFrame, readings: DataFrame, bars: DataFrame)
     This as-of join merges the pair's bars and readings into one timeline and carries the newest reading along.
     """
     closes = bars.select("symbol", "period", "px_close", F.lit(True).alias("is_bar"))
-    timeline = fan_out(pairs.select("pair_id", "symbol"), closes, HotKeys(pairs, "symbol"), PAIR).unionByName(
-        fan_out(pairs.select("pair_id", "series_id"), readings, HotKeys(pairs, "series_id"), PAIR),
-        allowMissingColumns=True,
-    )
+    their_closes = salted_join(pairs.select("pair_id", "symbol"), closes, HotKeys(pairs, "symbol"), PAIR)
+    their_readings = salted_join(pairs.select("pair_id", "series_id"), readings, HotKeys(pairs, "series_id"), PAIR)
+    timeline = their_closes.unionByName(their_readings, allowMissingColumns=True)
     readings_first = so_far(PAIR).orderBy("period", F.asc_nulls_first("is_bar"))
     known = partition_by(timeline, *PAIR).withColumn("reading", F.max("reading").over(readings_first))
     return known.where(F.col("is_bar") & F.isnotnull("reading")).select(

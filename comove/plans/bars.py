@@ -12,7 +12,7 @@ from comove.functions.calendar import DateLike, month_end, months_apart
 from comove.functions.numeric import range_pct
 from comove.operators.resample import fill_periods, resample
 from comove.operators.reshape import stack
-from comove.operators.windows import carry_forward, in_order, pct_change, so_far
+from comove.operators.windows import fill_gaps, in_order, pct_change, so_far
 from comove.plans.history import START, current_prices
 from comove.sources.landing import Landing
 from comove.sources.schemas import BAR_MEASURES
@@ -37,23 +37,29 @@ def roll_up(
     return bars.withColumn("px_range_pct", range_pct("px_high", "px_low"))
 
 
-def chain_bars(bars: DataFrame, keys: Sequence[str] = SYMBOL, grain: str = "month") -> DataFrame:
-    """Add empty bars for a symbol's absent buckets, then each bar's return. No return spans a gap."""
+def chain_bars(
+    bars: DataFrame, keys: Sequence[str] = SYMBOL, grain: str = "month", fill: str | None = None
+) -> DataFrame:
+    """Add empty bars for a symbol's absent buckets, then each bar's return. It spans a gap only with ``fill``."""
     unbroken = fill_periods(bars, keys, grain).withColumn("n_days", F.coalesce("n_days", F.lit(0)))
-    return pct_change(unbroken, "px_close", "px_return_pct", keys)
+    return pct_change(unbroken, "px_close", "px_return_pct", keys, fill)
 
 
 def build_bars(
-    days: DataFrame, keys: Sequence[str] = SYMBOL, grain: str = "month", tiebreak: Sequence[str] = ()
+    days: DataFrame,
+    keys: Sequence[str] = SYMBOL,
+    grain: str = "month",
+    tiebreak: Sequence[str] = (),
+    fill: str | None = None,
 ) -> DataFrame:
     """One bar per key and bucket from the first to the last, empty and unfinished ones included."""
-    bars = chain_bars(roll_up(days, keys, grain, tiebreak), keys, grain)
+    bars = chain_bars(roll_up(days, keys, grain, tiebreak), keys, grain, fill)
     return bars.select(*keys, "period", "n_days", *BAR_MEASURES)
 
 
-def bars_from_downloads(prices: DataFrame, start: DateLike | None = START) -> DataFrame:
+def bars_from_downloads(prices: DataFrame, start: DateLike | None = START, fill: str | None = None) -> DataFrame:
     """Monthly bars of the latest download of every day."""
-    return build_bars(current_prices(prices, start))
+    return build_bars(current_prices(prices, start), fill=fill)
 
 
 def with_next_return(bars: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def with_next_return(bars: DataFrame) -> DataFrame:
 def pad_returns(bars: DataFrame) -> DataFrame:
     """Add the last known close, its age in months, and the return that it gives across halts and gaps."""
     last_quoted = F.max(F.when(F.isnotnull("px_close"), F.col("period"))).over(so_far(SYMBOL))
-    padded = carry_forward(bars, "px_close", "padded_close", SYMBOL).withColumn("_last_quoted", last_quoted)
+    padded = fill_gaps(bars, "px_close", "padded_close", SYMBOL, "pad").withColumn("_last_quoted", last_quoted)
     aged = padded.withColumn("months_stale", months_apart("period", "_last_quoted")).drop("_last_quoted")
     return pct_change(aged, "padded_close", "padded_return_pct", SYMBOL)
 

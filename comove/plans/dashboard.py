@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike, month_label
 from comove.functions.labels import format_figure
-from comove.operators.joins import HotKeys, fan_out
+from comove.operators.joins import HotKeys, salted_join
 from comove.operators.reshape import stack
 from comove.operators.selection import between_periods, latest, nth_latest
 from comove.operators.windows import diff, in_order
@@ -105,7 +105,7 @@ def is_within(label: Column, first: Column, last: Column) -> Column:
 
 
 def months_in_range(
-    requests: DataFrame, ranges: DataFrame, months: DataFrame, how: str = "inner", where: Column | None = None
+    requests: DataFrame, ranges: DataFrame, months: DataFrame, how: str = "inner", where: Sequence[Column] = ()
 ) -> DataFrame:
     """Give each of the distinct ``ranges`` its pair's rows of ``months`` from ``first_month`` to ``last_month``.
 
@@ -114,7 +114,7 @@ def months_in_range(
     shown = is_within(F.col("month_label"), F.col("first_month"), F.col("last_month"))
     labelled = months.withColumn("month_label", month_label("period"))
     hot = HotKeys(requests, "pair_id")
-    return fan_out(ranges.distinct(), labelled, hot, REQUEST, shown if where is None else shown & where, how)
+    return salted_join(ranges.distinct(), labelled, hot, REQUEST, where=[shown, *where], how=how)
 
 
 def _chart_months(panel: DataFrame, requests: DataFrame, how: str) -> DataFrame:
@@ -164,7 +164,7 @@ def answer_recent_rows(panel: DataFrame, requests: DataFrame, n: int = RECENT_RO
     ranges = requests.select("request_id", "pair_id", F.when(F.col("sync_all"), F.col("global_range")).alias("range"))
     months = panel.withColumn("_later", month_label(F.lead("period", n).over(in_order(PAIR))))
     is_recent = F.isnull("_later") | (F.col("_later") > F.col("last_month"))
-    rows = months_in_range(requests, ranges.select("request_id", "pair_id", "range.*"), months, where=is_recent)
+    rows = months_in_range(requests, ranges.select("request_id", "pair_id", "range.*"), months, where=[is_recent])
     row_no = F.row_number().over(in_order(REQUEST)).alias("row_no")
     return rows.select("request_id", "month_label", "pair_id", row_no, *PANEL_MEASURES)
 

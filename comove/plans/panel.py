@@ -27,6 +27,7 @@ from comove.operators.windows import (
     ROLLING_MIN_PAIRS,
     ROLLING_ROWS,
     change_from_previous,
+    fill_gaps,
     so_far,
     trailing,
     whole_history,
@@ -43,11 +44,16 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class PanelRules:
-    """The first date to use, the correlation's frame and its least number of complete rows, and the rounding."""
+    """How a panel is built.
+
+    ``start`` is the first date to use. The correlation spans ``window`` rows, of which ``min_periods`` must be
+    complete. With ``fill="pad"``, both percent changes carry the last known value across gaps.
+    """
 
     start: DateLike | None = START
     window: int = ROLLING_ROWS
     min_periods: int = ROLLING_MIN_PAIRS
+    fill: str | None = None
     digits: int = PUBLISHED_DIGITS
 
     def __post_init__(self) -> None:
@@ -67,10 +73,11 @@ def derive_panel(joined: DataFrame, keys: Sequence[str] = PAIR, rules: PanelRule
     """Add the measures that follow the join, in one pass over each pair, and round every measure."""
     derived = {
         **{f"{level}_z": standard_score(level, whole_history(keys)) for level in LEVELS},
-        "indicator_change_pct": change_from_previous("indicator", keys),
+        "indicator_change_pct": change_from_previous("_chained", keys),
         "rolling_corr": pearson(*LEVELS, rules.min_periods, trailing(keys, rules.window)),
     }
-    return round_measures(joined.withColumns(derived), rules.digits)
+    chained = fill_gaps(joined, "indicator", "_chained", keys, rules.fill)
+    return round_measures(chained.withColumns(derived).drop("_chained"), rules.digits)
 
 
 def assemble_panel(
@@ -84,7 +91,7 @@ def build_panel(
     pairs: DataFrame, indicators: DataFrame, prices: DataFrame, rules: PanelRules = STANDARD_RULES
 ) -> DataFrame:
     """The panel of each pair, from all downloads of indicators and prices."""
-    levels, bars = levels_from_downloads(indicators, rules.start), bars_from_downloads(prices, rules.start)
+    levels, bars = levels_from_downloads(indicators, rules.start), bars_from_downloads(prices, rules.start, rules.fill)
     return assemble_panel(pairs, levels, bars, rules)
 
 
@@ -106,7 +113,7 @@ def compare_series(
     ``tiebreak`` orders price rows that share a ``ts``.
     """
     levels = monthly_levels(since(observations, "ts", rules.start), keys)
-    bars = build_bars(since(days, "ts", rules.start), keys, tiebreak=tiebreak)
+    bars = build_bars(since(days, "ts", rules.start), keys, tiebreak=tiebreak, fill=rules.fill)
     joined = align_join(levels, bars, "period", "period", on=keys)
     return derive_panel(joined, keys, rules).select(*keys, "period", *PANEL_MEASURES)
 

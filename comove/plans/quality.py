@@ -65,7 +65,8 @@ def find_frozen_quotes(days: DataFrame, min_days: int = FROZEN_DAYS) -> DataFram
 
 def reconcile(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per symbol: how many incoming days are new, agree with the stored day, or conflict with it."""
-    known = stored.select("symbol", "ts", F.struct(*QUOTE_FIELDS).alias("stored"))
+    # Both sides come partitioned by symbol and day from merging their downloads, so a merge join moves nothing.
+    known = stored.select("symbol", "ts", F.struct(*QUOTE_FIELDS).alias("stored")).hint("merge")
     old = F.col("stored")
     prices_agree = [
         F.coalesce(F.abs(F.col(field) - old[field]) < SAME_PRICE, F.col(field).eqNullSafe(old[field]))

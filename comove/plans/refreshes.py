@@ -36,7 +36,8 @@ def panels_as_of(
     """The panel at each of the ascending ``moments``, whose position is ``snapshot``, from one scan of the feeds."""
     observations = snapshots(since(indicators, "ts", rules.start), "series_id", moments)
     days = snapshots(since(prices, "ts", rules.start), "symbol", moments)
-    levels, bars = monthly_levels(observations, ["series_id", "snapshot"]), build_bars(days, ["symbol", "snapshot"])
+    levels = monthly_levels(observations, ["series_id", "snapshot"])
+    bars = build_bars(days, ["symbol", "snapshot"], fill=rules.fill)
     keys = ["pair_id", "snapshot"]
     panels = derive_panel(join_pairs(pairs, levels, bars, on=["snapshot"]), keys, rules)
     return panels.select(*keys, "period", *PANEL_MEASURES)

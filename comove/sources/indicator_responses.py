@@ -9,7 +9,7 @@ Other fields are ignored. Nothing is trimmed, and case matters.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.text import strict_date, strict_number
@@ -30,29 +30,13 @@ def parse_indicator_responses(responses: DataFrame) -> DataFrame:
     A rejected row has a ``reason`` and its ``raw_text``. An accepted one has ``ts`` and a ``value`` that may be
     null. Responses are parsed where they are read, so their bodies never enter a shuffle.
     """
-    reply = F.get("replies", 0)
-    is_sound = (
-        (F.size("replies") == 2)
-        & (F.get("replies", 1)["_seal"] == _seal())
-        & F.forall(reply["observations"], F.isnotnull)
-    )
-    observations = F.arrays_zip(
-        reply["observations"].alias("fields"), F.from_json("body", _OBSERVATION_TEXTS)["observations"].alias("text")
-    )
-    whole_body = F.array(F.struct(F.lit(None).alias("fields"), F.col("body").alias("text")))
-    items = (
-        responses.withColumn("replies", _sealed_replies())
-        .withColumn("items", F.when(is_sound, observations).otherwise(whole_body))
-        .select("series_id", "fetched_at", "response_id", F.posexplode_outer("items").alias("index", "item"))
-        .where(F.isnotnull("index"))
-    )
     fields, text = F.col("item.fields"), F.col("item.text")
     reason = (
         F.when(fields.isNull(), body_reason(text))
         .when(F.isnull("ts"), "bad_date")
         .when(F.isnull("value") & ~fields["value"].isin(*MISSING_MARKS), "bad_value")
     )
-    typed = items.withColumns({"ts": strict_date(fields["date"]), "value": strict_number(fields["value"])})
+    typed = _items(responses).withColumns({"ts": strict_date(fields["date"]), "value": strict_number(fields["value"])})
     return typed.withColumn("reason", reason).select(
         "response_id",
         "fetched_at",
@@ -65,18 +49,33 @@ def parse_indicator_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _seal() -> Column:
-    return F.xxhash64("body").cast("string")
-
+def _items(responses: DataFrame) -> DataFrame:
+    """Each observation as an ``item`` with its ``fields`` and its ``text``; an unsound body as one without fields.
 
-def _sealed_replies() -> Column:
-    """Parse the body as the first element of a list that ends in a seal.
-
-    Spark stops reading after the first JSON value, and would accept anything behind it. The seal is reached,
-    as the second element, only if the body is exactly one well-formed value.
+    Spark's JSON reader forgives two faults that must not pass. It ignores whatever follows the first value, so the
+    body is parsed as the first element of a list, whose second element, a seal, is reached only if nothing does. And
+    it turns a broken string into a null field, which shows when the same observations fail to be read as text.
     """
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), _seal(), F.lit('"}]'))
-    return F.from_json(sealed, _REPLIES, _STRICT_JSON)
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = responses.withColumns(
+        {
+            "replies": F.from_json(sealed, _REPLIES, _STRICT_JSON),
+            "texts": F.from_json("body", _OBSERVATION_TEXTS, _STRICT_JSON)["observations"],
+        }
+    )
+    observations = F.get("replies", 0)["observations"]
+    is_sound = (
+        (F.get("replies", 1)["_seal"] == seal)
+        & (F.size("texts") == F.size(observations))
+        & F.forall(observations, F.isnotnull)
+    )
+    one_by_one = F.arrays_zip(observations.alias("fields"), F.col("texts").alias("text"))
+    whole_body = F.array(F.struct(F.lit(None).alias("fields"), F.col("body").alias("text")))
+    listed = parsed.withColumn("items", F.when(is_sound, one_by_one).otherwise(whole_body))
+    # For an inner explode, the planner would add a test for emptiness that parses every body once more.
+    items = listed.select("series_id", "fetched_at", "response_id", F.posexplode_outer("items").alias("index", "item"))
+    return items.where(F.isnotnull("index"))
 
 
 def accepted_observations(parsed: DataFrame) -> DataFrame:

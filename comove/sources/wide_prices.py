@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.errors import SetupError
-from comove.functions.numeric import finite
-from comove.sources.landing import Landing, reader_options
+from comove.sources.landing import Landing, missing_as_null, reader_options
 from comove.sources.schemas import QUOTE_FIELDS
 
 WideColumns = Mapping[str, tuple[str, str]]
@@ -44,14 +43,14 @@ def flatten_prices(df: DataFrame, keep: Sequence[str], columns: WideColumns | No
         raise SetupError("The wide table has no column named like <metric>_<symbol>.")
 
     def cell(metric: str, symbol: str) -> Column:
-        value = finite(_quoted(cells[metric, symbol])) if (metric, symbol) in cells else F.lit(None)
+        value = F.col(_quoted(cells[metric, symbol])) if (metric, symbol) in cells else F.lit(None)
         return value.cast(_type_of(metric)).alias(metric)
 
     quotes = [
         F.struct(F.lit(symbol).alias("symbol"), *(cell(metric, symbol) for metric in QUOTE_FIELDS))
         for symbol in dict.fromkeys(symbol for _, symbol in cells)
     ]
-    rows = df.select(*keep, F.inline(F.array(*quotes)))
+    rows = missing_as_null(df.select(*keep, F.inline(F.array(*quotes))))
     return rows.dropna(how="all", subset=list(QUOTE_FIELDS)).select("symbol", *keep, *QUOTE_FIELDS)
 
 

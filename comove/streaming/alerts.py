@@ -12,13 +12,13 @@ from comove.operators.selection import since
 from comove.operators.windows import in_order
 from comove.plans.alignment import PAIR
 from comove.plans.history import current_prices
-from comove.plans.panel import STANDARD_RULES, PanelRules, assemble_panel
+from comove.plans.panel import STANDARD_RULES, PanelRules
 from comove.sources.landing import Landing
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
 from comove.streaming.months import MonthStore, current_days, track_months
-from comove.streaming.panel import pairs_using
-from comove.workspace import cached, work_folder
+from comove.streaming.panel import record_affected
+from comove.workspace import work_folder
 
 _ALERT = ["pair_id", "period"]
 _DETAILS = ["band", "previous_band", "previous_period", "rolling_corr"]
@@ -68,9 +68,9 @@ def keep_band_alerts(
 
     def update(batch: DataFrame) -> None:
         revised_series, _ = months.upsert(current_days(batch, months.KEYS))
-        with cached(pairs_using(pairs, revised_series)) as affected:
-            panel = assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules)
-            alerts.upsert(_alert_updates(standing(alerts.lookup(affected.select("pair_id"))), band_crossings(panel)))
+        affected = record_affected(pairs, [revised_series], output)
+        crossings = band_crossings(months.panel_of(affected, rules))
+        alerts.upsert(_alert_updates(standing(alerts.lookup(affected.select("pair_id"))), crossings))
 
     quotes = months.quotes_of_indicators(since(indicators, "ts", rules.start))
     return for_each_batch(track_months(quotes, months.KEYS), update, output, every)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,13 @@ REPLAY_BATCHES = 3
 
 _ROWS_PER_PIECE = 50_000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, fmt: str = "parquet", files_per_batch: int | None = None
@@ -59,4 +67,23 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.foreachBatch(lambda batch, _: apply(batch)).start()
+    with _state_defaults(stream.sparkSession):
+        return triggered.foreachBatch(lambda batch, _: apply(batch)).start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just for as long as a query takes to copy them.
+
+    The state holds every month of every name, so it belongs on disk and not on the heap. Adaptive execution cannot
+    fold its partitions, so without a chosen number there is one per core.
+    """
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -17,6 +17,7 @@ from comove.functions.calendar import DateLike, to_month
 from comove.operators.selection import since
 from comove.plans.bars import SYMBOL, chain_bars, roll_up
 from comove.plans.history import START
+from comove.plans.panel import PanelRules, assemble_panel
 from comove.sources.landing import Landing
 from comove.sources.schemas import BAR_LEVELS, PRICE_FIELDS, doubles
 from comove.sources.table import Table
@@ -76,12 +77,12 @@ class MonthStore:
         levels, bars = _side(written, "indicators", "series_id"), _side(written, "prices", "symbol")
         return levels.select("series_id"), bars.select("symbol")
 
-    def levels_of(self, pairs: DataFrame) -> DataFrame:
-        months = self._months_of(pairs, "indicators", "series_id")
-        return months.select("series_id", "period", F.col("px_avg_close").alias("indicator"))
-
-    def bars_of(self, pairs: DataFrame) -> DataFrame:
-        return chain_bars(self._months_of(pairs, "prices", "symbol"))
+    def panel_of(self, pairs: DataFrame, rules: PanelRules) -> DataFrame:
+        """The whole panel of some pairs, from the stored months of just their series and symbols."""
+        means = self._months_of(pairs, "indicators", "series_id")
+        levels = means.select("series_id", "period", F.col("px_avg_close").alias("indicator"))
+        bars = chain_bars(self._months_of(pairs, "prices", "symbol"), fill=rules.fill)
+        return assemble_panel(pairs, levels, bars, rules)
 
     def _months_of(self, pairs: DataFrame, feed: str, key: str) -> DataFrame:
         return _side(self.table.lookup(pairs.select(F.col(key).alias("name")).distinct()), feed, key)

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import query
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
-from comove.plans.panel import STANDARD_RULES, PanelRules, assemble_panel
+from comove.plans.alignment import PAIR
+from comove.plans.panel import STANDARD_RULES, PanelRules
 from comove.sources.landing import Landing
 from comove.sources.panel_csv import PanelTable
+from comove.sources.table import publish
 from comove.streaming.batches import for_each_batch, replay
 from comove.streaming.months import MonthStore, current_days, track_months
-from comove.workspace import cached, work_folder
+from comove.workspace import work_folder
 
 
-def pairs_using(pairs: DataFrame, *changed_names: DataFrame) -> DataFrame:
-    """The pairs whose ``symbol`` or ``series_id`` is in one of some single-column tables."""
-    return union_all(pairs.join(names, names.columns, "left_semi") for names in changed_names).distinct()
+def record_affected(pairs: DataFrame, revised: Sequence[DataFrame], output: str) -> DataFrame:
+    """Write to ``<output>/affected`` the pairs whose ``series_id`` or ``symbol`` is in a table of ``revised``."""
+    matches = union_all(pairs.join(names, names.columns, "left_semi") for names in revised)
+    return publish(matches.distinct().select(*pairs.columns), f"{output}/affected", key=PAIR)
 
 
 def keep_panel(
@@ -38,9 +43,8 @@ def keep_panel(
     months, panel = MonthStore(spark, f"{output}/months"), PanelTable(spark, f"{output}/panel")
 
     def republish(batch: DataFrame) -> None:
-        revised_series, revised_symbols = months.upsert(current_days(batch, months.KEYS))
-        with cached(pairs_using(pairs, revised_series, revised_symbols)) as affected:
-            panel.upsert(assemble_panel(affected, months.levels_of(affected), months.bars_of(affected), rules))
+        affected = record_affected(pairs, months.upsert(current_days(batch, months.KEYS)), output)
+        panel.upsert(months.panel_of(affected, rules))
 
     quotes = months.quotes_of_prices(prices).unionByName(months.quotes_of_indicators(indicators))
     return for_each_batch(track_months(since(quotes, "ts", rules.start), months.KEYS), republish, output, every)

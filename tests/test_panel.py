@@ -13,8 +13,7 @@ from comove.plans.dashboard import CARD_FORMATS, format_snapshot, latest_snapsho
 from comove.plans.panel import PanelRules, build_panel, compare_series, landed_panel
 from comove.plans.refreshes import replay_refreshes
 from comove.sources import schemas
-from tests.support import NAN, assert_same_rows, column, frame, month, sql_result, tuples
-from tests.test_series_operators import DAYS, DAYS_WITH_A_GAP
+from tests.support import DAYS, DAYS_WITH_A_GAP, NAN, assert_same_rows, column, frame, month, sql_result, tuples
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +33,18 @@ def test_returns_come_before_the_join_and_the_rest_after_it(small_panel):
     ]
 
 
+def test_padding_changes_only_the_two_percent_changes(spark):
+    observations = frame(spark, "ts date, value double", [(month(0), 80), (month(1), None), (month(2), 88)])
+    plain, padded = (
+        compare_series(observations, frame(spark, DAYS, DAYS_WITH_A_GAP), rules=PanelRules(fill=fill))
+        for fill in (None, "pad")
+    )
+    changes = ("px_return_pct", "indicator_change_pct")
+    assert tuples(plain, *changes) == [(None, None)] * 3
+    assert tuples(padded, *changes) == [(None, None), (0, 0), (10, 10)]
+    assert_same_rows(padded.drop(*changes), plain.drop(*changes))
+
+
 def test_cards_show_the_last_month(small_panel):
     cards = format_snapshot(latest_snapshot(small_panel, keys=()))
     assert tuples(cards, *CARD_FORMATS) == [(90, -10, 133.1, 10, None, -10, -35)]

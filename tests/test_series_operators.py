@@ -13,16 +13,7 @@ from comove.operators.spells import spells
 from comove.operators.windows import diff, pct_change, rolling_corr, zscore
 from comove.plans.bars import build_bars
 from comove.sources.schemas import BAR_MEASURES
-from tests.support import INF, NAN, assert_same_rows, column, frame, month, tuples
-
-DAYS = "ts date, open double, high double, low double, close double, volume bigint"
-DAYS_WITH_A_GAP = [
-    ("2020-01-02", None, 105, 95, 100, 1000),
-    ("2020-01-15", 101, 120, 100, 110, 2000),
-    ("2020-01-30", 111, 115, 80, None, 3000),
-    ("2020-03-02", 112, 125, 100, 121, 500),
-    ("2020-04-30", 120, 140, 112, 133.1, 700),
-]
+from tests.support import DAYS, DAYS_WITH_A_GAP, INF, NAN, assert_same_rows, column, frame, month, tuples
 
 
 def series(spark, values):

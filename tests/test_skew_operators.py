@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comove.operators.components import connected_components
 from comove.operators.downloads import fetched_by, latest_download, snapshots, value_changes, with_previous_download
-from comove.operators.joins import SLOT, HotKeys, fan_out, salted_join
+from comove.operators.joins import SLOT, HotKeys, salted_join
 from comove.operators.medians import exact_median, median_by_counting
 from comove.operators.tiles import TILE, tile_sides
 from comove.sources import schemas
@@ -70,12 +70,11 @@ def test_only_hot_keys_are_split_and_copied(skewed):
     assert set(copies.values()) == {1}
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_joins_equal_plain_ones(spark, skewed, how):
     history = frame(spark, "name string, step int", product(["hot", "cold1", None], [1, 2]))
-    lookup, hot = history.where("step = 1"), HotKeys(skewed, "name")
-    assert_same_rows(salted_join(skewed, lookup, hot, ["id"], how=how), skewed.join(lookup, "name", how))
-    assert_same_rows(fan_out(skewed, history, hot, ["id"], how=how), skewed.join(history, "name", how))
+    salted = salted_join(skewed, history, HotKeys(skewed, "name"), ["id"], how=how)
+    assert_same_rows(salted, skewed.join(history, "name", how))
 
 
 def test_tiles_pair_each_left_row_once_with_each_right_row_of_its_group(spark):

@@ -139,6 +139,16 @@ def test_only_affected_pairs_are_republished(spark, rising, tmp_path):
     assert tuples(read_panel(spark, str(newest)), "pair_id") == [(2,)]
 
 
+def test_state_defaults_apply_to_the_stream_and_leave_the_session_alone(spark, rising, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    settings = session.conf.getAll
+    keep_monthly_bars(replay(Landing(session, rising.folder), "prices"), str(tmp_path)).awaitTermination()
+    assert session.conf.getAll == settings
+    with_changelog = {file.parent for file in tmp_path.glob("_checkpoint/state/0/*/*.changelog")}
+    assert len(with_changelog) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_files):
     landing, rows, batches = Landing(spark, str(tmp_path)), awkward_tables()["indicators"], []
