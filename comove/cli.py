@@ -7,8 +7,8 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import all_queries
@@ -60,48 +60,7 @@ _PLAIN_JOBS: dict[str, tuple[Callable[[Landing, str], object], str]] = {
     "train-direction": (run_direction_classifier, "learn the odds of a rise next month"),
 }
 
-
-class _Streams:
-    """The streaming jobs. Each method starts one on the landed folders."""
-
-    def __init__(self, landing: Landing, options: Namespace):
-        self._landing, self._options = landing, options
-        self._sink = (options.output, options.every)
-
-    def _follow(self, table: str) -> DataFrame:
-        return follow(self._landing, table, self._options.files_per_batch)
-
-    def price_store(self) -> StreamingQuery:
-        return PriceStore(self._landing.spark, self._options.output).follow(self._follow("prices"), self._options.every)
-
-    def vintages(self) -> StreamingQuery:
-        store = VintageStore(self._landing.spark, self._options.output)
-        return store.follow(self._follow("indicators"), self._options.every)
-
-    def bars(self) -> StreamingQuery:
-        return keep_monthly_bars(self._follow("prices"), *self._sink, self._options.start)
-
-    def panel(self) -> StreamingQuery:
-        feeds = self._follow("indicators"), self._follow("prices")
-        return keep_panel(self._landing.pairs(), *feeds, *self._sink, _rules(self._options))
-
-    def alerts(self) -> StreamingQuery:
-        feeds = self._follow("indicators"), self._landing.prices()
-        return keep_band_alerts(self._landing.pairs(), *feeds, *self._sink, _rules(self._options))
-
-    def quotes(self) -> StreamingQuery:
-        return QUOTE_BOARD.keep(self._follow("price_files"), *self._sink)
-
-    def cards(self) -> StreamingQuery:
-        return INDICATOR_CARDS.keep(self._follow("indicator_responses"), *self._sink)
-
-    def health(self) -> StreamingQuery:
-        return keep_feed_health(self._follow("indicators"), self._follow("prices"), *self._sink)
-
-    def requests(self) -> StreamingQuery:
-        if not self._options.panel:
-            raise SetupError("Answering requests needs --panel.")
-        return keep_answering(self._options.panel, self._follow("view_requests"), *self._sink)
+_STREAM_JOBS = ("price-store", "vintages", "bars", "panel", "alerts", "quotes", "cards", "health", "requests")
 
 
 def _rules(options: Namespace) -> PanelRules:
@@ -134,8 +93,33 @@ def _dashboard(landing: Landing, options: Namespace) -> None:
     run_dashboard(options.panel, landing.read("view_requests"), options.output)
 
 
+def _start_stream(landing: Landing, options: Namespace) -> StreamingQuery:
+    stream = partial(follow, landing, files_per_batch=options.files_per_batch)
+    output, every, rules = options.output, options.every, _rules(options)
+    match options.job:
+        case "price-store":
+            return PriceStore(landing.spark, output).follow(stream("prices"), every)
+        case "vintages":
+            return VintageStore(landing.spark, output).follow(stream("indicators"), every)
+        case "bars":
+            return keep_monthly_bars(stream("prices"), output, every, rules.start)
+        case "panel":
+            return keep_panel(landing.pairs(), stream("indicators"), stream("prices"), output, every, rules)
+        case "alerts":
+            return keep_band_alerts(landing.pairs(), stream("indicators"), landing.prices(), output, every, rules)
+        case "quotes":
+            return QUOTE_BOARD.keep(stream("price_files"), output, every)
+        case "cards":
+            return INDICATOR_CARDS.keep(stream("indicator_responses"), output, every)
+        case "health":
+            return keep_feed_health(stream("indicators"), stream("prices"), output, every)
+        case "requests" if options.panel:
+            return keep_answering(options.panel, stream("view_requests"), output, every)
+    raise SetupError("Answering requests needs --panel.")
+
+
 def _stream(landing: Landing, options: Namespace) -> None:
-    getattr(_Streams(landing, options), options.job.replace("-", "_"))().awaitTermination()
+    _start_stream(landing, options).awaitTermination()
 
 
 def _query(landing: Landing, options: Namespace) -> None:
@@ -186,7 +170,7 @@ def build_parser() -> ArgumentParser:
         add(name, lambda landing, options, run=run: run(landing, options.output), summary, job)
 
     stream = add("stream", _stream, "keep a table current as files land", panel)
-    stream.add_argument("job", choices=[name.replace("_", "-") for name in vars(_Streams) if not name.startswith("_")])
+    stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--every", help="interval such as '5 minutes'; without it, stop once caught up")
     stream.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
     stream.add_argument("--panel", help="the published panel, for the job 'requests'")

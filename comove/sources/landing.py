@@ -16,6 +16,7 @@ from comove.functions.calendar import DateLike
 from comove.functions.numeric import finite
 from comove.operators.selection import since
 from comove.sources import schemas
+from comove.workspace import Folder
 
 FORMATS = ("parquet", "orc", "csv", "json")
 PANEL_INPUTS = ("prices", "indicators", "series_pairs")
@@ -85,17 +86,22 @@ class Landing:
     def pairs(self) -> DataFrame:
         return self.read("series_pairs")
 
+    def existing_path(self, table: str) -> str:
+        if not self.folder:
+            raise SetupError("The input folder is not set.")
+        if not Folder(self.spark, self.path(table)).exists():
+            raise SetupError(f"The input table '{table}' is missing at {self.path(table)}.")
+        return self.path(table)
+
     def columns(self, table: str) -> list[str]:
         """The columns that a table's files really have."""
         try:
-            return self.spark.read.load(self.path(table), self.fmt, **reader_options(self.fmt)).columns
+            return self.spark.read.load(self.existing_path(table), self.fmt, **reader_options(self.fmt)).columns
         except AnalysisException as error:
-            raise SetupError(f"The input table '{table}' is missing or unreadable at {self.path(table)}.") from error
+            raise SetupError(f"The input table '{table}' has no readable files at {self.path(table)}.") from error
 
     def require(self, *tables: str) -> None:
         """Fail unless the tables exist with all declared columns, which a read would fill with nulls."""
-        if not self.folder:
-            raise SetupError("The input folder is not set.")
         for table in tables:
             present = self.columns(table)
             absent = [name for name in StructType.fromDDL(schemas.LANDED[table]).names if name not in present]

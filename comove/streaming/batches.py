@@ -9,10 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from comove.errors import SetupError
 from comove.sources import schemas
 from comove.sources.landing import Landing, missing_as_null, reader_options
-from comove.workspace import Folder, work_folder
+from comove.workspace import work_folder
 
 REPLAY_BATCHES = 3
 
@@ -36,9 +35,8 @@ def read_stream(
 
 def follow(landing: Landing, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A landed table, which must be a folder of files, as a stream."""
-    if not Folder(landing.spark, landing.path(table)).exists():
-        raise SetupError(f"The input table '{table}' is missing at {landing.path(table)}.")
-    return read_stream(landing.spark, landing.path(table), schemas.LANDED[table], landing.fmt, files_per_batch)
+    path = landing.existing_path(table)
+    return read_stream(landing.spark, path, schemas.LANDED[table], landing.fmt, files_per_batch)
 
 
 def replay(landing: Landing, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
