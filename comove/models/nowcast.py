@@ -65,28 +65,32 @@ def nowcast_examples(aligned: DataFrame) -> DataFrame:
     return examples.where(F.isnotnull("price_signal")).select("pair_id", "period", "actual_change_pct", *FEATURES)
 
 
-def _pair_weights(spark: SparkSession, model_path: str) -> Table:
-    return Table(spark, f"{model_path}/pairs", "pair_id bigint, extra_weight double", key=["pair_id"])
+def _pair_models(spark: SparkSession, model_path: str) -> Table:
+    """Each pair's whole model, so that no prediction mixes two trainings, even after a stop between their writes."""
+    return Table(spark, f"{model_path}/pairs", "pair_id bigint, intercept double, weights array<double>", key=PAIR)
 
 
 def train_nowcast(examples: DataFrame, model_path: str) -> None:
     """Learn from examples with a known change, and save the model. Without examples it predicts no change."""
     spark, actual, signal = examples.sparkSession, F.col("actual_change_pct"), F.col("price_signal")
-    estimator = LinearRegression(solver="normal", regParam=0.01)
-    common = LinearModel(0.0) if examples.isEmpty() else LinearModel.train(estimator, examples, FEATURES, actual)
-    own_weight = F.try_divide(F.sum((actual - common.score()) * signal), F.sum(signal * signal))
+    common = LinearModel(0.0, dict.fromkeys(FEATURES, 0.0))
+    if not examples.isEmpty():
+        common = LinearModel.train(LinearRegression(solver="normal", regParam=0.01), examples, FEATURES, actual)
+    correction = F.try_divide(F.sum((actual - common.score()) * signal), F.sum(signal * signal))
     trust = F.count("*") / (F.count("*") + SHRINKAGE_MONTHS)
-    corrections = examples.groupBy("pair_id").agg((own_weight * trust).alias("extra_weight"))
-    _pair_weights(spark, model_path).replace(corrections)
+    weights = {feature: F.lit(weight) for feature, weight in common.weights.items()}
+    weights["price_signal"] += F.zeroifnull(correction) * trust
+    own_models = examples.groupBy("pair_id").agg(F.array(*weights.values()).alias("weights"))
+    _pair_models(spark, model_path).replace(own_models.withColumn("intercept", F.lit(common.intercept)))
     common.save(spark, f"{model_path}/common")
 
 
 def predict_changes(examples: DataFrame, model_path: str) -> DataFrame:
     """Apply the saved model, giving each example a ``predicted_change_pct``."""
     spark = examples.sparkSession
-    common = LinearModel.load(spark, f"{model_path}/common")
-    estimate = common.score() + F.zeroifnull("extra_weight") * F.col("price_signal")
-    return examples.join(_pair_weights(spark, model_path).read(), "pair_id", "left").select(
+    terms = (F.get("weights", place) * F.col(feature) for place, feature in enumerate(FEATURES))
+    estimate = F.coalesce(sum(terms, F.col("intercept")), LinearModel.load(spark, f"{model_path}/common").score())
+    return examples.join(_pair_models(spark, model_path).read(), "pair_id", "left").select(
         "pair_id", "period", "actual_change_pct", clip(estimate, MOVE_LIMIT_PCT).alias("predicted_change_pct")
     )
 

@@ -56,20 +56,23 @@ def assign_segments(points: DataFrame, k: int = SEGMENTS) -> DataFrame:
         return points.withColumn("segment", F.lit(1))
     groups = _regroup(points, centres, centres)
     while True:
-        means = [group.mean for group in groups]
-        divisible = [group for group in groups if group.lowest != group.highest] if len(groups) < k else []
-        if divisible:
-            widest = max(divisible, key=lambda group: group.scatter)
-            centres = [*(group.mean for group in groups if group is not widest), widest.lowest, widest.highest]
+        while len(groups) < k and any(group.lowest != group.highest for group in groups):
+            centres = _split_widest(groups)
             groups = _regroup(points, centres, centres)
-            continue
-        centres = [centres[group.centre] for group in groups]
+        centres, means = [centres[group.centre] for group in groups], [group.mean for group in groups]
+        # The next step's pass also tells how settled the present grouping is.
         groups = _regroup(points, means, centres)
         if sum(group.n_moved for group in groups) <= SETTLED_SHARE * sum(group.n_points for group in groups):
             return points.withColumn("segment", F.get(F.lit(_numbers(means)), _nearest(centres)))
         centres = means
 
 
+def _split_widest(groups: Sequence[Row]) -> Centres:
+    """One centre more: the most scattered group's mean gives way to two of its own points."""
+    widest = max((group for group in groups if group.lowest != group.highest), key=lambda group: group.scatter)
+    return [*(group.mean for group in groups if group is not widest), widest.lowest, widest.highest]
+
+
 def _numbers(means: Centres) -> list[int]:
     """Each mean's place from 1 in rising order. Rounding keeps the noise of a sum from deciding a tie."""
     return (np.lexsort(np.round(means, 12).T[::-1]).argsort() + 1).tolist()
@@ -92,7 +95,7 @@ def _regroup(points: DataFrame, centres: Centres, earlier: Centres) -> list[Row]
     groups = placed.groupBy("centre").agg(
         F.count("*").alias("n_points"),
         F.count_if(F.col("centre") != F.col("earlier")).alias("n_moved"),
-        F.array(*map(F.avg, _AXES)).alias("mean"),
+        F.when(F.min(point) == F.max(point), F.min(point)).otherwise(F.array(*map(F.avg, _AXES))).alias("mean"),
         (sum(map(F.var_pop, _AXES)) * F.count("*")).alias("scatter"),
         F.min(point).alias("lowest"),
         F.max(point).alias("highest"),

@@ -140,6 +140,13 @@ def test_segments_are_settled_and_independent_of_partitioning(spark, points):
     assert tuples(assign_segments(rows.repartition(3))) == found
 
 
+def test_points_a_single_bit_apart_get_their_own_segments(spark):
+    schema = "pair_id bigint, mean_corr double, corr_std double, latest_corr double"
+    means = [0.1, math.nextafter(0.1, 1)] * 40
+    found = assign_segments(frame(spark, schema, [(at, mean, 0.2, 0.3) for at, mean in enumerate(means)]))
+    assert len(set(tuples(found, "segment"))) == len(set(tuples(found, "mean_corr", "segment"))) == 2
+
+
 def test_the_segmentation_publishes_its_centres(spark, sample_dir, tmp_path):
     found = run_segmentation(Landing(spark, sample_dir), str(tmp_path))
     check_segments(tuples(found))
