@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.jobs.reports import text_table
+from comove.operators.downloads import latest_download
+from comove.operators.partitioning import partition_by
 from comove.operators.profiling import Stage, profile
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
 from comove.plans.alignment import join_pairs
 from comove.plans.bars import build_bars
-from comove.plans.history import current_observations, current_prices
 from comove.plans.indicators import monthly_levels
 from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, derive_panel
 from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
@@ -36,11 +37,11 @@ def run_exploration(landing: Landing, output: str, rules: PanelRules = STANDARD_
     Each stage is computed once and stashed, so the looks at it are plain scans.
     """
     check_setup(landing, output, *PANEL_INPUTS)
-    all_observations = stash(current_observations(landing.indicators(), start=None).drop("fetched_at"), "observations")
-    all_days = stash(current_prices(landing.prices(), start=None).drop("fetched_at"), "days")
+    all_observations = stash(latest_download(landing.indicators(), ["series_id", "ts"]), "observations")
+    all_days = stash(latest_download(landing.prices(), ["symbol", "ts"]), "days")
     observations, days = since(all_observations, "ts", rules.start), since(all_days, "ts", rules.start)
-    bars = stash(build_bars(days, fill=rules.fill), "bars")
-    months = join_pairs(landing.pairs(), monthly_levels(observations), bars)
+    bars = stash(build_bars(partition_by(days, "symbol"), fill=rules.fill), "bars")
+    months = join_pairs(landing.pairs(), monthly_levels(partition_by(observations, "series_id")), bars)
     joined = stash(months.select("pair_id", "period", "indicator", *BAR_MEASURES), "joined")
     panel = write_panel(derive_panel(joined, rules=rules), output)
     stages = {
