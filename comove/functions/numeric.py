@@ -12,13 +12,21 @@ ColumnLike = Column | str
 PUBLISHED_DIGITS = 4
 
 # Doubles this large have no fraction left to round, and scaling them could overflow.
-_ALWAYS_WHOLE = 2.0**52
+_ALWAYS_WHOLE = 2**52
 
 
 def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text. It may hold anything, even dots, which would otherwise mean a struct's field.
+
+    Formulas that a plan repeats for many columns are written as SQL, which reaches the JVM in a single call.
+    """
+    return "`" + name.replace("`", "``") + "`"
+
+
 def finite(value: ColumnLike) -> Column:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity, so one test covers both."""
     return F.when(F.abs(value) < math.inf, as_column(value))
@@ -34,14 +42,14 @@ def range_pct(high: ColumnLike, low: ColumnLike) -> Column:
     return F.try_divide(as_column(high) - as_column(low), low) * 100
 
 
-def round_half_even(value: ColumnLike, digits: int = PUBLISHED_DIGITS) -> Column:
+def round_half_even(column: str, digits: int = PUBLISHED_DIGITS) -> Column:
     """Round as NumPy does: scale, round half to even, scale back.
 
     Spark's ``round`` and ``bround`` work on the decimal text instead and disagree on near-ties. Adding zero
     turns negative zero into zero, so that equal results are also written alike.
     """
-    value, scale = as_column(value), 10.0**digits
-    return F.when(F.abs(value) < _ALWAYS_WHOLE, F.rint(value * scale) / scale + 0.0).otherwise(value)
+    value, scale = quoted(column), f"1e{digits}"
+    return F.expr(f"if(abs({value}) < {_ALWAYS_WHOLE}D, rint({value} * {scale}) / {scale} + 0D, {value})")
 
 
 def clip(value: ColumnLike, limit: float) -> Column:

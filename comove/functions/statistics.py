@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from comove.functions.numeric import ColumnLike, as_column
+from comove.functions.numeric import ColumnLike, as_column, quoted
 
 # Multiplying by 2**27 + 1 splits a double's 53 bits into two halves (Dekker, 1971).
-_SPLITTER = float(2**27 + 1)
+_SPLITTER = 2**27 + 1
 
 
 def first_present(value: ColumnLike, order: ColumnLike) -> Column:
@@ -21,7 +21,7 @@ def last_present(value: ColumnLike, order: ColumnLike) -> Column:
     return F.max_by(value, F.when(F.isnotnull(value), as_column(order)))
 
 
-def stable_mean(value: ColumnLike) -> Column:
+def stable_mean(column: str) -> Column:
     """A mean whose last bit does not depend on the order of the rows.
 
     Means of quoted prices often land exactly on a rounding tie, where the noise of ``avg`` would make an
@@ -29,11 +29,11 @@ def stable_mean(value: ColumnLike) -> Column:
     Both sums are exact for a month of values within a factor of a million of each other, so every order
     gives the same result. The mean of equal values is that value, so a series that never moves stays constant.
     """
-    value = as_column(value).cast("double")
-    scaled = value * _SPLITTER
-    upper = F.nanvl(scaled - (scaled - value), value)
-    total = F.sum(upper) + F.sum(value - upper)
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.try_divide(total, F.count(value)))
+    value = f"double({quoted(column)})"
+    scaled = f"({value} * {_SPLITTER})"
+    upper = f"nanvl({scaled} - ({scaled} - {value}), {value})"
+    total = f"sum({upper}) + sum({value} - {upper})"
+    return F.expr(f"if(min({value}) = max({value}), min({value}), try_divide({total}, count({value})))")
 
 
 def pearson(x: ColumnLike, y: ColumnLike, min_pairs: int = 2, over: WindowSpec | None = None) -> Column:

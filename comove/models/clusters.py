@@ -23,9 +23,8 @@ _SERIES, _SYMBOL = "series", "symbol"
 
 def strong_links(aligned: DataFrame, threshold: float = LINK_CORRELATION) -> DataFrame:
     """The distinct combinations whose swings correlate by at least ``threshold``, in either direction."""
-    strength = F.abs(round_half_even(pearson(*SWINGS, MIN_LINK_MONTHS))).alias("strength")
-    pairs = aligned.groupBy("pair_id", "series_id", "symbol").agg(strength)
-    return pairs.where(F.col("strength") >= threshold).select("series_id", "symbol").distinct()
+    pairs = aligned.groupBy("pair_id", "series_id", "symbol").agg(pearson(*SWINGS, MIN_LINK_MONTHS).alias("swing_corr"))
+    return pairs.where(F.abs(round_half_even("swing_corr")) >= threshold).select("series_id", "symbol").distinct()
 
 
 def cluster_links(links: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def screen_indicators(
         lambda left, right: _best_in_tile(left, right, n),
         "symbol string, series_id string, n_months bigint, swing_corr double",
     )
-    strongest_first = [round_half_even(F.abs("swing_corr"), TIE_DIGITS).desc(), F.asc("series_id")]
+    strongest_first = [F.abs(round_half_even("swing_corr", TIE_DIGITS)).desc(), F.asc("series_id")]
     best = top(finalists, n, strongest_first, ["symbol"])
     return best.select("symbol", "place", "series_id", "n_months", "swing_corr")
 

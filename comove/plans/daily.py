@@ -33,11 +33,11 @@ def rate_conviction(days: DataFrame) -> DataFrame:
     rated = traded.withColumns(
         {
             "day_no": F.row_number().over(in_order(SYMBOL, "ts")),
-            "move": round_half_even(change_from_previous("close", SYMBOL, "ts")),
+            "move": change_from_previous("close", SYMBOL, "ts"),
             "is_heavy": F.col("volume") > HIGH_VOLUME_FACTOR * usual_volume,
         }
     ).where(F.col("day_no") > USUAL_VOLUME_DAYS)
-    move, is_heavy = F.col("move"), F.col("is_heavy")
+    move, is_heavy = round_half_even("move"), F.col("is_heavy")
     counts = {
         "n_rated": F.count("*"),
         "n_strong_up": F.count_if(is_heavy & (move >= BIG_MOVE_PCT)),

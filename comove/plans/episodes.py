@@ -31,8 +31,10 @@ def find_regimes(panel: DataFrame) -> DataFrame:
 def find_divergences(panel: DataFrame, min_gap: float = DIVERGENCE_GAP) -> DataFrame:
     """The spells in which one z-score stays ``min_gap`` or more above the other, with the first widest month."""
     gap = F.col("gap")
-    apart = panel.withColumn("gap", round_half_even(F.col("px_close_z") - F.col("indicator_z"))).withColumn(
-        "direction", F.when(gap >= min_gap, "price_above").when(gap <= -min_gap, "indicator_above")
+    apart = (
+        panel.withColumn("gap", F.col("px_close_z") - F.col("indicator_z"))
+        .withColumn("gap", round_half_even("gap"))
+        .withColumn("direction", F.when(gap >= min_gap, "price_above").when(gap <= -min_gap, "indicator_above"))
     )
     widest = F.min(F.struct((-F.abs(gap)).alias("narrowness"), "period", "gap"))
     return spells(apart, "direction", PAIR, [widest["gap"].alias("peak_gap"), widest["period"].alias("peak_period")])

@@ -71,7 +71,7 @@ def correlate_lags(aligned: DataFrame, max_lag: int = MAX_LAG_MONTHS) -> DataFra
         .agg(F.count(RETURN).alias("n_months"), pearson(*SWINGS, ROLLING_MIN_PAIRS).alias("lag_corr"))
         .where(F.isnotnull("lag_corr"))
     )
-    strength = round_half_even(F.abs("lag_corr"), TIE_DIGITS)
+    strength = F.abs(round_half_even("lag_corr", TIE_DIGITS))
     strongest_first = Window.partitionBy("pair_id").orderBy(strength.desc(), F.abs("lag_months"), "lag_months")
     return lags.withColumn("is_strongest", F.row_number().over(strongest_first) == 1)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.errors import SetupError
+from comove.functions.numeric import quoted
 from comove.sources.landing import Landing, missing_as_null, reader_options
 from comove.sources.schemas import QUOTE_FIELDS
 
@@ -27,7 +28,7 @@ def wide_columns(names: Iterable[str]) -> dict[str, tuple[str, str]]:
 def read_wide_prices(landing: Landing) -> DataFrame:
     """The landed wide table. Its symbols come from the files; the type of each metric is declared."""
     cells = wide_columns(landing.columns("prices_wide"))
-    fields = [f"{_quoted(name)} {_type_of(metric)}" for name, (metric, _) in cells.items()]
+    fields = [f"{quoted(name)} {_type_of(metric)}" for name, (metric, _) in cells.items()]
     schema = ", ".join(["ts date", "fetched_at timestamp_ntz", *fields])
     return landing.spark.read.load(landing.path("prices_wide"), landing.fmt, schema, **reader_options(landing.fmt))
 
@@ -43,7 +44,7 @@ def flatten_prices(df: DataFrame, keep: Sequence[str], columns: WideColumns | No
         raise SetupError("The wide table has no column named like <metric>_<symbol>.")
 
     def cell(metric: str, symbol: str) -> Column:
-        value = F.col(_quoted(cells[metric, symbol])) if (metric, symbol) in cells else F.lit(None)
+        value = F.col(quoted(cells[metric, symbol])) if (metric, symbol) in cells else F.lit(None)
         return value.cast(_type_of(metric)).alias(metric)
 
     quotes = [
@@ -56,8 +57,3 @@ def flatten_prices(df: DataFrame, keep: Sequence[str], columns: WideColumns | No
 
 def _type_of(metric: str) -> str:
     return "bigint" if metric == "volume" else "double"
-
-
-def _quoted(name: str) -> str:
-    """Symbols may hold dots, which Spark would take for fields of a struct."""
-    return "`" + name.replace("`", "``") + "`"

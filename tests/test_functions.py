@@ -33,11 +33,11 @@ def test_clip_keeps_null(spark):
 
 def test_rounding_equals_numpy_on_near_ties(spark):
     values = [(2 * step + 1) / 20_000 for step in range(-5000, 5000)] + [25.03125, 1.00005]
-    assert apply(spark, round_half_even, values) == np.round(values, 4).tolist()
+    assert apply(spark, lambda _: round_half_even("x"), values) == np.round(values, 4).tolist()
 
 
 def test_rounding_leaves_no_negative_zero_and_never_overflows(spark):
-    zero, huge = apply(spark, round_half_even, [-0.00001, 1e307])
+    zero, huge = apply(spark, lambda _: round_half_even("x"), [-0.00001, 1e307])
     assert (math.copysign(1, zero), huge) == (1, 1e307)
 
 
