@@ -17,19 +17,20 @@ from pyspark.sql import functions as F
 from comove.operators.joins import HotKeys, salted_join
 from comove.workspace import stash
 
-_LINKS = "node string, parent string"
+# A task contracts about this many links at a time, however large its partition is.
+LINKS_AT_ONCE = 2_000_000
 
 
 def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame:
     """One row per ``node`` of an undirected graph, with the least node of its component as ``root``.
 
-    ``first`` and ``second`` are text columns that name two different nodes.
+    ``first`` and ``second`` are text or integer columns that name two different nodes.
     """
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
     while True:
         # Contracting before the shuffle leaves a hub one link per task, so it cannot flood a partition.
-        contracted = links.mapInArrow(_contract, _LINKS).repartition("node").mapInArrow(_contract, _LINKS)
-        links = stash(contracted, "components")
+        by_node = links.mapInArrow(_contract, links.schema).repartition("node").sortWithinPartitions("node")
+        links = stash(by_node.mapInArrow(_contract, links.schema), "components")
         if _is_settled(links):
             break
         links = _link_to_grandparents(links)
@@ -51,11 +52,18 @@ def _link_to_grandparents(links: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one partition's links by links from each node to the least node that they connect it with."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_AT_ONCE:
+            yield _to_stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _to_stars(pa.Table.from_batches(held))
+
+
+def _to_stars(links: pa.Table) -> pa.RecordBatch:
+    """Replace links by links from each node to the least node that they connect it with."""
     names = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
     one, other = (pc.index_in(links[end], names).to_numpy() for end in ("node", "parent"))
     root = np.arange(len(names))
@@ -64,4 +72,4 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root[root] != root).any():
             root = root[root]
     members = np.flatnonzero(root != np.arange(len(names)))
-    yield pa.record_batch({"node": names.take(members), "parent": names.take(root[members])})
+    return pa.record_batch({"node": names.take(members), "parent": names.take(root[members])})

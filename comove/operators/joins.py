@@ -37,12 +37,13 @@ class HotKeys:
     A key with n rows gets about sqrt(n) slots. That balances the two costs of salting: the task that copies
     the key's partner rows to all slots, and the task that joins one slot. Other keys have the single slot 0
     and are never copied. Rows are counted in multiples of ``unit``, for joins in which they are cheap.
+    With ``counted``, ``rows`` already has one row per key, with its number of rows in ``count``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, unit: int = 1):
+    def __init__(self, rows: DataFrame, key: str, unit: int = 1, counted: bool = False):
         self.key = key
-        counts = rows.groupBy(key).count().where(F.col("count") >= MIN_HOT_ROWS * unit)
-        hottest = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+        counts = rows if counted else rows.groupBy(key).count()
+        hottest = counts.where(F.col("count") >= MIN_HOT_ROWS * unit).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
         self._slots = F.broadcast(hottest.select(key, F.ceil(F.sqrt(F.col("count") / unit)).alias(SLOT)))
 
     def scatter(self, df: DataFrame, by: Sequence[str]) -> DataFrame:

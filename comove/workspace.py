@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from comove.errors import SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stashes: ContextVar[list[Folder] | None] = ContextVar("stashes", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -23,6 +26,10 @@ class Folder:
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The full path, with the scheme of its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -42,6 +49,10 @@ class Folder:
         """Create an empty file in the folder. Fails if it is there already."""
         self._files.create(self._handle.suffix(f"/{name}"), False).close()
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the caller has itself made, under a unique name, in this run."""
+        self._files.delete(self._handle, True)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -68,10 +79,25 @@ def stash(df: DataFrame, purpose: str) -> DataFrame:
     result's true size, so that it broadcasts the result only if it really is small.
     """
     path = work_folder(df.sparkSession, purpose)
+    if (made := _stashes.get()) is not None:
+        made.append(Folder(df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def released_stashes() -> Iterator[None]:
+    """Delete the stashes made in a block when it ends. Whatever is built on them must be written by then."""
+    made: list[Folder] = []
+    token = _stashes.set(made)
+    try:
+        yield
+    finally:
+        _stashes.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a result for the length of a block. Its lineage stays, so lost partitions are recomputed."""
