@@ -73,31 +73,36 @@ class Element:
 
 @dataclass(eq=False)
 class Block:
-    """A run of text between block boundaries. ``furniture`` counts the declared furniture that it lies in."""
+    """A run of text between block boundaries. ``furniture`` is the innermost declared furniture around it."""
 
     text: str
     link_chars: int
     node: int
     is_headline: bool
-    furniture: int
+    furniture: Element | None
     region: str
 
 
 @dataclass
 class _Open:
     tag: str
-    element: Element
-    furniture: int = 0
+    # Without an element, the text inside is not shown at all.
+    element: Element | None
+    furniture: Element | None = None
     # The innermost declared region: "article", "main" or none.
     region: str = ""
     in_article_header: bool = False
 
 
 class Page:
-    """The ``elements`` of a page, parents first, and its ``blocks`` of visible text in page order."""
+    """The ``elements`` of a page, parents first, and its ``blocks`` of visible text in page order.
+
+    ``declares_region`` tells whether it has an article or main region, even an empty one, outside all furniture.
+    """
 
     def __init__(self, source: str, root: int = 0):
         self.elements, self.blocks = [Element(root, "")], []
+        self.declares_region = False
         self._open, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._siblings = Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
@@ -133,8 +138,8 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).replace("\ufeff", "").split()):
             within = next(entry for entry in reversed(self._open) if entry.element)
-            is_heading = within.tag in HEADINGS
-            furniture = within.furniture + (within.in_article_header and not is_heading)
+            is_byline = within.in_article_header and within.tag not in HEADINGS
+            furniture = within.element if is_byline else within.furniture
             link_chars = min(self._link_chars, len(text))
             block = Block(text, link_chars, within.element.node, within.tag == "h1", furniture, within.region)
             self.blocks.append(block)
@@ -160,11 +165,11 @@ class Page:
             is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
             region = "article" if is_article else outer.region or ("main" if "main" in (tag, role) else "")
             heads_article = bool(outer.region) and reasons == {"header"}
-            element = self._child(outer.element, tag, names) if names or tag in CONTAINERS else outer.element
-            furniture = outer.furniture + (bool(reasons) and not heads_article)
+            element = self._child(outer.element, tag, names) if names or reasons or tag in CONTAINERS else outer.element
+            furniture = element if reasons and not heads_article else outer.furniture
+            self.declares_region |= bool(region) and not furniture
             self._push(_Open(tag, element, furniture, region, outer.in_article_header or heads_article))
         elif (is_hidden or reasons or not outer.element) and not source.endswith("/"):
-            # Without an element, the text inside is not shown at all.
             self._push(_Open(tag, None))
 
     def _child(self, parent: Element, tag: str, names: set[str]) -> Element:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from comove.llm.batches import Columns, map_groups, map_slices, strings
 from comove.llm.corpus import look_up, text_or_empty
-from comove.llm.html_tree import Block, Page
+from comove.llm.html_tree import Block, Element, Page
 from comove.workspace import stash
 
 _DOMINANT_CHARS = 400
@@ -111,19 +111,14 @@ def site_style_trees(pages: DataFrame, rules: StyleRules = StyleRules()) -> Data
 
 def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
     """The blocks that are neither the site's noise nor declared furniture, within the article if one is declared."""
-    blocks = [block for block in page.blocks if block.node not in noise]
-    prose = Counter()
-    for block in page.blocks:
-        prose[block.node, block.furniture, block.region] += len(block.text) - block.link_chars
-
-    # Some sites wrap everything in a form, or repeat one article on every page. Then the dominant text counts.
-    wrappers = 0
-    if prose and not any(not block.furniture and _is_prose(block) for block in blocks):
-        (node, furniture, region), size = prose.most_common(1)[0]
-        if region or (size > prose.total() / 2 and size >= _DOMINANT_CHARS):
-            wrappers, blocks = furniture, [block for block in page.blocks if block.node not in noise - {node}]
-
-    blocks = [block for block in blocks if block.furniture <= wrappers and _is_prose(block)]
+    prose = [block for block in page.blocks if block.region or block.link_chars < 0.8 * len(block.text)]
+    wrapper = None if page.declares_region else _wrapper(prose)
+    shown = [block for block in prose if block.furniture in (None, wrapper)]
+    blocks = [block for block in shown if block.node not in noise]
+    if all(block.is_headline for block in blocks) and (article := _dominant(shown, "node")):
+        # The site repeats one article on most of its pages.
+        blocks = [block for block in shown if block.node == article[0].node or block.node not in noise]
+
     for region in ("article", "main"):
         if inside := [block for block in blocks if block.region == region]:
             needs_headline = not any(block.is_headline for block in inside)
@@ -131,8 +126,26 @@ def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
     return blocks
 
 
-def _is_prose(block: Block) -> bool:
-    return bool(block.region) or block.link_chars < 0.8 * len(block.text)
+def _wrapper(blocks: list[Block]) -> Element | None:
+    """Declared furniture that in truth holds the article, such as a form around the whole page."""
+    inside = _dominant(blocks, "furniture")
+    if inside and (any(block.is_headline for block in inside) or all(block.furniture for block in blocks)):
+        return inside[0].furniture
+    return None
+
+
+def _dominant(blocks: list[Block], by: str) -> list[Block]:
+    """The longest group of blocks in a declared region, or else one that is long and most of the text, if any."""
+    groups = defaultdict(list)
+    for block in [block for block in blocks if block.region] or blocks:
+        groups[getattr(block, by)].append(block)
+    longest = max(groups.values(), key=_n_chars, default=[])
+    is_declared = any(block.region for block in longest)
+    return longest if is_declared or _n_chars(longest) > max(_DOMINANT_CHARS, _n_chars(blocks) / 2) else []
+
+
+def _n_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
 
 
 def _with_site(pages: DataFrame) -> DataFrame:
