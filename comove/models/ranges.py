@@ -22,9 +22,6 @@ from comove.workspace import stash, work_folder
 
 HOLD_OUT_FROM = date(2024, 1, 1)
 
-# Ranges outside these limits, in percent, come from frozen or mistyped quotes, and are learned from as the limit.
-PLAUSIBLE_RANGE = (0.5, 60.0)
-
 # The features, and the number of preceding months that each averages; None stands for all.
 HORIZONS = {"last_month": 1, "last_quarter": 3, "last_year": 12, "all_months": None}
 
@@ -32,8 +29,7 @@ HORIZONS = {"last_month": 1, "last_quarter": 3, "last_year": 12, "all_months": N
 def range_examples(bars: DataFrame) -> DataFrame:
     """The months that, like the month before them, have a positive range. Features use earlier months only."""
     width = F.col("px_range_pct")
-    plausible = F.least(F.greatest(width, F.lit(PLAUSIBLE_RANGE[0])), F.lit(PLAUSIBLE_RANGE[1]))
-    logged = bars.withColumn("log_range", F.when(width > 0, F.log(plausible)))
+    logged = bars.withColumn("log_range", F.when(width > 0, F.log(width)))
     return logged.select(
         "symbol",
         "period",

@@ -19,7 +19,8 @@ from comove.operators.reshape import pack_histories
 from comove.plans.alignment import PAIR, landed_alignment
 from comove.sources.landing import Landing
 
-EM_STEPS = 20
+# A pair's fit has settled once a step moves none of its probabilities by more than this.
+TOLERANCE = 1e-6
 
 # Figures are cut off this many deviations from the pair's median, so one bad quote cannot form a regime.
 OUTLIER_LIMIT = 4
@@ -31,7 +32,7 @@ PRIOR_MOVES = ((8.0, 1.0), (1.0, 8.0))
 _QUARTILE_SPAN_OF_NORMAL = 1.349
 
 
-def learn_regimes(aligned: DataFrame, steps: int = EM_STEPS) -> DataFrame:
+def learn_regimes(aligned: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per pair and month: the likelier ``regime`` and both regimes' probabilities given the whole history.
 
     ``p_stressed_filtered`` weighs only the months up to this one, under the same fitted model. The stressed regime
@@ -43,7 +44,8 @@ def learn_regimes(aligned: DataFrame, steps: int = EM_STEPS) -> DataFrame:
         "change": F.col("indicator_change_pct"),
     }
     packed = pack_histories(aligned.withColumns(figures), PAIR, list(figures))
-    fit = fit_in_lockstep(partial(_fit, steps=steps), list(figures), "smoothed array<double>, filtered array<double>")
+    returns = "smoothed array<double>, filtered array<double>"
+    fit = fit_in_lockstep(partial(_fit, tolerance=tolerance), list(figures), returns)
     fitted = packed.withColumn("fit", fit).select("pair_id", "period", "fit.*")
     return fitted.select("pair_id", F.inline(F.arrays_zip("period", "smoothed", "filtered"))).select(
         "pair_id",
@@ -64,27 +66,43 @@ def _robust_scores(figures: np.ndarray) -> np.ndarray:
     return ((figures - median) / deviation).clip(-OUTLIER_LIMIT, OUTLIER_LIMIT)
 
 
-def _fit(lengths: np.ndarray, *figures: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Baum-Welch. The axes are t for months, f for figures, r for regimes and p for pairs."""
+def _fit(lengths: np.ndarray, *figures: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Baum-Welch, until every pair has settled. A settled pair leaves the matrices, so slow ones cost only themselves.
+
+    The axes are t for months, f for figures, r for regimes and p for pairs.
+    """
     stacked = _robust_scores(np.stack(figures, axis=1))
     values = np.nan_to_num(stacked)
     powers = np.stack([~np.isnan(stacked), values, values**2], axis=1)
     looks_stressed = 1 / (1 + np.exp(1 - np.abs(values[:, 0]) - 2 * values[:, 1]))
     smoothed = np.stack([1 - looks_stressed, looks_stressed], axis=1)
-    moves = np.zeros((2, 2, len(lengths)))
-    for _ in range(steps):
-        count, total, squares = np.einsum("trp,tkfp->krfp", smoothed, powers)
-        mean = total / (count + PRIOR_MONTHS)
-        variance = (squares + PRIOR_MONTHS) / (count + PRIOR_MONTHS) - mean**2
-        terms = np.stack([np.log(variance) + mean**2 / variance, -2 * mean / variance, 1 / variance])
-        log_likelihood = -0.5 * np.einsum("tkfp,krfp->trp", powers, terms)
-        transitions = moves + np.array(PRIOR_MOVES)[:, :, None]
-        transitions /= transitions.sum(axis=1, keepdims=True)
-        likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
-        filtered, smoothed, moves = _forward_backward(likelihood, transitions, lengths)
+    moves, pairs = np.zeros((2, 2, len(lengths))), np.arange(len(lengths))
+    results = np.zeros((2, *looks_stressed.shape))
+    while len(pairs):
+        n_months = lengths.max()
+        powers, before = powers[:n_months], smoothed[:n_months]
+        filtered, smoothed, moves, second_is_stressed = _step(powers, before, moves, lengths)
+        odds = np.stack([smoothed, filtered])
+        results[:, :n_months, pairs] = np.where(second_is_stressed, odds[:, :, 1], odds[:, :, 0])
+        moved = np.abs(smoothed - before)[:, 0] * (np.arange(n_months)[:, None] < lengths)
+        goes_on = moved.max(axis=0) > tolerance
+        state = (pairs, lengths, powers, smoothed, moves)
+        pairs, lengths, powers, smoothed, moves = (part.compress(goes_on, axis=-1) for part in state)
+    return tuple(results.clip(0, 1))
+
+
+def _step(powers: np.ndarray, smoothed: np.ndarray, moves: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Fit the regimes to their months, then weigh the months anew. Also tells which regime is the stressed one."""
+    count, total, squares = np.einsum("trp,tkfp->krfp", smoothed, powers)
+    mean = total / (count + PRIOR_MONTHS)
+    variance = (squares + PRIOR_MONTHS) / (count + PRIOR_MONTHS) - mean**2
+    terms = np.stack([np.log(variance) + mean**2 / variance, -2 * mean / variance, 1 / variance])
+    log_likelihood = -0.5 * np.einsum("tkfp,krfp->trp", powers, terms)
+    transitions = moves + np.array(PRIOR_MOVES)[:, :, None]
+    transitions /= transitions.sum(axis=1, keepdims=True)
+    likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
     stress = mean[:, 1] + np.sqrt(variance[:, 0] + mean[:, 0] ** 2)
-    second_is_stressed = stress[1] >= stress[0]
-    return tuple(np.where(second_is_stressed, odds[:, 1], odds[:, 0]).clip(0, 1) for odds in (smoothed, filtered))
+    return *_forward_backward(likelihood, transitions, lengths), stress[1] >= stress[0]
 
 
 def _forward_backward(likelihood: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:

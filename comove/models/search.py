@@ -1,8 +1,9 @@
 """A search of all indicators against all symbols for three years of closely matching swings.
 
-A correlation is the cosine of the angle between two centred histories, so random hyperplanes (Charikar, 2002) tend
-to put matching histories in the same bucket. Only histories that share a bucket are compared, and that comparison is
-exact: a match may be missed, but none is made up. Blocks with few histories are a single bucket and miss nothing.
+A correlation is the cosine of the angle between two centred histories. Cross-polytope hashing (Andoni et al., 2015)
+rotates a history at random and names the axis that it lies closest to, in either direction, which matching histories
+tend to share. Only histories in the same bucket are compared, about a twentieth of all pairs at any size. That
+comparison is exact: a match may be missed, but none is made up.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ BLOCK_MONTHS = 36
 MATCH_CORRELATION = 0.8
 
 # The chance of missing a match that is right at the threshold. Stronger ones are missed far more rarely.
-MISS_RATE = 0.02
+MISS_RATE = 0.01
 
-# Signatures grow until a bucket holds about this many histories of the smaller side.
-BUCKET_SIZE = 2048
+# Rotations per signature. Each divides the comparisons by about twelve, and triples the attempts.
+ROTATIONS = 2
 
+# A bucket with more histories on a side is compared in several tiles.
+TILE_SIZE = 2048
+
+_TRIAL_PAIRS = 20_000
 _BUCKET = ("block_start", "attempt", "signature")
 
 
@@ -48,25 +53,23 @@ def block_histories(months: DataFrame, name: str, swing: str) -> DataFrame:
 
 
 def search_matches(
-    levels: DataFrame, bars: DataFrame, threshold: float = MATCH_CORRELATION, bucket_size: int = BUCKET_SIZE
+    levels: DataFrame, bars: DataFrame, threshold: float = MATCH_CORRELATION, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """The blocks, series and symbols whose swings correlate by at least ``threshold``, of either sign."""
     sides = {
         "series": block_histories(with_changes(levels), "series_id", "change_pct"),
         "symbol": block_histories(bars, "symbol", "px_return_pct"),
     }
-    histories = stash(stack(sides, "side"), "block-histories")
-    smaller_side = F.least(*(F.count_if(F.col("side") == side) for side in sides))
-    bits = F.ceil(F.log2(F.greatest(smaller_side / bucket_size, F.lit(1.0)))).alias("bits")
-    # One row per three years, so the calendar bounds this broadcast.
-    sized = histories.join(F.broadcast(histories.groupBy("block_start").agg(bits)), "block_start")
+    attempts = attempts_needed(threshold)
 
     @F.arrow_udf("array<bigint>")
-    def signatures(swings: pa.Array, n_bits: pa.Array) -> pa.Array:
-        return _signatures(_directions(swings), n_bits.to_numpy(), threshold)
+    def sign(swings: pa.Array) -> pa.Array:
+        codes = signatures(_directions(swings), attempts)
+        return pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * attempts, codes.ravel())
 
-    hashed = sized.select("*", F.posexplode(signatures("swing", "bits")).alias("attempt", "signature"))
-    tiled = tile_sides(*(hashed.where(F.col("side") == side) for side in sides), _BUCKET, "name", "name", bucket_size)
+    histories = stash(stack(sides, "side").withColumn("signatures", sign("swing")), "block-histories")
+    hashed = histories.select("*", F.posexplode("signatures").alias("attempt", "signature")).drop("signatures")
+    tiled = tile_sides(*(hashed.where(F.col("side") == side) for side in sides), _BUCKET, "name", "name", tile_size)
     series, symbols = map(_by_tile, tiled)
     found = series.cogroup(symbols).applyInArrow(
         lambda left, right: _matches_in_tile(left, right, threshold),
@@ -89,25 +92,23 @@ def _directions(swings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _attempts(bits: int, threshold: float) -> int:
-    """How many independent signatures it takes for a match to share one, but for the accepted miss rate."""
-    if bits == 0:
-        return 1
-    same_side = 1 - math.acos(threshold) / math.pi
-    return math.ceil(math.log(MISS_RATE) / math.log1p(-(same_side ** (bits + 1))))
-
-
-def _signatures(directions: np.ndarray, n_bits: np.ndarray, threshold: float) -> pa.Array:
-    """Each bit tells whether a plane agrees with a first one, so a history and its mirror image hash alike."""
-    signatures = np.empty(len(directions), dtype=object)
-    for bits in np.unique(n_bits):
-        rows = np.flatnonzero(n_bits == bits)
-        members = directions[rows]
-        planes = np.random.default_rng(bits).standard_normal((_attempts(bits, threshold), BLOCK_MONTHS, bits + 1))
-        sides = (members @ attempt > 0 for attempt in planes)
-        codes = np.column_stack([(side[:, 1:] != side[:, :1]) @ (1 << np.arange(bits)) for side in sides])
-        signatures[rows] = np.fromiter(codes, dtype=object)
-    return pa.array(signatures, pa.list_(pa.int64()))
+def attempts_needed(threshold: float) -> int:
+    """How many independent signatures it takes for a match to share one, but for the accepted miss rate.
+
+    The chance of sharing an axis has no closed form, so it is measured on random pairs right at the threshold.
+    """
+    frames, _ = np.linalg.qr(np.random.default_rng(0).standard_normal((_TRIAL_PAIRS, BLOCK_MONTHS, 2)))
+    one, other = frames[:, :, 0], frames @ [threshold, math.sqrt(1 - threshold**2)]
+    shared = np.mean(np.abs(one).argmax(axis=1) == np.abs(other).argmax(axis=1)) ** ROTATIONS
+    return 1 if shared == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-shared))
+
+
+def signatures(directions: np.ndarray, attempts: int) -> np.ndarray:
+    """Each history's bucket in each attempt. It depends on nothing else, and a mirror image gets the same."""
+    shape = (attempts, ROTATIONS, BLOCK_MONTHS, BLOCK_MONTHS)
+    rotations, _ = np.linalg.qr(np.random.default_rng(1).standard_normal(shape))
+    places = BLOCK_MONTHS ** np.arange(ROTATIONS)
+    return np.column_stack([places @ np.abs(directions @ attempt).argmax(axis=2) for attempt in rotations])
 
 
 def _matches_in_tile(series: pa.Table, symbols: pa.Table, threshold: float) -> pa.Table:

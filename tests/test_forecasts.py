@@ -123,3 +123,13 @@ def test_without_training_examples_the_baselines_stand_in(awkward, tmp_path):
     assert set(tuples(nowcast.predictions, "predicted_change_pct")) == {(0,)}
     forecasts = run_range_forecast(awkward, f"{tmp_path}/ranges", hold_out_from=DAWN).predictions
     assert set(tuples(forecasts.selectExpr("predicted_range_pct = previous_range_pct"))) == {(True,)}
+
+
+def test_the_range_forecast_holds_for_narrow_and_wide_symbols_alike(spark, tmp_path):
+    usual_ranges = np.geomspace(0.1, 10, 30)
+    ranges = usual_ranges[:, None] * np.random.default_rng(0).lognormal(0, 0.4, (30, 76))
+    prices = [(str(name), month(at), 100, 100 + pct, 100, 100, 1, DAWN) for (name, at), pct in np.ndenumerate(ranges)]
+    landing = write_landing(spark, tmp_path / "landing", prices=prices)
+    forecasts, loss, baseline_loss = run_range_forecast(landing, f"{tmp_path}/model")
+    assert forecasts.count() == 840
+    assert loss < 0.8 * baseline_loss

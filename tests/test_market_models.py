@@ -8,7 +8,7 @@ import pytest
 from comove.catalog import equivalent_sql
 from comove.models.composite import run_composites
 from comove.models.screen import screen_indicators
-from comove.models.search import search_matches
+from comove.models.search import approx_correlated_pairs, attempts_needed, search_matches, signatures
 from comove.models.segments import assign_segments, run_segmentation
 from comove.plans.bars import bars_from_downloads
 from comove.plans.daily import approx_daily_move_quantiles, sketch_daily_moves
@@ -52,8 +52,27 @@ def test_the_screen_tells_nearly_constant_returns_from_constant_ones(spark):
     assert tuples(found) == [("STEADY", 1, "S", 20, pytest.approx(1, abs=1e-9))]
 
 
-@pytest.mark.parametrize(("bucket_size", "least_found"), [(2048, 1.0), (16, 0.9)], ids=["one bucket", "hashed"])
-def test_the_search_finds_real_matches_of_both_signs(spark, bucket_size, least_found):
+def test_the_search_compares_few_of_all_pairs():
+    swings = np.random.default_rng(0).normal(size=(600, 36))
+    codes = signatures(swings - swings.mean(axis=1, keepdims=True), attempts_needed(0.8))
+    assert (codes[:300, None] == codes[None, 300:]).sum() < 0.05 * 300**2
+
+
+def test_the_search_finds_the_samples_matches(spark, sample_dir):
+    all_pairs = f"""
+        SELECT min(period)::VARCHAR AS block_start, series_id, symbol
+        FROM ({equivalent_sql("monthly_indicators")}) JOIN ({equivalent_sql("monthly_bars")}) USING (period)
+        GROUP BY (year(period) - 1978) // 3, series_id, symbol
+        HAVING regr_count(change_pct, px_return_pct) = 36 AND abs(corr(change_pct, px_return_pct)) BETWEEN 0.8 AND 2
+    """
+    expected = {tuple(row.values()) for row in run_sql(sample_dir, all_pairs).to_pylist()}
+    found = set(tuples(approx_correlated_pairs(spark, sample_dir), "block_start", "series_id", "symbol"))
+    assert found <= expected
+    assert len(found) >= 0.95 * len(expected) > 0
+
+
+@pytest.mark.parametrize("tile_size", [2048, 1])
+def test_the_search_finds_real_matches_of_both_signs(spark, tile_size):
     random = np.random.default_rng(2)
     changes = random.normal(size=(200, 72))
     returns = changes * random.choice([-1, 1], size=(200, 1)) + random.normal(0, 0.75, changes.shape)
@@ -68,10 +87,10 @@ def test_the_search_finds_real_matches_of_both_signs(spark, bucket_size, least_f
     found = search_matches(
         monthly(spark, "series_id", "indicator", levels, first_month=-1),
         monthly(spark, "symbol", "px_return_pct", {str(at): series for at, series in enumerate(returns)}),
-        bucket_size=bucket_size,
+        tile_size=tile_size,
     )
     matches = tuples(found)
-    assert len({row[:3] for row in matches}) == len(matches) >= least_found * len(expected) > 150
+    assert len({row[:3] for row in matches}) == len(matches) >= 0.99 * len(expected) > 150
     assert [row[3] for row in matches] == pytest.approx([expected[row[:3]] for row in matches])
 
 

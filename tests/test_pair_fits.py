@@ -8,7 +8,9 @@ import pytest
 from comove.models.breakpoints import split_correlations
 from comove.models.curves import correlate_cycles, correlate_with_fading, measure_warping
 from comove.models.inference import bootstrap_correlations, fit_robust_lines, run_granger_tests
-from comove.models.regimes import _forward_backward, learn_regimes
+from comove.models.regimes import TOLERANCE, _forward_backward, learn_regimes
+from comove.plans.alignment import landed_alignment
+from comove.sources.landing import Landing
 from comove.plans.alignment import LEVELS, SWINGS
 from tests.support import NAN, histories, nearly, tuples
 
@@ -191,3 +193,10 @@ def test_planted_regimes_are_recovered_and_odd_pairs_still_get_probabilities(spa
         assert np.mean(guesses == stressed[: len(guesses)]) > 0.95
     alone = tuples(learn_regimes(histories(spark, columns, {2: holed})))
     assert alone == [pytest.approx(row) for row in found if row[0] == 2]
+
+
+def test_fitting_on_for_much_longer_moves_no_label(spark, sample_dir):
+    aligned = landed_alignment(Landing(spark, sample_dir))
+    settled, longer = (tuples(learn_regimes(aligned, tolerance)) for tolerance in (TOLERANCE, TOLERANCE / 10_000))
+    assert [row[:3] for row in settled] == [row[:3] for row in longer]
+    assert [row[4] for row in settled] == pytest.approx([row[4] for row in longer], abs=1e-3)
