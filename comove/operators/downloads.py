@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.functions.calendar import clock_literal
+from comove.functions.calendar import clock_literal, to_month
 from comove.operators.partitioning import partition_by
 from comove.operators.windows import in_order
 
@@ -40,18 +40,38 @@ def latest_download(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str]
     return df.groupBy(*keys).agg(F.max(FETCHED_AT).alias(FETCHED_AT), *picks).select(*df.columns)
 
 
-def snapshots(df: DataFrame, name: str, moments: Sequence[datetime]) -> DataFrame:
-    """The current row of each ``name`` and ``ts`` at several moments, from one pass over the downloads.
+def month_editions(df: DataFrame, name: str, moments: Sequence[datetime]) -> DataFrame:
+    """The days of each ``name`` and ``period`` as they stood at each of several moments that changed that month.
 
-    ``moments`` must be ascending; the column ``snapshot`` is the position in it. Rows are reduced to one per
-    observation and snapshot before the shuffle, and copied to later snapshots only after it. The result is
-    partitioned by ``name``.
+    ``moments`` must be ascending. An edition holds from position ``snapshot`` in them to before position ``until``.
+    Rows are reduced to one per observation and snapshot before the shuffle, and a month that is never revised has
+    one edition, however often it is downloaded. The result is partitioned by ``name``.
     """
     seen = fetched_by(df, moments[-1]).withColumn("snapshot", _first_to_see(moments, 0, len(moments) - 1))
-    arrivals = partition_by(latest_download(seen, [name, "ts", "snapshot"]), name)
-    replaced_at = F.lead("snapshot", default=len(moments)).over(in_order([name, "ts"], "snapshot"))
-    lasting = arrivals.withColumn("_last", replaced_at - 1)
-    return lasting.withColumn("snapshot", F.explode(F.sequence("snapshot", "_last"))).drop("_last")
+    arrivals = partition_by(latest_download(seen, [name, "ts", "snapshot"]).drop(FETCHED_AT), name)
+    changes = lasting_rows(arrivals.withColumn("period", to_month("ts")), [name, "period", "ts"], len(moments))
+    return editions(changes, [name, "period"])
+
+
+def lasting_rows(df: DataFrame, keys: Sequence[str], n_snapshots: int) -> DataFrame:
+    """Of each key's rows by ``snapshot``, those that change a value, with ``until``, when the next one does."""
+    history = in_order(keys, "snapshot")
+    values = F.struct(*(name for name in df.columns if name not in (*keys, "snapshot", "until")))
+    changes = df.withColumn("_is_change", ~values.eqNullSafe(F.lag(values).over(history))).where("_is_change")
+    return changes.withColumn("until", F.lead("snapshot", default=n_snapshots).over(history)).drop("_is_change")
+
+
+def editions(df: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Cut rows that last from ``snapshot`` to ``until`` wherever another row of their scope begins.
+
+    So each snapshot that changes a scope has all of its rows, and the other snapshots have none.
+    """
+    changes = F.sort_array(F.collect_set("snapshot").over(Window.partitionBy(*scope)))
+    own = F.filter("_changes", lambda change: (change >= F.col("snapshot")) & (change < F.col("until")))
+    cut = df.withColumn("_changes", changes).withColumn("_changes", own).drop("snapshot")
+    pieces = cut.select("*", F.posexplode("_changes").alias("_piece", "snapshot"))
+    until = F.coalesce(F.get("_changes", F.col("_piece") + 1), "until")
+    return pieces.withColumn("until", until).drop("_changes", "_piece")
 
 
 def _first_to_see(moments: Sequence[datetime], low: int, high: int) -> Column:

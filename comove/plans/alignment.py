@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
@@ -31,15 +31,15 @@ SWINGS = ("indicator_change_pct", "px_return_pct")
 
 
 def join_pairs(
-    pairs: DataFrame, levels: DataFrame, bars: DataFrame, keys: Sequence[str] = PAIR, on: Sequence[str] = ()
+    pairs: DataFrame, levels: DataFrame, bars: DataFrame, keys: Sequence[str] = PAIR, where: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per pair and month that both sides have, even without values, partitioned by ``keys``.
 
-    ``keys`` identifies a row of ``pairs``; ``on`` lists further columns in which the sides must agree. A main
+    ``keys`` identifies a row of ``pairs``; ``where`` lists further tests that both sides must pass. A main
     index or a headline series is part of a large share of all pairs, so both joins are salted.
     """
     priced = salted_join(pairs, bars, HotKeys(pairs, "symbol"), keys)
-    joined = salted_join(priced, levels, HotKeys(pairs, "series_id"), keys, on=["period", *on])
+    joined = salted_join(priced, levels, HotKeys(pairs, "series_id"), keys, on=["period"], where=where)
     return partition_by(joined, *keys)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.operators.changes import unmatched_rows
-from comove.operators.downloads import snapshots
+from comove.operators.downloads import editions, lasting_rows, month_editions
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
 from comove.operators.windows import in_order
 from comove.plans.alignment import join_pairs
-from comove.plans.bars import build_bars
+from comove.plans.bars import chain_bars, roll_up
 from comove.plans.indicators import monthly_levels
 from comove.plans.panel import STANDARD_RULES, PanelRules, derive_panel
 from comove.sources.landing import Landing
@@ -33,20 +33,31 @@ def panels_as_of(
     moments: Sequence[datetime],
     rules: PanelRules = STANDARD_RULES,
 ) -> DataFrame:
-    """The panel at each of the ascending ``moments``, whose position is ``snapshot``, from one scan of the feeds."""
-    observations = snapshots(since(indicators, "ts", rules.start), "series_id", moments)
-    days = snapshots(since(prices, "ts", rules.start), "symbol", moments)
-    levels = monthly_levels(observations, ["series_id", "snapshot"])
-    bars = build_bars(days, ["symbol", "snapshot"], fill=rules.fill)
-    keys = ["pair_id", "snapshot"]
-    panels = derive_panel(join_pairs(pairs, levels, bars, on=["snapshot"]), keys, rules)
-    return panels.select(*keys, "period", *PANEL_MEASURES)
+    """Each pair's panel at those of the ascending ``moments`` that changed one of its sides, from one scan.
+
+    A panel holds from position ``snapshot`` in the moments to before position ``until``. Rows travel with the
+    span for which they last, and are copied only to the snapshots that change their month, symbol or pair.
+    """
+    observations = month_editions(since(indicators, "ts", rules.start), "series_id", moments)
+    levels = monthly_levels(observations, ["series_id", "snapshot", "until"]).drop("n_values")
+    levels = levels.withColumnsRenamed({"snapshot": "level_from", "until": "level_until"})
+
+    days = month_editions(since(prices, "ts", rules.start), "symbol", moments)
+    histories = editions(roll_up(days, ["symbol", "snapshot", "until"]), ["symbol"]).drop("until")
+    chained = chain_bars(histories, ["symbol", "snapshot"], fill=rules.fill).drop("n_days")
+    bars = lasting_rows(chained, ["symbol", "period"], len(moments))
+
+    both_last = {"snapshot": F.greatest("snapshot", "level_from"), "until": F.least("until", "level_until")}
+    joined = join_pairs(pairs, levels, bars, where=[both_last["snapshot"] < both_last["until"]]).withColumns(both_last)
+    panels = derive_panel(editions(joined, ["pair_id"]), ["pair_id", "snapshot"], rules)
+    return panels.select("pair_id", "snapshot", "until", "period", *PANEL_MEASURES)
 
 
 def changes_since(pairs: DataFrame, indicators: DataFrame, prices: DataFrame, moment: datetime) -> DataFrame:
     """The panel rows that the downloads after ``moment`` remove and add. A revised month gives one of each."""
     panels = panels_as_of(pairs, indicators, prices, [moment, datetime.max])
-    changes = unmatched_rows(panels.withColumn("snapshot", F.col("snapshot") == 1), is_new="snapshot")
+    touched = panels.where(F.col("until") - F.col("snapshot") == 1).drop("until")
+    changes = unmatched_rows(touched.withColumn("snapshot", F.col("snapshot") == 1), is_new="snapshot")
     return changes.select("pair_id", "period", "change_type", *PANEL_MEASURES)
 
 
@@ -73,18 +84,22 @@ def _runs_in_chunks(runs: DataFrame, size: int) -> Iterator[list[Row]]:
 
 
 def _compare_snapshots(panels: DataFrame) -> DataFrame:
-    # Downloads only accumulate, so a month never leaves the panel: its previous row is the previous snapshot's.
+    # Downloads only accumulate, so a month never leaves the panel: its previous row is the previous edition's.
     measures = F.struct(*PANEL_MEASURES)
-    compared = panels.select("snapshot", "pair_id", "period", measures.alias("new")).withColumn(
+    compared = panels.select("snapshot", "until", "pair_id", "period", measures.alias("new")).withColumn(
         "old", F.lag("new").over(in_order(["pair_id", "period"], "snapshot"))
     )
-    summary = compared.groupBy("snapshot", "pair_id").agg(
+    summary = compared.groupBy("snapshot", "until", "pair_id").agg(
         F.count("*").alias("n_rows"),
         F.max("period").alias("last_period"),
         F.count_if(F.isnull("old")).alias("rows_added"),
         F.count_if(F.col("old") != F.col("new")).alias("rows_changed"),
     )
-    return summary.withColumn("needs_publish", F.col("rows_added") + F.col("rows_changed") > 0)
+    runs = summary.withColumn("run", F.explode(F.sequence("snapshot", F.col("until") - 1)))
+    is_edition = F.col("run") == F.col("snapshot")
+    counts = (F.when(is_edition, F.col(name)).otherwise(0).alias(name) for name in ("rows_added", "rows_changed"))
+    every_run = runs.select(F.col("run").alias("snapshot"), "pair_id", "n_rows", "last_period", *counts)
+    return every_run.withColumn("needs_publish", F.col("rows_added") + F.col("rows_changed") > 0)
 
 
 @query

@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from comove.operators.components import connected_components
-from comove.operators.downloads import fetched_by, latest_download, snapshots, value_changes, with_previous_download
+from comove.operators.downloads import (
+    fetched_by,
+    latest_download,
+    month_editions,
+    value_changes,
+    with_previous_download,
+)
 from comove.operators.joins import SLOT, HotKeys, salted_join
 from comove.operators.medians import exact_median, median_by_counting
 from comove.operators.tiles import TILE, tile_sides
@@ -52,13 +58,23 @@ def test_value_changes_are_the_starts_of_runs(spark, downloads):
     assert_same_rows(found.select("series_id", "ts", "value", "fetched_at"), frame(spark, schemas.INDICATORS, starts))
 
 
-def test_snapshots_equal_separate_looks_at_each_moment(spark, downloads):
+def test_month_editions_equal_separate_looks_at_each_moment(spark, downloads):
     rows = frame(spark, schemas.INDICATORS, downloads)
     moments = [datetime.min, downloads[3][3], downloads[3][3], datetime(2024, 1, 20), datetime.max]
-    found = snapshots(rows, "series_id", moments)
+    found = month_editions(rows, "series_id", moments)
     for place, moment in enumerate(moments):
         expected = latest_download(fetched_by(rows, moment), ["series_id", "ts"])
-        assert_same_rows(found.where(F.col("snapshot") == place).drop("snapshot"), expected)
+        in_force = found.where((F.col("snapshot") <= place) & (F.col("until") > place))
+        assert_same_rows(in_force.select("series_id", "ts", "value"), expected.drop("fetched_at"))
+
+
+def test_a_day_is_copied_only_to_the_snapshots_that_change_its_month(spark):
+    moments, days = [datetime(2024, 1, day) for day in range(1, 9)], ["2020-01-01", "2020-02-01", "2020-02-02"]
+    rows = [("S", day, float(day == days[2] and moment.day > 5), moment) for day in days for moment in moments]
+    assert tuples(month_editions(frame(spark, schemas.INDICATORS, rows), "series_id", moments), "ts", "snapshot") == [
+        (days[0], 0),
+        *((day, snapshot) for day in days[1:] for snapshot in (0, 5)),
+    ]
 
 
 def test_only_hot_keys_are_split_and_copied(skewed):
