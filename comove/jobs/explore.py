@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
+from comove.functions.calendar import date_literal
 from comove.jobs.reports import text_table
-from comove.operators.downloads import latest_download
-from comove.operators.partitioning import partition_by
-from comove.operators.profiling import Stage, profile
-from comove.operators.reshape import union_all
-from comove.operators.selection import since
-from comove.plans.alignment import join_pairs
-from comove.plans.bars import build_bars
+from comove.operators.profiling import Stage, digest, edge_rows, profile
+from comove.plans.bars import chain_bars, roll_up
+from comove.plans.history import current_observations, current_prices
 from comove.plans.indicators import monthly_levels
-from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, derive_panel
+from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, assemble_panel
 from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import write_panel
 from comove.sources.schemas import BAR_MEASURES, PANEL_MEASURES, QUOTE_FIELDS
-from comove.workspace import stash, work_folder
+from comove.workspace import released_stashes, stash, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,44 +31,45 @@ INSPECT_PRICES_FROM = date(1950, 1, 1)
 def run_exploration(landing: Landing, output: str, rules: PanelRules = STANDARD_RULES) -> DataFrame:
     """Publish the panel, log the first and last rows of each stage, and return the profile of all stages.
 
-    Each stage is computed once and stashed, so the looks at it are plain scans.
+    Each feed is scanned once, and no daily row is stored: the monthly roll-up takes a digest of its days along.
     """
     check_setup(landing, output, *PANEL_INPUTS)
-    all_observations = stash(latest_download(landing.indicators(), ["series_id", "ts"]), "observations")
-    all_days = stash(latest_download(landing.prices(), ["symbol", "ts"]), "days")
-    observations, days = since(all_observations, "ts", rules.start), since(all_days, "ts", rules.start)
-    bars = stash(build_bars(partition_by(days, "symbol"), fill=rules.fill), "bars")
-    months = join_pairs(landing.pairs(), monthly_levels(partition_by(observations, "series_id")), bars)
-    joined = stash(months.select("pair_id", "period", "indicator", *BAR_MEASURES), "joined")
-    panel = write_panel(derive_panel(joined, rules=rules), output)
-    stages = {
-        "indicators_all": Stage(all_observations, "series_id", "ts", ["value"]),
-        "indicators_cut": Stage(observations, "series_id", "ts", ["value"]),
-        "prices_all": Stage(since(all_days, "ts", INSPECT_PRICES_FROM), "symbol", "ts", QUOTE_FIELDS),
-        "prices_cut": Stage(days, "symbol", "ts", QUOTE_FIELDS),
-        "bars": Stage(bars, "symbol", "period", BAR_MEASURES),
-        "joined": Stage(joined, "pair_id", "period", ["indicator", *BAR_MEASURES]),
-        "panel": Stage(panel, "pair_id", "period", PANEL_MEASURES),
-    }
-    log.info("%s", show_ends(stages))
-    return profile(stages)
+    is_cut = F.lit(True) if rules.start is None else F.col("ts") >= date_literal(rules.start)
+    observations = current_observations(landing.indicators(), None).withColumn("is_cut", is_cut)
+    days = current_prices(landing.prices(), None).withColumn("is_cut", is_cut)
+    levels = monthly_levels(observations, ["series_id", "is_cut"], {"days": digest(observations, "ts", ["value"])})
+    months = roll_up(days, ["symbol", "is_cut"], extra={"days": digest(days, "ts", QUOTE_FIELDS)})
 
+    with released_stashes():
+        levels, bars = stash(levels, "levels"), stash(chain_bars(months, ["symbol", "is_cut"], fill=rules.fill), "bars")
+        sides = (side.where("is_cut").drop("is_cut", "days") for side in (levels, bars))
+        panel = write_panel(assemble_panel(landing.pairs(), *sides, rules), output)
+        cut, inspected = F.col("is_cut"), F.col("period") >= date_literal(INSPECT_PRICES_FROM)
+        stages = {
+            "indicators_all": Stage(levels, "series_id", "ts", ["value"], digest="days"),
+            "indicators_cut": Stage(levels, "series_id", "ts", ["value"], cut, "days"),
+            "prices_all": Stage(bars, "symbol", "ts", QUOTE_FIELDS, inspected, "days"),
+            "prices_cut": Stage(bars, "symbol", "ts", QUOTE_FIELDS, cut, "days"),
+            "bars": Stage(bars, "symbol", "period", BAR_MEASURES, cut),
+            # The panel only adds columns to the join and rounds, so it has the same rows and the same gaps.
+            "joined": Stage(panel, "pair_id", "period", ["indicator", *BAR_MEASURES]),
+            "panel": Stage(panel, "pair_id", "period", PANEL_MEASURES),
+        }
+        profiled = profile(stages).toArrow()
+        spans = {row["stage"]: (row["first_date"], row["last_date"]) for row in profiled.to_pylist()}
+        log.info("%s", show_ends(stages, spans))
+    return landing.spark.createDataFrame(profiled)
 
-def show_ends(stages: Mapping[str, Stage], n: int = PREVIEW_ROWS) -> str:
-    """The ``n`` first and last rows of each stage by date, as text."""
-    headers, samples = {}, []
+
+def show_ends(stages: Mapping[str, Stage], spans: Mapping[str, tuple[date, date]], n: int = PREVIEW_ROWS) -> str:
+    """Up to ``n`` rows of each stage's first and last date, as text."""
+    rows = sorted(edge_rows(stages, spans, n).collect(), key=lambda row: row.place)
+    sections = []
     for name, stage in stages.items():
-        for end, direction in (("first", F.asc), ("last", F.desc)):
-            title = f"{name}, {end} rows"
-            headers[title] = [stage.ts, stage.key, *stage.measures]
-            cells = F.array(*(F.col(column).cast("string") for column in headers[title]))
-            sample = stage.rows.orderBy(direction(stage.ts), direction(stage.key)).limit(n)
-            samples.append(sample.select(F.lit(title).alias("title"), cells.alias("cells")))
-    rows = union_all(samples).collect()
-    return "\n\n".join(
-        f"{title}\n{text_table(header, sorted(row.cells for row in rows if row.title == title))}"
-        for title, header in headers.items()
-    )
+        for end in ("first", "last"):
+            lines = [(row.date, row.name, *row.cells) for row in rows if (row.stage, row.end) == (name, end)]
+            sections.append(f"{name}, {end} rows\n{text_table([stage.ts, stage.key, *stage.measures], lines)}")
+    return "\n\n".join(sections)
 
 
 @query

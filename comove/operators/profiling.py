@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.functions.calendar import months_apart, to_month
+from comove.functions.calendar import date_literal, months_apart, to_month
 from comove.functions.numeric import finite
-from comove.operators.reshape import stack
+from comove.operators.reshape import union_all
+from comove.operators.selection import top
 from comove.operators.windows import in_order
 
 
 class Stage(NamedTuple):
-    """A table to profile: its rows, the column that names a series, its date column and its measures."""
+    """A table to profile: its rows, the column that names a series, its date column and its measures.
+
+    ``where`` picks the stage from ``rows``, and stages with the same ``rows`` share one scan. If each row stands for
+    several, ``digest`` names the column that holds their :func:`digest`.
+    """
 
     rows: DataFrame
     key: str
     ts: str
     measures: Sequence[str]
+    where: Column | None = None
+    digest: str | None = None
 
 
 def describe_columns(
@@ -34,10 +42,14 @@ def describe_columns(
     return df.groupBy(*keys).agg(F.array(*described).alias("_described")).select(*keys, F.inline("_described"))
 
 
-def count_missing(df: DataFrame, column: str) -> Column:
-    """Aggregate: the rows in which a column is null or, for floating point, NaN or infinite."""
+def is_missing(df: DataFrame, column: str) -> Column:
+    """Whether a column is null or, for floating point, NaN or infinite."""
     is_floating = dict(df.dtypes)[column] in ("float", "double")
-    return F.count_if(F.isnull(finite(column) if is_floating else column))
+    return F.isnull(finite(column) if is_floating else column)
+
+
+def count_missing(df: DataFrame, column: str) -> Column:
+    return F.count_if(is_missing(df, column))
 
 
 def null_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -70,17 +82,81 @@ def period_bounds(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*keys).agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"))
 
 
+def digest(df: DataFrame, ts: str, measures: Sequence[str]) -> Column:
+    """Aggregate: all that a profile needs to know of some rows of one series, so that they need not be kept."""
+    first = _dated_cells(F.min(ts), [F.min_by(name, ts) for name in measures])
+    last = _dated_cells(F.max(ts), [F.max_by(name, ts) for name in measures])
+    return _digest(F.count("*"), [count_missing(df, name) for name in measures], first, last)
+
+
 def profile(stages: Mapping[str, Stage]) -> DataFrame:
     """Size, time span and missing values, one row per stage and measure. Empty stages are listed too."""
-    return stack({name: _profile_stage(stage) for name, stage in stages.items()}, "stage")
-
 
-def _profile_stage(stage: Stage) -> DataFrame:
-    size = {"n_rows": F.count("*"), "n_columns": F.lit(len(stage.measures))}
-    span = {"first_date": F.min(stage.ts), "last_date": F.max(stage.ts)}
-    return describe_columns(
-        stage.rows, stage.measures, lambda column: {**size, "n_missing": count_missing(stage.rows, column), **span}
+    def summary(name: str, stage: Stage) -> Column:
+        own = F.col(name)
+        missing = (F.zeroifnull(F.sum(own["n_missing"][at])) for at in range(len(stage.measures)))
+        return F.struct(
+            F.lit(name).alias("stage"),
+            F.map_from_arrays(F.lit(list(stage.measures)), F.array(*missing)).alias("missing"),
+            F.zeroifnull(F.sum(own["n_rows"])).alias("n_rows"),
+            F.min(own["first"]["date"]).alias("first_date"),
+            F.max(own["last"]["date"]).alias("last_date"),
+        )
+
+    summaries = union_all(
+        digests.agg(F.array(*(summary(name, stages[name]) for name in names)).alias("stages"))
+        for names, digests in _scans(stages)
     )
+    rows = summaries.select(F.inline("stages")).select("*", F.explode("missing").alias("measure", "n_missing"))
+    n_columns = F.size("missing").alias("n_columns")
+    return rows.select("stage", "measure", "n_rows", n_columns, "n_missing", "first_date", "last_date")
+
+
+def edge_rows(stages: Mapping[str, Stage], spans: Mapping[str, tuple[date, date]], n: int) -> DataFrame:
+    """Up to ``n`` rows of each stage on either ``end`` of its span of dates, with their measures in ``cells``."""
+
+    def on_edge(name: str, end: str, day: date | None) -> Column:
+        row = F.col(name)[end]
+        labelled = F.struct(F.lit(name).alias("stage"), F.lit(end).alias("end"), row.alias("row"))
+        return F.when(row["date"] == (day and date_literal(day)), labelled)
+
+    found = []
+    for names, digests in _scans(stages):
+        edges = [on_edge(name, *edge) for name in names for edge in zip(("first", "last"), spans[name], strict=True)]
+        on_any = digests.where(F.coalesce(*edges).isNotNull())
+        found.append(on_any.select(F.col("_name").alias("name"), F.inline(F.array(*edges))).dropna(subset="stage"))
+    return top(union_all(found).select("stage", "end", "name", "row.*"), n, [F.asc("name")], ["stage", "end"])
+
+
+def _scans(stages: Mapping[str, Stage]) -> list[tuple[list[str], DataFrame]]:
+    """For each distinct table, its stages' names, and its rows with a digest per stage; null outside the stage."""
+    sharing: dict[int, list[str]] = {}
+    for name, stage in stages.items():
+        sharing.setdefault(id(stage.rows), []).append(name)
+    scans = []
+    for names in sharing.values():
+        rows, key, *_ = stages[names[0]]
+        digests = (_stage_digest(stages[name]).alias(name) for name in names)
+        scans.append((names, rows.select(F.col(key).cast("string").alias("_name"), *digests)))
+    return scans
+
+
+def _stage_digest(stage: Stage) -> Column:
+    if stage.digest:
+        own = F.col(stage.digest)
+    else:
+        row = _dated_cells(F.col(stage.ts), [F.col(name) for name in stage.measures])
+        own = _digest(F.lit(1), [is_missing(stage.rows, name).cast("bigint") for name in stage.measures], row, row)
+    return own if stage.where is None else F.when(stage.where, own)
+
+
+def _dated_cells(day: Column, cells: Sequence[Column]) -> Column:
+    return F.struct(day.alias("date"), F.array(*(cell.cast("double") for cell in cells)).alias("cells"))
+
+
+def _digest(n_rows: Column, n_missing: Sequence[Column], first: Column, last: Column) -> Column:
+    counts = n_rows.alias("n_rows"), F.array(*n_missing).alias("n_missing")
+    return F.struct(*counts, first.alias("first"), last.alias("last"))
 
 
 def coverage(
@@ -94,16 +170,16 @@ def coverage(
     """
     history = in_order(keys, ts)
     rows = df.withColumns({"_previous": F.lag(ts).over(history), "_next": F.lead(ts).over(history)})
-    is_missing = F.isnull(value)
-    after_last_missing = F.max_by("_next", F.when(is_missing, F.col(ts)))
+    lacks_value = F.isnull(value)
+    after_last_missing = F.max_by("_next", F.when(lacks_value, F.col(ts)))
     follows_gap = F.isnull("_previous") | (months_apart(ts, "_previous") > 1)
-    last_restart = F.max(F.when(is_missing, F.add_months(to_month(ts), 1)).when(follows_gap, to_month(ts)))
+    last_restart = F.max(F.when(lacks_value, F.add_months(to_month(ts), 1)).when(follows_gap, to_month(ts)))
     return rows.groupBy(*keys).agg(
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
         F.count("*").alias("n_dates"),
-        F.count_if(is_missing).alias("n_missing"),
+        F.count_if(lacks_value).alias("n_missing"),
         *extra,
-        F.when(F.bool_or(is_missing), after_last_missing).otherwise(F.min(ts)).alias("coverage_start"),
+        F.when(F.bool_or(lacks_value), after_last_missing).otherwise(F.min(ts)).alias("coverage_start"),
         F.when(last_restart <= F.max(ts), last_restart).alias("unbroken_start"),
     )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
@@ -21,9 +21,13 @@ SYMBOL = ("symbol",)
 
 
 def roll_up(
-    days: DataFrame, keys: Sequence[str] = SYMBOL, grain: str = "month", tiebreak: Sequence[str] = ()
+    days: DataFrame,
+    keys: Sequence[str] = SYMBOL,
+    grain: str = "month",
+    tiebreak: Sequence[str] = (),
+    extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The part of each bar that follows from its own days. Nulls are skipped column by column."""
+    """The part of each bar that follows from its own days, and any ``extra`` aggregates. Nulls are skipped."""
     levels = {
         "n_days": F.count("*"),
         "px_open": ("open", "first"),
@@ -33,7 +37,7 @@ def roll_up(
         "px_avg_close": ("close", "mean"),
         "px_avg_volume": ("volume", "mean"),
     }
-    bars = resample(days, "ts", levels, keys, grain, tiebreak)
+    bars = resample(days, "ts", {**levels, **(extra or {})}, keys, grain, tiebreak)
     return bars.withColumn("px_range_pct", range_pct("px_high", "px_low"))
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
@@ -17,9 +17,12 @@ from comove.sources.landing import Landing
 SERIES = ("series_id",)
 
 
-def monthly_levels(observations: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The mean of each month's values, as ``indicator``. Absent months stay absent."""
-    return resample(observations, "ts", {"n_values": ("value", "count"), "indicator": ("value", "mean")}, keys)
+def monthly_levels(
+    observations: DataFrame, keys: Sequence[str] = SERIES, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The mean of each month's values, as ``indicator``, and any ``extra`` aggregates. Absent months stay absent."""
+    levels = {"n_values": ("value", "count"), "indicator": ("value", "mean")}
+    return resample(observations, "ts", {**levels, **(extra or {})}, keys)
 
 
 def levels_from_downloads(indicators: DataFrame, start: DateLike | None = START) -> DataFrame:
