@@ -3,3 +3,7 @@
 
 class SetupError(ValueError):
     """A setting, input or column that a job needs is missing or unusable."""
+
+
+class WriteConflict(RuntimeError):
+    """Another writer changed a table between this one's read and its commit."""

@@ -2,52 +2,50 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.functions.calendar import DateLike, clock_literal, to_month
+from comove.functions.calendar import DateLike, clock_literal
 from comove.operators.downloads import fetched_by
 from comove.operators.partitioning import partition_by
-from comove.operators.selection import since
+from comove.operators.selection import scan_filter, since
 from comove.operators.windows import in_order
-from comove.plans.bars import SYMBOL, bars_from_downloads, chain_bars, roll_up
-from comove.plans.history import START, current_prices
-from comove.sources.landing import Landing, check_setup
-from comove.sources.schemas import BAR_LEVELS, BAR_MEASURES, doubles
+from comove.plans.bars import SYMBOL, chain_bars, roll_up
+from comove.plans.history import START
+from comove.sources.day_store import DayStore
+from comove.sources.landing import LANDED_FILES, Landing, check_setup
+from comove.sources.schemas import BAR_LEVELS, BAR_MEASURES, PRICES, doubles
 from comove.sources.table import Table
-from comove.workspace import stash, work_folder
+from comove.workspace import released_stashes, stash, work_folder
 
 _BAR = ["symbol", "period"]
 _FROM_OWN_DAYS = ["n_days", *BAR_LEVELS, "px_range_pct"]
 
 
 class BarStore:
-    """A written table of monthly bars from ``start`` on."""
+    """Monthly bars from ``start`` on, the current days behind them, and the landed files that both have taken in."""
 
     def __init__(self, spark: SparkSession, path: str, start: DateLike | None = START):
         self.start = start
-        self.table = Table(spark, path, f"symbol string, period date, n_days bigint, {doubles(BAR_MEASURES)}", _BAR)
+        bars = f"symbol string, period date, n_days bigint, {doubles(BAR_MEASURES)}, merge_action string"
+        self.bars = Table(spark, f"{path}/bars", bars, _BAR)
+        self.days = DayStore(spark, f"{path}/days", PRICES, SYMBOL)
+        self.files = Table(spark, f"{path}/files", LANDED_FILES)
 
-    def rebuild(self, prices: DataFrame) -> None:
-        self.table.replace(bars_from_downloads(prices, self.start))
+    def read(self) -> DataFrame:
+        return self.bars.read().drop("merge_action")
 
-    def merge(self, prices: DataFrame, increment: DataFrame) -> DataFrame:
-        """Take in ``increment``, the part of ``prices`` that the store has not seen, and return the bars written.
+    @released_stashes()
+    def merge(self, downloads: DataFrame) -> DataFrame:
+        """Take in any price downloads, new, late or seen before, and return the bars written.
 
         Each has a ``merge_action``: 'inserted' or 'recomputed'. A touched month is redone from all its days, as a
         correction can lower a high. The month after it is redone too, because its return may change.
         """
-        months = since(increment, "ts", self.start).select("symbol", to_month("ts").alias("period"))
-        touched = stash(months.distinct(), "touched-months")
-        their_rows = prices.withColumn("period", to_month("ts")).join(touched, _BAR, "left_semi").drop("period")
-        redone = roll_up(current_prices(their_rows, self.start))
-        stored = self.table.lookup(touched.select("symbol"))
-        changes = stash(_changed_bars(stored, redone), "changed-bars")
-        self.table.upsert(changes)
-        return changes
+        redone = stash(roll_up(self.days.merge(since(downloads, "ts", self.start))), "redone-bars")
+        symbols = redone.select("symbol").distinct()
+        return self.bars.upsert(_changed_bars(self.bars.lookup(symbols, scan_filter(symbols, "symbol")), redone))
 
 
 def _changed_bars(stored: DataFrame, redone: DataFrame) -> DataFrame:
@@ -66,18 +64,24 @@ def _changed_bars(stored: DataFrame, redone: DataFrame) -> DataFrame:
     return bars.select(*_BAR, "n_days", *BAR_MEASURES, action.alias("merge_action")).dropna(subset="merge_action")
 
 
-def run_bar_merge(landing: Landing, output: str, seen_until: datetime | None = None) -> DataFrame:
-    """Merge the downloads after ``seen_until``, by default the last refresh, into the bars stored at ``output``.
+def run_bar_merge(landing: Landing, output: str) -> DataFrame:
+    """Merge the landed price files that the store at ``output`` has not seen, whenever their rows were fetched.
 
-    An empty store is first built from the earlier downloads. Returns all bars, the untouched ones marked 'kept'.
+    A new store first gets the bars that the last refresh saw, so that the result tells what has changed since.
+    Files are recorded only after their bars, so a stopped run merges them again. Returns all bars, the untouched
+    ones marked 'kept'.
     """
     check_setup(landing, output, "prices")
-    prices, seen_until = landing.prices(), seen_until or landing.last_refresh()
-    store = BarStore(landing.spark, output)
-    if not store.table.live_versions():
-        store.rebuild(fetched_by(prices, seen_until))
-    changes = store.merge(prices, increment=prices.where(F.col("fetched_at") > clock_literal(seen_until)))
-    return store.table.read().join(changes.select(*_BAR, "merge_action"), _BAR, "left").fillna({"merge_action": "kept"})
+    store, landed = BarStore(landing.spark, output), landing.files("prices")
+    new_files = landed.join(store.files.read(), landed.columns, "left_anti")
+    increment = landing.read_files("prices", [file.path for file in new_files.select("path").collect()])
+    if not store.days.table.live_versions():
+        last_refresh = landing.last_refresh()
+        store.merge(fetched_by(increment, last_refresh))
+        increment = increment.where(F.col("fetched_at") > clock_literal(last_refresh))
+    changes = store.merge(increment)
+    store.files.upsert(new_files)
+    return store.read().join(changes.select(*_BAR, "merge_action"), _BAR, "left").fillna({"merge_action": "kept"})
 
 
 @query

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.errors import SetupError
 from comove.jobs.reports import PanelReport, report_panel
+from comove.operators.downloads import fetched_by
 from comove.plans.history import current_observations, current_prices
 from comove.plans.panel import STANDARD_RULES, PanelRules, build_panel, compare_series
 from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
@@ -18,30 +20,43 @@ from comove.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
+# A listed ``pair_id``, or any ``(series_id, symbol)``. The latter needs no list of pairs, and its panel has no key.
+Pair = int | tuple[str, str]
+
 
 def run_panel_build(
-    landing: Landing, output: str, rules: PanelRules = STANDARD_RULES, pair: int | tuple[str, str] | None = None
+    landing: Landing, output: str, rules: PanelRules = STANDARD_RULES, pair: Pair | None = None
 ) -> PanelReport:
     """Publish the panel as CSV in place of the earlier one, and report on what was written.
 
-    ``pair`` narrows the run to one pair: a listed ``pair_id``, or any ``(series_id, symbol)``. The latter needs no
-    list of pairs, and gives a single file without a key column.
+    ``pair`` narrows the run to one pair, whose panel is a single file.
     """
-    if pair is None:
-        check_setup(landing, output, *PANEL_INPUTS)
-        panel = build_panel(landing.pairs(), landing.indicators(), landing.prices(), rules)
-    elif isinstance(pair, int):
-        check_setup(landing, output, *PANEL_INPUTS)
-        months = _panel_of(landing, *_names_of(landing, pair), rules)
-        panel = months.withColumn("pair_id", F.lit(pair).cast("long"))
-    else:
-        check_setup(landing, output, "prices", "indicators")
-        panel = _panel_of(landing, *pair, rules)
-    report = report_panel(write_panel(panel, output, single_file=pair is not None))
+    check_setup(landing, output, *inputs_of(pair))
+    report = report_panel(write_panel(panel_as_of(landing, None, rules, pair), output, single_file=pair is not None))
     log.info("%s", report)
     return report
 
 
+def inputs_of(pair: Pair | None) -> tuple[str, ...]:
+    return ("prices", "indicators") if isinstance(pair, tuple) else PANEL_INPUTS
+
+
+def panel_as_of(
+    landing: Landing, moment: datetime | None, rules: PanelRules = STANDARD_RULES, pair: Pair | None = None
+) -> DataFrame:
+    """The panel of all pairs or of one, from the downloads up to ``moment``, or from all."""
+
+    def seen(downloads: DataFrame) -> DataFrame:
+        return downloads if moment is None else fetched_by(downloads, moment)
+
+    if pair is None:
+        return build_panel(landing.pairs(), seen(landing.indicators()), seen(landing.prices()), rules)
+    series_id, symbol = _names_of(landing, pair) if isinstance(pair, int) else pair
+    observations = current_observations(seen(landing.indicators([series_id])), rules.start)
+    months = compare_series(observations, current_prices(seen(landing.prices([symbol])), rules.start), rules=rules)
+    return months.select(F.lit(pair).cast("long").alias("pair_id"), "*") if isinstance(pair, int) else months
+
+
 def _names_of(landing: Landing, pair_id: int) -> tuple[str, str]:
     listed = landing.pairs().where(F.col("pair_id") == pair_id).first()
     if listed is None:
@@ -49,11 +64,6 @@ def _names_of(landing: Landing, pair_id: int) -> tuple[str, str]:
     return listed.series_id, listed.symbol
 
 
-def _panel_of(landing: Landing, series_id: str, symbol: str, rules: PanelRules) -> DataFrame:
-    observations = current_observations(landing.indicators([series_id]), rules.start)
-    return compare_series(observations, current_prices(landing.prices([symbol]), rules.start), rules=rules)
-
-
 @query
 def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's monthly panel of bars, returns, z-scores and rolling correlation, published and read back."""

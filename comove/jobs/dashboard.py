@@ -2,48 +2,86 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comove.catalog import query
-from comove.plans.dashboard import answer_charts, answer_recent_rows, format_snapshot, latest_snapshot
+from comove.plans.dashboard import (
+    WHOLE_HISTORY,
+    MonthRange,
+    answer_charts,
+    answer_recent_rows,
+    format_snapshot,
+    latest_snapshot,
+    recent_view,
+    views,
+)
 from comove.plans.panel import landed_panel
 from comove.sources.landing import Landing
-from comove.sources.panel_csv import read_panel, write_panel
+from comove.sources.panel_csv import PAIR_KEY, read_panel, write_panel
 from comove.sources.table import publish
 from comove.workspace import work_folder
 
 
 class Dashboard:
-    """The answers that rest on one published panel. A later publication does not change them."""
+    """The answers that rest on one published panel, with or without a ``pair_id``. Open a new one for each version."""
 
-    def __init__(self, spark: SparkSession, panel_path: str):
-        self.panel = read_panel(spark, panel_path)
+    def __init__(self, spark: SparkSession, panel_path: str, keys: Sequence[str] | None = None):
+        self.panel = read_panel(spark, panel_path, keys)
+        self.keys = self.panel.columns[: self.panel.columns.index("period")]
 
     def cards(self) -> DataFrame:
-        return format_snapshot(latest_snapshot(self.panel))
+        return format_snapshot(latest_snapshot(self.panel, self.keys))
+
+    def page(
+        self, global_range: MonthRange | None = None, ranges: Mapping[str, MonthRange] | None = None
+    ) -> dict[str, DataFrame]:
+        """The cards, the three charts and the table for one state of the controls."""
+        table = recent_view(self.panel, global_range or WHOLE_HISTORY, keys=self.keys)
+        return {"card": self.cards(), **views(self.panel, global_range, ranges, self.keys), "table": table}
 
     def charts(self, requests: DataFrame) -> DataFrame:
-        return answer_charts(self.panel, requests)
+        return answer_charts(*self._by_pair(requests)).drop(*self._stand_in())
 
     def recent_rows(self, requests: DataFrame) -> DataFrame:
-        return answer_recent_rows(self.panel, requests)
+        return answer_recent_rows(*self._by_pair(requests)).drop(*self._stand_in())
+
+    def _stand_in(self) -> dict:
+        """A panel without a key answers every request, whichever pair that names."""
+        return {} if self.keys else {"pair_id": F.lit(0).cast("bigint")}
+
+    def _by_pair(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.panel.withColumns(self._stand_in()), requests.withColumns(self._stand_in())
 
 
 def run_dashboard(panel_path: str, requests: DataFrame, output: str) -> dict[str, DataFrame]:
     """Publish the tables ``cards``, ``charts`` and ``recent_rows`` under ``output``, and return them."""
     dashboard = Dashboard(requests.sparkSession, panel_path)
     answers = {
-        "cards": (dashboard.cards(), ["pair_id"]),
+        "cards": (dashboard.cards(), dashboard.keys),
         "charts": (dashboard.charts(requests), ["request_id", "chart", "month_label"]),
         "recent_rows": (dashboard.recent_rows(requests), ["request_id", "month_label"]),
     }
     return {name: publish(rows, f"{output}/{name}", key) for name, (rows, key) in answers.items()}
 
 
+def run_dashboard_page(
+    dashboard: Dashboard,
+    output: str,
+    global_range: MonthRange | None = None,
+    ranges: Mapping[str, MonthRange] | None = None,
+) -> dict[str, DataFrame]:
+    """Publish each part of :meth:`Dashboard.page` as a table under ``output``, and return them."""
+    parts = dashboard.page(global_range, ranges)
+    return {name: publish(rows, f"{output}/{name}", [*dashboard.keys, "period"]) for name, rows in parts.items()}
+
+
 def _dashboard_on_fresh_panel(landing: Landing) -> Dashboard:
     path = work_folder(landing.spark, "panel")
     write_panel(landed_panel(landing), path)
-    return Dashboard(landing.spark, path)
+    return Dashboard(landing.spark, path, PAIR_KEY)
 
 
 @query

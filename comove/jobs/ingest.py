@@ -22,12 +22,13 @@ def load_downloads(feed: Feed, downloads: DataFrame, output: str) -> DataFrame:
     """Merge downloads into ``<output>/<feed name>`` and ``<output>/quarantine``, and return the typed table.
 
     Only rows that beat the stored ones are written, so loading a download again, or late, changes nothing.
+    Only the stored months that the downloads touch are read.
     """
     spark = downloads.sparkSession
     table = feed.typed_table(spark, f"{output}/{feed.name}")
     with cached(feed.parse(downloads)) as parsed:
-        quarantine_table(spark, f"{output}/quarantine").insert_new(feed.rejected(parsed))
-        table.upsert_newer(feed.accepted(parsed), order=["fetched_at", feed.download_id])
+        quarantine_table(spark, f"{output}/quarantine").around(downloads).insert_new(feed.rejected(parsed))
+        table.around(parsed).upsert_newer(feed.accepted(parsed), order=["fetched_at", feed.download_id])
     return table.read()
 
 
@@ -41,7 +42,9 @@ def run_quarantine(landing: Landing, output: str) -> DataFrame:
     """Check the landed downloads of both feeds without loading them, and return ``<output>/quarantine``."""
     check_setup(landing, output, *(feed.landed_as for feed in FEEDS))
     quarantine = quarantine_table(landing.spark, f"{output}/quarantine")
-    quarantine.insert_new(union_all(feed.rejected(feed.parse(landing.read(feed.landed_as))) for feed in FEEDS))
+    times = union_all(landing.read(feed.landed_as).select("fetched_at") for feed in FEEDS)
+    rejected = union_all(feed.rejected(feed.parse(landing.read(feed.landed_as))) for feed in FEEDS)
+    quarantine.around(times).insert_new(rejected)
     return quarantine.read()
 
 

@@ -12,11 +12,11 @@ from comove.catalog import query
 from comove.functions.calendar import DateLike
 from comove.operators.selection import since
 from comove.sources import schemas
+from comove.sources.dated_table import DatedTable
 from comove.sources.landing import Landing, named
 from comove.sources.schemas import QUOTE_FIELDS
-from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.workspace import work_folder
+from comove.workspace import released_stashes, stash, work_folder
 
 _DAY = ["symbol", "ts"]
 _DOWNLOAD = [*QUOTE_FIELDS, "fetched_at"]
@@ -27,18 +27,22 @@ class PriceStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.table = Table(spark, path, f"{schemas.PRICES}, first_fetched_at timestamp_ntz", key=_DAY)
+        self.table = DatedTable(spark, path, f"{schemas.PRICES}, first_fetched_at timestamp_ntz", key=_DAY)
 
+    @released_stashes()
     def merge(self, batch: DataFrame) -> None:
         """Write the days for which ``batch`` has a later or an earlier download than any seen so far.
 
-        The outcome depends neither on the order of the batches nor on how often one is merged.
+        The outcome depends neither on the order of the batches nor on how often one is merged. Only the stored
+        months of the batch are read, and only its own days of those are compared.
         """
-        incoming = batch.groupBy(*_DAY).agg(
+        reduced = batch.groupBy(*_DAY).agg(
             F.struct(*(F.max_by(name, "fetched_at").alias(name) for name in _DOWNLOAD)).alias("new"),
             F.min("fetched_at").alias("first_in_batch"),
         )
-        stored = self.table.lookup(batch.select("symbol").distinct())
+        incoming = stash(reduced, "incoming-days")
+        table = self.table.around(incoming)
+        stored = table.lookup(incoming.select(*_DAY))
         both = incoming.join(stored.select(*_DAY, F.struct(*_DOWNLOAD).alias("old"), "first_fetched_at"), _DAY, "left")
         is_later = F.isnull("old") | (F.col("new.fetched_at") > F.col("old.fetched_at"))
         changed = both.where(is_later | (F.col("first_in_batch") < F.col("first_fetched_at"))).select(
@@ -46,7 +50,7 @@ class PriceStore:
             F.when(is_later, F.col("new")).otherwise(F.col("old")).alias("current"),
             F.least("first_in_batch", "first_fetched_at").alias("first_fetched_at"),
         )
-        self.table.upsert(changed.select(*_DAY, "current.*", "first_fetched_at"))
+        table.upsert(changed.select(*_DAY, "current.*", "first_fetched_at"))
 
     def follow(self, prices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge a stream of downloads batch by batch, resuming where an earlier run stopped."""

@@ -6,6 +6,7 @@ The panel cannot be appended to, because one new month moves the mean behind all
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
+from comove.jobs.build import Pair, inputs_of, panel_as_of
 from comove.operators.changes import count_changes
-from comove.operators.downloads import fetched_by
 from comove.plans.alignment import PAIR
-from comove.plans.panel import STANDARD_RULES, PanelRules, build_panel
-from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
-from comove.sources.panel_csv import PanelTable, write_panel
+from comove.plans.panel import STANDARD_RULES, PanelRules
+from comove.sources.landing import Landing, check_setup
+from comove.sources.panel_csv import PanelTable, panel_keys, write_panel
 from comove.sources.table import Version
-from comove.workspace import stash, work_folder
+from comove.workspace import released_stashes, stash, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,32 +33,35 @@ class Refresh(NamedTuple):
     published: Version | None
 
 
-def panel_as_of(landing: Landing, moment: datetime, rules: PanelRules = STANDARD_RULES) -> DataFrame:
-    """The panel from the downloads up to ``moment``."""
-    indicators, prices = fetched_by(landing.indicators(), moment), fetched_by(landing.prices(), moment)
-    return build_panel(landing.pairs(), indicators, prices, rules)
-
-
-def compare_panels(published: DataFrame, fresh: DataFrame) -> DataFrame:
+def compare_panels(published: DataFrame, fresh: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Per pair: its ``status`` (new, removed, changed or unchanged) and the row counts behind it."""
-    counts = count_changes(published, fresh, PAIR)
+    counts = count_changes(published, fresh, keys).where(F.greatest("rows_before", "rows_after") > 0)
     status = (
         F.when(F.col("rows_before") == 0, "new")
         .when(F.col("rows_after") == 0, "removed")
         .when(F.greatest("rows_added", "rows_changed", "rows_removed") > 0, "changed")
         .otherwise("unchanged")
     )
-    return counts.select("pair_id", status.alias("status"), *counts.columns[1:])
+    return counts.select(*keys, status.alias("status"), *counts.columns[len(keys) :])
 
 
+@released_stashes()
 def run_refresh(
-    landing: Landing, output: str, rules: PanelRules = STANDARD_RULES, as_of: datetime = datetime.max
+    landing: Landing,
+    output: str,
+    rules: PanelRules = STANDARD_RULES,
+    as_of: datetime | None = None,
+    pair: Pair | None = None,
 ) -> Refresh:
-    """Compare the panel published at ``output`` with a fresh one, and replace it only if they differ."""
-    check_setup(landing, output, *PANEL_INPUTS)
-    table = PanelTable(landing.spark, output)
-    fresh = stash(panel_as_of(landing, as_of, rules), "fresh-panel")
-    changes = stash(compare_panels(table.read(), fresh), "panel-changes")
+    """Compare the panel published at ``output`` with a fresh one, and replace it only if they differ.
+
+    ``pair`` narrows the run to one pair, as in the build.
+    """
+    check_setup(landing, output, *inputs_of(pair))
+    fresh = stash(panel_as_of(landing, as_of, rules, pair), "fresh-panel")
+    table = PanelTable(landing.spark, output, panel_keys(fresh), single_file=pair is not None)
+    table.finish_publication()
+    changes = stash(compare_panels(table.read(), fresh, table.key), "panel-changes", is_result=True)
     if changes.where(F.col("status") != "unchanged").isEmpty():
         log.info("No published value changed; the panel stays as it is.")
         return Refresh(changes, None)

@@ -12,16 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from comove.catalog import query
 from comove.functions.calendar import clock_literal
 from comove.operators.downloads import value_changes
-from comove.operators.joins import HotKeys, salted_join
 from comove.operators.windows import in_order
 from comove.sources import schemas
+from comove.sources.dated_table import DatedTable
 from comove.sources.landing import Landing, named
-from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.workspace import work_folder
+from comove.workspace import released_stashes, stash, work_folder
 
 _OBSERVATION = ["series_id", "ts"]
-_DATES_OF_A_LONG_SERIES = 10_000
 _VERSIONS = (
     "series_id string, ts date, version_no int, value double, valid_from timestamp_ntz, valid_to timestamp_ntz, "
     "is_current boolean"
@@ -51,17 +49,20 @@ class VintageStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.downloads = Table(spark, f"{path}/downloads", schemas.INDICATORS, key=[*_OBSERVATION, "fetched_at"])
-        self.versions = Table(spark, f"{path}/versions", _VERSIONS, key=[*_OBSERVATION, "version_no"])
+        self.downloads = DatedTable(spark, f"{path}/downloads", schemas.INDICATORS, key=[*_OBSERVATION, "fetched_at"])
+        self.versions = DatedTable(spark, f"{path}/versions", _VERSIONS, key=[*_OBSERVATION, "version_no"])
 
+    @released_stashes()
     def merge(self, batch: DataFrame) -> None:
-        """Redo the versions of the observations in ``batch``. A further download never removes a version number."""
-        self.downloads.insert_new(batch.distinct())
-        touched = batch.select(*_OBSERVATION).distinct()
-        known = self.downloads.read_all_written()
-        hot_series = HotKeys(known, "series_id", unit=_DATES_OF_A_LONG_SERIES)
-        theirs = salted_join(known, touched, hot_series, ["fetched_at"], on=["ts"], how="left_semi")
-        self.versions.upsert_changed(build_versions(theirs), within=touched)
+        """Redo the versions of the observations in ``batch``, reading only their months.
+
+        A further download never removes a version number.
+        """
+        incoming = stash(batch.distinct(), "incoming-downloads")
+        touched, downloads = incoming.select(*_OBSERVATION).distinct(), self.downloads.around(incoming)
+        known = downloads.read_all_written().join(touched, _OBSERVATION, "left_semi")
+        added = downloads.upsert(incoming.join(known, downloads.key, "left_anti"))
+        self.versions.around(touched).upsert_changed(build_versions(known.unionByName(added)), within=touched)
 
     def follow(self, indicators: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge a stream of downloads batch by batch, resuming where an earlier run stopped."""

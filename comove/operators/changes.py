@@ -25,10 +25,15 @@ def unmatched_rows(both: DataFrame, is_new: str) -> DataFrame:
     return both.groupBy(*columns).agg(change.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
-def changed_rows(old: DataFrame, new: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
-    """The rounded rows to remove from ``old`` and to add to it to get ``new``. Empty means nothing changed."""
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows to remove from ``old`` and to add to it to get ``new``. Empty means that they are equal."""
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-    return unmatched_rows(round_measures(both, digits), "_is_new")
+    return unmatched_rows(both, "_is_new")
+
+
+def changed_rows(old: DataFrame, new: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
+    """The rows that differ once both sides are rounded. Empty means nothing changed."""
+    return differing_rows(round_measures(old, digits), round_measures(new, digits))
 
 
 def count_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

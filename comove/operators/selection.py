@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from comove.functions.calendar import DateLike, date_literal, to_month
 from comove.functions.numeric import finite
 
+MAX_PUSHED_VALUES = 10_000
+
 
 def as_series(df: DataFrame, ts: str, value: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Reduce a table to one dated measure under a name of your choice, with NaN and infinities as null."""
@@ -21,6 +23,21 @@ def since(df: DataFrame, ts: str, start: DateLike | None) -> DataFrame:
     return df if start is None else df.where(F.col(ts) >= date_literal(start))
 
 
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A test that all values of a column in ``wanted`` pass, as constants, so that it reaches a file scan.
+
+    It only spares work before an exact join. For more values than a plan should hold, every row passes.
+    """
+    as_hex = F.hex(F.col(column).cast("string"))
+    values = wanted.where(F.isnotnull(column)).select(as_hex).distinct().take(MAX_PUSHED_VALUES + 1)
+    if not 0 < len(values) <= MAX_PUSHED_VALUES:
+        return F.lit(bool(values))
+    # One statement is built far faster than thousands of literals, and hex digits need no quoting.
+    kind = dict(wanted.dtypes)[column]
+    constants = ", ".join(f"CAST(string(X'{value}') AS {kind})" for (value,) in values)
+    return F.expr(f"{column} IN ({constants})")
+
+
 def between_periods(df: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Keep the months from that of ``start`` to that of ``end``, both included. ``None`` leaves a side open."""
     if start is not None:

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.sources import schemas
+from comove.sources.dated_table import DatedTable
 from comove.sources.indicator_responses import accepted_observations, parse_indicator_responses
 from comove.sources.price_files import accepted_prices, parse_price_files
 from comove.sources.rejects import rejected_items
-from comove.sources.table import Table
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ class Feed:
     def rejected(self, parsed: DataFrame) -> DataFrame:
         return rejected_items(parsed, self.name, self.download_id)
 
-    def typed_table(self, spark: SparkSession, path: str) -> Table:
-        return Table(spark, path, self.typed_schema, key=[self.key, "ts"])
+    def typed_table(self, spark: SparkSession, path: str) -> DatedTable:
+        return DatedTable(spark, path, self.typed_schema, key=[self.key, "ts"])
 
 
 PRICE_FEED = Feed(

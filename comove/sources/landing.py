@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,6 +21,7 @@ from comove.workspace import Folder
 
 FORMATS = ("parquet", "orc", "csv", "json")
 PANEL_INPUTS = ("prices", "indicators", "series_pairs")
+LANDED_FILES = "path string, length bigint, modified_ms bigint"
 
 # A typed table with a broken line or a wrong header is an error, not a row of nulls.
 _TEXT_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
@@ -77,6 +79,10 @@ class Landing:
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), schemas.LANDED[table], self.fmt)
 
+    def read_as_landed(self, table: str) -> DataFrame:
+        """A table with its NaN and infinities left in, for jobs that copy rows."""
+        return self.spark.read.load(self.path(table), self.fmt, schemas.LANDED[table], **reader_options(self.fmt))
+
     def prices(self, symbols: Sequence[str] | None = None) -> DataFrame:
         return read_prices(self.spark, self.path("prices"), symbols, fmt=self.fmt)
 
@@ -86,6 +92,20 @@ class Landing:
     def pairs(self) -> DataFrame:
         return self.read("series_pairs")
 
+    def files(self, table: str) -> DataFrame:
+        """The ``LANDED_FILES`` of a table at this moment. Their contents are not read."""
+        listed = self.spark.read.format("binaryFile").load(self.existing_path(table))
+        return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified_ms"))
+
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`."""
+        if not paths:
+            return self.read(table).limit(0)
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        is_one_file = list(paths) == [Folder(self.spark, self.path(table)).address()]
+        options = reader_options(self.fmt) | ({} if is_one_file else {"basePath": self.path(table)})
+        return missing_as_null(self.spark.read.load(literal_paths, self.fmt, schemas.LANDED[table], **options))
+
     def existing_path(self, table: str) -> str:
         if not self.folder:
             raise SetupError("The input folder is not set.")
@@ -112,6 +132,11 @@ class Landing:
         """When the latest refresh ran. Without any it is the dawn of time, by which nothing was fetched."""
         return self.read("refresh_runs").agg(F.max("run_at")).first()[0] or datetime.min
 
+    def last_refreshes(self, count: int) -> list[datetime]:
+        """The distinct times of the latest refreshes, at most ``count`` of them, oldest first."""
+        times = self.read("refresh_runs").select("run_at").distinct().orderBy(F.desc("run_at"))
+        return sorted(run.run_at for run in times.take(count))
+
 
 def check_setup(landing: Landing, output: str, *tables: str) -> None:
     """Stop with a clear message, before any work, if a location, an input table or one of its columns is missing."""

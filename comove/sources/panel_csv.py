@@ -1,4 +1,9 @@
-"""The published panel: CSV with a header, the keys first, months as ``yyyy-MM`` and nulls as empty fields."""
+"""The published panel: CSV with a header, the keys first, months as ``yyyy-MM`` and nulls as empty fields.
+
+Any CSV reader finds exactly the newest panel in ``<location>/current``, and that of a single pair in the one file
+``<location>/current/panel.csv``. A version is written and committed under its own name, and then swapped in by
+two renames, which also give the version before it its own name back.
+"""
 
 from __future__ import annotations
 
@@ -9,32 +14,88 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from comove.errors import SetupError
 from comove.functions.calendar import month_label, parse_month
+from comove.operators.changes import differing_rows
 from comove.operators.partitioning import partition_by
 from comove.sources.schemas import PANEL_MEASURES, doubles
-from comove.sources.table import Table
+from comove.sources.table import Table, Version
+from comove.workspace import Folder, released_stashes, stash
 
 PAIR_KEY = ("pair_id bigint",)
+CURRENT = "current"
+SINGLE_FILE = "panel.csv"
+
+# Tells which version lies in the current folder. CSV readers skip names with a leading underscore.
+_OWN_NAME = "_VERSION"
 
 
 class PanelTable(Table):
     """A published panel. ``keys`` declares the columns before the month, each as name and type.
 
     Each pair lies in one file, in month order. ``single_file`` sends everything through one task, and is
-    meant for the panel of a single pair.
+    meant for the panel of a single pair. The newest ``kept`` versions stay readable by their number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = PAIR_KEY, single_file: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = PAIR_KEY, single_file: bool = False, kept: int = 2
+    ):
+        if kept < 1:
+            raise SetupError("At least the current version must be kept.")
         schema = StructType.fromDDL(", ".join([*keys, "period date", doubles(PANEL_MEASURES)]))
         super().__init__(spark, path, schema, schema.names[: len(keys)])
         self.single_file = single_file or not keys
-
-    def read_published(self) -> DataFrame:
-        """The current panel. The path may also be a plain CSV file, or a folder of them, from elsewhere."""
-        if self.live_versions():
-            return self.read()
+        self.kept_states = kept
+
+    def offer(self, panel: DataFrame, pairs: DataFrame | None = None) -> Version | None:
+        """Publish a rounded panel as the next version, unless it is empty or changes no published row.
+
+        With ``pairs``, it stands for only those keys, and all others are carried over.
+        """
+        self.finish_publication()
+        with released_stashes():
+            fresh, published = stash(panel.select(*self.schema.names), "offered-panel"), self.read()
+            replaced = published if pairs is None else published.join(pairs, self.key, "left_semi")
+            if fresh.isEmpty() or (self.live_versions() and differing_rows(replaced, fresh).isEmpty()):
+                return None
+            self.replace(fresh if pairs is None else published.join(pairs, self.key, "left_anti").unionByName(fresh))
+        return self.live_versions()[-1]
+
+    def finish_publication(self) -> None:
+        """Swap the newest version in, if a run has stopped between committing it and doing so."""
+        for newest in self.live_versions():
+            if self._folder.holds(newest.name):
+                if self._folder.holds(CURRENT):
+                    self._folder.rename(CURRENT, self._folder.read_text(f"{CURRENT}/{_OWN_NAME}"))
+                self._folder.rename(newest.name, CURRENT)
+
+    def kept_versions(self) -> list[Version]:
+        return self.versions()[-self.kept_states :]
+
+    def read_version(self, number: int) -> DataFrame:
+        for version in self.kept_versions():
+            if version.number == number:
+                return self._scan(version)
+        raise SetupError(f"Version {number} of the panel at {self._folder.path} is not kept.")
+
+    def published_files(self) -> str:
+        """Where the current panel lies. The path may also be a plain CSV file, or a folder of them, from elsewhere."""
+        for newest in self.live_versions():
+            return self._files_of(newest)
         if not any(".csv" in name for name in self._folder.names()):
             raise SetupError(f"No panel has been published at {self._folder.path}.")
-        return self._read_files(self._folder.path)
+        return self._folder.path
+
+    def read_published(self) -> DataFrame:
+        return self._read_files(self.published_files())
+
+    def _settle(self) -> None:
+        self.finish_publication()
+        super()._settle()
+
+    def _files_of(self, version: Version) -> str:
+        return f"{self._folder.path}/{version.name if self._folder.holds(version.name) else CURRENT}"
+
+    def _scan(self, version: Version) -> DataFrame:
+        return self._read_files(self._files_of(version))
 
     def _read_files(self, path: str) -> DataFrame:
         # Columns are taken by position, so the header may call the keys anything, or nothing.
@@ -48,18 +109,29 @@ class PanelTable(Table):
         ordered.withColumn("period", month_label("period")).write.csv(
             path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
+        files = Folder(self.spark, path)
+        files.create(_OWN_NAME, path.rpartition("/")[2])
+        if self.single_file:
+            (part,) = (name for name in files.names() if name.endswith(".csv"))
+            files.rename(part, SINGLE_FILE)
+
+
+def panel_keys(panel: DataFrame) -> list[str]:
+    """The columns other than the period and the measures, each as name and type."""
+    return [f"{name} {kind}" for name, kind in panel.dtypes if name not in ("period", *PANEL_MEASURES)]
 
 
 def write_panel(panel: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Publish a panel in place of the earlier one, and return it as read back from the CSV.
 
-    Its keys are the columns other than the period and the measures. Until the last file is written, readers
-    go on seeing the earlier panel.
+    Until the last file is written, readers go on seeing the earlier panel.
     """
-    keys = [f"{name} {kind}" for name, kind in panel.dtypes if name not in ("period", *PANEL_MEASURES)]
-    return PanelTable(panel.sparkSession, path, keys, single_file).replace(panel)
+    return PanelTable(panel.sparkSession, path, panel_keys(panel), single_file).replace(panel)
 
 
-def read_panel(spark: SparkSession, path: str, keys: Sequence[str] = PAIR_KEY) -> DataFrame:
-    """Read a published panel. Pass ``keys=()`` for the file of a single pair that starts with the month."""
+def read_panel(spark: SparkSession, path: str, keys: Sequence[str] | None = PAIR_KEY) -> DataFrame:
+    """Read a published panel. With ``keys=None``, its header tells whether it has a ``pair_id`` or no key."""
+    if keys is None:
+        header = spark.read.text(PanelTable(spark, path).published_files()).first()
+        keys = PAIR_KEY if header is None or header.value.count(",") > len(PANEL_MEASURES) else ()
     return PanelTable(spark, path, keys).read_published()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.sources.table import Table
+from comove.sources.dated_table import DatedTable
 
 QUARANTINE = "feed string, download_id bigint, item_no int, reason string, fetched_at timestamp_ntz, raw_text string"
 
@@ -21,5 +21,5 @@ def rejected_items(parsed: DataFrame, feed: str, download_id: str) -> DataFrame:
     return rejected.select("feed", "download_id", "item_no", "reason", "fetched_at", "raw_text").distinct()
 
 
-def quarantine_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, QUARANTINE, key=["feed", "download_id", "item_no"])
+def quarantine_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, QUARANTINE, ["feed", "download_id", "item_no"], "fetched_at")

@@ -1,33 +1,34 @@
 """Written tables that a stopped job can never leave half changed.
 
-Spark's own overwrite deletes the old files before the new ones exist. Here every write goes to a new numbered
-folder and counts only once a marker file is in it::
+Spark's own overwrite deletes the old files before the new ones exist. Here every write goes to a new folder,
+and counts only once the marker file of its number names it::
 
     prices/v000001-full-3fa1c2d4/     all rows
     prices/v000002-delta-90be77a1/    only the keys that changed
     prices/v000018-folded-5c0d13e9/   all deltas since the last full version, in one
+    prices/_v000018.commit            holds the text "v000018-folded-5c0d13e9"
 
-Nothing is renamed or deleted, so this is safe on object stores, and a reader keeps the state it started with.
-A table has one writer at a time.
+A marker is created only if it is absent, so of two writers that start from the same state one fails.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from comove.errors import SetupError
+from comove.errors import SetupError, WriteConflict
 from comove.operators.reshape import union_all
 from comove.workspace import Folder
 
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(\d+)-(full|folded|delta)-[0-9a-f]+")
+_MARKER = "_v{:06d}.commit"
+_MARKER_NAME = re.compile(r"_v(\d+)\.commit")
+_VERSION_NAME = re.compile(r"v(\d+)-(full|folded|delta)-[0-9a-f]{8}")
 
 
 class Version(NamedTuple):
@@ -36,15 +37,23 @@ class Version(NamedTuple):
     name: str
 
 
+# By table, the versions that this process wrote. It never removes any other.
+_own_versions: dict[str, set[Version]] = {}
+
+
 class Table:
     """A Parquet table in which a later write replaces all earlier rows of the keys that it brings.
 
     ``key`` need not be unique, but its columns must not be null and its groups must be small, such as the
     months of one pair. A table without a key only ever gains rows. ``folders`` names the columns by whose
     values the files are split into subfolders.
+
+    The last ``kept_states`` states stay readable, so a reader outlasts one write. Older versions are removed if
+    the running process wrote them; those of earlier runs are left to the owner, see :meth:`expired_versions`.
     """
 
     max_deltas = 16
+    kept_states = 2
 
     def __init__(
         self,
@@ -61,24 +70,25 @@ class Table:
         self.key = list(key)
         self.folders = list(folders)
         self._folder = Folder(spark, path)
+        self._marked: dict[int, Version] = {}
+        self._last_read: int | None = None
 
     def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
+        """All finished writes that are still there, oldest first."""
         return list(self._newest_first())[::-1]
 
     def live_versions(self) -> list[Version]:
-        """The writes that make up the current state. Older folders may expire once their readers are done."""
-        live = []
-        for version in self._newest_first():
-            if version.kind == "full":
-                return [version, *live]
-            if not live or live[0].kind == "delta":
-                live.insert(0, version)
-        return live
+        """The writes that make up the current state."""
+        return _state(self._newest_first())
+
+    def expired_versions(self) -> list[Version]:
+        """The writes that no kept state needs. Their folders and markers are safe to delete."""
+        needed = self._needed_versions()
+        return [version for version in self.versions() if version not in needed]
 
     def read(self) -> DataFrame:
         """The current rows. While the deltas are small, the full version is only scanned, not shuffled."""
-        live = self.live_versions()
+        live = self._state_to_read()
         if len(live) < 2 or not self.key:
             return self._scan_all(live).drop("_version")
         changed = self._scan_all(live[1:])
@@ -87,13 +97,16 @@ class Table:
 
     def read_all_written(self) -> DataFrame:
         """A plain scan that may include replaced rows. It equals :meth:`read` if keys are only ever inserted."""
-        return self._scan_all(self.live_versions()).drop("_version")
+        return self._scan_all(self._state_to_read()).drop("_version")
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted``, which holds some or all of the key's columns."""
-        live = self.live_versions()
-        matching = self._scan_all(live).join(wanted, wanted.columns, "left_semi")
-        return self._newest_rows(matching, len(live))
+    def lookup(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which holds some or all of the key's columns.
+
+        ``where`` is a test on the key that all those rows pass, with which the scan can skip others.
+        """
+        live = self._state_to_read()
+        rows = self._scan_all(live).where(F.lit(True) if where is None else where)
+        return self._newest_rows(rows.join(wanted, wanted.columns, "left_semi"), len(live))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -101,10 +114,10 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Write only ``rows``, in place of the stored rows of their keys, and return them as written."""
-        live = self.live_versions()
-        if len(live) > self.max_deltas:
-            self._fold(*live)
-        return self._commit(rows, "delta" if live else "full")
+        written = self._commit(rows, "delta" if self._newest_number() else "full")
+        if len(self.live_versions()) > self.max_deltas:
+            self._fold()
+        return written
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Write the rows whose key is not stored yet. The key must be unique, as in the next two methods."""
@@ -132,34 +145,89 @@ class Table:
         ordered = rows.sortWithinPartitions(*self.folders, *(self.key or self.schema.names[:1]))
         ordered.write.partitionBy(*self.folders).parquet(path)
 
-    def _fold(self, full: Version, *changes: Version) -> None:
+    def _fold(self) -> None:
         """Keep reads short. The whole table is rewritten only once the changes are as large as it is."""
+        full, *changes = self._state_to_read()
         if sum(self._folder.bytes_in(version.name) for version in changes) >= self._folder.bytes_in(full.name):
             self.replace(self.read())
         else:
             self._commit(self._newest_rows(self._scan_all(changes), len(changes)), "folded")
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        newest = next(self._newest_first(), None)
-        number = newest.number + 1 if newest else 1
-        name = f"v{number:06d}-{kind}-{uuid.uuid4().hex[:8]}"
-        self._write_files(rows.select(*self.schema.names), f"{self._folder.path}/{name}")
-        written = self._scan(Version(number, kind, name))
-        if kind == "full" or not written.isEmpty():
-            self._folder.touch(f"{name}/{_MARKER}")
-        return written
+        """Write a version on top of the state that was last read. One that fails or is empty leaves nothing behind."""
+        based_on = self._newest_number() if self._last_read is None else self._last_read
+        number, self._last_read = max(self._marker_numbers(), default=0) + 1, None
+        version = Version(number, kind, f"v{number:06d}-{kind}-{uuid.uuid4().hex[:8]}")
+        files = self._folder.child(version.name)
+        try:
+            self._write_files(rows.select(*self.schema.names), files.path)
+            is_void = kind == "delta" and self._is_empty(version)
+        except Exception:
+            files.remove()
+            self._check_unchanged_since(based_on)
+            raise
+        if is_void:
+            files.remove()
+            return self._no_rows()
+        if self._newest_number() != based_on or not self._folder.create(_MARKER.format(number), version.name):
+            files.remove()
+            raise self._conflict()
+        _own_versions.setdefault(self._folder.path, set()).add(version)
+        self._settle()
+        return self._scan(version)
+
+    def _settle(self) -> None:
+        """What follows a commit: remove this process's own versions once they have expired."""
+        own = _own_versions.get(self._folder.path, set())
+        if len(own) > self.kept_states:
+            for version in sorted(own - self._needed_versions()):
+                self._folder.child(_MARKER.format(version.number)).remove()
+                self._folder.child(version.name).remove()
+                own.discard(version)
+
+    def _check_unchanged_since(self, number: int) -> None:
+        if self._newest_number() != number:
+            raise self._conflict()
+
+    def _conflict(self) -> WriteConflict:
+        return WriteConflict(f"Another writer has changed {self._folder.path} meanwhile, so nothing was written.")
+
+    def _is_empty(self, version: Version) -> bool:
+        return self._scan(version).isEmpty()
+
+    def _needed_versions(self) -> set[Version]:
+        versions = list(self._newest_first())
+        return {version for age in range(self.kept_states) for version in _state(versions[age:])}
+
+    def _state_to_read(self) -> list[Version]:
+        live = self.live_versions()
+        self._last_read = live[-1].number if live else 0
+        return live
+
+    def _marker_numbers(self) -> list[int]:
+        return [int(match[1]) for match in map(_MARKER_NAME.fullmatch, self._folder.names()) if match]
 
     def _newest_first(self) -> Iterator[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.names()))
-        attempts = sorted((Version(int(match[1]), match[2], match[0]) for match in matches), reverse=True)
-        return (version for version in attempts if self._folder.holds(f"{version.name}/{_MARKER}"))
+        for number in sorted(self._marker_numbers(), reverse=True):
+            if number not in self._marked:
+                # A writer that stopped while creating its marker has only used up a number.
+                if not (match := _VERSION_NAME.fullmatch(self._folder.read_text(_MARKER.format(number)))):
+                    continue
+                self._marked[number] = Version(number, match[2], match[0])
+            yield self._marked[number]
+
+    def _newest_number(self) -> int:
+        return next((version.number for version in self._newest_first()), 0)
 
     def _scan(self, version: Version) -> DataFrame:
         return self._read_files(f"{self._folder.path}/{version.name}")
 
+    def _no_rows(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
     def _scan_all(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("_version", F.lit(0))
+            return self._no_rows().withColumn("_version", F.lit(0))
         return union_all(self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions)
 
     def _newest_rows(self, rows: DataFrame, n_versions: int) -> DataFrame:
@@ -169,6 +237,17 @@ class Table:
         return rows.select(*self.schema.names)
 
 
+def _state(newest_first: Iterable[Version]) -> list[Version]:
+    """The versions, oldest first, that made up the table when the first of these was written."""
+    live = []
+    for version in newest_first:
+        if version.kind == "full":
+            return [version, *live]
+        if not live or live[0].kind == "delta":
+            live.insert(0, version)
+    return live
+
+
 def _both_sides(columns: Sequence[str]) -> list[Column]:
     return [F.struct(*(f"{side}.{name}" for name in columns)) for side in ("old", "new")]
 

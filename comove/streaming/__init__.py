@@ -2,5 +2,6 @@
 
 Corrections arrive years late and must still count, so nothing here uses a watermark. Every step merges by the
 time of the download, never by arrival. A batch can therefore be applied twice or out of order without harm,
-which makes resuming from the checkpoint exact.
+which makes resuming from the checkpoint exact. No query keeps streaming state: history lies in tables, of which a
+batch reads only the part that it touches.
 """

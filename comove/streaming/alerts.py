@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import query
 from comove.functions.labels import correlation_band
-from comove.operators.selection import since
+from comove.operators.selection import scan_filter, since
 from comove.operators.windows import in_order
 from comove.plans.alignment import PAIR
 from comove.plans.history import current_prices
@@ -16,8 +16,8 @@ from comove.plans.panel import STANDARD_RULES, PanelRules
 from comove.sources.landing import Landing
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.streaming.months import MonthStore, current_days, track_months
-from comove.streaming.panel import record_affected
+from comove.streaming.months import MonthStore
+from comove.streaming.panel import affected_pairs
 from comove.workspace import work_folder
 
 _ALERT = ["pair_id", "period"]
@@ -62,18 +62,19 @@ def keep_band_alerts(
     rules: PanelRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Start updating the :func:`alerts_table` from a stream of ``indicators``. ``prices`` is a fixed table."""
-    months, alerts = MonthStore(pairs.sparkSession, f"{output}/months"), alerts_table(pairs.sparkSession, output)
+    months, alerts = MonthStore(pairs.sparkSession, output), alerts_table(pairs.sparkSession, output)
     if not months.table.live_versions():
         months.upsert(months.quotes_of_prices(current_prices(prices, rules.start)))
 
     def update(batch: DataFrame) -> None:
-        revised_series, _ = months.upsert(current_days(batch, months.KEYS))
-        affected = record_affected(pairs, [revised_series], output)
+        revised_series, _ = months.merge(batch)
+        affected = affected_pairs(pairs, [revised_series])
         crossings = band_crossings(months.panel_of(affected, rules))
-        alerts.upsert(_alert_updates(standing(alerts.lookup(affected.select("pair_id"))), crossings))
+        raised = alerts.lookup(affected.select("pair_id"), scan_filter(affected, "pair_id"))
+        alerts.upsert(_alert_updates(standing(raised), crossings))
 
     quotes = months.quotes_of_indicators(since(indicators, "ts", rules.start))
-    return for_each_batch(track_months(quotes, months.KEYS), update, output, every)
+    return for_each_batch(quotes, update, output, every)
 
 
 @query

@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.sources import schemas
 from comove.sources.landing import Landing, missing_as_null, reader_options
-from comove.workspace import work_folder
+from comove.workspace import released_stashes, work_folder
 
 REPLAY_BATCHES = 3
 
 _ROWS_PER_PIECE = 50_000
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, fmt: str = "parquet", files_per_batch: int | None = None
@@ -59,30 +50,16 @@ def replay(landing: Landing, table: str, batches: int = REPLAY_BATCHES) -> DataF
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame], object], output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start passing each batch's new or changed rows to ``apply``, which must be safe to repeat.
+    """Start passing each batch to ``apply``, which must be safe to repeat. Its stashes go when it returns.
 
     Progress is kept in ``<output>/_checkpoint``, so a restart goes on with the first unfinished batch. With an
     interval such as ``every="5 minutes"`` the query runs until it is stopped; without one, until it has caught up.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
-        return triggered.foreachBatch(lambda batch, _: apply(batch)).start()
-
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just for as long as a query takes to copy them.
+    @released_stashes()
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        apply(batch)
 
-    The state holds every month of every name, so it belongs on disk and not on the heap. Adaptive execution cannot
-    fold its partitions, so without a chosen number there is one per core.
-    """
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.foreachBatch(run).start()

@@ -1,65 +1,48 @@
 """Monthly bars and indicator levels, kept current from streams of daily downloads.
 
-A correction can take back a month's high, so running aggregates would not do. The state holds each month's
-current days instead, and a batch redoes exactly the months that it touches.
+Each batch is merged into a store of current days, and exactly the months that it touches are rolled up again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import query
-from comove.functions.calendar import DateLike, to_month
-from comove.operators.selection import since
+from comove.functions.calendar import DateLike
+from comove.operators.selection import scan_filter, since
 from comove.plans.bars import SYMBOL, chain_bars, roll_up
 from comove.plans.history import START
 from comove.plans.panel import PanelRules, assemble_panel
+from comove.sources.day_store import DayStore
 from comove.sources.landing import Landing
-from comove.sources.schemas import BAR_LEVELS, PRICE_FIELDS, doubles
+from comove.sources.schemas import BAR_LEVELS, PRICE_FIELDS, PRICES, doubles
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
 from comove.workspace import work_folder
 
-_DAYS_OF_MONTH = range(1, 32)
+_QUOTES = f"feed string, name string, ts date, {doubles(PRICE_FIELDS)}, volume bigint, fetched_at timestamp_ntz"
 _BAR = f"period date, n_days bigint, {doubles([*BAR_LEVELS, 'px_range_pct'])}"
 
 
-def track_months(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stateful stream with one row per key and month, whose ``days`` hold each day's latest download.
-
-    The state has one slot per day of the month, so it does not grow with repeated downloads, and every task reduces
-    its rows to these slots before the shuffle.
-    """
-    row = F.struct("fetched_at", *(name for name in downloads.columns if name not in (*keys, "fetched_at")))
-    dated = downloads.select(*keys, to_month("ts").alias("period"), F.dayofmonth("ts").alias("day"), row.alias("row"))
-    slots = [F.max(F.when(F.col("day") == day, F.col("row"))) for day in _DAYS_OF_MONTH]
-    return dated.groupBy(*keys, "period").agg(F.array(*slots).alias("days"))
-
-
-def current_days(months: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A batch of :func:`track_months` as daily rows again."""
-    return months.select(*keys, F.inline("days")).where(F.isnotnull("ts"))
-
-
-def bars_table(spark: SparkSession, path: str) -> Table:
+def bars_table(spark: SparkSession, output: str) -> Table:
     """Bars of the months that have days, without the returns that link them."""
-    return Table(spark, path, f"symbol string, {_BAR}", key=["symbol", "period"])
+    return Table(spark, f"{output}/bars", f"symbol string, {_BAR}", key=["symbol", "period"])
 
 
 class MonthStore:
-    """The months of both feeds in one table, so that a batch takes a single write.
+    """The days of both feeds in one table and their months in another, so that a batch takes two writes.
 
     An observation is treated as a quote that has only a close. A series' level is then its bar's mean close.
     """
 
     KEYS = ("feed", "name")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, f"feed string, name string, {_BAR}", [*self.KEYS, "period"], folders=["feed"])
+    def __init__(self, spark: SparkSession, output: str):
+        self.days = DayStore(spark, f"{output}/days", _QUOTES, self.KEYS)
+        schema = f"feed string, name string, {_BAR}"
+        self.table = Table(spark, f"{output}/months", schema, [*self.KEYS, "period"], folders=["feed"])
 
     @staticmethod
     def quotes_of_prices(prices: DataFrame) -> DataFrame:
@@ -71,6 +54,10 @@ class MonthStore:
         named = indicators.withColumnsRenamed({"series_id": "name", "value": "close"})
         return named.withColumns({**absent, "volume": F.lit(None).cast("long"), "feed": F.lit("indicators")})
 
+    def merge(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Take in a batch of downloads, and return the series and the symbols that it touches."""
+        return self.upsert(self.days.merge(quotes))
+
     def upsert(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Redo the months of which ``quotes`` holds all current days, and return their series and their symbols."""
         written = self.table.upsert(roll_up(quotes, self.KEYS))
@@ -85,7 +72,8 @@ class MonthStore:
         return assemble_panel(pairs, levels, bars, rules)
 
     def _months_of(self, pairs: DataFrame, feed: str, key: str) -> DataFrame:
-        return _side(self.table.lookup(pairs.select(F.col(key).alias("name")).distinct()), feed, key)
+        names = pairs.select(F.col(key).alias("name")).distinct()
+        return _side(self.table.lookup(names, scan_filter(names, "name")), feed, key)
 
 
 def _side(months: DataFrame, feed: str, key: str) -> DataFrame:
@@ -96,9 +84,9 @@ def keep_monthly_bars(
     prices: DataFrame, output: str, every: str | None = None, start: DateLike | None = START
 ) -> StreamingQuery:
     """Start upserting the changed bars of each batch into the :func:`bars_table` at ``output``."""
-    bars = bars_table(prices.sparkSession, output)
-    months = track_months(since(prices, "ts", start), SYMBOL)
-    return for_each_batch(months, lambda changed: bars.upsert(roll_up(current_days(changed, SYMBOL))), output, every)
+    spark, downloads = prices.sparkSession, since(prices, "ts", start)
+    days, bars = DayStore(spark, f"{output}/days", PRICES, SYMBOL), bars_table(spark, output)
+    return for_each_batch(downloads, lambda batch: bars.upsert(roll_up(days.merge(batch))), output, every)
 
 
 @query

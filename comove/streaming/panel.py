@@ -14,16 +14,15 @@ from comove.plans.alignment import PAIR
 from comove.plans.panel import STANDARD_RULES, PanelRules
 from comove.sources.landing import Landing
 from comove.sources.panel_csv import PanelTable
-from comove.sources.table import publish
 from comove.streaming.batches import for_each_batch, replay
-from comove.streaming.months import MonthStore, current_days, track_months
-from comove.workspace import work_folder
+from comove.streaming.months import MonthStore
+from comove.workspace import stash, work_folder
 
 
-def record_affected(pairs: DataFrame, revised: Sequence[DataFrame], output: str) -> DataFrame:
-    """Write to ``<output>/affected`` the pairs whose ``series_id`` or ``symbol`` is in a table of ``revised``."""
+def affected_pairs(pairs: DataFrame, revised: Sequence[DataFrame]) -> DataFrame:
+    """The pairs whose ``series_id`` or ``symbol`` is in a table of ``revised``."""
     matches = union_all(pairs.join(names, names.columns, "left_semi") for names in revised)
-    return publish(matches.distinct().select(*pairs.columns), f"{output}/affected", key=PAIR)
+    return stash(matches.distinct().select(*pairs.columns), "affected-pairs")
 
 
 def keep_panel(
@@ -37,17 +36,18 @@ def keep_panel(
     """Start republishing, at ``<output>/panel``, the pairs that each batch of either stream affects.
 
     Both streams feed one query, each at its own pace, so the panel has a single writer. A month waits in
-    ``<output>/months`` for as long as the other side takes.
+    ``<output>/months`` for as long as the other side takes. Only affected pairs are computed and compared, but a
+    batch that changes one of them publishes a whole new CSV, since plain readers cannot merge changes.
     """
     spark = pairs.sparkSession
-    months, panel = MonthStore(spark, f"{output}/months"), PanelTable(spark, f"{output}/panel")
+    months, panel = MonthStore(spark, output), PanelTable(spark, f"{output}/panel")
 
     def republish(batch: DataFrame) -> None:
-        affected = record_affected(pairs, months.upsert(current_days(batch, months.KEYS)), output)
-        panel.upsert(months.panel_of(affected, rules))
+        affected = affected_pairs(pairs, months.merge(batch))
+        panel.offer(months.panel_of(affected, rules), affected.select(*PAIR))
 
     quotes = months.quotes_of_prices(prices).unionByName(months.quotes_of_indicators(indicators))
-    return for_each_batch(track_months(since(quotes, "ts", rules.start), months.KEYS), republish, output, every)
+    return for_each_batch(since(quotes, "ts", rules.start), republish, output, every)
 
 
 @query

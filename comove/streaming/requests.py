@@ -6,35 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import query
+from comove.operators.selection import scan_filter
+from comove.plans.alignment import PAIR
 from comove.plans.dashboard import answer_extents
 from comove.plans.panel import landed_panel
+from comove.sources.dated_table import DatedTable
 from comove.sources.landing import Landing
-from comove.sources.panel_csv import read_panel, write_panel
+from comove.sources.panel_csv import PanelTable, write_panel
 from comove.sources.table import Table
 from comove.streaming.batches import for_each_batch, replay
-from comove.workspace import work_folder
+from comove.workspace import stash, work_folder
 
 _ANSWERS = (
     "request_id bigint, chart string, n_months bigint, first_month string, last_month string, "
-    "axis_min double, axis_max double"
+    "axis_min double, axis_max double, requested_at timestamp_ntz"
 )
 
 
-def answers_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, output, _ANSWERS, key=["request_id", "chart"])
+class LoadedPanel:
+    """The published panel, parsed once per version into Parquet files that are sorted by pair."""
+
+    def __init__(self, spark: SparkSession, panel_path: str):
+        self._published = PanelTable(spark, panel_path)
+        self._copy = Table(spark, work_folder(spark, "loaded-panel"), self._published.schema, PAIR)
+        self._copied_from = None
+
+    def rows_of(self, pairs: DataFrame) -> DataFrame:
+        if (versions := self._published.live_versions()) != self._copied_from:
+            self._copy.replace(self._published.read_published())
+            self._copied_from = versions
+        return self._copy.lookup(pairs, scan_filter(pairs, "pair_id"))
+
+
+def answers_table(spark: SparkSession, output: str) -> DatedTable:
+    return DatedTable(spark, output, _ANSWERS, ["request_id", "chart"], "requested_at", by_day=True)
+
+
+def read_answers(spark: SparkSession, output: str) -> DataFrame:
+    return answers_table(spark, output).read().drop("requested_at")
 
 
 def keep_answering(panel_path: str, requests: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Start appending each request's answers, once, to the :func:`answers_table`.
 
     Every batch is answered from the panel that is published at that time, narrowed to the pairs it asks for.
+    A repeated request has the time of its original, so only the answers of the batch's own days are checked.
     """
     spark = requests.sparkSession
-    answers = answers_table(spark, output)
+    panel, all_answers = LoadedPanel(spark, panel_path), answers_table(spark, output)
 
     def answer(batch: DataFrame) -> None:
-        shown = read_panel(spark, panel_path).join(batch.select("pair_id").distinct(), "pair_id", "left_semi")
-        answers.insert_new(answer_extents(shown, batch))
+        answers = all_answers.around(batch)
+        new = stash(batch.distinct().join(answers.read_all_written(), "request_id", "left_anti"), "new-requests")
+        extents = answer_extents(panel.rows_of(new.select("pair_id").distinct()), new)
+        answers.upsert(extents.join(new.select("request_id", "requested_at"), "request_id"))
 
     return for_each_batch(requests, answer, output, every)
 
@@ -45,4 +70,4 @@ def stream_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, panel_path, output = Landing(spark, data_dir), work_folder(spark, "panel"), work_folder(spark, "answers")
     write_panel(landed_panel(landing), panel_path)
     keep_answering(panel_path, replay(landing, "view_requests"), output).awaitTermination()
-    return answers_table(spark, output).read()
+    return read_answers(spark, output)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.errors import SetupError
@@ -45,9 +47,33 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._handle.suffix(f"/{name}")).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder. Fails if it is there already."""
-        self._files.create(self._handle.suffix(f"/{name}"), False).close()
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._handle.suffix(f"/{name}"))) as stream:
+            return stream.readAllBytes().decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Write a small file in the folder unless it is there already, and tell whether this call made it."""
+        target = self._files.makeQualified(self._handle.suffix(f"/{name}"))
+        try:
+            # Hadoop's local file system tests and creates in two steps, between which another writer could come.
+            is_local = target.toUri().getScheme() == "file"
+            stream = open(target.toUri().getPath(), "xb") if is_local else self._files.create(target, False)
+        except (FileExistsError, Py4JJavaError):
+            if self.holds(name):
+                return False
+            raise
+        with closing(stream):
+            stream.write(text.encode())
+        return True
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in the folder a name that is not taken."""
+        source, target = (self._handle.suffix(f"/{each}") for each in (name, new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
 
     def remove(self) -> None:
         """Delete the folder. Only for one that the caller has itself made, under a unique name, in this run."""
@@ -55,15 +81,20 @@ class Folder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
+    """The folder that every executor can reach. A cluster must name it; a session in one process need not."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise SetupError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="comove-"))
-    return context.getCheckpointDir()
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
+    """Stands in for the setting without touching the session, whose owner may still choose a folder later."""
+    return f"file:{tempfile.mkdtemp(prefix='comove-')}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,14 +103,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/comove-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stash(df: DataFrame, purpose: str) -> DataFrame:
+def stash(df: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
     This cuts the lineage, lets several consumers share one computation, and shows the planner the
-    result's true size, so that it broadcasts the result only if it really is small.
+    result's true size, so that it broadcasts the result only if it really is small. What a job returns to its
+    caller ``is_result``, and outlasts :func:`released_stashes`.
     """
     path = work_folder(df.sparkSession, purpose)
-    if (made := _stashes.get()) is not None:
+    if not is_result and (made := _stashes.get()) is not None:
         made.append(Folder(df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

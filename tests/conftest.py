@@ -7,13 +7,15 @@ import pytest
 
 from comove.session import get_session
 from comove.sources.landing import Landing
+from comove.workspace import CHECKPOINT_SETTING
 from tests.awkward_tables import awkward_tables
 from tests.support import write_landing
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = get_session("local[*]", {**settings, CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -21,6 +23,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic landed tables, from the folder that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -88,14 +88,14 @@ def land_file(landing: Landing, table: str, rows: Iterable[Sequence]) -> None:
 @contextmanager
 def stopped_at_commit(table: Path) -> Iterator[None]:
     """Expect the block to die at the worst moment: with a table's new files written, but not yet marked as complete."""
-    touch = Folder.touch
+    create = Folder.create
 
-    def stop_or_touch(folder: Folder, name: str) -> None:
+    def stop_or_create(folder: Folder, name: str, text: str) -> bool:
         if folder.path == str(table):
             raise RuntimeError("stopped by the test")
-        touch(folder, name)
+        return create(folder, name, text)
 
-    with patch.object(Folder, "touch", stop_or_touch), pytest.raises(Exception, match="stopped by the test"):
+    with patch.object(Folder, "create", stop_or_create), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

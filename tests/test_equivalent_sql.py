@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -26,6 +27,7 @@ def results(spark, request):
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
         for case in cases
+        if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 

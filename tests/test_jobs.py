@@ -1,6 +1,7 @@
 """The batch jobs' steps: checks, publication, reports, reruns and stops."""
 
 import logging
+import re
 from datetime import datetime
 
 import pytest
@@ -110,9 +111,9 @@ def test_a_refresh_publishes_only_real_changes(spark, tmp_path):
 def test_the_exploration_shows_every_stage_and_publishes_the_same_panel(spark, awkward, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "comove"):
         profile = run_exploration(awkward, str(tmp_path))
-    for (stage,) in set(tuples(profile, "stage")):
-        assert f"{stage}, first rows" in caplog.text
-        assert f"{stage}, last rows" in caplog.text
+    for stage, first_date, last_date in set(tuples(profile, "stage", "first_date", "last_date")):
+        assert re.search(f"{stage}, first rows\n.*\n{first_date} ", caplog.text)
+        assert re.search(f"{stage}, last rows\n.*\n{last_date} ", caplog.text)
     assert_same_rows(read_panel(spark, str(tmp_path)), sql_result(awkward.folder, "panel_build"))
 
 
@@ -160,15 +161,15 @@ def test_merging_bars_redoes_only_touched_months_and_can_be_repeated(spark, tmp_
     seen = frame(spark, schemas.PRICES, [quote(month(at), 100) for at in range(4)] + [quote(month(0), 1, symbol="B")])
     increment = frame(spark, schemas.PRICES, [quote(month(1), 50, "2024-02-01"), quote(month(5), 70, "2024-02-01")])
     prices, store = seen.union(increment), BarStore(spark, str(tmp_path))
-    store.rebuild(seen)
-    assert tuples(store.merge(prices, increment), "period", "px_high", "px_return_pct", "merge_action") == [
+    store.merge(seen)
+    assert tuples(store.merge(increment), "period", "px_high", "px_return_pct", "merge_action") == [
         ("2020-02-01", 50, -50, "recomputed"),
         ("2020-03-01", 100, 100, "recomputed"),
         ("2020-05-01", None, None, "inserted"),
         ("2020-06-01", 70, None, "inserted"),
     ]
-    store.merge(prices, increment)
-    assert_same_rows(store.table.read(), bars_from_downloads(prices))
+    store.merge(increment)
+    assert_same_rows(store.read(), bars_from_downloads(prices))
 
 
 def test_validation_counts_its_findings(spark, tmp_path):

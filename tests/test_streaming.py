@@ -14,9 +14,9 @@ from comove.streaming.alerts import alerts_table, keep_band_alerts, standing
 from comove.streaming.batches import follow, for_each_batch, replay
 from comove.streaming.boards import INDICATOR_CARDS, QUOTE_BOARD
 from comove.streaming.health import health_table, keep_feed_health
-from comove.streaming.months import bars_table, keep_monthly_bars
+from comove.streaming.months import MonthStore, bars_table, keep_monthly_bars
 from comove.streaming.panel import keep_panel
-from comove.streaming.requests import answers_table, keep_answering
+from comove.streaming.requests import LoadedPanel, keep_answering, read_answers
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, land_file, month, sql_result, stopped_at_commit, tuples, write_landing
 
@@ -43,7 +43,7 @@ JOBS = {
     "stream_monthly_bars": Job(
         ("prices",),
         lambda landing, output: keep_monthly_bars(follow(landing, "prices"), output),
-        "",
+        "bars",
         lambda spark, output: bars_table(spark, output).read(),
     ),
     "price_store_upsert": Job(
@@ -84,9 +84,7 @@ JOBS = {
         "counts",
         lambda spark, output: health_table(spark, output).read(),
     ),
-    "stream_view_requests": Job(
-        ("view_requests",), start_answering, "", lambda spark, output: answers_table(spark, output).read()
-    ),
+    "stream_view_requests": Job(("view_requests",), start_answering, "", read_answers),
 }
 
 
@@ -129,24 +127,38 @@ def test_a_revision_withdraws_an_alert(spark, rising, tmp_path):
     assert release({6: 6}, "2024-02-01") == [("2020-07-01", "positive", "inverse", True)]
 
 
-def test_only_affected_pairs_are_republished(spark, rising, tmp_path):
-    prices = replay(rising, "prices", batches=2)
+def test_only_affected_pairs_are_computed_and_a_plain_reader_gets_all(spark, rising, tmp_path, monkeypatch):
+    prices, computed, panel_of = replay(rising, "prices", batches=2), [], MonthStore.panel_of
+
+    def record(months, pairs, rules):
+        computed.append(tuples(pairs, "pair_id"))
+        return panel_of(months, pairs, rules)
+
+    monkeypatch.setattr(MonthStore, "panel_of", record)
     for names, fetched_at in (("ST", "2024-01-01"), ("T", "2024-02-01")):
         land_file(rising, "indicators", [(name, month(3), len(names), fetched_at) for name in names])
         keep_panel(rising.pairs(), follow(rising, "indicators"), prices, str(tmp_path)).awaitTermination()
     assert tuples(read_panel(spark, f"{tmp_path}/panel"), "pair_id", "indicator") == [(1, 2), (2, 1)]
-    newest = max(tmp_path.glob("panel/*/_COMMITTED")).parent
-    assert tuples(read_panel(spark, str(newest)), "pair_id") == [(2,)]
-
-
-def test_state_defaults_apply_to_the_stream_and_leave_the_session_alone(spark, rising, tmp_path):
-    session = spark.newSession()
-    session.conf.unset("spark.sql.shuffle.partitions")
-    settings = session.conf.getAll
-    keep_monthly_bars(replay(Landing(session, rising.folder), "prices"), str(tmp_path)).awaitTermination()
-    assert session.conf.getAll == settings
-    with_changelog = {file.parent for file in tmp_path.glob("_checkpoint/state/0/*/*.changelog")}
-    assert len(with_changelog) == spark.sparkContext.defaultParallelism
+    assert spark.read.csv(f"{tmp_path}/panel/current", header=True).count() == 2
+    assert computed[-1] == [(2,)]
+
+
+def test_a_stream_keeps_no_state_and_leaves_the_session_alone(spark, rising, tmp_path):
+    settings = spark.conf.getAll
+    stream = keep_monthly_bars(replay(rising, "prices"), str(tmp_path))
+    stream.awaitTermination()
+    assert (spark.conf.getAll, stream.lastProgress.stateOperators) == (settings, [])
+
+
+def test_the_panel_is_parsed_once_per_version(spark, awkward, tmp_path):
+    panel, wanted = landed_panel(awkward).cache(), awkward.pairs().select("pair_id").where("pair_id = 1")
+    write_panel(panel, str(tmp_path))
+    loaded = LoadedPanel(spark, str(tmp_path))
+    assert_same_rows(loaded.rows_of(wanted), panel.where("pair_id = 1"))
+    assert sorted(loaded.rows_of(wanted).inputFiles()) == sorted(loaded.rows_of(wanted).inputFiles())
+    write_panel(panel.where("pair_id > 1"), str(tmp_path))
+    assert loaded.rows_of(wanted).isEmpty()
+    panel.unpersist()
 
 
 @pytest.mark.parametrize("n_files", [1, 6])

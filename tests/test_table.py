@@ -3,9 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from comove.errors import SetupError
+from comove.errors import SetupError, WriteConflict
+from comove.sources import table as table_module
 from comove.sources.table import Table, publish
-from comove.workspace import CHECKPOINT_SETTING, shared_root, stash
+from comove.workspace import CHECKPOINT_SETTING, Folder, released_stashes, shared_root, stash
 from tests.support import frame, tuples
 
 SCHEMA = "name string, edition int, x double"
@@ -64,15 +65,51 @@ def test_conditional_writes_skip_redundant_rows(spark, table):
     assert tuples(table.upsert_changed(offered, offered.select("name"))) == [("b", 2, 1)]
 
 
-def test_a_write_of_nothing_records_no_version(spark, table):
+def test_a_write_of_nothing_records_no_version_and_leaves_no_folder(spark, table, tmp_path):
     for _ in range(2):
         table.insert_new(rows(spark, ("a", 1, 1)))
-    assert len(table.versions()) == 1
+    assert len(table.versions()) == len(list(tmp_path.glob("table/v*"))) == 1
+
+
+@pytest.mark.parametrize("moment", ["after the read", "just before the marker"])
+def test_of_two_writers_the_slower_fails_and_changes_nothing(spark, table, tmp_path, monkeypatch, moment):
+    table.replace(rows(spark, ("a", 1, 1)))
+    rival, doubled, create = Table(spark, f"{tmp_path}/table", SCHEMA, ["name"]), table.read(), Folder.create
+
+    def overtaken(folder, name, text):
+        monkeypatch.undo()
+        rival.upsert(rows(spark, ("a", 2, 5)))
+        return create(folder, name, text)
+
+    if moment == "after the read":
+        rival.upsert(rows(spark, ("a", 2, 5)))
+    else:
+        monkeypatch.setattr(Folder, "create", overtaken)
+    with pytest.raises(WriteConflict, match="Another writer"):
+        table.upsert(doubled.withColumn("x", 2 * doubled.x))
+    assert (tuples(table.read()), len(list(tmp_path.glob("table/v*")))) == ([("a", 2, 5)], 2)
+
+
+def test_a_marker_left_empty_by_a_stop_only_uses_up_its_number(spark, table, tmp_path):
+    table.replace(rows(spark, ("a", 1, 1)))
+    (tmp_path / "table/_v000002.commit").touch()
+    table.upsert(rows(spark, ("b", 1, 1)))
+    assert ([version.number for version in table.versions()], table.read().count()) == ([1, 3], 2)
+
+
+def test_a_run_removes_its_own_expired_versions_and_only_lists_those_of_earlier_runs(spark, table, tmp_path):
+    table.replace(rows(spark, ("a", 1, 1)))
+    # Forgetting what this process wrote stands in for starting a new one.
+    del table_module._own_versions[f"{tmp_path}/table"]
+    for edition in range(2, 6):
+        table.replace(rows(spark, ("a", edition, 1)))
+    assert sorted(int(folder.name[1:7]) for folder in tmp_path.glob("table/v*")) == [1, 4, 5]
+    assert [version.number for version in table.expired_versions()] == [1]
 
 
 @pytest.mark.parametrize(("n_untouched", "folded_into"), [(1, "full"), (20_000, "folded")])
 def test_deltas_are_folded_without_rewriting_a_much_larger_table(spark, table, n_untouched, folded_into):
-    table.max_deltas = 2
+    table.max_deltas, table.kept_states = 2, 99
     untouched = [(f"z{number}", 0, number) for number in range(n_untouched)]
     table.replace(rows(spark, *untouched))
     for edition in range(5):
@@ -94,6 +131,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in stashed.inputFiles())
 
 
+def test_released_stashes_go_unless_they_are_the_result(spark):
+    with released_stashes():
+        made = [stash(rows(spark, ("a", 1, 1)), "test", is_result).inputFiles()[0] for is_result in (False, True)]
+    assert [Folder(spark, file).exists() for file in made] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
