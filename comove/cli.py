@@ -12,16 +12,19 @@ from functools import partial
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import all_queries
-from comove.errors import SetupError
+from comove.errors import SetupError, WriteConflict
 from comove.jobs.bar_store import run_bar_merge
-from comove.jobs.build import run_panel_build
+from comove.jobs.build import Pair, run_panel_build
 from comove.jobs.cross_panel import run_cross_panel
-from comove.jobs.dashboard import run_dashboard
+from comove.jobs.dashboard import Dashboard, run_dashboard, run_dashboard_page
 from comove.jobs.explore import run_exploration
 from comove.jobs.ingest import run_ingest, run_panel_from_downloads, run_quarantine
 from comove.jobs.price_store import PriceStore
+from comove.jobs.publication import KEPT_VERSIONS, run_publication
+from comove.jobs.refetch import run_refetch_plan
 from comove.jobs.refresh import run_refresh
 from comove.jobs.reports import text_table
+from comove.jobs.retention import KEPT_REFRESHES, run_retention
 from comove.jobs.validation import run_validation
 from comove.jobs.vintages import VintageStore
 from comove.models.composite import run_composites
@@ -29,6 +32,7 @@ from comove.models.direction import run_direction_classifier
 from comove.models.nowcast import run_nowcast
 from comove.models.ranges import run_range_forecast
 from comove.models.segments import run_segmentation
+from comove.plans.dashboard import CHARTS
 from comove.plans.panel import STANDARD_RULES, PanelRules
 from comove.session import get_session
 from comove.sources.feeds import INDICATOR_FEED, PRICE_FEED
@@ -52,6 +56,8 @@ _PLAIN_JOBS: dict[str, tuple[Callable[[Landing, str], object], str]] = {
     "ingest-indicators": (lambda landing, output: run_ingest(landing, output, INDICATOR_FEED), "load raw JSON replies"),
     "quarantine": (run_quarantine, "list what the loaders reject, without loading"),
     "validate": (run_validation, "publish the faulty daily prices"),
+    "merge-bars": (run_bar_merge, "merge newly landed files into the stored bars"),
+    "plan-refetch": (run_refetch_plan, "publish the date ranges to download again"),
     "cross-panel": (run_cross_panel, "compare every indicator with every symbol of its market"),
     "composites": (run_composites, "publish one composite indicator per market"),
     "segments": (run_segmentation, "sort the pairs into types and publish their centres"),
@@ -67,12 +73,16 @@ def _rules(options: Namespace) -> PanelRules:
     return PanelRules(options.start, options.window, options.min_periods, options.fill)
 
 
+def _pair(options: Namespace) -> Pair | None:
+    return tuple(options.pair) if options.pair else options.pair_id
+
+
 def _build(landing: Landing, options: Namespace) -> None:
-    run_panel_build(landing, options.output, _rules(options), tuple(options.pair) if options.pair else options.pair_id)
+    run_panel_build(landing, options.output, _rules(options), _pair(options))
 
 
 def _refresh(landing: Landing, options: Namespace) -> None:
-    run_refresh(landing, options.output, _rules(options), options.as_of)
+    run_refresh(landing, options.output, _rules(options), options.as_of, _pair(options))
 
 
 def _explore(landing: Landing, options: Namespace) -> None:
@@ -84,8 +94,18 @@ def _from_downloads(landing: Landing, options: Namespace) -> None:
     run_panel_from_downloads(landing, options.output, _rules(options))
 
 
-def _merge_bars(landing: Landing, options: Namespace) -> None:
-    run_bar_merge(landing, options.output, options.seen_until)
+def _publish(landing: Landing, options: Namespace) -> None:
+    run_publication(landing, options.output, options.as_of, options.keep)
+
+
+def _shrink(landing: Landing, options: Namespace) -> None:
+    savings = run_retention(landing, options.output, options.keep).groupBy("feed").sum()
+    log.info("%s", text_table(savings.columns, savings.collect()))
+
+
+def _view(landing: Landing, options: Namespace) -> None:
+    ranges = {chart: months for chart in CHARTS if (months := getattr(options, f"{chart}_range"))}
+    run_dashboard_page(Dashboard(landing.spark, options.panel), options.output, options.range, ranges)
 
 
 def _dashboard(landing: Landing, options: Namespace) -> None:
@@ -128,9 +148,11 @@ def _query(landing: Landing, options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    session = ArgumentParser(add_help=False)
+    cluster = ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    session = ArgumentParser(add_help=False, parents=[cluster])
     session.add_argument("--input", required=True, help="folder of the landed tables")
-    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     job = ArgumentParser(add_help=False, parents=[session])
     job.add_argument("--format", choices=FORMATS, default="parquet", help="format of the landed tables")
@@ -150,18 +172,32 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         return command
 
-    single = add("build", _build, "build and publish the panel", panel).add_mutually_exclusive_group()
-    single.add_argument("--pair-id", type=int, help="only this listed pair")
-    single.add_argument("--pair", nargs=2, metavar=("SERIES", "SYMBOL"), help="only this series and symbol")
-
+    build = add("build", _build, "build and publish the panel", panel)
     refresh = add("refresh", _refresh, "republish the panel if a value changed", panel)
-    refresh.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.max, help="ignore later downloads")
+    refresh.add_argument("--as-of", type=datetime.fromisoformat, help="ignore later downloads")
+    for command in (build, refresh):
+        single = command.add_mutually_exclusive_group()
+        single.add_argument("--pair-id", type=int, help="only this listed pair")
+        single.add_argument("--pair", nargs=2, metavar=("SERIES", "SYMBOL"), help="only this series and symbol")
 
     add("explore", _explore, "build the panel and profile every stage", panel)
     add("from-downloads", _from_downloads, "go from raw downloads to the published panel", panel)
 
-    merge = add("merge-bars", _merge_bars, "merge new downloads into the stored bars", job)
-    merge.add_argument("--seen-until", type=datetime.fromisoformat, help="when the store was last brought up to date")
+    versions = add("publish", _publish, "offer the panels of several moments in turn", job)
+    versions.add_argument("--as-of", nargs="+", type=datetime.fromisoformat, default=[None], help="the moments")
+    versions.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions that stay readable")
+
+    shrink = add("shrink", _shrink, "copy the feeds without repeated and long superseded downloads", job)
+    shrink.add_argument("--keep", type=int, default=KEPT_REFRESHES, help="refreshes that stay reproducible")
+
+    view = add("view", _view, "publish the cards, charts and table of a panel for one choice of ranges", cluster)
+    view.add_argument("--panel", required=True, help="the published panel, or a CSV file of one")
+    view.add_argument("--output", required=True, help="where to publish")
+    months = {"nargs": 2, "metavar": ("FIRST", "LAST")}
+    view.add_argument("--range", **months, help="months of all charts and the table, as yyyy-MM")
+    for chart in CHARTS:
+        view.add_argument(f"--{chart}-range", **months, help="months of this chart, unless --range is given")
+    view.set_defaults(input="", format="parquet")
 
     dashboard = add("dashboard", _dashboard, "answer the logged dashboard requests", job)
     dashboard.add_argument("--panel", required=True, help="the published panel")
@@ -195,7 +231,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.action(Landing(get_session(options.master), options.input, options.format), options)
-    except SetupError as error:
+    except (SetupError, WriteConflict) as error:
         print(f"comove: {error}", file=sys.stderr)
         return 2
     return 0
