@@ -10,6 +10,9 @@ import numpy as np
 
 from comove.llm.ragged import offsets_of, owners, ranges
 
+# A step costs about the same for this many searches as for one, so they are not worth bisecting.
+_FEW_SEARCHES = 8192
+
 _BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
@@ -96,8 +99,10 @@ class FMIndex:
         while len(asked):
             reach[asked] = self._search_back(symbols, starts[pattern[asked]], match_ends[asked], limits[pattern[asked]])
             is_open = (high - low > 1) & (reach[low] != reach[high]) & (match_ends[high] - reach[low] > threshold)
-            asked = (low[is_open] + high[is_open]) // 2
-            low, high = np.append(low[is_open], asked), np.append(asked, high[is_open])
+            low, high = low[is_open], high[is_open]
+            n_between = high - low - 1
+            asked = (low + high) // 2 if n_between.sum() > _FEW_SEARCHES else ranges(low + 1, n_between)
+            low, high = np.union1d(low, asked), np.union1d(asked, high)
 
         found = np.flatnonzero((reach >= 0) & (match_ends - reach >= threshold))
         is_maximal = np.ones(len(found), bool)

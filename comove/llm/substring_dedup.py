@@ -11,6 +11,7 @@ earlier documents give the intervals to remove.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -31,10 +32,11 @@ from comove.workspace import stash
 
 WINDOW_WORDS = 50
 SHARD_BYTES = 4 << 20
-# An anchor with more distinct passages would crowd its shard. Its windows are then sharded one by one.
+# An anchor with about this many distinct passages would crowd its shard. Its windows are then sharded one by one.
 MAX_ANCHOR_PASSAGES = 512
 
 _OCCURRENCES = "anchor bigint, digest bigint, doc_id bigint, version bigint, start int, end int"
+_PASSAGES = "anchor bigint, digest bigint, doc_id bigint, last_id bigint, text binary"
 _MATCHES = "anchor bigint, digest bigint, from_id bigint, to_id bigint, match_start int, match_end int"
 
 
@@ -50,19 +52,22 @@ def find_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         raise SetupError("A window needs at least one word.")
     corpus = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     list_passages = partial(_list_passages, window=window, anchor_words=max(1, window // 3))
-    occurrences = _shared(map_slices(corpus.withColumn("start", F.lit(0)), list_passages, _OCCURRENCES))
-    passages = _distinct(occurrences)
-
-    by_anchor = passages.groupBy("anchor").agg(F.count("*").alias("n_passages"), F.sum("count").alias("count"))
-    crowded = stash(by_anchor.where(F.col("n_passages") > MAX_ANCHOR_PASSAGES).drop("n_passages"), "crowded-anchors")
-    if not crowded.isEmpty():
-        occurrences = _split_into_windows(occurrences, crowded, corpus, window)
-        passages = _distinct(occurrences)
-
-    shards = partition_by(_with_text(passages.drop("count"), corpus), "anchor").sortWithinPartitions("anchor")
+    everywhere = stash(map_slices(corpus.withColumn("start", F.lit(0)), list_passages, _OCCURRENCES), "passages")
+    anchors = stash(_shared_anchors(everywhere), "shared-anchors")
+    occurrences = stash(join_counted(everywhere, anchors, "anchor", KEY), "shared-passages")
+    if not anchors.where("is_crowded").isEmpty():
+        crowded = _with_text(occurrences.where("is_crowded"), corpus)
+        windows = stash(map_slices(crowded, partial(_list_windows, window=window), _OCCURRENCES), "crowded-windows")
+        occurrences = occurrences.where("NOT is_crowded").unionByName(windows.withColumn("is_crowded", F.lit(True)))
+
+    passages = stash(_distinct(occurrences), "distinct-passages")
+    cut_out = map_slices(_with_text(passages.drop("count"), corpus), _cut_out, _PASSAGES)
+    shards = partition_by(cut_out, "anchor").sortWithinPartitions("anchor")
     matches = map_groups(shards, "anchor", partial(_search_shard, window=window), _MATCHES, SHARD_BYTES)
+
+    hot = HotKeys(passages, "digest", counted=True)
     is_reader = F.col("doc_id").between(F.col("from_id"), F.col("to_id"))
-    hits = salted_join(occurrences, matches, HotKeys(occurrences, "digest"), KEY, on=["anchor"], where=[is_reader])
+    hits = salted_join(occurrences, matches, hot, KEY, on=["anchor"], where=[is_reader])
     start, end = (F.col("start") + F.col(edge) for edge in ("match_start", "match_end"))
     return stash(_merge(hits.select(*KEY, start.alias("start"), end.alias("end"))), "repeated-spans")
 
@@ -87,39 +92,36 @@ def drop_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     return cut_repeated_spans(docs, window).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _shared(occurrences: DataFrame) -> DataFrame:
-    """The occurrences of passages whose anchor is in more than one document."""
-    occurrences = stash(occurrences, "passages")
-    is_shared = F.min("doc_id") < F.max("doc_id")
-    anchors = occurrences.groupBy("anchor").agg(F.count("*").alias("count"), is_shared.alias("is_shared"))
-    shared = stash(anchors.where("is_shared").drop("is_shared"), "shared-anchors")
-    return stash(join_counted(occurrences, shared, "anchor", KEY), "shared-passages")
+def _shared_anchors(occurrences: DataFrame) -> DataFrame:
+    """The anchors in more than one document. A 64-bit linear counter tells which have many distinct passages."""
+    own_bit = F.expr("shiftleft(1L, int(pmod(digest, 64)))")
+    bits_of_a_crowd = round(64 * (1 - math.exp(-MAX_ANCHOR_PASSAGES / 64)))
+    anchors = occurrences.groupBy("anchor").agg(
+        F.count("*").alias("count"),
+        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+        (F.bit_count(F.bit_or(own_bit)) >= bits_of_a_crowd).alias("is_crowded"),
+    )
+    return anchors.where("is_shared").drop("is_shared")
 
 
 def _distinct(occurrences: DataFrame) -> DataFrame:
-    """Each passage once, at its first occurrence, so that a text with a million copies is indexed once."""
-    passages = occurrences.groupBy("anchor", "digest").agg(
+    """Each passage once, at its first occurrence, so that a text with a million copies is indexed once.
+
+    A single window is its own anchor, so one that only one document has can match nothing.
+    """
+    passages = occurrences.groupBy("anchor", "digest", "is_crowded").agg(
         F.min(F.struct(*KEY, "start", "end")).alias("first"),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("count"),
     )
-    return stash(passages.select("anchor", "digest", "first.*", "last_id", "count"), "distinct-passages")
-
-
-def _split_into_windows(occurrences: DataFrame, crowded: DataFrame, corpus: DataFrame, window: int) -> DataFrame:
-    """Replace the passages of crowded anchors by their single windows, each anchored by all its words."""
-    hot = HotKeys(occurrences, "anchor")
-    calm, busy = (salted_join(occurrences, crowded, hot, KEY, how=how) for how in ("left_anti", "left_semi"))
-    list_windows = partial(_list_passages, window=window, anchor_words=window)
-    windows = map_slices(stash(_with_text(busy, corpus), "crowded-passages"), list_windows, _OCCURRENCES)
-    return calm.unionByName(_shared(windows))
+    may_match = ~F.col("is_crowded") | (F.col("first.doc_id") < F.col("last_id"))
+    return passages.where(may_match).select("anchor", "digest", "first.*", "last_id", "count")
 
 
-def _with_text(passages: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Add each passage's ``text``. A document is shuffled and split once, however many passages it supplies."""
-    wanted = passages.groupBy(*KEY).agg(F.collect_list(F.struct(*passages.columns)).alias("spans"))
-    sources = Sieve(passages, "doc_id").passed(corpus).join(wanted, KEY).dropDuplicates(KEY)
-    return map_slices(sources.select("text", "spans"), _cut_out, f"{passages.schema.toDDL()}, text binary")
+def _with_text(spans: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Each ``text`` with all its ``spans``, so that it is shuffled and split once, however many it has."""
+    wanted = spans.groupBy(*KEY).agg(F.collect_list(F.struct(*spans.columns)).alias("spans"))
+    return Sieve(spans, "doc_id").passed(corpus).join(wanted, KEY).dropDuplicates(KEY).select("text", "spans")
 
 
 def _merge(intervals: DataFrame) -> DataFrame:
@@ -156,6 +158,11 @@ def _list_passages(batch: pa.RecordBatch, window: int, anchor_words: int) -> Col
     }
 
 
+def _list_windows(batch: pa.RecordBatch, window: int) -> Columns:
+    """The single windows in the spans of some texts, each anchored by all its words."""
+    return _list_passages(pa.record_batch(_cut_out(batch)), window, anchor_words=window)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
