@@ -41,6 +41,7 @@ FURNITURE_NAMES = frozenset(
     "cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe topbar".split()
 )
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?"""
@@ -70,6 +71,10 @@ class Element:
     children: list[str] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    def has_twin(self) -> bool:
+        """Whether a sibling has the same tag and classes."""
+        return self.parent.children.count(self.label.partition("[")[0]) > 1
+
 
 @dataclass(eq=False)
 class Block:
@@ -164,7 +169,7 @@ class Page:
         if is_block and outer.element and not is_hidden:
             is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
             region = "article" if is_article else outer.region or ("main" if "main" in (tag, role) else "")
-            heads_article = bool(outer.region) and reasons == {"header"}
+            heads_article = reasons == {"header"} and bool(outer.region or names & ARTICLE_NAMES)
             element = self._child(outer.element, tag, names) if names or reasons or tag in CONTAINERS else outer.element
             furniture = element if reasons and not heads_article else outer.furniture
             self.declares_region |= bool(region) and not furniture

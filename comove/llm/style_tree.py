@@ -11,7 +11,8 @@ Both are combined from the leaves up, and branches of low importance are removed
 aggregation by node and feature, so a host with a third of all pages is spread like any other.
 
 Entropy says nothing about a host with one page, and little about rotating adverts or reader comments. So
-branches that the markup itself declares to be furniture are removed as well.
+branches that the markup itself declares to be furniture are removed as well, and so is all text outside the
+declared article or, failing that, outside the headline's branch.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def site_style_trees(pages: DataFrame, rules: StyleRules = StyleRules()) -> Data
 
 
 def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
-    """The blocks that are neither the site's noise nor declared furniture, within the article if one is declared."""
+    """The blocks that are neither the site's noise nor declared furniture, within the page's article."""
     prose = [block for block in page.blocks if block.region or block.link_chars < 0.8 * len(block.text)]
     wrapper = None if page.declares_region else _wrapper(prose)
     shown = [block for block in prose if block.furniture in (None, wrapper)]
@@ -123,7 +124,28 @@ def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
         if inside := [block for block in blocks if block.region == region]:
             needs_headline = not any(block.is_headline for block in inside)
             return [block for block in blocks if block.region == region or (needs_headline and block.is_headline)]
-    return blocks
+    return _around_headline(page, blocks)
+
+
+def _around_headline(page: Page, blocks: list[Block]) -> list[Block]:
+    """The blocks of the smallest branch that has the headline and most other text, and no sibling of its kind."""
+    headline = next((block for block in blocks if block.is_headline), None)
+    if headline is None:
+        return blocks
+    (root, *elements), chars = page.elements, Counter()
+    for block in blocks:
+        chars[block.node] += 0 if block.is_headline else len(block.text)
+    for element in reversed(elements):
+        chars[element.parent.node] += chars[element.node]
+
+    branch = next(element for element in page.elements if element.node == headline.node)
+    while branch.parent and (2 * chars[branch.node] <= chars[root.node] or branch.has_twin()):
+        branch = branch.parent
+    inside = {branch.node}
+    for element in elements:
+        if element.parent.node in inside:
+            inside.add(element.node)
+    return [block for block in blocks if block.node in inside]
 
 
 def _wrapper(blocks: list[Block]) -> Element | None:

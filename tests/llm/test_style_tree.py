@@ -49,6 +49,9 @@ def unlabelled_page(number):
         ('<main><h1>T</h1><article>x</article><div class="comments"><article>first!</article></div></main>', "T\nx"),
         ('<article class="tag-social"><p><a href=u>link</a><p>same<p>same<button>Like</button>', "link\nsame\nsame"),
         ("<div><a href=u>Home</a> <a href=v>About</a></div><p>x", "x"),
+        ("<div id=a><div class=post-header><h1>T</h1>by me</div><p>long text</div><div id=b>hi!</div>", "T\nlong text"),
+        ("<section><h1>T</h1><p>long text</section><section>more</section>", "T\nlong text\nmore"),
+        ("<div id=a><h1>A long title</h1></div><div id=b>x</div>", "A long title\nx"),
         ("<form><nav>n</nav><article>x</article></form>", "x"),
         (f"<form><div>{LONG_LINE}</div><footer>f</footer></form>", LONG_LINE),
         (f"<article></article><footer>{LONG_LINE}</footer>", ""),
