@@ -37,7 +37,7 @@ _COUNTED_BYTES = {
     "n_letters": string.ascii_letters.encode() + _BEYOND_ASCII,
     "n_capitals": string.ascii_uppercase.encode(),
 }
-COUNTS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ SIGNALS = (
     Signal("letter_share", "n_letters", "word_chars", 0.1, rejects_low=True, rejects_high=False),
     Signal("capital_share", "n_capitals", "word_chars", 0.12),
     Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.15),
+    Signal("stutter_share", "n_stutters", "n_words", 0.1),
 )
 
 
@@ -147,6 +148,7 @@ def _is_outside(signal: Signal) -> Column:
 
 def _count(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
+    rolling, (neighbours, neighbour_offsets) = RollingHash(words), words.windows(2)
     lines = [
         [line for line in words.data[start:end].split(b"\n") if line.strip(WHITE_SPACE)]
         for start, end in pairwise(words.text_offsets)
@@ -156,13 +158,14 @@ def _count(batch: pa.RecordBatch) -> Columns:
         "n_words": words.counts,
         "n_lines": [len(own) for own in lines],
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
-        "n_repeat_words": sums(_in_repeated_window(words), words.offsets),
+        "n_repeat_words": sums(_in_repeated_window(words, rolling), words.offsets),
+        "n_stutters": sums(rolling.of(neighbours, 1) == rolling.of(neighbours + 1, 1), neighbour_offsets),
     }
 
 
-def _in_repeated_window(words: Words) -> np.ndarray:
+def _in_repeated_window(words: Words, rolling: RollingHash) -> np.ndarray:
     firsts, offsets = words.windows(REPEAT_WINDOW)
-    within_text = RollingHash(words).of(firsts, REPEAT_WINDOW) + owners(offsets).astype(np.uint64)
+    within_text = rolling.of(firsts, REPEAT_WINDOW) + owners(offsets).astype(np.uint64)
     order = np.argsort(within_text)
     times_found = np.diff(runs(within_text[order]))
     repeated = firsts[order[np.repeat(times_found > 1, times_found)]]

@@ -58,6 +58,7 @@ def test_what_is_junk_depends_on_the_language_and_source(spark):
         "word_length": (None, prose(3, 600).replace(" ", ""), "en", "tiny"),
         "letter_share": (903, " ".join(map(str, range(10_000, 10_060))), "en", "news"),
         "repeated_line_share": (904, "\nclick\n".join(words_of(prose(4, 40))), "en", "news"),
+        "stutter_share": (906, " ".join(f"{word} {word}" for word in words_of(prose(5, 30))), "en", "news"),
     }
     docs = documents(spark, [*clean, *junk.values(), (905, None, "en", "news")])
     rejected = {row.doc_id: row.outliers for row in judge_quality(docs).where("NOT kept").collect()}
