@@ -1,6 +1,7 @@
 """Preparing text for language-model training: extraction, filtering, deduplication, tokenizing and storage.
 
-Operators on documents read the columns ``doc_id`` (an integer) and ``text``; those on pages read ``page_id``,
-``url`` and ``html``. Other columns are ignored, or passed through untouched, whatever their names. A null text
-counts as empty, every text is processed whole, and an empty table gives an empty result.
+Operators on documents read the columns ``doc_id`` (an integer) and ``text``, and quality rules and packing
+also ``lang`` and ``source``. Those on pages read ``page_id``, ``url`` and ``html``. Other columns are ignored, or
+passed through untouched, whatever their names. A null text counts as empty, every text is processed whole, and
+an empty table gives an empty result.
 """

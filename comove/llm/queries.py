@@ -122,3 +122,17 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_folder(spark, "token-store")
     write_token_store(read_documents(spark, data_dir), path, vocabulary_file(STORE_TOKENIZER))
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+REPORTS = (
+    page_texts,
+    sentence_pieces,
+    near_duplicates,
+    exact_duplicates,
+    quality_verdicts,
+    repeated_passages,
+    packed_pieces,
+    license_labels,
+    archived_pages,
+    stored_tokens,
+)

@@ -10,25 +10,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from comove.llm import queries
+from comove.llm.__main__ import main
 from comove.llm.token_ids import vocabulary_file
 from tests.llm.support import DOCUMENTS, PAGES, documents, edited, prose, unpacked
 from tests.llm.test_near_dedup import brute_force
 from tests.support import arrow_table, assert_same_rows, run_sql, tuples
 
-REPORTS = [
-    queries.page_texts,
-    queries.sentence_pieces,
-    queries.near_duplicates,
-    queries.exact_duplicates,
-    queries.quality_verdicts,
-    queries.repeated_passages,
-    queries.packed_pieces,
-    queries.license_labels,
-    queries.archived_pages,
-    queries.stored_tokens,
-    corpus_pipeline.run,
-]
-
 
 def write_tables(folder, rows=()):
     pq.write_table(arrow_table(DOCUMENTS, [(*row, "en", "web") for row in rows]), folder / "documents.parquet")
@@ -40,7 +27,7 @@ def sample(sample_dir, table, *columns):
     return [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{table}.parquet").select(columns).to_pylist()]
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", [*queries.REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert report(spark, write_tables(tmp_path)).collect() == []
 
@@ -72,9 +59,10 @@ def test_the_quality_rules_agree_with_labels_that_they_never_saw(spark, sample_d
     assert sum(bad) <= 0.1 * len(bad)
 
 
-def test_license_labels_sum_up_the_matches(spark, tmp_path):
+def test_the_command_line_writes_a_summary_of_license_matches(spark, tmp_path):
     text = "See the MIT License, or the Apache License, Version 2.0, or the MIT license. All rights reserved."
-    assert tuples(queries.license_labels(spark, write_tables(tmp_path, [(1, text), (2, None)]))) == [
+    main(["license_labels", "--input", write_tables(tmp_path, [(1, text), (2, None)]), "--output", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [
         (1, 18, 3, 2, 13, "apache,mit", "all-rights-reserved,apache,apache-2.0,mit", 1.0),
         (2, 0, 0, None, None, "", "", 0.0),
     ]
