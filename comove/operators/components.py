@@ -26,16 +26,22 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
 
     ``first`` and ``second`` are text or integer columns that name two different nodes.
     """
+    links = links_to_roots(edges, first, second)
+    return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
+
+
+def links_to_roots(edges: DataFrame, first: str, second: str) -> DataFrame:
+    """Like :func:`connected_components`, without the rows of the roots themselves."""
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("parent"))
+    # Contracting before the shuffle leaves a hub one link per task, so it cannot flood a partition.
+    links = links.mapInArrow(_contract, links.schema)
     while True:
-        # Contracting before the shuffle leaves a hub one link per task, so it cannot flood a partition.
-        by_node = links.mapInArrow(_contract, links.schema).repartition("node").sortWithinPartitions("node")
-        links = stash(by_node.mapInArrow(_contract, links.schema), "components")
+        # Read back, small partitions share a task, so each contraction sees as many links as their size allows.
+        by_node = stash(links.repartition("node").sortWithinPartitions("node"), "links-by-node")
+        links = stash(by_node.mapInArrow(_contract, by_node.schema), "components")
         if _is_settled(links):
-            break
+            return links.withColumnRenamed("parent", "root")
         links = _link_to_grandparents(links)
-    roots = links.select(F.col("parent").alias("node"), "parent").distinct()
-    return links.unionByName(roots).withColumnRenamed("parent", "root")
 
 
 def _is_settled(links: DataFrame) -> bool:
