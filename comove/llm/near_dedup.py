@@ -7,7 +7,7 @@ copies, so buckets are resolved in two passes:
 2. Where a bucket still holds several components, its members meet across components, in tiles of bounded size.
 
 No bucket is capped or sampled. A candidate pair is skipped only if its documents are connected already. In both
-passes a tile first compares signatures, and only the documents of surviving pairs fetch their texts.
+passes a tile compares signatures before sets. In the second, where most pairs fail, only survivors fetch their texts.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from comove.llm.batches import Columns, byte_strings, lists, map_groups, map_sli
 from comove.llm.corpus import KEY, Sieve, join_counted, keyed_texts, texts, whole_row, without
 from comove.llm.minhash import BATCH_HASHES, ShingleSets, Similarity, band_keys, survivors
 from comove.llm.ragged import chunks, offsets_of, owners, ranges, runs, sums
-from comove.operators.components import connected_components
-from comove.operators.joins import HotKeys, salted_join
+from comove.operators.components import links_to_roots
+from comove.operators.joins import MAX_HOT_KEYS, HotKeys, salted_join
 from comove.operators.partitioning import partition_by
 from comove.workspace import stash
 
@@ -39,7 +39,9 @@ _SIGNING_BYTES = 1 << 19
 # In a tile, a left row meets every right row, and a mutual row meets every other row.
 _LEFT, _RIGHT, _MUTUAL = 0, 1, 2
 
-_SIGNATURES = "doc_id bigint, version bigint, n_shingles bigint, digest bigint, signature binary, buckets array<bigint>"
+_BANDED = "doc_id bigint, version bigint, n_shingles bigint, digest bigint, buckets array<bigint>"
+_SIGNED = "doc_id bigint, version bigint, signature binary, buckets array<bigint>, text string"
+_LINKS = "one bigint, other bigint"
 _CANDIDATES = "tile bigint, seat int, doc_id bigint, version bigint, component bigint, partners array<int>"
 
 
@@ -50,17 +52,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     and that document is kept. A text without words is linked with nothing. Rows that share an id are one node with
     the links of all their texts. A row without an id is linked with nothing and kept, with a null component.
     """
-    sign = partial(_sign, similarity=similarity)
-    signed = stash(map_slices(keyed_texts(docs), sign, _SIGNATURES, _SIGNING_BYTES), "signatures")
-    members = _bucket_members(signed)
+    banded = map_slices(keyed_texts(docs), partial(_band, similarity=similarity), _BANDED, _SIGNING_BYTES)
+    banded = stash(banded, "bands")
+    members, hot_leaders = _bucket_members(banded)
+    signed = _signed_members(members, docs, similarity)
 
-    components = _components(_links(_leader_tiles(members), signed, docs, similarity))
-    more_links = _links(_remaining_tiles(_with_component(members, components)), signed, docs, similarity)
-    if not more_links.isEmpty():
-        components = _components(more_links.union(components.where(F.col("doc_id") != F.col("component"))))
+    components = _components(_links_to_leaders(members, hot_leaders, signed, similarity))
+    tiles = _remaining_tiles(_with_component(members, components))
+    if not (bridges := _links_in_tiles(tiles, signed, similarity)).isEmpty():
+        components = _merged(components, _components(bridges))
 
+    labelled = _with_component(banded.select("doc_id", "n_shingles"), components)
     kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
-    labelled = _with_component(signed.select("doc_id", "n_shingles"), components)
     return labelled.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept)
 
 
@@ -70,22 +73,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(texts(docs, whole_row()), stash(dropped, "near-duplicates")).select("row.*")
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
-    """A row per document and bucket that it shares with another, with the key of the bucket's first document."""
-    banded = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).select(
+def _bucket_members(banded: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """A row per document and shared bucket, with the bucket's first document; and the firsts of large buckets."""
+    entries = banded.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).select(
         *KEY, "n_shingles", "digest", F.posexplode("buckets").alias("band", "bucket")
     )
-    buckets = banded.groupBy("bucket").agg(
+    buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("leader_id"),
         F.min_by("version", "doc_id").alias("leader_version"),
         F.count("*").alias("count"),
     )
     shared = stash(buckets.where(F.col("count") > 1), "shared-buckets")
-    return stash(join_counted(banded, shared, "bucket", KEY), "bucket-members")
+    largest = shared.orderBy(F.desc("count"), "bucket").limit(MAX_HOT_KEYS)
+    leaders = largest.groupBy(F.col("leader_id").alias("doc_id")).agg(F.max("count").alias("count"))
+    return stash(join_counted(entries, shared, "bucket", KEY), "members"), HotKeys(leaders, "doc_id", counted=True)
+
+
+def _signed_members(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document that shares a bucket, once, with its text and its full signature. No other needs either."""
+    sign = partial(_sign, similarity=similarity)
+    signed = map_slices(Sieve(members, "doc_id").passed(keyed_texts(docs)), sign, _SIGNED, _SIGNING_BYTES)
+    return stash(signed.dropDuplicates(KEY).join(members.select(*KEY).distinct(), KEY, "left_semi"), "signatures")
 
 
-def _leader_tiles(members: DataFrame) -> DataFrame:
-    """A tile of two for each document and each distinct leader of its buckets."""
+def _links_to_leaders(members: DataFrame, hot: HotKeys, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each document with each distinct leader of its buckets, in a tile of two."""
     leader = ["leader_id", "leader_version"]
     pairs = members.where(F.col("doc_id") != F.col("leader_id")).select(*leader, *KEY).distinct()
 
@@ -94,7 +106,9 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
 
     seats = F.inline(F.array(seat(_LEFT, *leader), seat(_RIGHT, *KEY)))
     tiles = pairs.select(F.xxhash64(*leader, *KEY).alias("tile"), F.lit(0).alias("band"), seats)
-    return tiles.withColumn("component", F.col("doc_id"))
+    filled = salted_join(tiles.withColumn("component", F.col("doc_id")), signed, hot, ["tile"], on=["version"])
+    compare = partial(_prune_and_confirm, needed=similarity.matches_needed(), similarity=similarity)
+    return stash(map_groups(_by_tile(filled, "side"), "tile", compare, _LINKS), "links")
 
 
 def _remaining_tiles(members: DataFrame) -> DataFrame:
@@ -129,41 +143,49 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return seated.select(tile.alias("tile"), "band", side.alias("side"), *KEY, "component")
 
 
-def _links(tiles: DataFrame, signed: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough confirmed links between components to connect all near duplicates that meet in a tile."""
-    signatures = _fetch(stash(tiles, "tiles"), signed.select(*KEY, "signature", "buckets"), "side", *KEY)
-    prune = partial(_prune, needed=similarity.matches_needed())
-    candidates = stash(map_groups(signatures, "tile", prune, _CANDIDATES), "candidates")
-    confirm = partial(_confirm, similarity=similarity)
-    links = map_groups(_fetch(candidates, keyed_texts(docs), "seat"), "tile", confirm, "one bigint, other bigint")
-    return stash(links, "links")
+    signatures = _by_tile(tiles.join(signed.drop("text"), KEY), "side", *KEY)
+    candidates = map_groups(signatures, "tile", partial(_prune, needed=similarity.matches_needed()), _CANDIDATES)
+    full_texts = _by_tile(candidates.join(signed.select(*KEY, "text"), KEY), "seat")
+    return stash(map_groups(full_texts, "tile", partial(_confirm, similarity=similarity), _LINKS), "bridges")
 
 
-def _fetch(seats: DataFrame, source: DataFrame, *order: str) -> DataFrame:
-    """Add each document's columns in ``source`` to its seats, and bring every tile into one task."""
-    wanted = Sieve(seats, "doc_id").passed(source).distinct()
-    filled = salted_join(seats, wanted, HotKeys(seats, "doc_id", unit=16), ["tile"], on=["version"])
-    return partition_by(filled, "tile").sortWithinPartitions("tile", *order)
+def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
+    return partition_by(rows, "tile").sortWithinPartitions("tile", *order)
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, "one", "other").toDF("doc_id", "component")
+    """The ``component`` of every linked document but each component's first."""
+    return links_to_roots(links, "one", "other").toDF("doc_id", "component")
+
+
+def _merged(components: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Where ``mergers`` moves a component's first document to another component, all its members follow."""
+    roots = mergers.toDF("component", "root")
+    moved = salted_join(components, roots, HotKeys(components, "component"), ["doc_id"], how="left")
+    return mergers.union(moved.select("doc_id", F.coalesce("root", "component")))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _band(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
+    sets = ShingleSets(batch["text"], similarity.shingle_words)
+    buckets = _buckets(sets.minima(similarity.bands * similarity.band_hashes), similarity)
+    return {"n_shingles": sets.sizes, "digest": sets.digests().view(np.int64), "buckets": buckets}
+
+
 def _sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     """Signatures keep one byte of each hash. Chance agreement can only spare a pair from pruning."""
-    sets = ShingleSets(batch["text"], similarity.shingle_words)
-    minima, rows = sets.minima(similarity.batches * BATCH_HASHES), np.arange(len(batch) + 1)
-    return {
-        "n_shingles": sets.sizes,
-        "digest": sets.digests().view(np.int64),
-        "signature": byte_strings(minima.astype(np.uint8).ravel(), rows * minima.shape[1]),
-        "buckets": lists(band_keys(minima, similarity).ravel(), rows * similarity.bands),
-    }
+    minima = ShingleSets(batch["text"], similarity.shingle_words).minima(similarity.batches * BATCH_HASHES)
+    signature = byte_strings(minima.astype(np.uint8).ravel(), np.arange(len(batch) + 1) * minima.shape[1])
+    return {"signature": signature, "buckets": _buckets(minima, similarity)}
+
+
+def _buckets(minima: np.ndarray, similarity: Similarity) -> pa.Array:
+    return lists(band_keys(minima, similarity).ravel(), np.arange(len(minima) + 1) * similarity.bands)
 
 
 def _meetings(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -197,7 +219,7 @@ def _prune(batch: pa.RecordBatch, needed: list[int]) -> Columns:
 
     involved = np.flatnonzero(is_partner | (n_partners > 0))
     return {
-        **{name: batch[name].take(involved) for name in ("tile", *KEY, "component")},
+        **{name: batch[name].take(involved) for name in set(batch.schema.names) - {"signature", "buckets"}},
         "seat": seats[involved],
         "partners": lists(np.concatenate(partners), offsets_of(n_partners[involved])),
     }
@@ -218,3 +240,7 @@ def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
                 links["one"].append(own)
                 links["other"].append(linked)
     return links
+
+
+def _prune_and_confirm(batch: pa.RecordBatch, needed: list[int], similarity: Similarity) -> Columns:
+    return _confirm(pa.record_batch(_prune(batch, needed)), similarity)
