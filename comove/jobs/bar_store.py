@@ -75,7 +75,7 @@ def run_bar_merge(landing: Landing, output: str) -> DataFrame:
     store, landed = BarStore(landing.spark, output), landing.files("prices")
     new_files = landed.join(store.files.read(), landed.columns, "left_anti")
     increment = landing.read_files("prices", [file.path for file in new_files.select("path").collect()])
-    if not store.days.table.live_versions():
+    if not store.days.live_versions():
         last_refresh = landing.last_refresh()
         store.merge(fetched_by(increment, last_refresh))
         increment = increment.where(F.col("fetched_at") > clock_literal(last_refresh))

@@ -6,11 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.calendar import date_literal, months_apart, to_month
-from comove.functions.numeric import finite
+from comove.functions.numeric import quoted
 from comove.operators.reshape import union_all
 from comove.operators.selection import top
 from comove.operators.windows import in_order
@@ -42,14 +43,16 @@ def describe_columns(
     return df.groupBy(*keys).agg(F.array(*described).alias("_described")).select(*keys, F.inline("_described"))
 
 
-def is_missing(df: DataFrame, column: str) -> Column:
-    """Whether a column is null or, for floating point, NaN or infinite."""
-    is_floating = dict(df.dtypes)[column] in ("float", "double")
-    return F.isnull(finite(column) if is_floating else column)
+def count_missing(df: DataFrame, column: str) -> Column:
+    """Aggregate: the rows in which a column is null or, for floating point, NaN or infinite."""
+    (test,) = _missing_tests(df, [column])
+    return F.expr(f"count_if({test})")
 
 
-def count_missing(df: DataFrame, column: str) -> Column:
-    return F.count_if(is_missing(df, column))
+def _missing_tests(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    floating = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    tests = {True: "(abs({}) < double('inf')) IS NOT TRUE", False: "{} IS NULL"}
+    return [tests[name in floating].format(quoted(name)) for name in columns]
 
 
 def null_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -84,79 +87,74 @@ def period_bounds(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def digest(df: DataFrame, ts: str, measures: Sequence[str]) -> Column:
     """Aggregate: all that a profile needs to know of some rows of one series, so that they need not be kept."""
-    first = _dated_cells(F.min(ts), [F.min_by(name, ts) for name in measures])
-    last = _dated_cells(F.max(ts), [F.max_by(name, ts) for name in measures])
-    return _digest(F.count("*"), [count_missing(df, name) for name in measures], first, last)
+    day, cells = quoted(ts), list(map(quoted, measures))
+    first, last = (_dated_cells(f"{end}({day})", [f"{end}_by({x}, {day})" for x in cells]) for end in ("min", "max"))
+    return _digest("count(*)", [f"count_if({test})" for test in _missing_tests(df, measures)], first, last)
 
 
 def profile(stages: Mapping[str, Stage]) -> DataFrame:
     """Size, time span and missing values, one row per stage and measure. Empty stages are listed too."""
-
-    def summary(name: str, stage: Stage) -> Column:
-        own = F.col(name)
-        missing = (F.zeroifnull(F.sum(own["n_missing"][at])) for at in range(len(stage.measures)))
-        return F.struct(
-            F.lit(name).alias("stage"),
-            F.map_from_arrays(F.lit(list(stage.measures)), F.array(*missing)).alias("missing"),
-            F.zeroifnull(F.sum(own["n_rows"])).alias("n_rows"),
-            F.min(own["first"]["date"]).alias("first_date"),
-            F.max(own["last"]["date"]).alias("last_date"),
-        )
-
-    summaries = union_all(
-        digests.agg(F.array(*(summary(name, stages[name]) for name in names)).alias("stages"))
-        for names, digests in _scans(stages)
+    widest = max(len(stage.measures) for stage in stages.values())
+    summaries = _digests(stages).groupBy("stage").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr(f"array({', '.join(f'sum(get(n_missing, {at}))' for at in range(widest))})").alias("n_missing"),
+        F.min("first.date").alias("first_date"),
+        F.max("last.date").alias("last_date"),
+    )
+    listed = [{"stage": name, "measures": list(stage.measures)} for name, stage in stages.items()]
+    rows = summaries.sparkSession.createDataFrame(pa.Table.from_pylist(listed)).join(summaries, "stage", "left")
+    return rows.select("*", F.posexplode("measures").alias("place", "measure")).select(
+        "stage",
+        "measure",
+        F.zeroifnull("n_rows").alias("n_rows"),
+        F.size("measures").alias("n_columns"),
+        F.zeroifnull(F.get("n_missing", "place")).alias("n_missing"),
+        "first_date",
+        "last_date",
     )
-    rows = summaries.select(F.inline("stages")).select("*", F.explode("missing").alias("measure", "n_missing"))
-    n_columns = F.size("missing").alias("n_columns")
-    return rows.select("stage", "measure", "n_rows", n_columns, "n_missing", "first_date", "last_date")
 
 
 def edge_rows(stages: Mapping[str, Stage], spans: Mapping[str, tuple[date, date]], n: int) -> DataFrame:
     """Up to ``n`` rows of each stage on either ``end`` of its span of dates, with their measures in ``cells``."""
-
-    def on_edge(name: str, end: str, day: date | None) -> Column:
-        row = F.col(name)[end]
-        labelled = F.struct(F.lit(name).alias("stage"), F.lit(end).alias("end"), row.alias("row"))
-        return F.when(row["date"] == (day and date_literal(day)), labelled)
-
-    found = []
-    for names, digests in _scans(stages):
-        edges = [on_edge(name, *edge) for name in names for edge in zip(("first", "last"), spans[name], strict=True)]
-        on_any = digests.where(F.coalesce(*edges).isNotNull())
-        found.append(on_any.select(F.col("_name").alias("name"), F.inline(F.array(*edges))).dropna(subset="stage"))
-    return top(union_all(found).select("stage", "end", "name", "row.*"), n, [F.asc("name")], ["stage", "end"])
+    ends = _digests(stages).unpivot(["stage", "name"], ["first", "last"], "end", "row").select("*", "row.*")
+    edges = (
+        F.when((F.col("stage") == name) & (F.col("end") == end), day and date_literal(day))
+        for name, days in spans.items()
+        for end, day in zip(("first", "last"), days, strict=True)
+    )
+    on_edges = ends.where(F.col("date") == F.coalesce(*edges)).drop("row")
+    return top(on_edges, n, [F.asc("name")], ["stage", "end"])
 
 
-def _scans(stages: Mapping[str, Stage]) -> list[tuple[list[str], DataFrame]]:
-    """For each distinct table, its stages' names, and its rows with a digest per stage; null outside the stage."""
+def _digests(stages: Mapping[str, Stage]) -> DataFrame:
+    """The ``stage``, the series' ``name`` and the digest's fields for every row of every stage."""
     sharing: dict[int, list[str]] = {}
     for name, stage in stages.items():
         sharing.setdefault(id(stage.rows), []).append(name)
-    scans = []
-    for names in sharing.values():
-        rows, key, *_ = stages[names[0]]
-        digests = (_stage_digest(stages[name]).alias(name) for name in names)
-        scans.append((names, rows.select(F.col(key).cast("string").alias("_name"), *digests)))
-    return scans
+    scans = (
+        stages[names[0]].rows.select(F.inline(F.array(*(_labelled_digest(name, stages[name]) for name in names))))
+        for names in sharing.values()
+    )
+    return union_all(scans).where(F.isnotnull("digest")).select("stage", "name", "digest.*")
 
 
-def _stage_digest(stage: Stage) -> Column:
+def _labelled_digest(name: str, stage: Stage) -> Column:
     if stage.digest:
         own = F.col(stage.digest)
     else:
-        row = _dated_cells(F.col(stage.ts), [F.col(name) for name in stage.measures])
-        own = _digest(F.lit(1), [is_missing(stage.rows, name).cast("bigint") for name in stage.measures], row, row)
-    return own if stage.where is None else F.when(stage.where, own)
+        row = _dated_cells(quoted(stage.ts), list(map(quoted, stage.measures)))
+        own = _digest("1L", [f"bigint({test})" for test in _missing_tests(stage.rows, stage.measures)], row, row)
+    own = own if stage.where is None else F.when(stage.where, own)
+    return F.struct(F.lit(name).alias("stage"), F.col(stage.key).cast("string").alias("name"), own.alias("digest"))
 
 
-def _dated_cells(day: Column, cells: Sequence[Column]) -> Column:
-    return F.struct(day.alias("date"), F.array(*(cell.cast("double") for cell in cells)).alias("cells"))
+def _dated_cells(day: str, cells: Sequence[str]) -> str:
+    return f"struct({day} AS date, array({', '.join(f'double({cell})' for cell in cells)}) AS cells)"
 
 
-def _digest(n_rows: Column, n_missing: Sequence[Column], first: Column, last: Column) -> Column:
-    counts = n_rows.alias("n_rows"), F.array(*n_missing).alias("n_missing")
-    return F.struct(*counts, first.alias("first"), last.alias("last"))
+def _digest(n_rows: str, n_missing: Sequence[str], first: str, last: str) -> Column:
+    counts = f"{n_rows} AS n_rows, array({', '.join(n_missing)}) AS n_missing"
+    return F.expr(f"struct({counts}, {first} AS first, {last} AS last)")
 
 
 def coverage(

@@ -8,30 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from comove.functions.calendar import to_month
-from comove.operators.downloads import FETCHED_AT, latest_download
+from comove.operators.downloads import latest_download
+from comove.operators.partitioning import partition_by
 from comove.sources.dated_table import DatedTable
-from comove.workspace import stash
 
 
-class DayStore:
-    """One row per ``keys`` and ``ts``. A correction can take back a month's high, so running totals would not do."""
+class DayStore(DatedTable):
+    """One row per ``names`` and ``ts``. A correction can take back a month's high, so running totals would not do.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.table = DatedTable(spark, path, schema, [*keys, "ts"])
+    The latest download wins, not the latest write. So a batch is stored without a look at what is there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, names: Sequence[str]):
+        super().__init__(spark, path, schema, [*names, "ts"])
+        self._month = [*names, "period"]
 
     def merge(self, downloads: DataFrame) -> DataFrame:
-        """Store the downloads that are news, and return all current days of each key and month that they touch.
+        """Store some downloads, and return all current days of each name and month that they touch.
 
         Raw rows are reduced by a hash aggregate before anything else. A batch that is merged again changes
-        nothing and returns the same months, so a stop between this and the roll-up does no harm.
+        no day and returns the same months, so a stop between this and the roll-up does no harm.
         """
-        day, month = [*self.keys, "ts"], [*self.keys, "period"]
-        latest = stash(latest_download(downloads, day), "latest-days")
-        table = self.table.around(latest)
-        stored = table.read_all_written().withColumn("period", to_month("ts"))
-        table.upsert_newer(latest, [FETCHED_AT])
-
-        latest = latest.withColumn("period", to_month("ts"))
-        touched = stored.join(latest.select(*month).distinct(), month, "left_semi").unionByName(latest)
-        return latest_download(touched.repartition(*month), [*month, "ts"]).drop("period")
+        months = self.around(downloads)
+        stored = months.read_all_written().withColumn("period", to_month("ts"))
+        latest = months.upsert(latest_download(downloads, self.key)).withColumn("period", to_month("ts"))
+        touched = stored.join(latest.select(*self._month).distinct(), self._month, "left_semi").unionByName(latest)
+        return latest_download(partition_by(touched, *self._month), [*self._month, "ts"]).drop("period")
+
+    def read(self) -> DataFrame:
+        return latest_download(self.read_all_written(), self.key)
+
+    def _newest_rows(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        return latest_download(rows.drop("_version"), self.key)

@@ -193,7 +193,9 @@ class Table:
         return WriteConflict(f"Another writer has changed {self._folder.path} meanwhile, so nothing was written.")
 
     def _is_empty(self, version: Version) -> bool:
-        return self._scan(version).isEmpty()
+        """Only a write's first task leaves a file without rows, so several files need no look inside."""
+        written = self._scan(version)
+        return len(written.inputFiles()) < 2 and written.isEmpty()
 
     def _needed_versions(self) -> set[Version]:
         versions = list(self._newest_first())

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comove.errors import SetupError
 
@@ -117,6 +118,13 @@ def stash(df: DataFrame, purpose: str, is_result: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stash_together(tables: Sequence[DataFrame], purpose: str) -> list[DataFrame]:
+    """Stash independent results in one job, so that their stages run side by side."""
+    parts = [table.select(F.struct("*").alias(f"part_{number}")) for number, table in enumerate(tables)]
+    stored = stash(reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts), purpose)
+    return [stored.where(F.isnotnull(part)).select(f"{part}.*") for part in stored.columns]
+
+
 @contextmanager
 def released_stashes() -> Iterator[None]:
     """Delete the stashes made in a block when it ends. Whatever is built on them must be written by then."""
