@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,34 @@ from comove.llm.ragged import chunks, runs, sums
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Columns = Mapping[str, object]
 Step = Callable[[pa.RecordBatch], Columns]
 
 
+def map_partitions(
+    df: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Pass each partition's batches to ``produce``, which yields the columns of ``schema`` by name.
+
+    Spark would send texts 64 MB at a time, and holds several copies of a batch outside its heap. So a session
+    that has not chosen ``BATCH_SETTING`` gets a smaller one.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    is_large = settings.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    fields = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=is_large)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in produce(batches):
+            yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+
+    return df.mapInArrow(run, schema)
+
+
 def map_slices(df: DataFrame, step: Step, schema: str, budget: int = SLICE_BYTES) -> DataFrame:
     """Apply ``step`` to consecutive rows of about ``budget`` bytes. It returns columns by name.
 
@@ -53,10 +77,8 @@ def row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return sizes
 
 
-def arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
-    """The Arrow form in which the session of ``df`` expects rows of ``schema`` from a task."""
-    is_large = df.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=is_large)
+def as_columns(rows: Sequence[Mapping[str, object]]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def raw_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -85,14 +107,11 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _map(df: DataFrame, cut: Callable, step: Step, schema: str) -> DataFrame:
-    fields = arrow_schema(df, schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in cut(batches):
-            columns = {**dict(zip(batch.schema.names, batch.columns, strict=True)), **step(batch)}
-            yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+            yield {**dict(zip(batch.schema.names, batch.columns, strict=True)), **step(batch)}
 
-    return df.mapInArrow(run, schema)
+    return map_partitions(df, produce, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, budget: int) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.errors import SetupError
-from comove.llm.batches import arrow_schema, byte_strings, row_bytes, slices
+from comove.llm.batches import Columns, byte_strings, map_partitions, row_bytes, slices
 from comove.llm.bm25 import InvertedIndex, term_counts
 from comove.llm.corpus import KEY, keyed_texts
 from comove.llm.ragged import chunks, offsets_of, runs
@@ -56,15 +56,14 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_file: str, rules: PackingRules
     A null or empty text is just the end id. Repeated rows, rows without an id and null groups are packed like all
     others. Equal scores go to the smaller id. The result does not depend on how the input is partitioned.
     """
-    fields, encoder = arrow_schema(docs, _PIECES), shared_encoder(docs.sparkSession, tokenizer_file, rules.end_id)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file, rules.end_id)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         by_shard = (batch[start:stop] for batch in batches for start, stop in pairwise(runs(batch["shard"].to_numpy())))
         for shard, rows in groupby(by_shard, lambda batch: batch["shard"][0].as_py()):
-            for pieces in _pack_shard(shard, _parts(rows, rules.index_bytes), encoder.get(), rules):
-                yield pa.record_batch(pieces).cast(fields)
+            yield from _pack_shard(shard, _parts(rows, rules.index_bytes), encoder.get(), rules)
 
-    return _sharded(docs, rules).mapInArrow(pack, _PIECES)
+    return map_partitions(_sharded(docs, rules), pack, _PIECES)
 
 
 def greedy_order(index: InvertedIndex, lengths: list[int], filled: int, rules: PackingRules) -> list[int]:
@@ -119,7 +118,7 @@ def _parts(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[list[pa.R
 
 def _pack_shard(
     shard: int, parts: Iterable[list[pa.RecordBatch]], encoder: TextEncoder, rules: PackingRules
-) -> Iterator[dict]:
+) -> Iterator[Columns]:
     window, packed = rules.sequence_tokens, 0
     for batches in parts:
         doc_ids = pa.concat_arrays([batch["doc_id"] for batch in batches])

@@ -31,7 +31,7 @@ from comove.operators.partitioning import partition_by
 from comove.workspace import stash
 
 WINDOW_WORDS = 50
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # An anchor with about this many distinct passages would crowd its shard. Its windows are then sharded one by one.
 MAX_ANCHOR_PASSAGES = 512
 

@@ -21,11 +21,12 @@ from comove.llm.words import WHITE_SPACE, byte_flags, hash_spans
 END_ID = 1
 
 _WORDS_PER_CALL = 4096
+_IDS_PER_SLOT = 3
 _WORD_ENDS = string.ascii_letters.encode()
 _CLOSING_MARKS = b".,;:!?)]\"#$%&*"
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _IN_WIDE_SPACE = np.array([0xC2, 0x9A, 0xA0, 0x80, 0x81])
-_PROBE = "It's  3.14, isn't it?!\n\n\tCafé (x).\r\n  \"12345 items\": a*b, c.d   end.  "
+_PROBE = "It's  3.14, isn't it?!\n\n\tCafé (x).\r\n  \"12345 items\": a*b, c.d \u00a0 end.  "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -53,10 +54,10 @@ class PerWorker:
 class WordCache:
     """Remembers the ids that ``encode_words`` gave, in a direct-mapped table of fixed size under 64-bit hashes."""
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[Sequence[int]]], slots: int = 1 << 22):
+    def __init__(self, encode_words: Callable[[list[bytes]], Sequence[Sequence[int]]], slots: int = 1 << 21):
         self._encode_words = encode_words
         self._table = np.zeros(slots, [("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self._pool = np.empty(2 * slots, np.int32)
+        self._pool = np.empty((_IDS_PER_SLOT + 1) * slots, np.int32)
         self._used = 0
 
     def encode(self, data: bytes, offsets: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ class WordCache:
         is_cut[offsets] = True
         edges = np.flatnonzero(is_cut)
         hashes = hash_spans(data, edges[:-1], edges[1:])
-        if self._used > 2 * len(self._table):
+        if self._used > _IDS_PER_SLOT * len(self._table):
             self._table[:], self._used = 0, 0
 
         slots = (hashes & len(self._table) - 1).view(np.int64)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comove.llm import elias_fano
-from comove.llm.batches import arrow_schema, byte_strings, slices
+from comove.llm.batches import Columns, as_columns, byte_strings, map_partitions, slices
 from comove.llm.corpus import keyed_texts
 from comove.llm.ragged import chunks, offsets_of
 from comove.llm.task_files import create_file, new_folder, open_file
@@ -55,19 +55,18 @@ def write_token_store(
     """
     spark = docs.sparkSession
     folder, encoder = new_folder(spark, path), shared_encoder(spark, tokenizer_file, end_id)
-    fields = arrow_schema(docs, _FILES)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         task, pending = TaskContext.get().partitionId(), slices(batches)
         for part, first in enumerate(pending):
             name, stream = create_file(f"{folder}/tokens", f"{task:05d}-{part:04d}", ".bin")
             with stream:
                 contents = _write_file(stream, chain([first], pending), encoder.get(), file_tokens)
-            yield pa.RecordBatch.from_pylist([{"task": task, "part": part, "file": name, **contents}], fields)
+            yield as_columns([{"task": task, "part": part, "file": name, **contents}])
 
     order = [F.asc_nulls_last("doc_id"), "version"]
     ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    files = stash(ordered.mapInArrow(write, _FILES), "token-files")
+    files = stash(map_partitions(ordered, write, _FILES), "token-files")
 
     # Only one row per task meets in the running total.
     earlier = (Window.unboundedPreceding, -1)
@@ -89,16 +88,14 @@ def read_token_store(spark: SparkSession, path: str, id_range: tuple[int, int] |
     files = _manifest(spark, folder)
     if id_range:
         files = files.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
-    fields = arrow_schema(files, _DOCUMENTS)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/tokens", entry["file"]) as stream:
-                for documents in TokenFile(stream).documents(entry["start"], id_range):
-                    yield documents.cast(fields)
+                yield from TokenFile(stream).documents(entry["start"], id_range)
 
     dealt = files.repartitionById(shuffle_partitions(spark), F.col("task") + F.col("part"))
-    return dealt.select("file", "start").mapInArrow(read, _DOCUMENTS)
+    return map_partitions(dealt.select("file", "start"), read, _DOCUMENTS)
 
 
 class TokenFile:
@@ -115,7 +112,7 @@ class TokenFile:
         self.doc_ids = elias_fano.EliasFano(codes[boundary_bytes:])
         self._stream = stream
 
-    def documents(self, file_start: int = 0, id_range: tuple[int, int] | None = None) -> Iterator[pa.RecordBatch]:
+    def documents(self, file_start: int = 0, id_range: tuple[int, int] | None = None) -> Iterator[Columns]:
         n_docs, known = len(self.boundaries) - 1, self.doc_ids.take(np.arange(len(self.doc_ids)))
         doc_ids = pa.concat_arrays([pa.array(known), pa.nulls(n_docs - len(known), pa.int64())])
         first, stop = 0, n_docs
@@ -126,14 +123,12 @@ class TokenFile:
             own = offsets[part.start : part.stop + 1]
             stored = self._stream.read_at(self._id_bytes * (own[-1] - own[0]), self._id_bytes * own[0])
             ids = np.frombuffer(stored, f"<u{self._id_bytes}").astype("<u4")
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_ids[first:][part],
-                    "start": file_start + own[:-1],
-                    "n_tokens": np.diff(own),
-                    "ids": byte_strings(ids, ids.itemsize * (own - own[0])),
-                }
-            )
+            yield {
+                "doc_id": doc_ids[first:][part],
+                "start": file_start + own[:-1],
+                "n_tokens": np.diff(own),
+                "ids": byte_strings(ids, ids.itemsize * (own - own[0])),
+            }
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:

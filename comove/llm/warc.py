@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from comove.llm.batches import arrow_schema, slices
+from comove.llm.batches import Columns, as_columns, map_partitions, slices
 from comove.llm.corpus import text_or_empty
 from comove.llm.seekable_zstd import SeekableReader, SeekableWriter
 from comove.llm.task_files import create_file, new_folder, open_file
@@ -67,16 +67,15 @@ def write_archive(
     than a frame gets a frame of its own.
     """
     spark = pages.sparkSession
-    folder, fields = new_folder(spark, path), arrow_schema(pages, _INDEX)
+    folder = new_folder(spark, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         frames = slices(batches, rules.frame_bytes)
         for first in frames:
-            for entries in _write_bundle(f"{folder}/bundles", chain([first], frames), date, rules):
-                yield pa.record_batch(entries).cast(fields)
+            yield from _write_bundle(f"{folder}/bundles", chain([first], frames), date, rules)
 
-    _plan_records(pages, rules.min_revisit_bytes).mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
+    map_partitions(_plan_records(pages, rules.min_revisit_bytes), write, _INDEX).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
 
@@ -93,9 +92,8 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
     folder, index = Folder(spark, path).address(), read_index(spark, path)
     if wanted is not None:
         index = index.join(wanted, wanted.columns, "left_semi")
-    fields = arrow_schema(index, _RECORDS)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         entries = chain.from_iterable(batch.to_pylist() for batch in batches)
         for bundle, in_bundle in groupby(entries, itemgetter("bundle")):
             with open_file(f"{folder}/bundles", bundle) as stream:
@@ -103,11 +101,11 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
                 for number, in_frame in groupby(in_bundle, itemgetter("frame")):
                     frame = reader.frame(number)
                     records = [parse_record(frame[at["offset"] : at["offset"] + at["length"]]) for at in in_frame]
-                    yield pa.RecordBatch.from_pylist(records, fields)
+                    yield as_columns(records)
 
     # Index rows are tiny beside the work they stand for, so the number of tasks is pinned.
     places = index.drop("record_id", "page_id").repartition(shuffle_partitions(spark), "bundle", "frame")
-    return places.sortWithinPartitions("bundle", "frame", "offset").mapInArrow(read, _RECORDS)
+    return map_partitions(places.sortWithinPartitions("bundle", "frame", "offset"), read, _RECORDS)
 
 
 def format_record(row: dict, date: str) -> bytes:
@@ -192,7 +190,7 @@ def _record_id() -> Column:
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
-def _write_bundle(folder: str, frames: Iterator[pa.RecordBatch], date: str, rules: ArchiveRules) -> Iterator[dict]:
+def _write_bundle(folder: str, frames: Iterator[pa.RecordBatch], date: str, rules: ArchiveRules) -> Iterator[Columns]:
     """Write frames until the bundle is full, and yield their index entries."""
     name, stream = create_file(folder, f"{TaskContext.get().partitionId():05d}", ".warc.zst")
     with stream:
