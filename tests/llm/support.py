@@ -27,7 +27,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  Two\twords\n",
-    "naïve café ÉTÉ   漢字　 🙂 é \u0085 x\x1c y",
+    "naïve\u00a0café ÉTÉ \u2003 漢字\u3000 🙂 e\u0301 \u0085 x\x1c y",
     "nul\x00inside ▁marker <|endoftext|> it's 3.14,  isn't it?!\r\n\r\n",
     "x" * 300 + " " + "x" * 299 + "y",
 ]

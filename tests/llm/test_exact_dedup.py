@@ -15,7 +15,7 @@ ROWS = [
     (None, "a b"),
     (4, " a b"),
     (5, "A b"),
-    (5, "a b"),
+    (5, "a\u00a0b"),
     (8, None),
     (9, ""),
     (None, "alone"),

@@ -23,7 +23,7 @@ def named_places(text):
 
 
 def test_names_are_found_exactly_where_their_words_stand_together(spark):
-    parts = "MIT mit Apache general Public License LICENSE licenses é 2 _ - \n .  ".split(" ")
+    parts = "MIT mit Apache general Public License LICENSE licenses é 2 _ - \n . \u00a0".split(" ")
     jumbles = [" ".join(random.Random(seed).choices(parts, k=60)) for seed in range(150)]
     texts = [*ODD_TEXTS, "mit", "license", "MIT_license;mit-LICENSE", f"{prose(0, 200_000)} MIT License", *jumbles]
     rows = [*enumerate(texts), (10, texts[10]), (10, "apache license"), (None, "a General\nPublic License")]

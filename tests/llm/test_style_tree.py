@@ -57,7 +57,7 @@ def unlabelled_page(number):
         (f"<article></article><footer>{LONG_LINE}</footer>", ""),
         ('<article></article><div class="comments"><article>first!</article></div>', ""),
         ("<svg/><p>x<svg><text>y</text></svg><p>cut off <a href='", "x\ncut off"),
-        ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A�"),
+        ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A\ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
     ids=lambda value: value[:25],

@@ -15,7 +15,7 @@ from comove.llm.token_store import TokenFile, read_token_store, write_token_stor
 from tests.llm.support import ODD_TEXTS, documents, prose, unpacked
 
 FRAGMENTS = [
-    *"aZ1.,!'\"#*<|)é€İΣ̸́ \n\t\r\x0b\x1c\x00\u0085  ᠎   　",
+    *"aZ1.,!'\"#*<|)é€İΣ\u0301\u0338 \n\t\r\x0b\x1c\x00\u0085\u00a0\u1680\u180e\u2003\u2028\u205f\u3000",
     *("'s", "'ll", "  ", "word", "<|endoftext|>"),
 ]
 

@@ -96,4 +96,4 @@ def test_ids_that_spell_nothing_decode_to_nothing(spark, model_file):
     first_byte = 3
     rows = [(0, None), (1, []), (2, [1, None, first_byte + ord("a"), -7, 99_999, 2]), (3, [first_byte + 0xC3])]
     decoded = decode_pieces(frame(spark, "doc_id bigint, ids array<int>", rows), model_file)
-    assert tuples(decoded) == [(0, ""), (1, ""), (2, "a"), (3, "�")]
+    assert tuples(decoded) == [(0, ""), (1, ""), (2, "a"), (3, "\ufffd")]

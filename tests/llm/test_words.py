@@ -13,7 +13,7 @@ from tests.support import frame, tuples
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab\x00é  \n\t", max_size=30), max_size=6))
+@given(st.lists(st.text("ab\x00é\u00a0 \n\t", max_size=30), max_size=6))
 def test_words_and_their_hashes_agree_with_plain_splitting(texts):
     texts = [*texts, *filter(None, ODD_TEXTS)]
     words, expected = Words(pa.array(["ignored", *texts])[1:]), [word for text in texts for word in words_of(text)]
@@ -33,8 +33,8 @@ def test_lists_may_be_empty_and_elements_heavier_than_a_chunk():
 
 
 def test_single_spacing_keeps_the_ends_and_other_white_space(spark):
-    texts = frame(spark, "text string", [("\ta  b \r\nc d\x0be  ",)])
-    assert tuples(texts.select(single_spaced(F.col("text")))) == [(" a b c d e  ",)]
+    texts = frame(spark, "text string", [("\ta  b \r\nc d\x0be\u00a0 ",)])
+    assert tuples(texts.select(single_spaced(F.col("text")))) == [(" a b c d e\u00a0 ",)]
 
 
 def test_a_sieve_passes_every_member_and_splits_all_rows(spark):
