@@ -92,7 +92,11 @@ class UnigramModel:
         spelt = {number: piece.replace(MARKER, " ").encode() for number, (piece, _) in pieces.items()}
         self._trie = DoubleArrayTrie({spelling: number for number, spelling in spelt.items()})
         self._longest = max(4, *map(len, spelt.values()))
-        self._stays_in_words = not any(b" " in spelling.lstrip(b" ") for spelling in spelt.values())
+        # Every path passes between two characters that no piece joins, so texts are cut into words there.
+        self._can_cut = np.ones((256, 256), bool)
+        self._can_cut[:, 0x80:0xC0] = False
+        for neighbours in {neighbours for spelling in spelt.values() for neighbours in pairwise(spelling)}:
+            self._can_cut[neighbours] = False
         self._byte_ids = list(byte_ids)
         self._cache = WordCache(self._viterbi)
 
@@ -109,8 +113,7 @@ class UnigramModel:
         is_filled = np.diff(offsets) > 0
         marked = np.insert(np.frombuffer(data, np.uint8), offsets[:-1][is_filled], ord(" "))
         begins_word = np.zeros(len(marked), bool)
-        if self._stays_in_words:
-            begins_word[1:] = (marked[1:] == ord(" ")) & (marked[:-1] != ord(" "))
+        begins_word[1:] = self._can_cut.take(marked[:-1].astype(np.uint16) << 8 | marked[1:])
         return self._cache.encode(marked.tobytes(), offsets + offsets_of(is_filled), begins_word)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -151,7 +154,12 @@ class UnigramModel:
         limits = np.minimum(limits[first : first + len(stretch)] - first, len(stretch))
         arcs = [(starts, starts + length, found) for starts, length, found in self._trie.prefixes(stretch, limits)]
         characters = np.flatnonzero(stretch & 0xC0 != 0x80)
-        arcs.append((characters, np.append(characters, len(stretch))[1:], np.full(len(characters), -1)))
+        fallback_ends = np.zeros(len(stretch), np.int64)
+        fallback_ends[characters] = np.append(characters, len(stretch))[1:]
+        for starts, ends, _ in arcs:
+            fallback_ends[starts[fallback_ends[starts] == ends]] = 0
+        unknown = np.flatnonzero(fallback_ends)
+        arcs.append((unknown, fallback_ends[unknown], np.full(len(unknown), -1)))
         starts, ends, found = map(np.concatenate, zip(*arcs, strict=True))
         order = np.argsort(starts, kind="stable")
         order = order[((starts < _LATTICE_BYTES) & (ends <= limits[starts]))[order]]
