@@ -20,6 +20,7 @@ PROSE = HEADINGS | frozenset(
 CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
 )
+TABLE_PARTS = frozenset("td th thead tr".split())
 WIDGETS = frozenset("audio button canvas datalist label object select svg template video".split())
 # A start tag ends these elements if they are the innermost open ones.
 ENDS_OPEN = {
@@ -42,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe topbar".split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
+# What a thread of reader comments is commonly headed with, in English, German, French and Spanish.
+THREAD_TITLES = frozenset("comment comments replies responses kommentare commentaires comentarios".split())
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*+"[^"]*"|=\s*+'[^']*'|=)*+)>?"""
@@ -71,14 +74,18 @@ class Element:
     children: list[str] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    @property
+    def kind(self) -> str:
+        """The tag and classes, without the place among the siblings."""
+        return self.label.partition("[")[0]
+
     def has_twin(self) -> bool:
-        """Whether a sibling has the same tag and classes."""
-        return self.parent.children.count(self.label.partition("[")[0]) > 1
+        return self.parent.children.count(self.kind) > 1
 
 
 @dataclass(eq=False)
 class Block:
-    """A run of text between block boundaries. ``furniture`` is the innermost declared furniture around it."""
+    """A run of text between block boundaries. ``furniture`` and ``article`` are the innermost declared around it."""
 
     text: str
     link_chars: int
@@ -86,6 +93,7 @@ class Block:
     is_headline: bool
     furniture: Element | None
     region: str
+    article: Element | None
 
 
 @dataclass
@@ -97,6 +105,8 @@ class _Open:
     # The innermost declared region: "article", "main" or none.
     region: str = ""
     in_article_header: bool = False
+    article: Element | None = None
+    blocks_before: int = 0
 
 
 class Page:
@@ -123,7 +133,7 @@ class Page:
                 self._in_link = not closes and "href" in attributes.lower()
             elif closes:
                 self._close(tag)
-            elif tag in RAW_TEXT:
+            elif tag in RAW_TEXT and not (self._open_tags["svg"] and attributes.endswith("/")):
                 position = _RAW_TEXT_END[tag].search(source, position).end()
             elif tag in ("br", "hr"):
                 self._end_block()
@@ -146,18 +156,27 @@ class Page:
             is_byline = within.in_article_header and within.tag not in HEADINGS
             furniture = within.element if is_byline else within.furniture
             link_chars = min(self._link_chars, len(text))
-            block = Block(text, link_chars, within.element.node, within.tag == "h1", furniture, within.region)
+            if self._heads_thread(text):
+                furniture = self._open[-2].furniture = self._open[-2].element
+            is_headline = within.tag == "h1"
+            block = Block(text, link_chars, within.element.node, is_headline, furniture, within.region, within.article)
             self.blocks.append(block)
             within.element.blocks.append(block)
         self._pieces, self._link_chars = [], 0
 
+    def _heads_thread(self, text: str) -> bool:
+        """Whether a subheading such as "3 Comments" opens a container outside the article."""
+        if self._open[-1].tag not in HEADINGS - {"h1"} or text.strip("0123456789 ():").lower() not in THREAD_TITLES:
+            return False
+        outer = self._open[-2]
+        return outer.tag in CONTAINERS and not outer.article and outer.blocks_before == len(self.blocks)
+
     def _start(self, tag: str, source: str) -> None:
         is_block = tag in PROSE or tag in CONTAINERS
         if tag in ("html", "head", "body") or not (is_block or source or tag in WIDGETS or self._open_tags[tag]):
             return
         attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(source)}
-        classes = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        names, role = {part.lower() for part in _NAME_PART.findall(classes)}, attributes.get("role")
+        names, role = self._names(tag, attributes), attributes.get("role")
         is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
         reasons = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
 
@@ -167,16 +186,30 @@ class Page:
             self._close(self._open[-1].tag)
         outer = self._open[-1]
         if is_block and outer.element and not is_hidden:
-            is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
+            is_body = attributes.get("itemprop") == "articleBody"
+            is_article = "article" in (tag, role) or (is_body and not outer.article)
             region = "article" if is_article else outer.region or ("main" if "main" in (tag, role) else "")
             heads_article = reasons == {"header"} and bool(outer.region or names & ARTICLE_NAMES)
             element = self._child(outer.element, tag, names) if names or reasons or tag in CONTAINERS else outer.element
             furniture = element if reasons and not heads_article else outer.furniture
             self.declares_region |= bool(region) and not furniture
-            self._push(_Open(tag, element, furniture, region, outer.in_article_header or heads_article))
+            in_header, article = outer.in_article_header or heads_article, element if is_article else outer.article
+            self._push(_Open(tag, element, furniture, region, in_header, article, len(self.blocks)))
         elif (is_hidden or reasons or not outer.element) and not source.endswith("/"):
             self._push(_Open(tag, None))
 
+    def _names(self, tag: str, attributes: dict[str, str]) -> set[str]:
+        """The words of an element's classes and id that tell its part in the layout.
+
+        Those in a code listing name syntax, a heading's id repeats its text, and an article's table has a header too.
+        """
+        if not attributes or (self._open_tags["pre"] and tag == "span"):
+            return set()
+        own_id = "" if tag in HEADINGS else attributes.get("id", "")
+        classes = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {own_id}")
+        names = {part.lower() for part in _NAME_PART.findall(classes)}
+        return names - {"header"} if tag in TABLE_PARTS and self._open[-1].region else names
+
     def _child(self, parent: Element, tag: str, names: set[str]) -> Element:
         label = ".".join([tag, *sorted(names)])
         parent.children.append(label)

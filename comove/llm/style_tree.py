@@ -12,7 +12,7 @@ aggregation by node and feature, so a host with a third of all pages is spread l
 
 Entropy says nothing about a host with one page, and little about rotating adverts or reader comments. So
 branches that the markup itself declares to be furniture are removed as well, and so is all text outside the
-declared article or, failing that, outside the headline's branch.
+declared article or, failing that, outside the headline's branch. Of several articles, the headline picks one.
 """
 
 from __future__ import annotations
@@ -120,6 +120,7 @@ def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
         # The site repeats one article on most of its pages.
         blocks = [block for block in shown if block.node == article[0].node or block.node not in noise]
 
+    blocks = _without_side_articles(blocks)
     for region in ("article", "main"):
         if inside := [block for block in blocks if block.region == region]:
             needs_headline = not any(block.is_headline for block in inside)
@@ -127,6 +128,24 @@ def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
     return _around_headline(page, blocks)
 
 
+def _without_side_articles(blocks: list[Block]) -> list[Block]:
+    """Teasers and reader comments are often articles of their own, beside or inside the one with the headline.
+
+    That one stays, with its siblings of the same kind and any article that is long and most of the text.
+    """
+    articles = _grouped([block for block in blocks if block.article], "article")
+    headed = {
+        (article.parent, article.kind)
+        for article, own in articles.items()
+        if {block.is_headline for block in own} == {True, False}
+    }
+    if not headed:
+        return blocks
+    most = max(_DOMINANT_CHARS, _n_chars(blocks) / 2)
+    aside = {each for each, own in articles.items() if (each.parent, each.kind) not in headed and _n_chars(own) <= most}
+    return [block for block in blocks if block.article not in aside]
+
+
 def _around_headline(page: Page, blocks: list[Block]) -> list[Block]:
     """The blocks of the smallest branch that has the headline and most other text, and no sibling of its kind."""
     headline = next((block for block in blocks if block.is_headline), None)
@@ -158,14 +177,19 @@ def _wrapper(blocks: list[Block]) -> Element | None:
 
 def _dominant(blocks: list[Block], by: str) -> list[Block]:
     """The longest group of blocks in a declared region, or else one that is long and most of the text, if any."""
-    groups = defaultdict(list)
-    for block in [block for block in blocks if block.region] or blocks:
-        groups[getattr(block, by)].append(block)
+    groups = _grouped([block for block in blocks if block.region] or blocks, by)
     longest = max(groups.values(), key=_n_chars, default=[])
     is_declared = any(block.region for block in longest)
     return longest if is_declared or _n_chars(longest) > max(_DOMINANT_CHARS, _n_chars(blocks) / 2) else []
 
 
+def _grouped(blocks: list[Block], by: str) -> dict[object, list[Block]]:
+    groups = defaultdict(list)
+    for block in blocks:
+        groups[getattr(block, by)].append(block)
+    return groups
+
+
 def _n_chars(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 

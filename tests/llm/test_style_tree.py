@@ -66,6 +66,39 @@ def test_markup_is_read_as_a_browser_would_show_it(html, expected):
     assert text_by_markup(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<article><h1>T</h1><p>x<article>first!</article><p>y</article>", "T\nx\ny"),
+        ("<article><h1>T</h1><p>x</article><div><article><h2>Other story</h2>teaser</article></div>", "T\nx"),
+        ("<h1>T</h1><article>x</article><section><h2>2 Comments</h2><article>first!</article></section>", "T\nx"),
+        ("<div><p>x</div><div><h3 class=title>Kommentare (1)</h3><div>Erster!</div></div><div>y</div>", "x\ny"),
+        ("<article><h1>T</h1><p>x</article><article>part two</article>", "T\nx\npart two"),
+        ("<article><h1>T</h1><article>x</article></article>", "T\nx"),
+        (f"<article><h1>T</h1><p>lead<article>{LONG_LINE}</article></article>", f"T\nlead\n{LONG_LINE}"),
+        ("<article><h1>T</h1><p>lead<div itemprop=articleBody>x</div></article>", "T\nlead\nx"),
+        ("<article><h1>T</h1><section><h2>Comments</h2>begin with #</section></article>", "T\nComments\nbegin with #"),
+        ("<div><p>x<h2>Comments</h2><p>begin with #</div>", "x\nComments\nbegin with #"),
+    ],
+    ids=lambda value: value[-25:],
+)
+def test_comments_and_teasers_go_without_a_telling_class_and_parts_of_the_article_stay(html, expected):
+    assert text_by_markup(html) == expected
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<h2 id=related-work>Related work</h2><h2 class=related>See also</h2>x", "Related work\nx"),
+        ("<pre>a = 1 <span class=comment># one</span></pre><span class=comment>first!</span>", "a = 1 # one"),
+        ("<table><tr class=header><th>A<th>B<tr><td>1<td>2</table>", "A\nB\n1\n2"),
+        ("<p>x<svg><title/><style/></svg><p>y", "x\ny"),
+    ],
+)
+def test_content_that_only_resembles_furniture_stays(html, expected):
+    assert text_by_markup(f"<article>{html}</article>") == expected
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/!-=\"' x&", "<p>", "<td>", "</div>", "<div", "<svg>", " hidden", "<li>", "<b"])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
