@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.operators.joins import HotKeys, salted_join
+from comove.operators.partitioning import shuffle_partitions
 
 # Ids may repeat, so intermediate rows name a text by its id and by ``version``, a hash of the text.
 KEY = ["doc_id", "version"]
 
 SIEVE_BITS = 1 << 26
 MAX_BROADCAST_BYTES = 16 << 20
+COPIES_PER_BLOCK = 1 << 16
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -73,6 +75,20 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return sieve.stopped(rows).unionByName(spared)
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """All rows, with equal ones numbered from 1 in ``copy``.
+
+    A window would sort all copies of a row in one task. Here they are counted before the shuffle and made anew
+    in blocks, which are dealt over the tasks where a row has several.
+    """
+    blocks = rows.groupBy(*rows.columns).count()
+    blocks = blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_BLOCK))))
+    is_hot = F.col("count") > COPIES_PER_BLOCK
+    dealt = blocks.where(~is_hot).union(blocks.where(is_hot).repartition(shuffle_partitions(rows.sparkSession), "copy"))
+    last = F.least(F.col("copy") + COPIES_PER_BLOCK - 1, "count")
+    return dealt.withColumn("copy", F.explode(F.sequence("copy", last))).drop("count")
+
+
 def join_counted(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Join rows to some of their groups. ``groups`` has one row per integer ``key``, with its ``count`` of rows."""
     hot = HotKeys(groups, key, counted=True)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.llm.corpus import Sieve, keyed_texts, single_spaced, texts, whole_row
+from comove.llm.corpus import Sieve, keyed_texts, numbered_copies, single_spaced, texts, whole_row
 from comove.operators.joins import HotKeys, salted_join
 from comove.workspace import stash
 
@@ -34,9 +34,9 @@ def find_exact_duplicates(docs: DataFrame, content_hash: ContentHash = first_128
     classes = suspects.groupBy("hash", "content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
     members = salted_join(suspects, classes, HotKeys(groups, "hash", counted=True), ["doc_id"], on=["content"])
 
-    is_first_of_id = F.row_number().over(Window.partitionBy("doc_id", "text_sha256").orderBy("size")) == 1
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & is_first_of_id
-    compared = members.select("doc_id", "keep_id", F.col("size").alias("group_size"), kept.alias("kept"), "text_sha256")
+    copies = numbered_copies(members.select("doc_id", "keep_id", F.col("size").alias("group_size"), "text_sha256"))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
+    compared = copies.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
     return compared.union(sieve.stopped(hashes).select("doc_id", "doc_id", F.lit(1), F.lit(True), "text_sha256"))
 
 

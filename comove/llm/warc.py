@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.llm.batches import Columns, as_columns, map_partitions, slices
-from comove.llm.corpus import text_or_empty
+from comove.llm.corpus import numbered_copies, text_or_empty
 from comove.llm.seekable_zstd import SeekableReader, SeekableWriter
 from comove.llm.task_files import create_file, new_folder, open_file
 from comove.operators.joins import HotKeys, salted_join
@@ -158,16 +158,15 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     ).withColumn("content", F.sha2("payload", 256))
 
     size = F.octet_length("payload")
-    described = rows.groupBy(
+    described = rows.select(
         "page_id",
         "url",
         "content",
         F.unhex(F.sha1("payload")).alias("sha1"),
         size.alias("payload_bytes"),
         F.when(size < min_revisit_bytes, F.col("payload")).alias("payload"),
-    ).count()
-    copies = described.withColumn("count", F.explode(F.sequence(F.lit(1), "count")))
-    captures = stash(copies.withColumn("record_id", _record_id()).drop("count"), "captures")
+    )
+    captures = stash(numbered_copies(described).withColumn("record_id", _record_id()).drop("copy"), "captures")
 
     small, large = captures.where(F.isnotnull("payload")), captures.where(F.isnull("payload")).drop("payload")
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url", "record_id"))
@@ -186,7 +185,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _record_id() -> Column:
     """A name-based UUID, so that a repeated task names its records alike."""
-    name = F.md5(F.to_json(F.struct("page_id", "url", "content", "count")))
+    name = F.md5(F.to_json(F.struct("page_id", "url", "content", "copy")))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
