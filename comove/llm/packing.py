@@ -66,6 +66,26 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_file: str, rules: PackingRules
     return map_partitions(_sharded(docs, rules), pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, rules: PackingRules = PackingRules(), pad_id: int = 0) -> DataFrame:
+    """The rows that a trainer reads: one per ``sequence_id`` of :func:`pack_by_retrieval`, and none without pieces.
+
+    ``ids`` holds ``n_tokens`` ids and then ``pad_id`` up to the full length. ``doc_ids``, which may hold nulls, and
+    ``offsets`` list the pieces in order, for attention masks. A sequence has at most as many pieces as ids.
+    """
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"),
+        F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("pieces"),
+    )
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad("ids", 4 * rules.sequence_tokens, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def greedy_order(index: InvertedIndex, lengths: list[int], filled: int, rules: PackingRules) -> list[int]:
     """The order in which texts fill windows, after ``filled`` ids. Without neighbours, the first unused one follows."""
     is_unused, order, scores = np.ones(len(lengths), bool), [], np.zeros(len(lengths))

@@ -1,15 +1,16 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from comove.llm.bm25 import K1, B, InvertedIndex, term_counts
-from comove.llm.packing import SEQUENCES_PER_SHARD, PackingRules, greedy_order, pack_by_retrieval
+from comove.llm.packing import SEQUENCES_PER_SHARD, PackingRules, assemble_sequences, greedy_order, pack_by_retrieval
 from comove.llm.token_ids import vocabulary_file
 from tests.llm.support import ODD_TEXTS, documents, prose, unpacked, words_of
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,15 @@ def test_sequences_hold_documents_of_one_topic(spark, tokenizer_file):
     for piece in pack_by_retrieval(docs, tokenizer_file, PackingRules(sequence_tokens=256)).collect():
         topics[piece.sequence_id].add(piece.doc_id % 6)
     assert sum(len(own) == 1 for own in topics.values()) > 0.85 * len(topics)
+
+
+def test_pieces_are_assembled_in_order_and_padded_to_the_full_length(spark):
+    placed = [(0, 3, 7, [70_000]), (0, 0, 9, [5, 6, 1]), (1, 1, None, [1]), (1, 0, 7, [1])]
+    rows = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for *place, ids in placed]
+    pieces = frame(spark, "sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary", rows)
+    sequences = tuples(assemble_sequences(pieces.repartition(3), PackingRules(sequence_tokens=4), pad_id=300))
+    assert [(size, unpacked(ids), list(keys), list(offsets)) for _, size, ids, keys, offsets in sequences] == [
+        (4, [5, 6, 1, 70_000], [9, 7], [0, 3]),
+        (2, [1, 1, 300, 300], [7, None], [0, 1]),
+    ]
+    assert assemble_sequences(pieces.limit(0)).collect() == []
