@@ -20,7 +20,7 @@ from comove.plans.panel import PREVIEW_ROWS, STANDARD_RULES, PanelRules, assembl
 from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import write_panel
 from comove.sources.schemas import BAR_MEASURES, PANEL_MEASURES, QUOTE_FIELDS
-from comove.workspace import released_stashes, stash_together, work_folder
+from comove.workspace import cached, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,8 +40,7 @@ def run_exploration(landing: Landing, output: str, rules: PanelRules = STANDARD_
     levels = monthly_levels(observations, ["series_id", "is_cut"], {"days": digest(observations, "ts", ["value"])})
     months = roll_up(days, ["symbol", "is_cut"], extra={"days": digest(days, "ts", QUOTE_FIELDS)})
 
-    with released_stashes():
-        levels, bars = stash_together([levels, chain_bars(months, ["symbol", "is_cut"], fill=rules.fill)], "months")
+    with cached(levels), cached(chain_bars(months, ["symbol", "is_cut"], fill=rules.fill)) as bars:
         sides = (side.where("is_cut").drop("is_cut", "days") for side in (levels, bars))
         panel = write_panel(assemble_panel(landing.pairs(), *sides, rules), output)
         cut, inspected = F.col("is_cut"), F.col("period") >= date_literal(INSPECT_PRICES_FROM)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,6 +19,10 @@ from comove.operators.reshape import union_all
 from comove.operators.selection import top
 from comove.operators.windows import in_order
 
+_ENDS = ("first", "last")
+# A test for rows, and the columns to take of those that pass.
+_Pick = tuple[Column, list[Column]]
+
 
 class Stage(NamedTuple):
     """A table to profile: its rows, the column that names a series, its date column and its measures.
@@ -89,17 +96,23 @@ def digest(df: DataFrame, ts: str, measures: Sequence[str]) -> Column:
     """Aggregate: all that a profile needs to know of some rows of one series, so that they need not be kept."""
     day, cells = quoted(ts), list(map(quoted, measures))
     first, last = (_dated_cells(f"{end}({day})", [f"{end}_by({x}, {day})" for x in cells]) for end in ("min", "max"))
-    return _digest("count(*)", [f"count_if({test})" for test in _missing_tests(df, measures)], first, last)
+    return F.expr(_digest("count(*)", [f"count_if({test})" for test in _missing_tests(df, measures)], first, last))
 
 
 def profile(stages: Mapping[str, Stage]) -> DataFrame:
     """Size, time span and missing values, one row per stage and measure. Empty stages are listed too."""
+
+    def counts(_name: str, stage: Stage) -> Iterator[_Pick]:
+        own = _own_digest(stage)
+        dates = [own[end]["date"].alias(f"{end}_date") for end in _ENDS]
+        yield F.lit(True), [own["n_rows"].alias("n_rows"), own["n_missing"].alias("n_missing"), *dates]
+
     widest = max(len(stage.measures) for stage in stages.values())
-    summaries = _digests(stages).groupBy("stage").agg(
+    summaries = _picked(stages, counts).groupBy("stage").agg(
         F.sum("n_rows").alias("n_rows"),
         F.expr(f"array({', '.join(f'sum(get(n_missing, {at}))' for at in range(widest))})").alias("n_missing"),
-        F.min("first.date").alias("first_date"),
-        F.max("last.date").alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     listed = [{"stage": name, "measures": list(stage.measures)} for name, stage in stages.items()]
     rows = summaries.sparkSession.createDataFrame(pa.Table.from_pylist(listed)).join(summaries, "stage", "left")
@@ -116,45 +129,44 @@ def profile(stages: Mapping[str, Stage]) -> DataFrame:
 
 def edge_rows(stages: Mapping[str, Stage], spans: Mapping[str, tuple[date, date]], n: int) -> DataFrame:
     """Up to ``n`` rows of each stage on either ``end`` of its span of dates, with their measures in ``cells``."""
-    ends = _digests(stages).unpivot(["stage", "name"], ["first", "last"], "end", "row").select("*", "row.*")
-    edges = (
-        F.when((F.col("stage") == name) & (F.col("end") == end), day and date_literal(day))
-        for name, days in spans.items()
-        for end, day in zip(("first", "last"), days, strict=True)
-    )
-    on_edges = ends.where(F.col("date") == F.coalesce(*edges)).drop("row")
-    return top(on_edges, n, [F.asc("name")], ["stage", "end"])
 
+    def ends(name: str, stage: Stage) -> Iterator[_Pick]:
+        own, series = _own_digest(stage), F.col(stage.key).cast("string").alias("name")
+        for end, day in zip(_ENDS, spans[name], strict=True):
+            row = [own[end][field].alias(field) for field in ("date", "cells")]
+            yield own[end]["date"] == (day and date_literal(day)), [F.lit(end).alias("end"), series, *row]
 
-def _digests(stages: Mapping[str, Stage]) -> DataFrame:
-    """The ``stage``, the series' ``name`` and the digest's fields for every row of every stage."""
-    sharing: dict[int, list[str]] = {}
-    for name, stage in stages.items():
-        sharing.setdefault(id(stage.rows), []).append(name)
-    scans = (
-        stages[names[0]].rows.select(F.inline(F.array(*(_labelled_digest(name, stages[name]) for name in names))))
-        for names in sharing.values()
-    )
-    return union_all(scans).where(F.isnotnull("digest")).select("stage", "name", "digest.*")
+    return top(_picked(stages, ends), n, [F.asc("name")], ["stage", "end"])
 
 
-def _labelled_digest(name: str, stage: Stage) -> Column:
+def _picked(stages: Mapping[str, Stage], picks_of: Callable[[str, Stage], Iterator[_Pick]]) -> DataFrame:
+    """For each stage and each of its picks, the ``stage`` and the pick's columns of the rows that pass its test."""
+    sharing = defaultdict(list)
+    for name, stage in stages.items():
+        for test, columns in picks_of(name, stage):
+            labelled = F.struct(F.lit(name).alias("stage"), *columns)
+            sharing[stage.rows].append((test if stage.where is None else stage.where & test, labelled))
+    scans = []
+    for rows, picks in sharing.items():
+        wanted = rows.where(reduce(or_, (test for test, _ in picks)))
+        scans.append(wanted.select(F.inline(F.array(*(F.when(*pick) for pick in picks)))))
+    return union_all(scans).where(F.isnotnull("stage"))
+
+
+def _own_digest(stage: Stage) -> Column:
+    """The digest that a row of the stage carries, or else that of the row itself."""
     if stage.digest:
-        own = F.col(stage.digest)
-    else:
-        row = _dated_cells(quoted(stage.ts), list(map(quoted, stage.measures)))
-        own = _digest("1L", [f"bigint({test})" for test in _missing_tests(stage.rows, stage.measures)], row, row)
-    own = own if stage.where is None else F.when(stage.where, own)
-    return F.struct(F.lit(name).alias("stage"), F.col(stage.key).cast("string").alias("name"), own.alias("digest"))
+        return F.col(stage.digest)
+    row = _dated_cells(quoted(stage.ts), list(map(quoted, stage.measures)))
+    return F.expr(_digest("1L", [f"bigint({test})" for test in _missing_tests(stage.rows, stage.measures)], row, row))
 
 
 def _dated_cells(day: str, cells: Sequence[str]) -> str:
     return f"struct({day} AS date, array({', '.join(f'double({cell})' for cell in cells)}) AS cells)"
 
 
-def _digest(n_rows: str, n_missing: Sequence[str], first: str, last: str) -> Column:
-    counts = f"{n_rows} AS n_rows, array({', '.join(n_missing)}) AS n_missing"
-    return F.expr(f"struct({counts}, {first} AS first, {last} AS last)")
+def _digest(n_rows: str, n_missing: Sequence[str], first: str, last: str) -> str:
+    return f"struct({n_rows} AS n_rows, array({', '.join(n_missing)}) AS n_missing, {first} AS first, {last} AS last)"
 
 
 def coverage(
