@@ -1,12 +1,14 @@
 """Resampling, windows, selection and profiling, on series small enough to check by hand."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from comove.operators.changes import changed_rows, count_changes, round_measures
 from comove.operators.joins import align_join
 from comove.operators.long_frames import Frame, rolling_correlations
-from comove.operators.profiling import Stage, coverage, moments, null_counts, period_bounds, profile, shape
+from comove.operators.profiling import Stage, coverage, edge_rows, moments, null_counts, period_bounds, profile, shape
 from comove.operators.resample import fill_periods, resample
 from comove.operators.selection import as_series, between_periods, earliest, latest, nth_latest, periods, since
 from comove.operators.spells import spells
@@ -147,6 +149,20 @@ def test_an_empty_stage_is_still_profiled(spark):
     assert tuples(profile(stages)) == [("a", "x", 2, 1, 1, "2020-01-01", "2020-02-01"), ("b", "x", 0, 1, 0, None, None)]
 
 
+def test_stages_of_one_table_show_only_their_own_first_and_last_rows(spark):
+    days = [("b", "2020-01-01", 1), ("a", "2020-01-01", None), ("b", "2020-02-01", 3), ("a", "2020-03-01", 4)]
+    rows, first = frame(spark, "name string, ts date, x double", days), date(2020, 1, 1)
+    picks = {"all": None, "b": F.col("name") == "b", "none": F.lit(False)}
+    stages = {name: Stage(rows, "name", "ts", ["x"], where) for name, where in picks.items()}
+    spans = {"all": (first, date(2020, 3, 1)), "b": (first, date(2020, 2, 1)), "none": (None, None)}
+    assert tuples(edge_rows(stages, spans, 1), "stage", "end", "name", "cells") == [
+        ("all", "first", "a", [None]),
+        ("all", "last", "a", [4]),
+        ("b", "first", "b", [1]),
+        ("b", "last", "b", [3]),
+    ]
+
+
 def test_coverage_tells_missing_values_from_absent_months(spark):
     values = {"gap": {0: 70, 1: None, 2: 75, 3: 80, 5: 90}, "whole": {0: 1, 1: 2}, "withdrawn": {0: 1, 1: None}}
     rows = [(name, month(at), value) for name in values for at, value in values[name].items()]
