@@ -10,6 +10,9 @@ noise, and entropy measures that:
 Both are combined from the leaves up, and branches of low importance are removed from every page. Merging is an
 aggregation by node and feature, so a host with a third of all pages is spread like any other.
 
+A host's tree can grow with its pages, so it is weighed in pieces. A node's *tier* tells how rare it is on its
+host, and a *piece* is a connected part of one tier. Importance passes up, and noise down, between tiers by joins.
+
 Entropy says nothing about a host with one page, and little about rotating adverts or reader comments. So
 branches that the markup itself declares to be furniture are removed as well, and so is all text outside the
 declared article or, failing that, outside the headline's branch. Of several articles, the headline picks one.
@@ -30,17 +33,23 @@ from pyspark.sql import functions as F
 from comove.llm.batches import Columns, map_groups, map_slices, strings
 from comove.llm.corpus import look_up, text_or_empty
 from comove.llm.html_tree import Block, Element, Page
+from comove.operators.reshape import union_all
 from comove.workspace import stash
 
+# Each tier's nodes are this many times rarer than the last one's, so a piece has at most this many pages' nodes.
+TIER_RATIO = 200
+
 _DOMINANT_CHARS = 400
 
 _FEATURES = (
-    "site bigint, fingerprint bigint, features array<struct<node: bigint, parent: bigint, depth: int, label: string, "
+    "site bigint, page bigint, fingerprint bigint, "
+    "features array<struct<node: bigint, parent: bigint, depth: int, label: string, "
     "is_content: boolean, feature: bigint, weight: double, n_chars: bigint, link_chars: bigint, is_headline: boolean>>"
 )
-_TREE = (
-    "site bigint, node bigint, parent bigint, label string, n_pages bigint, "
-    "presentation double, content double, importance double, is_noise boolean"
+_WEIGHED = (
+    "site bigint, node bigint, parent bigint, label string, n_pages bigint, presentation double, content double, "
+    "importance double, tier bigint, piece bigint, anchor bigint, "
+    "branch_chars bigint, holds_content boolean, is_removed boolean"
 )
 
 
@@ -50,14 +59,13 @@ class StyleRules:
 
     Its importance must be under ``threshold``, and it must not hold important text of ``min_content_chars`` a
     page, or an important headline. ``attenuation`` is how much of its children's importance a node with a single
-    layout inherits. A node belongs to a site's template if two pages, and ``min_share`` of all, have it; others
-    are never noise. That also bounds a tree by the size of a page, not by the number of pages.
+    layout inherits. Every node that two pages have is judged, however large its site. A node of a single page
+    repeats nothing and may be that page's article, so only its markup can make it noise.
     """
 
     threshold: float = 0.6
     attenuation: float = 0.9
     min_content_chars: int = 40
-    min_share: float = 0.005
 
 
 def extract_main_text(pages: DataFrame, rules: StyleRules = StyleRules()) -> DataFrame:
@@ -67,16 +75,34 @@ def extract_main_text(pages: DataFrame, rules: StyleRules = StyleRules()) -> Dat
     text, and broken markup is read as far as it goes. A page whose url is null or names no host is judged by its
     markup alone. Ids are only passed on, so they may be null or repeated. Copies of a page count once in the tree.
     """
-    noise = site_style_trees(pages, rules).where("is_noise AND content IS NOT NULL")
-    by_site = stash(noise.groupBy("site").agg(F.collect_list("node").alias("noise")), "site-noise")
-    informed = look_up(_with_site(pages), by_site, "site", ["page_id", "url"], 32 + 8 * F.size("noise"))
+    described = stash(_described(pages), "page-features")
+    noise = _judged_nodes(described, rules).where("is_noise AND content IS NOT NULL")
+
+    # The first tier is small enough to go with every page of its site. Rarer noise goes to the pages that have it.
+    by_site = noise.where("tier = 0").groupBy("site").agg(F.collect_list("node").alias("site_noise"))
+    filled = described.select("page", F.inline("features")).where("is_content").select("page", "node")
+    rare = look_up(filled, noise.where("tier > 0").select("node", "tier"), "node", ["page"], F.lit(32))
+    by_page = rare.where("tier > 0").groupBy("page").agg(F.collect_set("node").alias("page_noise"))
+
+    informed = _with_site(pages)
+    for key, table in (("site", by_site), ("page", by_page)):
+        row_bytes = 32 + 8 * F.size(f"{key}_noise")
+        informed = look_up(informed, stash(table, f"{key}-noise"), key, ["page_id", "url"], row_bytes)
     return map_slices(informed, _extract, "page_id bigint, url string, text string")
 
 
 def site_style_trees(pages: DataFrame, rules: StyleRules = StyleRules()) -> DataFrame:
-    """One row per template node of each ``site``, a hash of the host, with its importances and ``is_noise``."""
-    hosted = _with_site(pages).where(F.col("site") != 0).select("site", "html")
-    distinct_pages = map_slices(hosted, _describe, _FEATURES).groupBy("site", "fingerprint").agg(F.min("features"))
+    """One row per repeated node of each ``site``, a hash of the host, with its importances and ``is_noise``."""
+    return _judged_nodes(_described(pages), rules).drop("tier")
+
+
+def _described(pages: DataFrame) -> DataFrame:
+    hosted = _with_site(pages).where(F.col("site") != 0).select("site", "page", "html")
+    return map_slices(hosted, _describe, _FEATURES)
+
+
+def _judged_nodes(described: DataFrame, rules: StyleRules) -> DataFrame:
+    distinct_pages = described.groupBy("site", "fingerprint").agg(F.min("features"))
     place = ["site", "node", "parent", "depth", "label"]
     features = distinct_pages.select("site", F.inline("min(features)")).groupBy(*place, "is_content", "feature")
     features = features.agg(
@@ -104,10 +130,57 @@ def site_style_trees(pages: DataFrame, rules: StyleRules = StyleRules()) -> Data
     nodes = stash(nodes.where(F.col("n_pages") > 1), "site-nodes")
 
     sites = nodes.where(F.col("depth") == 0).select("site", F.col("n_pages").alias("site_pages"))
-    counted = look_up(nodes, sites, "site", ["node"], F.lit(32))
-    templates = counted.where(F.col("n_pages") >= rules.min_share * F.col("site_pages"))
-    by_site = templates.repartition("site").sortWithinPartitions("site", "depth", "node")
-    return map_groups(by_site, "site", partial(_weigh, rules=rules), _TREE)
+    tier = F.floor(F.log(float(TIER_RATIO), F.col("site_pages") / F.col("n_pages")))
+    tiered = look_up(nodes, sites, "site", ["node"], F.lit(32)).withColumn("tier", tier)
+    judged = _remove_downwards(_weigh_upwards(_pieces_by_tier(tiered), rules))
+    is_noise = F.col("is_removed") | F.coalesce(F.col("content") < rules.threshold, F.lit(False))
+    measures = ["n_pages", "presentation", "content", "importance", "tier"]
+    return judged.select("site", "node", "parent", "label", *measures, is_noise.alias("is_noise"))
+
+
+def _pieces_by_tier(nodes: DataFrame) -> list[DataFrame]:
+    """Each tier's nodes, the commonest first, with the top node of their ``piece`` and its parent, the ``anchor``.
+
+    No node has more pages than its parent, so tiers only rise along a path. Each join doubles how far a node sees up.
+    """
+    common = nodes.where("tier = 0").withColumns({"piece": F.col("site"), "anchor": F.lit(None).cast("bigint")})
+    rare = nodes.where("tier > 0").withColumns({"piece": F.col("node"), "anchor": F.col("parent")})
+    heights = dict(rare.groupBy("tier").agg(F.max("depth") - F.min("depth")).collect())
+    in_tier = F.col("above.tier") == F.col("tier")
+    further = {name: F.when(in_tier, F.col("above")[name]).otherwise(F.col(name)) for name in ("piece", "anchor")}
+    for _ in range(max(heights.values(), default=0).bit_length()):
+        above = rare.select(F.struct("tier", "piece", "anchor").alias("above"), F.col("node").alias("anchor"))
+        joined = look_up(rare, above, "anchor", ["node"], F.lit(64))
+        rare = stash(joined.withColumns(further).drop("above"), "site-pieces")
+    return [common, *(rare.where(F.col("tier") == tier) for tier in sorted(heights))]
+
+
+def _weigh_upwards(tiers: list[DataFrame], rules: StyleRules) -> list[DataFrame]:
+    """Weigh the rarest tier first. A node gets the totals of the pieces that hang from it in ``below``."""
+    totals = F.struct(
+        F.sum("branch_chars").alias("chars"),
+        F.sum(F.col("importance") * F.col("branch_chars")).alias("weighted"),
+        F.bool_or("holds_content").alias("holds_content"),
+    )
+    weighed = []
+    for nodes in reversed(tiers):
+        if weighed:
+            tops = union_all(weighed).where("node = piece").drop("node").withColumnRenamed("anchor", "node")
+            nodes = nodes.join(tops.groupBy("node").agg(totals.alias("below")), "node", "left")
+        by_piece = nodes.repartition("piece").sortWithinPartitions("piece", "depth", "node")
+        weighed.append(stash(map_groups(by_piece, "piece", partial(_weigh, rules=rules), _WEIGHED), "site-weights"))
+    return weighed[::-1]
+
+
+def _remove_downwards(tiers: list[DataFrame]) -> DataFrame:
+    """All tiers in one table, in which a piece is removed with its anchor."""
+    judged, *rarer = tiers
+    for nodes in rarer:
+        removed = judged.where("is_removed").select(F.col("node").alias("anchor"), F.lit(True).alias("inherits"))
+        informed = look_up(nodes, removed, "anchor", ["node"], F.lit(32))
+        marked = informed.withColumn("is_removed", F.coalesce("inherits", "is_removed")).drop("inherits")
+        judged = judged.unionByName(stash(marked, "site-removals"))
+    return judged
 
 
 def main_blocks(page: Page, noise: Set[int]) -> list[Block]:
@@ -199,7 +272,8 @@ def _with_site(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1))
     site = F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1)).otherwise(0)
     page_id = F.col("page_id").cast("bigint").alias("page_id")
-    return pages.select(page_id, url.alias("url"), site.alias("site"), text_or_empty("html").alias("html"))
+    sited = pages.select(page_id, url.alias("url"), site.alias("site"), text_or_empty("html").alias("html"))
+    return sited.withColumn("page", F.xxhash64("site", "html"))
 
 
 def _hash(text: str) -> int:
@@ -227,11 +301,16 @@ def _features(page: Page) -> Iterator[tuple]:
 
 
 def _weigh(batch: pa.RecordBatch, rules: StyleRules) -> Columns:
-    """Combine importances from the leaves up, then mark noise from the root down. Parents come first."""
+    """Combine importances from the leaves up, then remove branches from each piece's top down. Parents come first."""
     nodes = batch.to_pylist()
     chars, weighted, holds_content, importance = Counter(), defaultdict(float), set(), {}
     for row in reversed(nodes):
         node, content = row["node"], row["content"] or 0.0
+        if below := row.get("below"):
+            chars[node] += below["chars"]
+            weighted[node] += below["weighted"]
+            if below["holds_content"]:
+                holds_content.add(node)
         is_leaf = node not in chars
         chars[node] += row["n_chars"]
         inherited = (weighted[node] + content * row["n_chars"]) / max(chars[node], 1)
@@ -242,20 +321,26 @@ def _weigh(batch: pa.RecordBatch, rules: StyleRules) -> Columns:
         if node in holds_content or (content >= rules.threshold and row["is_substantial"]):
             holds_content |= {node, row["parent"]}
 
-    removed, is_noise = set(), []
+    removed = set()
     for row in nodes:
         node = row["node"]
         is_weak = row["depth"] and importance[node] < rules.threshold and node not in holds_content
         if is_weak or row["parent"] in removed:
             removed.add(node)
-        is_noise.append(node in removed or (row["content"] is not None and row["content"] < rules.threshold))
-    return {"importance": [importance[row["node"]] for row in nodes], "is_noise": is_noise}
+    ids = batch["node"].to_pylist()
+    return {
+        "importance": [importance[node] for node in ids],
+        "branch_chars": [chars[node] for node in ids],
+        "holds_content": [node in holds_content for node in ids],
+        "is_removed": [node in removed for node in ids],
+    }
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
-    noise, extracted = {}, []
+    common, rare, extracted = {}, batch["page_noise"].to_pylist(), []
     for row, (site, source) in enumerate(zip(batch["site"].to_pylist(), strings(batch["html"]), strict=True)):
-        if site not in noise:
-            noise[site] = frozenset(batch["noise"][row].as_py() or ())
-        extracted.append("\n".join(block.text for block in main_blocks(Page(source, site), noise[site])))
+        if site not in common:
+            common[site] = frozenset(batch["site_noise"][row].as_py() or ())
+        noise = common[site].union(rare[row]) if rare[row] else common[site]
+        extracted.append("\n".join(block.text for block in main_blocks(Page(source, site), noise)))
     return {"text": extracted}

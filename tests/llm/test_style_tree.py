@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from comove.llm import style_tree
 from comove.llm.html_tree import Page
 from comove.llm.style_tree import extract_main_text, main_blocks, site_style_trees
 from tests.llm.support import pages, prose, words_of
@@ -125,6 +126,30 @@ def test_entropy_removes_what_the_markup_does_not_declare(spark):
     assert "Tell your friends" in text_by_markup(site[0][2])
 
 
+def test_a_small_template_on_a_large_host_loses_its_boilerplate(spark):
+    usual = [(f"<section>{line(1000 + number)}</section>", line(1000 + number)) for number in range(2500)]
+    few = [unlabelled_page(number) for number in range(12)]
+    rows = [(at, f"http://large.example/{at}", *page) for at, page in enumerate([*usual, *few, few[0]])]
+    extracted = extract_main_text(pages(spark, [row[:3] for row in rows]))
+    assert Counter(tuples(extracted)) == Counter((page_id, url, text) for page_id, url, _, text in rows)
+
+
+def test_a_tree_weighed_in_pieces_equals_one_weighed_whole(spark, monkeypatch):
+    def page(at):
+        stamp = f"<div class=stamp><div><div><div>no. {at}</div></div></div></div>" * (at < 3)
+        offer = f"<div class=offer>{line(-4)}{stamp}</div>" * (at < 12)
+        extra = f"<div class=extra><div>{line(100 + at)}</div></div>" * (at < 2)
+        return f"<div id=a>{line(-3)}{offer}</div><div id=b>{line(-5)}{extra}</div><div id=c>{line(at)}</div>"
+
+    site = pages(spark, [(at, "http://site.example/", page(at)) for at in range(40)])
+    whole = {row.node: row.asDict() for row in site_style_trees(site).collect()}
+    monkeypatch.setattr(style_tree, "TIER_RATIO", 3)
+    pieced = site_style_trees(site).collect()
+    assert sorted(row.node for row in pieced) == sorted(whole)
+    assert all(row.asDict() == pytest.approx(whole[row.node]) for row in pieced)
+    assert {(row.n_pages, row.is_noise) for row in pieced if row.n_pages < 40} == {(12, True), (3, True), (2, False)}
+
+
 def test_importances_follow_the_entropies(spark):
     layouts = ["<div class=x></div>", "<div class=x></div>", "<div class=y></div>"]
     rows = [
