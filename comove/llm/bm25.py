@@ -11,6 +11,9 @@ from comove.llm.words import NOT_ALPHANUMERIC, Words
 K1 = 1.2
 B = 0.75
 
+# A term in over this share of the texts also gets a full row of weights, which is much faster to add up.
+_DENSE_SHARE = 1 / 8
+
 
 def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text by text, the 32-bit hashes of the distinct lower-cased words, their counts, and how many there are."""
@@ -40,16 +43,22 @@ class InvertedIndex:
         self._texts, counts = text[entries], counts[entries]
         self._weights = (rarity * counts * (K1 + 1) / (counts + damping[self._texts])).astype(np.float32)
 
-        # The same postings text by text, from which a text's query is drawn.
-        self._own_offsets = offsets
-        self._own_terms, self._own_weights = np.zeros(len(terms), np.int32), np.zeros(len(terms), np.float32)
-        self._own_terms[entries], self._own_weights[entries] = owners(self._starts), self._weights
+        term, is_dense = owners(self._starts), frequency > _DENSE_SHARE * self.n_texts
+        self._rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense, in_row = np.zeros((is_dense.sum(), self.n_texts), np.float32), is_dense[term]
+        self._dense[self._rows[term[in_row]], self._texts[in_row]] = self._weights[in_row]
+
+        # The same postings text by text, which are that text's query.
+        self._own_offsets, self._own_terms = offsets, np.full(len(terms), -1, np.int32)
+        self._own_terms[entries] = term
 
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The score of every text for a query of the seed's ``query_terms`` weightiest terms."""
+    def scores(self, seed: int) -> np.ndarray:
+        """The score of every text for a query of all the seed's terms."""
         start, stop = self._own_offsets[seed : seed + 2]
-        weights = self._own_weights[start:stop]
-        chosen = weights.argpartition(-query_terms)[-query_terms:] if len(weights) > query_terms else slice(None)
-        terms = self._own_terms[start:stop][chosen][weights[chosen] > 0]
-        postings = ranges(self._starts[terms], self._sizes[terms])
-        return np.bincount(self._texts[postings], self._weights[postings], self.n_texts)
+        terms = self._own_terms[start:stop]
+        terms = terms[terms >= 0]
+        rows = self._rows[terms]
+        sparse = terms[rows < 0]
+        postings = ranges(self._starts[sparse], self._sizes[sparse])
+        scores = np.bincount(self._texts[postings], self._weights[postings], self.n_texts)
+        return scores + self._dense[rows[rows >= 0]].sum(axis=0, dtype=np.float64)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby, pairwise
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.errors import SetupError
-from comove.llm.batches import Columns, byte_strings, map_partitions, row_bytes, slices
+from comove.llm.batches import Columns, byte_strings, map_partitions, slices
 from comove.llm.bm25 import InvertedIndex, term_counts
 from comove.llm.corpus import KEY, keyed_texts
 from comove.llm.ragged import chunks, offsets_of, runs
@@ -34,17 +35,16 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequen
 
 @dataclass(frozen=True)
 class PackingRules:
-    """A shard has about ``shard_docs`` documents. One with over ``index_bytes`` of text is indexed in parts."""
+    """A shard has about ``shard_docs`` documents, however long. Ids over ``spill_bytes`` wait on local disk."""
 
     sequence_tokens: int = 2048
     end_id: int = END_ID
-    query_terms: int = 32
     group_by: Sequence[str] = ("lang", "source")
     shard_docs: int = 2048
-    index_bytes: int = 12 << 20
+    spill_bytes: int = 12 << 20
 
     def __post_init__(self):
-        if min(self.sequence_tokens, self.query_terms, self.shard_docs, self.index_bytes) < 1 or len(self.group_by) > 2:
+        if min(self.sequence_tokens, self.shard_docs, self.spill_bytes) < 1 or len(self.group_by) > 2:
             raise SetupError("Packing needs positive sizes, and at most two columns to group by.")
 
 
@@ -61,7 +61,7 @@ def pack_by_retrieval(docs: DataFrame, tokenizer_file: str, rules: PackingRules
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         by_shard = (batch[start:stop] for batch in batches for start, stop in pairwise(runs(batch["shard"].to_numpy())))
         for shard, rows in groupby(by_shard, lambda batch: batch["shard"][0].as_py()):
-            yield from _pack_shard(shard, _parts(rows, rules.index_bytes), encoder.get(), rules)
+            yield from _pack_shard(shard, slices(rows), encoder.get(), rules)
 
     return map_partitions(_sharded(docs, rules), pack, _PIECES)
 
@@ -97,7 +97,7 @@ def greedy_order(index: InvertedIndex, lengths: list[int], filled: int, rules: P
         is_unused[chosen], scores[chosen] = False, 0
         windows_closed, filled = divmod(filled + lengths[chosen], rules.sequence_tokens)
         if windows_closed or not is_neighbour:
-            scores = index.scores(chosen, rules.query_terms) * is_unused
+            scores = index.scores(chosen) * is_unused
     return order
 
 
@@ -122,39 +122,34 @@ def _sharded(docs: DataFrame, rules: PackingRules) -> DataFrame:
     return sharded.repartitionById(n_tasks, F.col("shard").cast("int")).sortWithinPartitions("shard", *KEY)
 
 
-def _parts(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[list[pa.RecordBatch]]:
-    """Cut a shard's rows at multiples of ``budget`` bytes, wherever its batches happen to end."""
-    held, held_part, seen = [], 0, 0
-    for batch in slices(batches):
-        offsets = seen + offsets_of(row_bytes(batch))
-        part, seen = offsets[:-1] // budget, offsets[-1]
-        for start, stop in pairwise(runs(part)):
-            if part[start] != held_part:
-                yield held
-                held, held_part = [], part[start]
-            held.append(batch[start:stop])
-    yield held
-
-
 def _pack_shard(
-    shard: int, parts: Iterable[list[pa.RecordBatch]], encoder: TextEncoder, rules: PackingRules
+    shard: int, batches: Iterable[pa.RecordBatch], encoder: TextEncoder, rules: PackingRules
 ) -> Iterator[Columns]:
+    """One index spans the shard. Of its texts only the term counts stay in memory."""
     window, packed = rules.sequence_tokens, 0
-    for batches in parts:
-        doc_ids = pa.concat_arrays([batch["doc_id"] for batch in batches])
-        encoded = (encoder.encode(batch["text"]) for batch in batches)
-        token_ids = [ids[start:stop] for ids, offsets in encoded for start, stop in pairwise(offsets.tolist())]
-        lengths = np.fromiter(map(len, token_ids), np.int64)
-        counted = (term_counts(batch["text"]) for batch in batches)
-        index = InvertedIndex(*map(np.concatenate, zip(*counted, strict=True)))
-        order = np.array(greedy_order(index, lengths.tolist(), packed % window, rules))
+    with SpooledTemporaryFile(rules.spill_bytes) as spool:
+        doc_ids, lengths, counted = [], [], []
+        for batch in batches:
+            ids, offsets = encoder.encode(batch["text"])
+            spool.write(ids.astype("<i4").tobytes())
+            doc_ids += batch["doc_id"].to_pylist()
+            lengths += np.diff(offsets).tolist()
+            counted.append(term_counts(batch["text"]))
+        counted = [np.concatenate(column) for column in zip(*counted, strict=True)]
+        order = np.array(greedy_order(InvertedIndex(*counted), lengths, 0, rules))
+        doc_ids, lengths = pa.array(doc_ids, pa.int64()), np.array(lengths, np.int64)
+        places = (4 * offsets_of(lengths)).tolist()
+
+        def ids_of(text: int) -> np.ndarray:
+            spool.seek(places[text])
+            return np.frombuffer(spool.read(places[text + 1] - places[text]), "<i4")
 
         for some in chunks(lengths[order], _IDS_PER_BATCH):
             texts = order[some]
             begins = packed + offsets_of(lengths[texts])
             cuts = np.union1d(begins, np.arange(packed + -packed % window, begins[-1], window))
             text = np.searchsorted(begins, cuts[:-1], "right") - 1
-            stream = np.concatenate([token_ids[own] for own in texts], dtype="<i4")
+            stream = np.concatenate([ids_of(own) for own in texts], dtype="<i4")
             yield {
                 "doc_id": doc_ids.take(texts[text]),
                 "start": cuts[:-1] - begins[text],

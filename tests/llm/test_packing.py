@@ -33,7 +33,7 @@ def test_scores_follow_the_bm25_formula():
         return rarity * own[term] * (K1 + 1) / (own[term] + K1 * (1 - B + B * own.total() / mean_length))
 
     expected = [sum(weight(term, own) for term in counts[-1]) for own in counts[:-1]]
-    assert index_of(texts).scores(len(texts) - 1, 99)[:-1] == pytest.approx(expected, rel=1e-5)
+    assert index_of(texts).scores(len(texts) - 1)[:-1] == pytest.approx(expected, rel=1e-5)
 
 
 def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_the_next_window():
@@ -42,11 +42,24 @@ def test_a_seed_takes_its_best_unused_neighbours_and_the_overflow_seeds_the_next
     assert greedy_order(index_of(texts), lengths, 0, rules) == [0, 3, 2, 4, 1, 5, 6]
 
 
+def test_a_seed_queries_with_all_its_terms():
+    heavy, light = (" ".join(f"{kind}{at}" for at in range(size)) for kind, size in (("heavy", 32), ("light", 90)))
+    texts = [f"{heavy} {heavy} {light}", heavy, light, *["apart"] * 20]
+    assert greedy_order(index_of(texts), [1] * len(texts), 0, PackingRules())[:3] == [0, 2, 1]
+
+
+def test_neighbours_are_found_across_a_shard_of_long_documents(spark, tokenizer_file):
+    long = prose(0, 200_000)
+    rows = [(0, "red green blue"), *((at, long) for at in range(1, 13)), (13, "red green")]
+    first = pack_by_retrieval(documents(spark, rows), tokenizer_file).where("sequence_id = 0")
+    assert [doc_id for _, doc_id in sorted(first.select("offset", "doc_id").collect())] == [0, 13, 1]
+
+
 def test_every_id_lies_in_one_piece_and_only_a_shards_last_sequence_is_short(spark, tokenizer_file):
     texts = [*ODD_TEXTS, prose(0, 200_000), *(prose(seed, seed) for seed in range(150))]
     rows = [(at, text, None if at % 5 else "en", "hot" if at % 3 else str(at)) for at, text in enumerate(texts)]
     rows += [rows[20], (None, "no id", None, None)]
-    rules = PackingRules(sequence_tokens=256, shard_docs=50, index_bytes=9000)
+    rules = PackingRules(sequence_tokens=256, shard_docs=50, spill_bytes=9000)
     packed = pack_by_retrieval(documents(spark, rows), tokenizer_file, rules)
     pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
 
