@@ -3,6 +3,9 @@
 What is junk in a news feed is normal in a code forum, so no signal has one fixed cutoff. Each is sketched per
 language and source, and a document is rejected when it lies far outside the quartiles of its own group. Unlike
 cutting at a percentile, such fences reject nothing from a clean source.
+
+Where a group hardly varies, its quartile range has a floor that also comes from the sketches: the range in its
+language, or the range that chance alone would give a count over so many words or lines.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
+# The quartile range of a normal distribution, in standard deviations.
+_NORMAL_RANGE = 1.349
+
 # A code point is counted at its first byte. Every code point beyond ASCII counts as a letter.
 _BEYOND_ASCII = bytes(range(0xC0, 0x100))
 _COUNTED_BYTES = {
@@ -42,14 +48,15 @@ COUNTS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words"
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. ``min_spread`` stands in for the quartile range in a group that hardly varies."""
+    """A ratio of two counts. ``max_floor`` keeps short texts and mixed languages from widening its fences too far."""
 
     name: str
     count: str
     per: str
-    min_spread: float
+    max_floor: float
     rejects_low: bool = False
     rejects_high: bool = True
+    unit: str = "n_words"
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
@@ -60,7 +67,7 @@ SIGNALS = (
     Signal("symbols_per_word", "n_symbols", "n_words", 0.04),
     Signal("letter_share", "n_letters", "word_chars", 0.1, rejects_low=True, rejects_high=False),
     Signal("capital_share", "n_capitals", "word_chars", 0.12),
-    Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.15),
+    Signal("repeated_line_share", "n_dup_lines", "n_lines", 0.15, unit="n_lines"),
     Signal("stutter_share", "n_stutters", "n_words", 0.1),
 )
 
@@ -90,10 +97,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     measured = stash(map_slices(_grouped_texts(docs), _count, schema), "quality-counts").withColumns(
         {"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, "group": _scope("lang", "source")}
     )
-    fences = stash(adaptive_fences(measured.where(~F.col("base_failed")), rules), "quality-fences")
-    judged = look_up(measured, fences, "group", KEY, F.octet_length("group") + 96 * len(rules.signals))
+    quartiles = stash(group_quartiles(measured.where(~F.col("base_failed")), rules), "quality-quartiles")
+    judged = look_up(measured, quartiles, "group", KEY, F.octet_length("group") + 192 * F.size("own"))
 
-    outliers = F.array_compact(F.array(*(F.when(_is_outside(signal), signal.name) for signal in rules.signals)))
+    failed = (F.when(_is_outside(signal, rules.reach), signal.name) for signal in rules.signals)
+    outliers = F.array_compact(F.array(*failed))
     kept = ~F.col("base_failed") & (F.size("outliers") == 0)
     verdicts = judged.select(*KEY, "lang", "source", *COUNTS, "base_failed", outliers.alias("outliers"))
     return verdicts.withColumn("kept", kept)
@@ -105,31 +113,33 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without(_grouped_texts(docs, whole_row()), stash(rejected, "low-quality")).select("row.*")
 
 
-def adaptive_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each ``group`` of language and source, ``fences``: a map from each signal to its ``low`` and ``high``."""
-    values = F.create_map(*(part for signal in rules.signals for part in (F.lit(signal.name), signal.value())))
+def group_quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``group`` of language and source, maps from each signal and unit to its three quartiles.
+
+    ``own`` has those that the group is judged by, and ``wider`` those of its language, or failing that the corpus.
+    """
+    sketched = {signal.name: signal.value() for signal in rules.signals}
+    sketched |= {signal.unit: F.col(signal.unit).cast("double") for signal in rules.signals}
+    values = F.create_map(*(part for name, value in sketched.items() for part in (F.lit(name), value)))
     samples = measured.select("lang", "source", F.explode(values).alias("signal", "value"))
     sketches = stash(quantile_sketch.sketch(samples, ["lang", "source", "signal"], "value"), "quality-sketches")
 
     own, language, corpus = _scope("lang", "source"), _scope("lang"), F.lit("[]")
     in_scopes = sketches.withColumn("scope", F.explode(F.array(own, language, corpus)))
     merged = quantile_sketch.merge(in_scopes, ["scope", "signal"])
-    quartiles = quantile_sketch.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "upper": 0.75})
-    min_spread = F.coalesce(*(F.when(F.col("signal") == signal.name, signal.min_spread) for signal in rules.signals))
-    margin = rules.reach * F.greatest(F.col("upper") - F.col("lower"), min_spread)
-    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
-    fences = F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences")
+    quartiles = quantile_sketch.quantiles(merged, ["scope", "signal"], {"lower": 0.25, "median": 0.5, "upper": 0.75})
+    entries = F.collect_list(F.struct("signal", F.struct("lower", "median", "upper")))
+    by_scope = quartiles.groupBy("scope").agg(F.map_from_entries(entries))
 
-    n_docs = F.sum("count") / len(rules.signals)
+    n_docs = F.sum("count") / len(sketched)
     groups = sketches.groupBy(own.alias("group"), language.alias("language")).agg(n_docs.alias("n_group"))
     languages = groups.groupBy("language").agg(F.sum("n_group").alias("n_language"))
-    scope = (
-        F.when(F.col("n_group") >= rules.min_group, F.col("group"))
-        .when(F.col("n_language") >= rules.min_group, F.col("language"))
-        .otherwise(corpus)
-    )
-    scoped = groups.join(languages, "language").select("group", scope.alias("scope"))
-    return scoped.join(quartiles.groupBy("scope").agg(fences), "scope").select("group", "fences")
+    wider = F.when(F.col("n_language") >= rules.min_group, F.col("language")).otherwise(corpus)
+    scope = F.when(F.col("n_group") >= rules.min_group, F.col("group")).otherwise(wider)
+    scoped = groups.join(languages, "language").select("group", scope.alias("own_scope"), wider.alias("wider_scope"))
+    for name in ("own", "wider"):
+        scoped = scoped.join(by_scope.toDF(f"{name}_scope", name), f"{name}_scope")
+    return scoped.select("group", "own", "wider")
 
 
 def _grouped_texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -141,9 +151,15 @@ def _scope(*columns: str) -> Column:
     return F.to_json(F.array(*columns))
 
 
-def _is_outside(signal: Signal) -> Column:
-    fence, value = F.col("fences")[signal.name], signal.value()
-    return ((value < fence["low"]) & signal.rejects_low) | ((value > fence["high"]) & signal.rejects_high)
+def _is_outside(signal: Signal, reach: float) -> Column:
+    own, wider, value = F.col("own")[signal.name], F.col("wider")[signal.name], signal.value()
+    # A long text gets the leeway of a typical one. The added 1 leaves some where the group has no occurrence at all.
+    size = F.least(F.col(signal.unit), F.col("own")[signal.unit]["median"])
+    by_chance = _NORMAL_RANGE * F.try_divide(F.sqrt(own["upper"] * size + 1), size)
+    floor = F.least(F.greatest(wider["upper"] - wider["lower"], by_chance), F.lit(signal.max_floor))
+    margin = reach * F.greatest(own["upper"] - own["lower"], floor)
+    is_low, is_high = value < own["lower"] - margin, value > own["upper"] + margin
+    return (is_low & signal.rejects_low) | (is_high & signal.rejects_high)
 
 
 def _count(batch: pa.RecordBatch) -> Columns:

@@ -67,6 +67,21 @@ def test_what_is_junk_depends_on_the_language_and_source(spark):
     assert (kept.columns, tuples(kept)) == (docs.columns, tuples(documents(spark, clean)))
 
 
+def test_mild_junk_is_rejected_and_a_stray_symbol_is_not(spark):
+    def spoiled(seed, every, change):
+        """Made-up damage to some of a text's words."""
+        return " ".join(word if at % every else change(word) for at, word in enumerate(words_of(prose(seed, 300))))
+
+    clean = [*(prose(seed, 300) for seed in range(80)), prose(80, 25) + " &", prose(81, 20_000).replace(" ", " & ", 30)]
+    junk = {
+        "symbols_per_word": spoiled(82, 12, lambda word: f"{word}#"),
+        "capital_share": spoiled(83, 5, str.upper),
+        "stutter_share": spoiled(84, 6, lambda word: f"{word} {word}"),
+    }
+    rejected = judge_quality(documents(spark, enumerate([*junk.values(), *clean]))).where("NOT kept").collect()
+    assert {row.doc_id: row.outliers for row in rejected} == {at: [signal] for at, signal in enumerate(junk)}
+
+
 def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 4, 900), np.zeros(101))
     rows = frame(spark, "whole int, part int, x double", [(0, at % 7, x) for at, x in enumerate([*values, None])])
