@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.functions.calendar import month_label
-from comove.jobs.build import panel_as_of
 from comove.operators.reshape import union_all
+from comove.plans.refreshes import whole_panels
 from comove.sources.landing import PANEL_INPUTS, Landing, check_setup
 from comove.sources.panel_csv import PanelTable
 from comove.sources.schemas import PANEL_MEASURES
@@ -26,8 +26,9 @@ def run_publication(
     """Offer the panel as of each moment in turn, None standing for all downloads. Returns the kept versions."""
     check_setup(landing, output, *PANEL_INPUTS)
     table = PanelTable(landing.spark, output, kept=kept)
-    for moment in moments:
-        table.offer(panel_as_of(landing, moment))
+    with whole_panels(landing, list(moments)) as panels:
+        for panel in panels:
+            table.offer(panel)
     return kept_panels(table)
 
 

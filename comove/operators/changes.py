@@ -31,6 +31,21 @@ def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return unmatched_rows(both, "_is_new")
 
 
+def same_rows(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two versions hold the same rows. It reads each up to three times.
+
+    Counts and checksums show nearly every difference without moving a row. Only versions that agree in both are
+    compared row by row.
+    """
+    # Adding zero turns negative zero into zero.
+    cells = [F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in old.dtypes]
+
+    def checksum(df: DataFrame) -> int | None:
+        return df.to(old.schema).agg(F.bit_xor(F.xxhash64(*cells))).first()[0]
+
+    return old.count() == new.count() and checksum(old) == checksum(new) and differing_rows(old, new).isEmpty()
+
+
 def changed_rows(old: DataFrame, new: DataFrame, digits: int = PUBLISHED_DIGITS) -> DataFrame:
     """The rows that differ once both sides are rounded. Empty means nothing changed."""
     return differing_rows(round_measures(old, digits), round_measures(new, digits))

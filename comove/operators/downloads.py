@@ -1,7 +1,7 @@
 """Merging repeated downloads of the same observation.
 
 These are the only operators that meet raw rows, where one symbol, or even one day of it, may hold a large
-share of the table. None of them gathers all downloads of an observation in one task.
+share of the table. None of them gathers all downloads of a symbol in one task.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.calendar import clock_literal, to_month
-from comove.operators.partitioning import partition_by
+from comove.operators.partitioning import partition_by, spread_by
 from comove.operators.windows import in_order
 
 FETCHED_AT = "fetched_at"
 
+# Rows that are partitioned by name and this column are rolled up without a shuffle if it is among the keys.
+MONTH = "_month"
+
 
 def fetched_by(df: DataFrame, moment: datetime | str) -> DataFrame:
     """The rows that had been downloaded at ``moment``."""
@@ -27,19 +30,52 @@ def fetched_by(df: DataFrame, moment: datetime | str) -> DataFrame:
 def latest_download(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
     """The whole row of each key's latest download, nulls included.
 
-    This is an aggregate, so each task keeps one row per key before the shuffle. Rows that tie on
-    ``fetched_at`` and ``tiebreak`` must be copies. Without a tiebreak each column is picked on its own,
-    which keeps Spark's hash aggregation and lets it skip the columns that nobody reads.
+    Rows that tie on ``fetched_at`` and ``tiebreak`` must be copies. Without a tiebreak each column is picked on its
+    own, which keeps Spark's hash aggregation and lets it skip the columns that nobody reads.
     """
-    order = [FETCHED_AT, *tiebreak]
-    values = [name for name in df.columns if name not in (*keys, *order)]
     if tiebreak:
+        order = [FETCHED_AT, *tiebreak]
+        values = [name for name in df.columns if name not in (*keys, *order)]
         winners = df.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_winner"))
         return winners.select(*keys, "_winner.*").select(*df.columns)
-    picks = [F.max_by(name, FETCHED_AT).alias(name) for name in values]
+    return _pick_latest(df, keys)
+
+
+def _pick_latest(df: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    values = [name for name in df.columns if name not in (*keys, FETCHED_AT)]
+    picks = [(F.bool_or(name) if name in flags else F.max_by(name, FETCHED_AT)).alias(name) for name in values]
     return df.groupBy(*keys).agg(F.max(FETCHED_AT).alias(FETCHED_AT), *picks).select(*df.columns)
 
 
+def latest_by_month(df: DataFrame, names: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """The latest download of each name and ``ts`` from one shuffle, partitioned by ``names`` and ``MONTH``.
+
+    The boolean columns in ``flags`` are true if they are for any download of the day.
+    """
+    return _pick_latest(_by_month(df, names), [*names, MONTH, "ts"], flags)
+
+
+def latest_by_month_as_of(df: DataFrame, name: str, moments: Sequence[datetime], weight: float = 1) -> DataFrame:
+    """Like :func:`latest_by_month`, at each of a few ascending moments and still from one shuffle.
+
+    A row holds from position ``snapshot`` in the moments to before position ``until``. A month is repeated only
+    up to the last moment that brings a download of it.
+    """
+    end, snapshot = len(moments), F.col("snapshot")
+    copies = (
+        _by_month(fetched_by(df, moments[-1]), [name], weight)
+        .withColumn("snapshot", _first_to_see(moments, 0, end - 1))
+        .withColumn("until", F.max(snapshot).over(Window.partitionBy(MONTH, name)))
+        .withColumn("snapshot", F.explode(F.sequence(snapshot, "until")))
+        .withColumn("until", F.when(snapshot < F.col("until"), snapshot + 1).otherwise(end))
+    )
+    return _pick_latest(copies, [name, MONTH, "snapshot", "until", "ts"])
+
+
+def _by_month(df: DataFrame, names: Sequence[str], weight: float = 1) -> DataFrame:
+    return spread_by(df.withColumn(MONTH, to_month("ts")), *names, MONTH, weight=weight)
+
+
 def month_editions(df: DataFrame, name: str, moments: Sequence[datetime]) -> DataFrame:
     """The days of each ``name`` and ``period`` as they stood at each of several moments that changed that month.
 

@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed columns swell some fifty times in a task's hash tables and sort buffers.
+TASK_INPUT_BYTES = 4 << 20
+LARGE_INPUT_BYTES = 8 << 20
+
+_MAX_TASKS = 1 << 15
+_UNKNOWN_BYTES = 1 << 56
 _WAVES_WORTH_KEEPING = 4
 
 
@@ -27,3 +35,26 @@ def partition_by(df: DataFrame, *keys: str) -> DataFrame:
     if partitions <= _WAVES_WORTH_KEEPING * spark.sparkContext.defaultParallelism:
         return df.repartition(partitions, *keys)
     return df.repartition(*keys)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of the tables that ``df`` reads, as far as Spark knows it. No job is run."""
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(at).stats().sizeInBytes()) for at in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def is_large(df: DataFrame) -> bool:
+    return input_bytes(df) > LARGE_INPUT_BYTES
+
+
+def tasks_for(df: DataFrame, weight: float = 1) -> int:
+    """Whole waves of tasks that each get a fixed share of the input. ``weight`` is how much it has grown or shrunk."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(input_bytes(df) * weight / TASK_INPUT_BYTES / cores)
+    return min(max(waves, 1) * cores, _MAX_TASKS)
+
+
+def spread_by(df: DataFrame, *keys: str, weight: float = 1) -> DataFrame:
+    """Like :func:`partition_by`, but a larger input gets more tasks, not larger ones."""
+    return df.repartition(tasks_for(df, weight), *keys) if is_large(df) else partition_by(df, *keys)

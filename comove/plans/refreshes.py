@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import islice
 
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from comove.catalog import query
 from comove.operators.changes import unmatched_rows
-from comove.operators.downloads import editions, lasting_rows, month_editions
+from comove.operators.downloads import MONTH, editions, lasting_rows, latest_by_month_as_of, month_editions
+from comove.operators.partitioning import spread_by
 from comove.operators.reshape import union_all
 from comove.operators.selection import since
 from comove.operators.windows import in_order
@@ -20,7 +22,8 @@ from comove.plans.bars import chain_bars, roll_up
 from comove.plans.indicators import monthly_levels
 from comove.plans.panel import STANDARD_RULES, PanelRules, derive_panel
 from comove.sources.landing import Landing
-from comove.sources.schemas import PANEL_MEASURES
+from comove.sources.schemas import BARS_WEIGHT, OBSERVATIONS_WEIGHT, PANEL_MEASURES
+from comove.workspace import cached
 
 # The times of the runs become constants of the plan, so a long log is replayed in passes of this many runs.
 RUNS_PER_PASS = 64
@@ -39,18 +42,50 @@ def panels_as_of(
     span for which they last, and are copied only to the snapshots that change their month, symbol or pair.
     """
     observations = month_editions(since(indicators, "ts", rules.start), "series_id", moments)
-    levels = monthly_levels(observations, ["series_id", "snapshot", "until"]).drop("n_values")
-    levels = levels.withColumnsRenamed({"snapshot": "level_from", "until": "level_until"})
-
+    levels = monthly_levels(observations, ["series_id", "snapshot", "until"])
     days = month_editions(since(prices, "ts", rules.start), "symbol", moments)
-    histories = editions(roll_up(days, ["symbol", "snapshot", "until"]), ["symbol"]).drop("until")
+    joined = _join_editions(pairs, levels, roll_up(days, ["symbol", "snapshot", "until"]), len(moments), rules)
+    panels = derive_panel(editions(joined, ["pair_id"]), ["pair_id", "snapshot"], rules)
+    return panels.select("pair_id", "snapshot", "until", "period", *PANEL_MEASURES)
+
+
+@contextmanager
+def whole_panels(
+    landing: Landing, moments: Sequence[datetime | None], rules: PanelRules = STANDARD_RULES
+) -> Iterator[list[DataFrame]]:
+    """The panel of all pairs as of each of a few moments, in any order, None standing for all downloads.
+
+    The feeds are merged, rolled up and joined once for all of them. The joined months are cached for the block.
+    """
+    wanted = [moment or datetime.max for moment in moments]
+    times, edition = sorted(set(wanted)) or [datetime.max], [MONTH, "snapshot", "until"]
+    indicators, prices = (since(feed, "ts", rules.start) for feed in (landing.indicators(), landing.prices()))
+    observations = latest_by_month_as_of(indicators, "series_id", times, OBSERVATIONS_WEIGHT)
+    levels = monthly_levels(observations, ["series_id", *edition]).drop(MONTH)
+    days = latest_by_month_as_of(prices, "symbol", times)
+    months = spread_by(roll_up(days, ["symbol", *edition]).drop(MONTH), "symbol", weight=BARS_WEIGHT)
+    joined = _join_editions(landing.pairs(), levels, months, len(times), rules)
+
+    with cached(joined.drop("series_id", "symbol", "level_from", "level_until")) as shared:
+
+        def panel_at(place: int) -> DataFrame:
+            in_force = shared.where((F.col("snapshot") <= place) & (F.col("until") > place))
+            return derive_panel(in_force, rules=rules).select("pair_id", "period", *PANEL_MEASURES)
+
+        yield [panel_at(times.index(moment)) for moment in wanted]
+
+
+def _join_editions(
+    pairs: DataFrame, levels: DataFrame, months: DataFrame, n_snapshots: int, rules: PanelRules
+) -> DataFrame:
+    """Chain the rolled-up ``months`` of each snapshot, and join them with the levels for as long as both last."""
+    levels = levels.drop("n_values").withColumnsRenamed({"snapshot": "level_from", "until": "level_until"})
+    histories = editions(months, ["symbol"]).drop("until")
     chained = chain_bars(histories, ["symbol", "snapshot"], fill=rules.fill).drop("n_days")
-    bars = lasting_rows(chained, ["symbol", "period"], len(moments))
+    bars = lasting_rows(chained, ["symbol", "period"], n_snapshots)
 
     both_last = {"snapshot": F.greatest("snapshot", "level_from"), "until": F.least("until", "level_until")}
-    joined = join_pairs(pairs, levels, bars, where=[both_last["snapshot"] < both_last["until"]]).withColumns(both_last)
-    panels = derive_panel(editions(joined, ["pair_id"]), ["pair_id", "snapshot"], rules)
-    return panels.select("pair_id", "snapshot", "until", "period", *PANEL_MEASURES)
+    return join_pairs(pairs, levels, bars, where=[both_last["snapshot"] < both_last["until"]]).withColumns(both_last)
 
 
 def changes_since(pairs: DataFrame, indicators: DataFrame, prices: DataFrame, moment: datetime) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from comove.errors import SetupError
 from comove.functions.calendar import month_label, parse_month
-from comove.operators.changes import differing_rows
-from comove.operators.partitioning import partition_by
-from comove.sources.schemas import PANEL_MEASURES, doubles
+from comove.operators.changes import same_rows
+from comove.operators.partitioning import spread_by
+from comove.operators.reshape import union_all
+from comove.sources.schemas import PANEL_MEASURES, PANEL_WEIGHT, doubles
 from comove.sources.table import Table, Version
-from comove.workspace import Folder, released_stashes, stash
+from comove.workspace import Folder, cached
 
 PAIR_KEY = ("pair_id bigint",)
 CURRENT = "current"
@@ -51,14 +52,19 @@ class PanelTable(Table):
         With ``pairs``, it stands for only those keys, and all others are carried over.
         """
         self.finish_publication()
-        with released_stashes():
-            fresh, published = stash(panel.select(*self.schema.names), "offered-panel"), self.read()
+        # A cached panel stays partitioned by pair, so it is written without another shuffle.
+        with cached(panel.select(*self.schema.names)) as fresh:
+            published = self.read()
             replaced = published if pairs is None else published.join(pairs, self.key, "left_semi")
-            if fresh.isEmpty() or (self.live_versions() and differing_rows(replaced, fresh).isEmpty()):
+            if fresh.isEmpty() or (self.live_versions() and same_rows(replaced, fresh)):
                 return None
-            self.replace(fresh if pairs is None else published.join(pairs, self.key, "left_anti").unionByName(fresh))
+            carried_over = [] if pairs is None else [published.join(pairs, self.key, "left_anti")]
+            super().replace(self._into_files(fresh, *carried_over))
         return self.live_versions()[-1]
 
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(self._into_files(rows))
+
     def finish_publication(self) -> None:
         """Swap the newest version in, if a run has stopped between committing it and doing so."""
         for newest in self.live_versions():
@@ -103,9 +109,14 @@ class PanelTable(Table):
         rows = self.spark.read.csv(path, StructType(layout), header=True, enforceSchema=True, mode="FAILFAST")
         return rows.withColumn("period", parse_month("period"))
 
+    def _into_files(self, *parts: DataFrame) -> DataFrame:
+        """The rows of some parts that share no pair, with each pair in one partition."""
+        if self.single_file:
+            return union_all(parts).repartition(1)
+        return union_all(spread_by(part, *self.key, weight=PANEL_WEIGHT) for part in parts)
+
     def _write_files(self, rows: DataFrame, path: str) -> None:
-        grouped = rows.repartition(1) if self.single_file else partition_by(rows, *self.key)
-        ordered = grouped.sortWithinPartitions(*self.key, "period")
+        ordered = rows.sortWithinPartitions(*self.key, "period")
         ordered.withColumn("period", month_label("period")).write.csv(
             path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )

@@ -14,6 +14,11 @@ BAR_MEASURES = (*BAR_LEVELS, "px_return_pct", "px_range_pct")
 # The panel's measures in their published order.
 PANEL_MEASURES = ("indicator", *BAR_MEASURES, "indicator_z", "px_close_z", "indicator_change_pct", "rolling_corr")
 
+# The memory that rows take per stored byte of the downloads behind them, against that of daily prices.
+OBSERVATIONS_WEIGHT = 3
+BARS_WEIGHT = 1 / 8
+PANEL_WEIGHT = 1 / 2
+
 PRICES = (
     "symbol string, ts date, open double, high double, low double, close double, volume bigint, "
     "fetched_at timestamp_ntz"

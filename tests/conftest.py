@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from comove.operators import partitioning
 from comove.session import get_session
 from comove.sources.landing import Landing
 from comove.workspace import CHECKPOINT_SETTING
@@ -41,3 +42,9 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def awkward(spark, awkward_dir) -> Landing:
     return Landing(spark, awkward_dir)
+
+
+@pytest.fixture
+def all_large(monkeypatch):
+    """Treat every stored table as a large one."""
+    monkeypatch.setattr(partitioning, "LARGE_INPUT_BYTES", 0)
