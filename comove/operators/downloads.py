@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.functions.calendar import clock_literal, to_month
-from comove.operators.partitioning import partition_by, spread_by
+from comove.operators.partitioning import is_large, partition_by, spread_by
 from comove.operators.windows import in_order
 
 FETCHED_AT = "fetched_at"
@@ -31,14 +31,15 @@ def latest_download(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str]
     """The whole row of each key's latest download, nulls included.
 
     Rows that tie on ``fetched_at`` and ``tiebreak`` must be copies. Without a tiebreak each column is picked on its
-    own, which keeps Spark's hash aggregation and lets it skip the columns that nobody reads.
+    own, which keeps Spark's hash aggregation and lets it skip the columns that nobody reads. Its hash table holds
+    one row per key, which for a scan is nearly every row, so a large input is first dealt to tasks of bounded size.
     """
     if tiebreak:
         order = [FETCHED_AT, *tiebreak]
         values = [name for name in df.columns if name not in (*keys, *order)]
         winners = df.groupBy(*keys).agg(F.max(F.struct(*order, *values)).alias("_winner"))
         return winners.select(*keys, "_winner.*").select(*df.columns)
-    return _pick_latest(df, keys)
+    return _pick_latest(spread_by(df, *keys) if is_large(df) else df, keys)
 
 
 def _pick_latest(df: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike
 from comove.operators.downloads import latest_download
-from comove.operators.partitioning import partition_by
+from comove.operators.partitioning import spread_by
 from comove.operators.profiling import null_counts
 from comove.operators.reshape import stack
 from comove.operators.selection import as_series, since, top_of_each
 from comove.sources.landing import Landing
+from comove.sources.schemas import OBSERVATIONS_WEIGHT
 from comove.sources.wide_prices import flatten_prices, read_wide_prices
 
 # Comparisons start here by default, because the headline indicator has had a value every month since.
@@ -29,12 +30,13 @@ def current_prices(prices: DataFrame, start: DateLike | None = START) -> DataFra
     However often a symbol was downloaded, the first shuffle spreads it by day and leaves one row for each.
     Only then is its history, now bounded by the calendar, brought together.
     """
-    return partition_by(latest_download(since(prices, "ts", start), ["symbol", "ts"]), "symbol")
+    return spread_by(latest_download(since(prices, "ts", start), ["symbol", "ts"]), "symbol")
 
 
 def current_observations(indicators: DataFrame, start: DateLike | None = START) -> DataFrame:
     """One row per series and date from ``start`` on, partitioned by series. A withdrawn value is null."""
-    return partition_by(latest_download(since(indicators, "ts", start), ["series_id", "ts"]), "series_id")
+    observations = latest_download(since(indicators, "ts", start), ["series_id", "ts"])
+    return spread_by(observations, "series_id", weight=OBSERVATIONS_WEIGHT)
 
 
 def both_feeds(prices: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def edges_of_histories(prices: DataFrame, indicators: DataFrame, n: int = EDGE_R
     """The ``n`` earliest ('head') and latest ('tail') current rows of every name, counted from that edge."""
     rows = latest_download(both_feeds(prices, indicators), ["feed", "name", "ts"])
     orders = {"head": [F.asc("ts")], "tail": [F.desc("ts")]}
-    edges = top_of_each(partition_by(rows, "feed", "name"), n, orders, ["feed", "name"], label="edge")
+    edges = top_of_each(spread_by(rows, "feed", "name"), n, orders, ["feed", "name"], label="edge")
     return edges.select("feed", "name", "edge", "place", "ts", "value")
 
 
