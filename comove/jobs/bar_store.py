@@ -43,7 +43,7 @@ class BarStore:
         Each has a ``merge_action``: 'inserted' or 'recomputed'. A touched month is redone from all its days, as a
         correction can lower a high. The month after it is redone too, because its return may change.
         """
-        redone = stash(roll_up(self.days.merge(since(downloads, "ts", self.start))), "redone-bars")
+        redone = stash(self.days.merge_months(since(downloads, "ts", self.start), roll_up), "redone-bars")
         symbols = redone.select("symbol").distinct()
         return self.bars.upsert(_changed_bars(self.bars.lookup(symbols, scan_filter(symbols, "symbol")), redone))
 

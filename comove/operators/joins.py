@@ -15,6 +15,9 @@ SLOT = "_slot"
 MAX_HOT_KEYS = 4096
 MIN_HOT_ROWS = 32
 
+# Names share at most this many date ranges, which bounds their broadcast.
+_MAX_RANGES = 1 << 20
+
 
 def align_join(
     left: DataFrame, right: DataFrame, left_ts: str, right_ts: str, on: Sequence[str] = ()
@@ -31,6 +34,17 @@ def align_join(
     return by_month(left, left_ts).join(by_month(right, right_ts), [*on, "period"])
 
 
+def within_reach(df: DataFrame, wanted: DataFrame, names: Sequence[str], day: Column) -> DataFrame:
+    """Without a shuffle, drop most rows whose ``day`` lies before or after all of their name's in ``wanted``.
+
+    It only spares work before an exact step. Every row whose name and day are wanted stays, and so may others.
+    """
+    bucket = F.pmod(F.xxhash64(*names), _MAX_RANGES)
+    ranges = wanted.groupBy(bucket.alias("_bucket")).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    is_inside = (bucket == F.col("_bucket")) & day.between(F.col("_first"), F.col("_last"))
+    return df.join(F.broadcast(ranges), is_inside, "left_semi")
+
+
 class HotKeys:
     """The most frequent values of ``key`` in ``rows``, each split into slots.
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comove.functions.calendar import to_month
-from comove.operators.downloads import latest_download
-from comove.operators.partitioning import partition_by
+from comove.operators.downloads import MONTH, latest_by_month, latest_download
+from comove.operators.joins import within_reach
 from comove.sources.dated_table import DatedTable
 
 
@@ -21,19 +22,34 @@ class DayStore(DatedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, names: Sequence[str]):
         super().__init__(spark, path, schema, [*names, "ts"])
-        self._month = [*names, "period"]
+        self._names = list(names)
 
     def merge(self, downloads: DataFrame) -> DataFrame:
         """Store some downloads, and return all current days of each name and month that they touch.
 
-        Raw rows are reduced by a hash aggregate before anything else. A batch that is merged again changes
-        no day and returns the same months, so a stop between this and the roll-up does no harm.
+        A batch that is merged again changes no day and returns the same months, so a stop between this and the
+        roll-up does no harm.
         """
+        is_touched = F.bool_or("_is_touched").over(Window.partitionBy(MONTH, *self._names))
+        days = self._store(downloads).withColumn("_is_touched", is_touched)
+        return days.where("_is_touched").select(*self.schema.names)
+
+    def merge_months(self, downloads: DataFrame, roll_up: Callable[..., DataFrame]) -> DataFrame:
+        """Like :meth:`merge`, but each month is rolled up in the task that holds its days, with no sort or shuffle.
+
+        ``roll_up`` takes the days, the keys to group them by, and ``extra`` aggregates by name.
+        """
+        months = roll_up(self._store(downloads), [*self._names, MONTH], extra={"_is_touched": F.bool_or("_is_touched")})
+        return months.where("_is_touched").drop(MONTH, "_is_touched")
+
+    def _store(self, downloads: DataFrame) -> DataFrame:
+        """Write downloads as they come, and reduce them together with the stored days near them in one shuffle."""
         months = self.around(downloads)
-        stored = months.read_all_written().withColumn("period", to_month("ts"))
-        latest = months.upsert(latest_download(downloads, self.key)).withColumn("period", to_month("ts"))
-        touched = stored.join(latest.select(*self._month).distinct(), self._month, "left_semi").unionByName(latest)
-        return latest_download(partition_by(touched, *self._month), [*self._month, "ts"]).drop("period")
+        stored = months.read_all_written()
+        written = months.upsert(downloads)
+        near = within_reach(stored, written, self._names, to_month("ts")).withColumn("_is_touched", F.lit(False))
+        both = near.unionByName(written.withColumn("_is_touched", F.lit(True)))
+        return latest_by_month(both, self._names, flags=["_is_touched"])
 
     def read(self) -> DataFrame:
         return latest_download(self.read_all_written(), self.key)

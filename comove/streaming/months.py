@@ -56,11 +56,14 @@ class MonthStore:
 
     def merge(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of downloads, and return the series and the symbols that it touches."""
-        return self.upsert(self.days.merge(quotes))
+        return self._write(self.days.merge_months(quotes, roll_up))
 
     def upsert(self, quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Redo the months of which ``quotes`` holds all current days, and return their series and their symbols."""
-        written = self.table.upsert(roll_up(quotes, self.KEYS))
+        return self._write(roll_up(quotes, self.KEYS))
+
+    def _write(self, months: DataFrame) -> tuple[DataFrame, DataFrame]:
+        written = self.table.upsert(months)
         levels, bars = _side(written, "indicators", "series_id"), _side(written, "prices", "symbol")
         return levels.select("series_id"), bars.select("symbol")
 
@@ -73,7 +76,7 @@ class MonthStore:
 
     def _months_of(self, pairs: DataFrame, feed: str, key: str) -> DataFrame:
         names = pairs.select(F.col(key).alias("name")).distinct()
-        return _side(self.table.lookup(names, scan_filter(names, "name")), feed, key)
+        return _side(self.table.lookup(names, (F.col("feed") == feed) & scan_filter(names, "name")), feed, key)
 
 
 def _side(months: DataFrame, feed: str, key: str) -> DataFrame:
@@ -86,7 +89,7 @@ def keep_monthly_bars(
     """Start upserting the changed bars of each batch into the :func:`bars_table` at ``output``."""
     spark, downloads = prices.sparkSession, since(prices, "ts", start)
     days, bars = DayStore(spark, f"{output}/days", PRICES, SYMBOL), bars_table(spark, output)
-    return for_each_batch(downloads, lambda batch: bars.upsert(roll_up(days.merge(batch))), output, every)
+    return for_each_batch(downloads, lambda batch: bars.upsert(days.merge_months(batch, roll_up)), output, every)
 
 
 @query

@@ -9,7 +9,7 @@ from comove.jobs.ingest import load_downloads
 from comove.jobs.price_store import PriceStore
 from comove.jobs.vintages import VintageStore
 from comove.operators.selection import scan_filter
-from comove.plans.bars import bars_from_downloads
+from comove.plans.bars import bars_from_downloads, roll_up
 from comove.sources import dated_table, schemas
 from comove.sources.dated_table import DatedTable
 from comove.sources.day_store import DayStore
@@ -117,3 +117,18 @@ def test_bar_merges_miss_no_file_whenever_its_rows_were_fetched(spark, tmp_path)
     assert merge("2020-06-01") == [*"rrkk"]
     files = sorted(output.rglob("*"))
     assert (merge("2020-07-01"), sorted(output.rglob("*"))) == ([*"kkkk"], files)
+
+
+def test_touched_months_are_rolled_up_after_a_single_shuffle_of_their_days(spark, tmp_path, capsys):
+    days = DayStore(spark, str(tmp_path), schemas.PRICES, ["symbol"])
+    days.merge(frame(spark, schemas.PRICES, prices([month(at) for at in range(3)], 5, "2024-01-01")))
+    batch = [*prices([month(0), "2020-03-02"], 2, "2024-02-01") * 2, ("B", month(1), 3, 3, 3, 3, 1, "2024-02-01")]
+    for _ in range(2):
+        months = days.merge_months(frame(spark, schemas.PRICES, batch), roll_up)
+        months.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning(symbol") == 1
+        assert tuples(months, "symbol", "period", "n_days", "px_high") == [
+            ("A", "2020-01-01", 1, 2),
+            ("A", "2020-03-01", 2, 5),
+            ("B", "2020-02-01", 1, 3),
+        ]
