@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import date_literal, months_apart
 from comove.models.histories import unpack
-from comove.operators.partitioning import partition_by
+from comove.operators.partitioning import spread_by
 from comove.operators.reshape import pack_histories, stack, varies
 from comove.operators.tiles import TILE, tile_sides
 from comove.plans.bars import bars_from_downloads
@@ -39,6 +39,9 @@ ROTATIONS = 2
 # A bucket with more histories on a side is compared in several tiles.
 TILE_SIZE = 2048
 
+# Every attempt copies the histories. A copy is only sorted, so it takes little more memory than it does in a file.
+_COPY_WEIGHT = 1 / 8
+
 _TRIAL_PAIRS = 20_000
 _BUCKET = ("block_start", "attempt", "signature")
 
@@ -70,7 +73,7 @@ def search_matches(
     histories = stash(stack(sides, "side").withColumn("signatures", sign("swing")), "block-histories")
     hashed = histories.select("*", F.posexplode("signatures").alias("attempt", "signature")).drop("signatures")
     tiled = tile_sides(*(hashed.where(F.col("side") == side) for side in sides), _BUCKET, "name", "name", tile_size)
-    series, symbols = map(_by_tile, tiled)
+    series, symbols = (_by_tile(side, attempts) for side in tiled)
     found = series.cogroup(symbols).applyInArrow(
         lambda left, right: _matches_in_tile(left, right, threshold),
         "block_start date, series_id string, symbol string, swing_corr double",
@@ -78,11 +81,11 @@ def search_matches(
     return found.groupBy("block_start", "series_id", "symbol").agg(F.max("swing_corr").alias("swing_corr"))
 
 
-def _by_tile(side: DataFrame) -> GroupedData:
+def _by_tile(side: DataFrame, attempts: int) -> GroupedData:
     # Both sides stem from one table, and a cogroup can tell their columns apart only once they are named anew.
     tile = [*_BUCKET, *TILE]
     columns = [F.col(name).alias(name) for name in (*tile, "name", "swing")]
-    return partition_by(side.select(*columns), *tile).groupBy(*tile)
+    return spread_by(side.select(*columns), *tile, weight=attempts * _COPY_WEIGHT).groupBy(*tile)
 
 
 def _directions(swings: pa.Array | pa.ChunkedArray) -> np.ndarray:

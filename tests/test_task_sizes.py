@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 # By query, the keys of the shuffles after which a task holds its rows in memory.
 HEAVY_SHUFFLES = {
     "frozen_quotes": ["symbol, ts", "symbol"],
+    "approx_correlated_pairs": ["block_start, attempt, signature, tile_row, tile_column"],
     "monthly_indicators": ["series_id, ts", "series_id"],
 }
 
