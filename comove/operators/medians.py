@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comove.operators.partitioning import is_large, spread_by
 from comove.operators.windows import so_far, whole_history
 
 LARGE_GROUP_ROWS = 100_000
@@ -32,6 +33,8 @@ def median_by_counting(
     counts = df.groupBy(*keys, F.col(value).alias("_value")).agg(
         F.count("*").alias("n_rows"), *(F.sum(term).alias(name) for name, term in sums.items())
     )
+    if keys and is_large(counts):
+        counts = spread_by(counts, *keys)
     surplus = 2 * F.sum("n_rows").over(so_far(keys, "_value")) - F.sum("n_rows").over(whole_history(keys, "_value"))
     lower_middle = F.min(F.when(F.col("_surplus") >= 0, F.col("_value")))
     upper_middle = F.min(F.when(F.col("_surplus") > 0, F.col("_value")))

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from comove.catalog import query
 from comove.functions.calendar import DateLike, month_end, months_apart
 from comove.functions.numeric import range_pct
+from comove.operators.downloads import MONTH, latest_by_month
+from comove.operators.partitioning import is_large, spread_by
 from comove.operators.resample import fill_periods, resample
 from comove.operators.reshape import stack
+from comove.operators.selection import since
 from comove.operators.windows import fill_gaps, in_order, pct_change, so_far
 from comove.plans.history import START, current_prices
 from comove.sources.landing import Landing
-from comove.sources.schemas import BAR_MEASURES
+from comove.sources.schemas import BAR_MEASURES, BARS_WEIGHT
 
 SYMBOL = ("symbol",)
 
@@ -62,8 +65,15 @@ def build_bars(
 
 
 def bars_from_downloads(prices: DataFrame, start: DateLike | None = START, fill: str | None = None) -> DataFrame:
-    """Monthly bars of the latest download of every day."""
-    return build_bars(current_prices(prices, start), fill=fill)
+    """Monthly bars of the latest download of every day.
+
+    The days of a large table are rolled up where they are merged, so only bars are brought together by symbol.
+    """
+    if not is_large(prices):
+        return build_bars(current_prices(prices, start), fill=fill)
+    months = roll_up(latest_by_month(since(prices, "ts", start), SYMBOL), [*SYMBOL, MONTH])
+    bars = chain_bars(spread_by(months, *SYMBOL, weight=BARS_WEIGHT), fill=fill)
+    return bars.select(*SYMBOL, "period", "n_days", *BAR_MEASURES)
 
 
 def with_next_return(bars: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows
 HEAVY_SHUFFLES = {
     "frozen_quotes": ["symbol, ts", "symbol"],
     "approx_correlated_pairs": ["block_start, attempt, signature, tile_row, tile_column"],
+    "monthly_bars": ["symbol, _month", "symbol"],
     "monthly_indicators": ["series_id, ts", "series_id"],
+    "market_breadth": ["market_id, period, kind"],
 }
 
 
