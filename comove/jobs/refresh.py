@@ -18,10 +18,11 @@ from comove.jobs.build import Pair, inputs_of, panel_as_of
 from comove.operators.changes import count_changes
 from comove.plans.alignment import PAIR
 from comove.plans.panel import STANDARD_RULES, PanelRules
+from comove.plans.refreshes import whole_panels
 from comove.sources.landing import Landing, check_setup
 from comove.sources.panel_csv import PanelTable, panel_keys, write_panel
 from comove.sources.table import Version
-from comove.workspace import released_stashes, stash, work_folder
+from comove.workspace import cached, stash, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -45,27 +46,28 @@ def compare_panels(published: DataFrame, fresh: DataFrame, keys: Sequence[str] =
     return counts.select(*keys, status.alias("status"), *counts.columns[len(keys) :])
 
 
-@released_stashes()
 def run_refresh(
     landing: Landing,
     output: str,
     rules: PanelRules = STANDARD_RULES,
     as_of: datetime | None = None,
     pair: Pair | None = None,
+    built: DataFrame | None = None,
 ) -> Refresh:
     """Compare the panel published at ``output`` with a fresh one, and replace it only if they differ.
 
-    ``pair`` narrows the run to one pair, as in the build.
+    ``pair`` narrows the run to one pair, as in the build. A caller that has ``built`` the fresh panel along with
+    others passes it, so that the feeds are not merged again.
     """
     check_setup(landing, output, *inputs_of(pair))
-    fresh = stash(panel_as_of(landing, as_of, rules, pair), "fresh-panel")
-    table = PanelTable(landing.spark, output, panel_keys(fresh), single_file=pair is not None)
-    table.finish_publication()
-    changes = stash(compare_panels(table.read(), fresh, table.key), "panel-changes", is_result=True)
-    if changes.where(F.col("status") != "unchanged").isEmpty():
-        log.info("No published value changed; the panel stays as it is.")
-        return Refresh(changes, None)
-    table.replace(fresh)
+    with cached(panel_as_of(landing, as_of, rules, pair) if built is None else built) as fresh:
+        table = PanelTable(landing.spark, output, panel_keys(fresh), single_file=pair is not None)
+        table.finish_publication()
+        changes = stash(compare_panels(table.read(), fresh, table.key), "panel-changes", is_result=True)
+        if changes.where(F.col("status") != "unchanged").isEmpty():
+            log.info("No published value changed; the panel stays as it is.")
+            return Refresh(changes, None)
+        table.replace(fresh)
     version = table.live_versions()[-1]
     log.info("Published version %d of the panel.", version.number)
     return Refresh(changes, version)
@@ -75,5 +77,6 @@ def run_refresh(
 def panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the panel that the last refresh saw, refresh it, and tell what that changed for each pair."""
     landing, output = Landing(spark, data_dir), work_folder(spark, "panel")
-    write_panel(panel_as_of(landing, landing.last_refresh()), output)
-    return run_refresh(landing, output).changes.drop("rows_removed")
+    with whole_panels(landing, [landing.last_refresh(), None]) as (earlier, fresh):
+        write_panel(earlier, output)
+        return run_refresh(landing, output, built=fresh).changes.drop("rows_removed")

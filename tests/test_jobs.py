@@ -14,7 +14,7 @@ from comove.jobs.cross_panel import run_cross_panel
 from comove.jobs.explore import run_exploration
 from comove.jobs.ingest import run_panel_from_downloads
 from comove.jobs.price_store import PriceStore
-from comove.jobs.refresh import run_refresh
+from comove.jobs.refresh import panel_refresh, run_refresh
 from comove.jobs.validation import run_validation
 from comove.jobs.vintages import VintageStore
 from comove.plans.bars import bars_from_downloads
@@ -186,3 +186,10 @@ def test_the_cross_panel_has_a_folder_per_market_and_any_tile_size(awkward, tmp_
     sides = levels_from_downloads(awkward.indicators()), bars_from_downloads(awkward.prices())
     lists = awkward.read("series_catalog"), awkward.read("instruments")
     assert_same_rows(cross_panel(*lists, *sides, tile_size=2), published)
+
+
+def test_the_earlier_and_the_fresh_panel_share_one_read_of_the_prices(spark, awkward_dir, all_large, monkeypatch):
+    reads, prices = [], Landing.prices
+    monkeypatch.setattr(Landing, "prices", lambda landing: reads.append(landing) or prices(landing))
+    assert_same_rows(panel_refresh(spark, awkward_dir), sql_result(awkward_dir, "panel_refresh"))
+    assert len(reads) == 1
