@@ -16,6 +16,7 @@ HEAVY_SHUFFLES = {
     "monthly_bars": ["symbol, _month", "symbol"],
     "monthly_indicators": ["series_id, ts", "series_id"],
     "market_breadth": ["market_id, period, kind"],
+    "price_history": ["symbol, ts"],
 }
 
 
