@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from comove.catalog import query
 from comove.functions.calendar import DateLike
+from comove.operators.joins import within_reach
+from comove.operators.partitioning import tasks_for
 from comove.operators.selection import since
 from comove.sources import schemas
 from comove.sources.dated_table import DatedTable
 from comove.sources.landing import Landing, named
 from comove.sources.schemas import QUOTE_FIELDS
 from comove.streaming.batches import for_each_batch, replay
-from comove.workspace import released_stashes, stash, work_folder
+from comove.workspace import work_folder
 
 _DAY = ["symbol", "ts"]
 _DOWNLOAD = [*QUOTE_FIELDS, "fetched_at"]
@@ -29,28 +31,32 @@ class PriceStore:
         self.path = path
         self.table = DatedTable(spark, path, f"{schemas.PRICES}, first_fetched_at timestamp_ntz", key=_DAY)
 
-    @released_stashes()
     def merge(self, batch: DataFrame) -> None:
         """Write the days for which ``batch`` has a later or an earlier download than any seen so far.
 
         The outcome depends neither on the order of the batches nor on how often one is merged. Only the stored
-        months of the batch are read, and only its own days of those are compared.
+        months of the batch are read. They meet it in one shuffle, by ranges of dates, which also serves the write.
         """
-        reduced = batch.groupBy(*_DAY).agg(
-            F.struct(*(F.max_by(name, "fetched_at").alias(name) for name in _DOWNLOAD)).alias("new"),
-            F.min("fetched_at").alias("first_in_batch"),
-        )
-        incoming = stash(reduced, "incoming-days")
-        table = self.table.around(incoming)
-        stored = table.lookup(incoming.select(*_DAY))
-        both = incoming.join(stored.select(*_DAY, F.struct(*_DOWNLOAD).alias("old"), "first_fetched_at"), _DAY, "left")
-        is_later = F.isnull("old") | (F.col("new.fetched_at") > F.col("old.fetched_at"))
-        changed = both.where(is_later | (F.col("first_in_batch") < F.col("first_fetched_at"))).select(
-            *_DAY,
-            F.when(is_later, F.col("new")).otherwise(F.col("old")).alias("current"),
-            F.least("first_in_batch", "first_fetched_at").alias("first_fetched_at"),
+        table = self.table.around(batch)
+        stored = within_reach(table.read_all_written(), batch, ["symbol"], F.col("ts"))
+        incoming = batch.select(*_DAY, *_DOWNLOAD, F.col("fetched_at").alias("first_fetched_at"))
+        both = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming.withColumn("is_stored", F.lit(False)))
+
+        # A replaced row was fetched no later, and first seen no earlier, than its successor, so it never wins.
+        def fetch_times(counts: Column) -> Column:
+            first, last = (F.when(counts, F.col(name)) for name in ("first_fetched_at", "fetched_at"))
+            return F.array(F.min(first), F.max(last))
+
+        merged = (
+            both.repartitionByRange(tasks_for(both), "ts", "symbol")
+            .groupBy(*_DAY)
+            .agg(
+                *(F.max_by(name, "fetched_at").alias(name) for name in _DOWNLOAD),
+                F.min("first_fetched_at").alias("first_fetched_at"),
+                (F.bool_or("is_stored") & (fetch_times(F.col("is_stored")) == fetch_times(F.lit(True)))).alias("stays"),
+            )
         )
-        table.upsert(changed.select(*_DAY, "current.*", "first_fetched_at"))
+        table.upsert_ranges(merged.where("NOT stays"))
 
     def follow(self, prices: DataFrame, every: str | None = None) -> StreamingQuery:
         """Merge a stream of downloads batch by batch, resuming where an earlier run stopped."""

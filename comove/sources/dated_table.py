@@ -52,14 +52,23 @@ class DatedTable(Table):
         self.dated_by = dated_by
         self.by_day = by_day
         self._periods: list[Span] | None = None
+        self._comes_in_ranges = False
 
     def around(self, rows: DataFrame) -> DatedTable:
         """The part of this table in the months of ``rows``. Its reads skip other months' folders and row groups."""
         return self._narrowed_to(self._periods_of(rows))
 
+    def upsert_ranges(self, rows: DataFrame) -> DataFrame:
+        """Upsert rows that are partitioned by ranges of dates. Each task fills few folders, so none is shuffled."""
+        self._comes_in_ranges = True
+        try:
+            return self.upsert(rows)
+        finally:
+            self._comes_in_ranges = False
+
     def _narrowed_to(self, periods: list[Span] | None) -> DatedTable:
         part = copy.copy(self)
-        part._periods, part._last_read = periods, None
+        part._periods, part._last_read, part._comes_in_ranges = periods, None, False
         return part
 
     def _periods_of(self, rows: DataFrame) -> list[Span]:
@@ -86,7 +95,8 @@ class DatedTable(Table):
     def _write_files(self, rows: DataFrame, path: str) -> None:
         periods = self._periods_of(rows) if self._periods is None else self._periods
         span = F.expr(_span_name(f"unix_date(to_date({self.dated_by}))", _into_folders(periods)))
-        filed = rows.withColumn("span", span).hint("rebalance", "span")
+        filed = rows.withColumn("span", span)
+        filed = filed if self._comes_in_ranges else filed.hint("rebalance", "span")
         filed.sortWithinPartitions("span", self.dated_by, *self.key).write.partitionBy("span").parquet(path)
 
     def _within(self, periods: list[Span]) -> Column:
