@@ -14,14 +14,14 @@ from comove.catalog import query
 from comove.functions.calendar import DateLike, months_apart, to_month
 from comove.operators.downloads import latest_download
 from comove.operators.joins import HotKeys, salted_join
-from comove.operators.partitioning import partition_by
+from comove.operators.partitioning import partition_by, spread_by
 from comove.operators.selection import since
 from comove.operators.windows import pct_change, so_far
 from comove.plans.bars import bars_from_downloads
 from comove.plans.history import START
 from comove.plans.indicators import levels_from_downloads
 from comove.sources.landing import Landing
-from comove.sources.schemas import BAR_MEASURES
+from comove.sources.schemas import BAR_MEASURES, PANEL_WEIGHT
 
 PAIR = ("pair_id",)
 
@@ -40,7 +40,7 @@ def join_pairs(
     """
     priced = salted_join(pairs, bars, HotKeys(pairs, "symbol"), keys)
     joined = salted_join(priced, levels, HotKeys(pairs, "series_id"), keys, on=["period"], where=where)
-    return partition_by(joined, *keys)
+    return spread_by(joined, *keys, weight=PANEL_WEIGHT)
 
 
 def align_pairs(pairs: DataFrame, levels: DataFrame, bars: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:

@@ -17,6 +17,7 @@ HEAVY_SHUFFLES = {
     "monthly_indicators": ["series_id, ts", "series_id"],
     "market_breadth": ["market_id, period, kind"],
     "price_history": ["symbol, ts"],
+    "measure_correlations": ["symbol, _month", "pair_id"],
 }
 
 
