@@ -18,6 +18,7 @@ HEAVY_SHUFFLES = {
     "market_breadth": ["market_id, period, kind"],
     "price_history": ["symbol, ts"],
     "measure_correlations": ["symbol, _month", "pair_id"],
+    "approx_daily_move_quantiles": ["symbol, ts", "symbol"],
 }
 
 
