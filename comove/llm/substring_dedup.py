@@ -37,7 +37,9 @@ MAX_ANCHOR_PASSAGES = 512
 
 _OCCURRENCES = "anchor bigint, digest bigint, doc_id bigint, version bigint, start int, end int"
 _PASSAGES = "anchor bigint, digest bigint, doc_id bigint, last_id bigint, text binary"
-_MATCHES = "anchor bigint, digest bigint, from_id bigint, to_id bigint, match_start int, match_end int"
+_MATCHES = (
+    "anchor bigint, digest bigint, first_id bigint, first_start int, first_end int, later_start int, later_end int"
+)
 
 
 def find_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -66,9 +68,8 @@ def find_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     matches = map_groups(shards, "anchor", partial(_search_shard, window=window), _MATCHES, SHARD_BYTES)
 
     hot = HotKeys(passages, "digest", counted=True)
-    is_reader = F.col("doc_id").between(F.col("from_id"), F.col("to_id"))
-    hits = salted_join(occurrences, matches, hot, KEY, on=["anchor"], where=[is_reader])
-    start, end = (F.col("start") + F.col(edge) for edge in ("match_start", "match_end"))
+    hits = salted_join(occurrences, matches, hot, KEY, on=["anchor"])
+    start, end = (F.expr(f"start + if(doc_id = first_id, first_{edge}, later_{edge})") for edge in ("start", "end"))
     return stash(_merge(hits.select(*KEY, start.alias("start"), end.alias("end"))), "repeated-spans")
 
 
@@ -125,11 +126,13 @@ def _with_text(spans: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _merge(intervals: DataFrame) -> DataFrame:
+    """Each text's intervals as disjoint spans. An empty interval adds nothing."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = intervals.withColumn("is_new", F.col("start") > reached)
     numbered = numbered.withColumn("span", F.count_if("is_new").over(in_order))
     spans = numbered.groupBy(*KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = spans.where(F.col("start") < F.col("end"))
     return spans.groupBy(*KEY).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
         F.sum(F.col("end") - F.col("start")).alias("n_removed"),
@@ -180,22 +183,31 @@ def _cut_out(batch: pa.RecordBatch) -> Columns:
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
-    """Stream each passage for its first holder, and once more for all later ones, which get the same answer."""
+    """Stream each passage for its first holder, and once more for all later ones, which get the same answer.
+
+    A passage with any match gives one row. It is shorter than two windows, so the matches of one reader all overlap
+    and form a single interval, which is empty if there are none.
+    """
     words = Words(shard["text"])
     symbols, first_id, last_id = words.numbered(), shard["doc_id"].to_numpy(), shard["last_id"].to_numpy()
     index = FMIndex(symbols, words.offsets, first_id)
 
     again = np.flatnonzero(first_id < last_id)
     passage = np.append(np.arange(len(shard)), again)
-    from_id, to_id = np.append(first_id, first_id[again] + 1), np.append(first_id, last_id[again])
+    from_id = np.append(first_id, first_id[again] + 1)
     begins = words.offsets[passage]
     stream, starts, ends = index.long_matches(symbols, begins, words.offsets[passage + 1], from_id, window)
+
+    matched, row = np.unique(passage[stream], return_inverse=True)
+    cell = ((stream >= len(shard)).astype(int), row)
+    lows, highs = np.full((2, len(matched)), 2 * window), np.zeros((2, len(matched)), int)
+    np.minimum.at(lows, cell, starts - begins[stream])
+    np.maximum.at(highs, cell, ends - begins[stream])
     return {
-        **{name: shard[name].take(passage[stream]) for name in ("anchor", "digest")},
-        "from_id": from_id[stream],
-        "to_id": to_id[stream],
-        "match_start": starts - begins[stream],
-        "match_end": ends - begins[stream],
+        **{name: shard[name].take(matched) for name in ("anchor", "digest")},
+        "first_id": first_id[matched],
+        **dict(zip(("first_start", "later_start"), np.minimum(lows, highs), strict=True)),
+        **dict(zip(("first_end", "later_end"), highs, strict=True)),
     }
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,3 +92,11 @@ def test_only_the_repeated_words_change(spark):
     expected = documents(spark, [*unchanged, (2, " keep\tthis\nand this "), (5, "")])
     shortened = drop_repeated_spans(docs, window=3)
     assert (shortened.columns, tuples(shortened)) == (docs.columns, tuples(expected))
+
+
+def test_a_passage_gives_one_row_however_many_matches_and_holders_it_has():
+    ids, texts = [1, 2, 3], [b"a b c x", b"y b c d", b"a b c d e"]
+    shard = pa.record_batch({"anchor": [0] * 3, "digest": ids, "doc_id": ids, "last_id": [1, 2, 9], "text": texts})
+    assert pa.table(substring_dedup._search_shard(shard, window=3)).to_pylist() == [
+        {"anchor": 0, "digest": 3, "first_id": 3, "first_start": 0, "first_end": 4, "later_start": 0, "later_end": 5}
+    ]
