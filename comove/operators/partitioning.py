@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Compressed columns swell some fifty times in a task's hash tables and sort buffers.
 TASK_INPUT_BYTES = 4 << 20
 LARGE_INPUT_BYTES = 8 << 20
 
+# They swell some ten times in the buffer in which a scan task holds all its rows for a shuffle to many tasks.
+SCAN_INPUT_BYTES = 16 << 20
+
+_LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _MAX_TASKS = 1 << 15
 _UNKNOWN_BYTES = 1 << 56
 _WAVES_WORTH_KEEPING = 4
@@ -58,3 +63,21 @@ def tasks_for(df: DataFrame, weight: float = 1) -> int:
 def spread_by(df: DataFrame, *keys: str, weight: float = 1) -> DataFrame:
     """Like :func:`partition_by`, but a larger input gets more tasks, not larger ones."""
     return df.repartition(tasks_for(df, weight), *keys) if is_large(df) else partition_by(df, *keys)
+
+
+def bounded_scan(spark: SparkSession, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The files that ``load`` reads, cut so that a larger table gets more scan tasks, not larger ones.
+
+    Spark cuts files by the settings of the session that loaded them, and has no such option for one read. So a
+    large table is loaded by a copy of the session, and the caller's settings stay as they are.
+    """
+    table = load(spark.read)
+    tasks = min(math.ceil(input_bytes(table) / SCAN_INPUT_BYTES), _MAX_TASKS)
+    if tasks <= int(spark.conf.get(_LEAST_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism):
+        return table
+    finer = spark.newSession()
+    for name, value in spark.conf.getAll.items() - finer.conf.getAll.items():
+        finer.conf.set(name, value)
+    finer.conf.set(_LEAST_SCAN_TASKS, tasks)
+    # A union belongs to the session of its first part, and an empty part is dropped from the plan.
+    return spark.range(0).to(table.schema).limit(0).unionByName(load(finer.read))

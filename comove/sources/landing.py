@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from comove.errors import SetupError
 from comove.functions.calendar import DateLike
 from comove.functions.numeric import finite
+from comove.operators.partitioning import bounded_scan
 from comove.operators.selection import since
 from comove.sources import schemas
 from comove.workspace import Folder
@@ -39,7 +40,7 @@ def missing_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    return missing_as_null(spark.read.load(str(path), fmt, schema, **reader_options(fmt)))
+    return missing_as_null(bounded_scan(spark, lambda read: read.load(str(path), fmt, schema, **reader_options(fmt))))
 
 
 def named(df: DataFrame, column: str, names: Sequence[str] | None) -> DataFrame:
@@ -81,7 +82,8 @@ class Landing:
 
     def read_as_landed(self, table: str) -> DataFrame:
         """A table with its NaN and infinities left in, for jobs that copy rows."""
-        return self.spark.read.load(self.path(table), self.fmt, schemas.LANDED[table], **reader_options(self.fmt))
+        schema, options = schemas.LANDED[table], reader_options(self.fmt)
+        return bounded_scan(self.spark, lambda read: read.load(self.path(table), self.fmt, schema, **options))
 
     def prices(self, symbols: Sequence[str] | None = None) -> DataFrame:
         return read_prices(self.spark, self.path("prices"), symbols, fmt=self.fmt)
@@ -104,7 +106,9 @@ class Landing:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         is_one_file = list(paths) == [Folder(self.spark, self.path(table)).address()]
         options = reader_options(self.fmt) | ({} if is_one_file else {"basePath": self.path(table)})
-        return missing_as_null(self.spark.read.load(literal_paths, self.fmt, schemas.LANDED[table], **options))
+        schema = schemas.LANDED[table]
+        rows = bounded_scan(self.spark, lambda read: read.load(literal_paths, self.fmt, schema, **options))
+        return missing_as_null(rows)
 
     def existing_path(self, table: str) -> str:
         if not self.folder:

@@ -2,12 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from comove.catalog import all_queries
 from comove.operators import partitioning
 from comove.operators.reshape import union_all
-from tests.support import assert_same_rows
+from comove.sources import schemas
+from comove.sources.landing import Landing
+from tests.support import arrow_table, assert_same_rows, month
 
 # By query, the keys of the shuffles after which a task holds its rows in memory.
 HEAVY_SHUFFLES = {
@@ -41,3 +45,45 @@ def test_ten_times_the_input_gets_ten_times_the_tasks(spark, awkward, monkeypatc
     monkeypatch.setattr(partitioning, "TASK_INPUT_BYTES", partitioning.input_bytes(once))
     tenfold = union_all([once] * 10)
     assert [partitioning.tasks_for(rows, weight=cores) for rows in (once, tenfold)] == [cores, 10 * cores]
+
+
+def land_symbols(spark, folder, n_symbols):
+    """One file of prices with a row group per symbol, in a session that may split even small files."""
+    rows = [
+        (f"S{number}", month(at, 1977), 1, 2, 1, 1 + number + at * day / 7, at, f"2024-01-0{day}")
+        for number in range(n_symbols)
+        for at in range(50)
+        for day in (1, 2)
+    ]
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schemas.PRICES, rows), folder / "prices.parquet", row_group_size=100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    return Landing(session, str(folder))
+
+
+def test_a_larger_table_is_scanned_by_more_tasks_of_the_same_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "SCAN_INPUT_BYTES", 8_000, raising=False)
+    cores, most_rows = spark.sparkContext.defaultParallelism, []
+    for n_symbols in (8 * cores, 40 * cores):
+        prices = land_symbols(spark, tmp_path / str(n_symbols), n_symbols).prices()
+        tasks = [task["count"] for task in prices.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 100 * n_symbols
+        most_rows.append(max(tasks))
+    assert most_rows[1] < 2 * most_rows[0]
+
+
+def test_a_finer_scan_keeps_the_rows_the_session_and_the_pushed_filters(spark, tmp_path, monkeypatch, capsys):
+    query = all_queries()["price_history"]
+    landing = land_symbols(spark, tmp_path, 8 * spark.sparkContext.defaultParallelism)
+    expected, settings = query(landing.spark, landing.folder).toArrow(), landing.spark.conf.getAll
+    monkeypatch.setattr(partitioning, "SCAN_INPUT_BYTES", 8_000)
+    result = query(landing.spark, landing.folder)
+    assert_same_rows(result, expected)
+    assert result.sparkSession is landing.spark
+    assert landing.spark.conf.getAll == settings
+    result.select("close").explain()
+    plan = capsys.readouterr().out
+    assert "Union" not in plan
+    assert "GreaterThanOrEqual(ts,1978-01-01)" in plan
+    assert "struct<symbol:string,ts:date,close:double,fetched_at:timestamp_ntz>" in plan
