@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.catalog import query
+from comove.functions.calendar import to_month
 from comove.functions.numeric import round_half_even
+from comove.operators.partitioning import is_large, spread_by, tasks_for
 from comove.operators.resample import resample
 from comove.operators.windows import before, change_from_previous, in_order
 from comove.plans.bars import SYMBOL
@@ -22,6 +24,10 @@ MOVE_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99
 # An estimate's rank is off by at most one in this many moves.
 QUANTILE_ACCURACY = 2000
 
+# Moves only stream through a task into its sketches, so it can take more of them than of daily prices.
+_MOVES_WEIGHT = 1 / 4
+_TASKS_PER_SKETCH = 8
+
 
 def rate_conviction(days: DataFrame) -> DataFrame:
     """Per symbol and month: big daily moves on high volume, up and down, and big moves without it.
@@ -55,7 +61,21 @@ def sketch_daily_moves(days: DataFrame) -> DataFrame:
         "estimates": F.percentile_approx("move", list(MOVE_QUANTILES.values()), QUANTILE_ACCURACY),
     }
     estimates = [F.col("estimates")[index].alias(name) for index, name in enumerate(MOVE_QUANTILES)]
-    return resample(moves.where(F.isnotnull("move")), "ts", figures).select("period", "n_moves", *estimates)
+    months = _gather_months(moves.where(F.isnotnull("move")))
+    return resample(months, "ts", figures).select("period", "n_moves", *estimates)
+
+
+def _gather_months(moves: DataFrame) -> DataFrame:
+    """Deal each month of a large input to a small share of the tasks.
+
+    A task of whole histories has a few moves of every month. Its sketches would keep them all, and so hand every
+    move of a month to the one task that merges them.
+    """
+    if not is_large(moves):
+        return moves
+    parts = max(tasks_for(moves, _MOVES_WEIGHT) // _TASKS_PER_SKETCH, 1)
+    dealt = moves.select(to_month("ts").alias("ts"), F.pmod(F.xxhash64(*SYMBOL), F.lit(parts)).alias("_part"), "move")
+    return spread_by(dealt, "ts", "_part", weight=_MOVES_WEIGHT)
 
 
 @query

@@ -1,6 +1,7 @@
 """Searches, components, segments and sketches across many series, against brute-force solutions."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from comove.models.composite import run_composites
 from comove.models.screen import screen_indicators
 from comove.models.search import approx_correlated_pairs, attempts_needed, search_matches, signatures
 from comove.models.segments import assign_segments, run_segmentation
+from comove.operators import partitioning
 from comove.plans.bars import bars_from_downloads
 from comove.plans.daily import approx_daily_move_quantiles, sketch_daily_moves
 from comove.plans.indicators import levels_from_downloads
@@ -223,3 +225,20 @@ def test_move_quantiles_of_a_month_larger_than_the_sketch(spark):
     days = frame(spark, "symbol string, ts date, close double", rows).repartition(40, "symbol")
     (row,) = tuples(sketch_daily_moves(days))
     check_quantiles(row, (closes - 1) * 100)
+
+
+def test_a_large_input_is_gathered_by_month_before_it_is_sketched(spark, tmp_path, all_large, monkeypatch, capsys):
+    closes = np.random.default_rng(7).lognormal(size=(20_000, 3))
+    rows = [
+        (str(number), month(at), None, None, None, close, None, "2024-01-01")
+        for (number, at), close in np.ndenumerate(closes)
+    ]
+    landing = write_landing(spark, tmp_path, prices=rows)
+    monkeypatch.setattr(partitioning, "TASK_INPUT_BYTES", partitioning.input_bytes(landing.prices()) // 90)
+    result = approx_daily_move_quantiles(spark, landing.folder)
+    result.explain()
+    below_sketches = capsys.readouterr().out.split("partial_percentile_approx")[1]
+    assert re.match(r" hashpartitioning\(ts#\d+, _part", below_sketches.split("Exchange")[1])
+    moves = (closes[:, 1:] / closes[:, :-1] - 1) * 100
+    for row, expected in zip(tuples(result), moves.T, strict=True):
+        check_quantiles(row, expected)
